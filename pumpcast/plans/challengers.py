@@ -1,0 +1,73 @@
+"""Other kinds of model, set against the per-series linear ones on the same holdout."""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pumpcast.config import COVARIATE, DAY, SERIES, TARGET, Settings
+from pumpcast.operators.arima import auto_arima
+from pumpcast.operators.calendar import by_date
+from pumpcast.operators.columns import slice_dates
+from pumpcast.plans.features import filled_days, holdout_of, split_sets
+from pumpcast.plans.models import holdout_predictions
+
+FOREST_SETTINGS = {"numTrees": 4, "maxDepth": 6, "maxBins": 32, "minInstancesPerNode": 10}
+
+# A move beyond this many euros is taken for a typing error, and teaches no more than this.
+MAX_LEARNED_MOVE = 0.25
+
+# A price this far from the median of its neighbours, as a share of it, is taken for an error.
+MAX_SPIKE = 0.25
+
+
+def train_forest(train: DataFrame, seed: int = 0) -> PipelineModel:
+    """A random forest over the complete train rows of all series.
+
+    It learns the move away from the short lag instead of the price, mostly from differences,
+    so that what it learns on one series carries over to series at other price levels.
+    """
+    derive = SQLTransformer(statement="SELECT *, oil - oil_short_lag AS oil_move FROM __THIS__")
+    inputs = ["oil_move", "oil_delta", "oil_short_lag", "eu95_delta", "eu95_short_lag"]
+    forest = RandomForestRegressor(
+        featuresCol="inputs",
+        labelCol="move",
+        predictionCol="predicted_move",
+        featureSubsetStrategy="all",
+        seed=seed,
+        **FOREST_SETTINGS,
+    )
+    restore = SQLTransformer(
+        statement="SELECT *, eu95_short_lag + predicted_move AS prediction FROM __THIS__"
+    )
+    move = f"least(greatest(eu95 - eu95_short_lag, -{MAX_LEARNED_MOVE}D), {MAX_LEARNED_MOVE}D)"
+    stages = [derive, VectorAssembler(inputCols=inputs, outputCol="inputs"), forest, restore]
+    return Pipeline(stages=stages).fit(train.withColumn("move", F.expr(move)))
+
+
+def _without_spikes(observed: DataFrame) -> DataFrame:
+    """Blank out fillers and misplaced decimal points, which would throw off a differenced model."""
+    nearby = F.sort_array(F.collect_list(TARGET).over(by_date().rowsBetween(-7, 7)))
+    usual = "get(nearby, size(nearby) div 2)"
+    plausible = f"if(abs({TARGET} - {usual}) > {MAX_SPIKE} * abs({usual}), NULL, {TARGET})"
+    return observed.withColumn("nearby", nearby).withColumn(TARGET, F.expr(plausible)).drop("nearby")
+
+
+def arima_holdout(observed: DataFrame, settings: Settings) -> DataFrame:
+    """Each series' ARIMA forecast of the test days, beside the actual and the linear prediction.
+
+    The forecast starts at the end of training and sees no later pump price, not even through
+    interpolation. Like the linear model it is given the crude price of the days it predicts.
+    """
+    holdout = holdout_of(settings)
+    in_training = F.when(F.col(DAY) <= holdout.train_end, F.col(TARGET))
+    known = _without_spikes(observed.withColumn(TARGET, in_training))
+    days = filled_days(known, start=settings.first_training_date, end=holdout.test_end)
+    forecasts = auto_arima(days.withColumn(TARGET, in_training), TARGET, COVARIATE)
+    linear = holdout_predictions(split_sets(observed, settings), settings).select(
+        *SERIES, DAY, "actual", F.col("prediction").alias("ols_prediction")
+    )
+    return slice_dates(forecasts, start=holdout.test_start).join(linear, [*SERIES, DAY])

@@ -1,0 +1,53 @@
+"""Small file operations on whichever file system Spark itself uses for a path."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._new_path(path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._new_path(posixpath.join(self.path, name))
+
+    def names(self) -> list[str]:
+        """The names in the folder, sorted; none if it doesn't exist."""
+        if not self._fs.exists(self._root):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a small file that appears whole or not at all."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, self._child(name)):
+            raise OSError(f"could not publish {name} in {self.path}")
+
+    def new_temporary_child(self) -> str:
+        """Make a fresh subfolder that is removed again when the Spark application ends."""
+        name = f"pumpcast-{uuid.uuid4().hex}"
+        child = self._child(name)
+        self._fs.mkdirs(child)
+        self._fs.deleteOnExit(child)
+        return posixpath.join(self.path, name)
