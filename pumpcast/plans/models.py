@@ -116,7 +116,13 @@ def cv_scores(folds: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def stage_scores(folds: DataFrame) -> DataFrame:
     """The ``fold_scores`` and their mean as stages: ``holdout``, ``fold_<n>`` and ``cv_mean``."""
-    stages = folds.withColumn("stage", F.expr("coalesce(concat('fold_', fold), 'holdout')"))
-    means = cv_scores(folds).withColumn("stage", F.lit("cv_mean"))
-    both = stages.unionByName(means, allowMissingColumns=True)
-    return both.select(*SERIES, "stage", "n_fit", "n_scored", "rmse")
+    counts_for = "if(fold IS NULL, array('holdout'), array(concat('fold_', fold), 'cv_mean'))"
+    return (
+        folds.withColumn("stage", F.explode(F.expr(counts_for)))
+        .groupBy(*SERIES, "stage")
+        .agg(
+            F.expr("max(n_fit) FILTER (WHERE stage != 'cv_mean') AS n_fit"),
+            F.sum("n_scored").alias("n_scored"),
+            F.avg("rmse").alias("rmse"),
+        )
+    )
