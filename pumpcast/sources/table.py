@@ -13,8 +13,10 @@ that a retention rule may remove.
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import re
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -28,6 +30,8 @@ from pumpcast.sources.files import Folder
 
 _COMMIT_NAME = re.compile(r"([0-9]{9})-(full|part)-[0-9a-f]{8}(?:-(.+))?")
 
+logger = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """One finished write. A full one replaces everything before it."""
@@ -120,6 +124,7 @@ class Table:
     ) -> DataFrame:
         commits = self._commits()
         if token and (done := _with_token(commits, token)):
+            logger.info("%s already has %s", self.path, token)
             return self._scan(done)
 
         number = commits[-1].number + 1 if commits else 0
@@ -132,8 +137,10 @@ class Table:
         if token:
             name += f"-{_spelled(token)}"
         folder = posixpath.join(self.path, name)
+        started = time.monotonic()
         rows.write.partitionBy(*partition_by).parquet(folder)
         self._markers.publish_text(name, rows.schema.json())
+        logger.info("wrote %s in %.1f s", folder, time.monotonic() - started)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -199,7 +206,8 @@ class KeyedTable(Table):
 
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
-        return rows.withColumns({"_deleted": deleted, "_commit": F.lit(number)})
+        commit = F.lit(number).alias("_commit", metadata={"keys": self.keys})
+        return rows.withColumn("_deleted", deleted).select("*", commit)
 
     @staticmethod
     def _visible(rows: DataFrame) -> DataFrame:

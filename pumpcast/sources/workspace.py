@@ -45,6 +45,13 @@ class Workspace:
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), keys)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table of either kind."""
+        rows = self.table(name).read()
+        if "_commit" not in rows.columns:
+            return rows
+        return self.keyed_table(name, rows.schema["_commit"].metadata["keys"]).read()
+
     def quarantine(self, name: str) -> Table:
         """Where rejected input of one kind is kept, as it came and with a ``reason``."""
         return self.table(f"quarantine/{name}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.session import build_session
+from pumpcast.sources.files import Folder
 from pumpcast.sources.landing import SCHEMAS
 
 
@@ -39,6 +41,22 @@ def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[No
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_commit(table_name: str):
+    """Within this context a write to that table dies after its files are written."""
+    publish = Folder.publish_text
+
+    def publish_or_stop(markers: Folder, name: str, text: str) -> None:
+        if markers.path.endswith(f"/{table_name}/_commits"):
+            raise Stopped(table_name)
+        publish(markers, name, text)
+
+    return mock.patch.object(Folder, "publish_text", publish_or_stop)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in SCHEMAS:
