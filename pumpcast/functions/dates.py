@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -36,9 +36,9 @@ MONTHS = {
     "december": "December",
 }
 
-# Dates outside these years are unreadable. That bounds every daily series at 213,301 rows,
+# Dates outside this range are unreadable. That bounds every daily series at 213,301 rows,
 # which is what makes it safe to hand one series to one task.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+FIRST_DAY, LAST_DAY = date(1678, 1, 1), date(2261, 12, 31)
 
 # The feed publishes a week's prices up to this many days after the week ends.
 PUBLICATION_DELAY_DAYS = 7
@@ -53,7 +53,7 @@ QUOTE_DATE_FORMATS = ("M/d/yyyy", "MMM d, yyyy")
 
 
 def _in_range(day: Column) -> Column:
-    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
+    return F.when(day.between(FIRST_DAY, LAST_DAY), day)
 
 
 def parse_dates(text: Column, formats: Sequence[str], strict: bool = False) -> Column:

@@ -86,8 +86,7 @@ def week_ahead_study(
     predictions = workspace.table("study/predictions").replace(predictions)
 
     def save_chart() -> None:
-        chart = forecast_overlay(observed_days(market), predictions, settings)
-        workspace.table("study/chart").replace(chart)
+        workspace.table("study/chart").replace(forecast_overlay(market, predictions, settings))
 
     def save_folds() -> DataFrame:
         folds = models.fold_scores(predictions, [*SERIES, "n_train"])

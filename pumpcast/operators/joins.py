@@ -12,6 +12,31 @@ from pyspark.sql import functions as F
 MAX_SALTED_KEYS = 10_000
 
 
+def _slice_crowded_keys(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    rows_per_slice: int,
+    key_counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Put each left row in one ``_slice`` of its key, and each right row in all of them."""
+    on = list(on)
+    counts = left.groupBy(*on).count() if key_counts is None else key_counts
+    crowded = F.broadcast(
+        counts.where(f"`count` > {rows_per_slice}")
+        .orderBy(F.desc("count"), *on)
+        .limit(MAX_SALTED_KEYS)
+        .select(*on, F.expr(f"ceil(`count` / {rows_per_slice}) AS _slices"))
+    )
+    own_slice = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)"))
+    every_slice = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
+    return (
+        left.join(crowded, on, "left").withColumn("_slice", own_slice),
+        right.join(crowded, on, "left").withColumn("_slice", every_slice),
+    )
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -19,7 +44,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     *,
-    rows_per_slice: int = 1_000_000,
+    rows_per_slice: int = 200_000,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which the left side's crowded keys are cut into slices.
@@ -29,22 +54,25 @@ def salted_join(
     ``key_counts`` (the ``on`` columns and ``count``) saves counting the left side; rough
     counts will do, since they affect only the balance.
 
-    Adaptive execution splits skewed joins too, but goes by input size, so it misses joins that
-    multiply rows, and it leaves alone those whose other side comes straight from an aggregate.
+    Adaptive execution splits skewed joins too, but not when a side comes straight from an
+    aggregate on the join key.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"copies of right rows would show in a {how} join")
-    on = list(on)
-    counts = left.groupBy(*on).count() if key_counts is None else key_counts
-    crowded = F.broadcast(
-        counts.where(f"`count` > {rows_per_slice}")
-        .orderBy(F.desc("count"), *on)
-        .limit(MAX_SALTED_KEYS)
-        .select(*on, F.expr(f"ceil(`count` / {rows_per_slice}) AS _slices"))
-    )
-    slices = F.expr("coalesce(_slices, 1)")
-    own_slice = F.pmod(F.xxhash64(*spread_by), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    sliced = left.join(crowded, on, "left").withColumn("_slice", own_slice)
-    copied = right.join(crowded, on, "left").withColumn("_slice", every_slice)
+    sliced, copied = _slice_crowded_keys(left, right, on, spread_by, rows_per_slice, key_counts)
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice", "_slices")
+
+
+def fan_out(
+    members: DataFrame, shared: DataFrame, on: Sequence[str], members_per_slice: int = 100
+) -> DataFrame:
+    """An inner join that copies each group's many ``shared`` rows to every one of its members.
+
+    The result is hundreds of times the size of the inputs. Adaptive execution goes by input
+    size, so it would neither split a large group nor keep enough tasks; both are fixed here.
+    """
+    slice_key = [*on, "_slice"]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = _slice_crowded_keys(members, shared, on, members.columns, members_per_slice)
+    sliced, copied = (side.repartition(tasks, *slice_key) for side in sides)
+    return sliced.hint("shuffle_hash").join(copied, slice_key).drop("_slice", "_slices")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, TARGET
 from pumpcast.operators.calendar import resample_daily
-from pumpcast.operators.joins import salted_join
+from pumpcast.operators.joins import fan_out
 from pumpcast.plans import feed
 from pumpcast.plans.quotes import (
     GRADE,
@@ -24,9 +24,6 @@ from pumpcast.sources.landing import Landing
 
 DAILY_MEASURES = (*QUOTE_MEASURES, TARGET)
 
-# How many series of one grade a single task copies that grade's prices to.
-SERIES_PER_SLICE = 2_000
-
 
 @dataclass(frozen=True)
 class Market:
@@ -74,8 +71,7 @@ class Market:
 def copy_to_followers(series: DataFrame, grade_rows: DataFrame) -> DataFrame:
     """Each grade's rows once for every series that follows it; popular grades are split up."""
     followers = series.select(*SERIES, *GRADE).where("grade_id IS NOT NULL")
-    copies = salted_join(followers, grade_rows, GRADE, SERIES, rows_per_slice=SERIES_PER_SLICE)
-    return copies.drop(*GRADE)
+    return fan_out(followers, grade_rows, GRADE).drop(*GRADE)
 
 
 def align_series(market: Market) -> DataFrame:
@@ -96,22 +92,28 @@ def align_series(market: Market) -> DataFrame:
 
 
 def gather_by_series(series: DataFrame, pump_days: DataFrame, crude_days: DataFrame) -> DataFrame:
-    """Both kinds of daily row for every listed series, partitioned by series.
+    """Both kinds of daily row for every series, partitioned by series.
 
     This is the last shuffle of most plans: merging the days, interpolating, smoothing, lagging
     and fitting all reuse its partitioning.
     """
     rows = pump_days.unionByName(copy_to_followers(series, crude_days), allowMissingColumns=True)
-    return rows.repartition(*SERIES).join(series.select(*SERIES), list(SERIES))
+    return rows.repartition(*SERIES)
 
 
 def observed_days(market: Market, fuels: Sequence[str] = (TARGET,)) -> DataFrame:
-    """The daily maxima of ``align_series``: one row per series and day that has any row.
+    """The maxima of pump and crude prices for each series and day that has a row of either.
 
     Each side is reduced to days before they meet. The pairs are never formed, and a series
-    with a third of all records reaches the per-series stage no larger than any other.
+    with a third of all records reaches the per-series stage no larger than any other. A series
+    that is not listed gets no crude price, so none of its days will ever be complete.
     """
     pump_days = resample_daily(market.prices, fuels)
     crude_days = daily_maxima(best_conversions(market.quotes, market.rates))
     rows = gather_by_series(market.series, pump_days, crude_days)
     return resample_daily(rows, [*QUOTE_MEASURES, *fuels])
+
+
+def listed_only(observed: DataFrame, series: DataFrame) -> DataFrame:
+    """The ``observed_days`` of listed series, which are the daily maxima of ``align_series``."""
+    return observed.join(series.select(*SERIES), list(SERIES))

@@ -12,6 +12,7 @@ from pumpcast.functions.dates import last_published_day
 from pumpcast.operators.calendar import interpolate_linear
 from pumpcast.operators.columns import slice_dates
 from pumpcast.operators.regression import weighted_sum
+from pumpcast.plans.daily import Market, listed_only, observed_days
 from pumpcast.plans.features import filled_days, with_lags
 from pumpcast.plans.models import fit_models, holdout_predictions
 
@@ -72,9 +73,10 @@ def recursive_forecast(observed: DataFrame, settings: Settings, horizons: int =
     )
 
 
-def forecast_overlay(observed: DataFrame, predictions: DataFrame, settings: Settings) -> DataFrame:
+def forecast_overlay(market: Market, predictions: DataFrame, settings: Settings) -> DataFrame:
     """Published prices, ``study_predictions`` and the interpolated crude price, by day."""
     start, end = settings.first_training_date, origin_of(settings)
+    observed = listed_only(observed_days(market), market.series)
     lines = interpolate_linear(observed, MEASURES, start=start, end=end).selectExpr(
         *SERIES, DAY, f"if({TARGET}_imputed, NULL, {TARGET}) AS actual", COVARIATE
     )

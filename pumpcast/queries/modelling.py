@@ -116,9 +116,9 @@ def imputed_label_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """The chart's table: published prices, week-ahead predictions and the crude price by day."""
-    observed, settings = common.observed(spark, folder), SETTINGS.week_ahead()
-    predictions = models.study_predictions(features.split_sets(observed, settings), settings)
-    return forecasts.forecast_overlay(observed, predictions, settings)
+    market, settings = common.market(spark, folder), SETTINGS.week_ahead()
+    predictions = models.study_predictions(features.prepare_sets(market, settings), settings)
+    return forecasts.forecast_overlay(market, predictions, settings)
 
 
 def forecast_ahead(spark: SparkSession, folder: str) -> DataFrame:

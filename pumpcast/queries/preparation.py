@@ -14,7 +14,7 @@ from pumpcast.operators.calendar import fill_calendar
 from pumpcast.operators.columns import stack_labelled
 from pumpcast.operators.lags import rolling_mean
 from pumpcast.plans import features
-from pumpcast.plans.daily import DAILY_MEASURES
+from pumpcast.plans.daily import DAILY_MEASURES, listed_only, observed_days
 from pumpcast.plans.models import complete_rows
 from pumpcast.queries import common
 from pumpcast.queries.common import SETTINGS
@@ -34,7 +34,8 @@ def align_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def resample_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly one row per series and calendar day, with each measure's daily maximum."""
-    return fill_calendar(common.observed(spark, folder))
+    market = common.market(spark, folder)
+    return fill_calendar(listed_only(observed_days(market), market.series))
 
 
 def interpolate_daily(spark: SparkSession, folder: str) -> DataFrame:

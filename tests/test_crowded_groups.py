@@ -56,6 +56,14 @@ def test_salting_spreads_the_crowded_key_over_tasks(readings, labels):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_fanning_out_is_an_inner_join_spread_over_tasks(spark, readings, labels):
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        copies = joins.fan_out(readings, labels, ["key"], members_per_slice=50)
+        sizes = [row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+    assert_same_rows(copies, readings.join(labels, "key"))
+
+
 def test_running_totals_equal_a_window_per_group(readings):
     group = Window.partitionBy("key")
     expected = readings.withColumns(
