@@ -136,7 +136,8 @@ def nonlinear_challenger(workspace: Workspace, run: Run, data_path: str = SPLITS
 
     def log() -> None:
         scores = predictions.where("split = 'test'").groupBy(*SERIES).agg(*metrics.scores())
-        variant = ",".join(f"{name}={value}" for name, value in challengers.FOREST_SETTINGS.items())
+        used = challengers.FOREST_SETTINGS | {"damping": challengers.DAMPING}
+        variant = ",".join(f"{name}={value}" for name, value in used.items())
         MetricLog(workspace).record(run, scores, variant=variant)
 
     side_by_side(workspace.spark, save, log)

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most rows, and cheap when few keys are wanted."""
 
 from __future__ import annotations
 
@@ -7,10 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpcast.session import shuffle_partitions
+
 # The broadcast list of crowded keys never has more rows than this. A key that misses the list
 # holds under 1/10,000 of the rows, and is joined unsalted with the same result.
 MAX_SALTED_KEYS = 10_000
 
+# Up to this many wanted values of a column are spelled out in a filter.
+MAX_LISTED_VALUES = 200
+
+
+def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``wanted`` in all its columns. ``wanted`` is read repeatedly.
+
+    A semi-join alone reads all the rows. So a column with few wanted values, such as the days
+    in a stream's batch, also becomes a filter by which a Parquet scan skips whole row groups.
+    """
+    for name in wanted.columns:
+        values = wanted.select(name).distinct().take(MAX_LISTED_VALUES + 1)
+        if len(values) <= MAX_LISTED_VALUES:
+            rows = rows.where(F.col(name).isin([value for (value,) in values if value is not None]))
+    return rows.join(wanted.distinct(), wanted.columns, "semi").select(rows.columns)
+
 
 def _slice_crowded_keys(
     left: DataFrame,
@@ -72,7 +90,6 @@ def fan_out(
     size, so it would neither split a large group nor keep enough tasks; both are fixed here.
     """
     slice_key = [*on, "_slice"]
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = _slice_crowded_keys(members, shared, on, members.columns, members_per_slice)
-    sliced, copied = (side.repartition(tasks, *slice_key) for side in sides)
+    sliced, copied = (side.repartition(shuffle_partitions(side), *slice_key) for side in sides)
     return sliced.hint("shuffle_hash").join(copied, slice_key).drop("_slice", "_slices")

@@ -14,12 +14,16 @@ from pumpcast.operators.calendar import by_date
 from pumpcast.operators.columns import slice_dates
 from pumpcast.plans.features import filled_days, holdout_of, split_sets
 from pumpcast.plans.models import holdout_predictions
+from pumpcast.session import shuffle_partitions
 
 FOREST_SETTINGS = {"numTrees": 4, "maxDepth": 6, "maxBins": 32, "minInstancesPerNode": 10}
 
 # A move beyond this many euros is taken for a typing error, and teaches no more than this.
 MAX_LEARNED_MOVE = 0.25
 
+# Only this share of a learned move is applied. In full it overshoots badly in calm fortnights.
+DAMPING = 0.5
+
 # A price this far from the median of its neighbours, as a share of it, is taken for an error.
 MAX_SPIKE = 0.25
 
@@ -27,11 +31,11 @@ MAX_SPIKE = 0.25
 def train_forest(train: DataFrame, seed: int = 0) -> PipelineModel:
     """A random forest over the complete train rows of all series.
 
-    It learns the move away from the short lag instead of the price, mostly from differences,
+    It learns the move away from the short lag instead of the price, and from differences only,
     so that what it learns on one series carries over to series at other price levels.
     """
     derive = SQLTransformer(statement="SELECT *, oil - oil_short_lag AS oil_move FROM __THIS__")
-    inputs = ["oil_move", "oil_delta", "oil_short_lag", "eu95_delta", "eu95_short_lag"]
+    inputs = ["oil_move", "oil_delta", "eu95_delta"]
     forest = RandomForestRegressor(
         featuresCol="inputs",
         labelCol="move",
@@ -40,12 +44,13 @@ def train_forest(train: DataFrame, seed: int = 0) -> PipelineModel:
         seed=seed,
         **FOREST_SETTINGS,
     )
-    restore = SQLTransformer(
-        statement="SELECT *, eu95_short_lag + predicted_move AS prediction FROM __THIS__"
-    )
+    price = f"eu95_short_lag + {DAMPING}D * predicted_move"
+    restore = SQLTransformer(statement=f"SELECT *, {price} AS prediction FROM __THIS__")
     move = f"least(greatest(eu95 - eu95_short_lag, -{MAX_LEARNED_MOVE}D), {MAX_LEARNED_MOVE}D)"
     stages = [derive, VectorAssembler(inputCols=inputs, outputCol="inputs"), forest, restore]
-    return Pipeline(stages=stages).fit(train.withColumn("move", F.expr(move)))
+    # Bagging draws by a row's position, so only a fixed layout makes the forest reproducible.
+    rows = train.repartition(shuffle_partitions(train), *SERIES).sortWithinPartitions(*SERIES, DAY)
+    return Pipeline(stages=stages).fit(rows.withColumn("move", F.expr(move)))
 
 
 def _without_spikes(observed: DataFrame) -> DataFrame:

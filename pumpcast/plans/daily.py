@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, TARGET
 from pumpcast.operators.calendar import resample_daily
-from pumpcast.operators.joins import fan_out
+from pumpcast.operators.joins import fan_out, matching_rows
 from pumpcast.plans import feed
 from pumpcast.plans.quotes import (
     GRADE,
@@ -63,7 +63,7 @@ class Market:
         return replace(
             self,
             series=series,
-            prices=self.prices.join(series_ids, list(SERIES), "semi"),
+            prices=matching_rows(self.prices, series_ids),
             quotes=self.quotes.join(series.select(*GRADE).distinct(), list(GRADE), "semi"),
         )
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pumpcast.operators.columns import SchemaError
+from pumpcast.operators.joins import matching_rows
 from pumpcast.sources.files import Folder
 
 _COMMIT_NAME = re.compile(r"([0-9]{9})-(full|part)-[0-9a-f]{8}(?:-(.+))?")
@@ -63,6 +64,8 @@ def _column_types(schema: StructType) -> dict[str, str]:
 class Table:
     """A table that is replaced or appended to."""
 
+    MAX_PARTS = 32
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -94,8 +97,14 @@ class Table:
         return self._write(rows, False, token)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit, so that reads open fewer files."""
-        self.replace(self.read())
+        """Rewrite the current rows as one commit if they lie in more than ``MAX_PARTS``.
+
+        Each file is put in date order, so that looking up recent days can skip most of it.
+        """
+        if len(_live(self._commits())) > self.MAX_PARTS:
+            rows = self.read()
+            dates = [name for name, kind in rows.dtypes if kind == "date"]
+            self.replace(rows.sortWithinPartitions(*dates) if dates else rows)
 
     def superseded(self) -> list[str]:
         """The data folders of commits that a later full one has replaced."""
@@ -148,11 +157,9 @@ class KeyedTable(Table):
     """A table that is upserted into: the latest write to mention a key holds all its rows.
 
     An upsert writes only the rows that it brings. Reads sort out which are current, and the
-    table is compacted after every ``COMPACT_AFTER`` upserts to keep that cheap.
+    table is compacted now and then to keep that cheap.
     """
 
-    COMPACT_AFTER = 32
-
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = list(keys)
@@ -162,7 +169,7 @@ class KeyedTable(Table):
         commits = _live(self._commits())
         rows = self._scan(commits)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+            rows = matching_rows(rows, matching)
         if len(commits) > 1:
             latest = rows.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
             rows = rows.join(latest, latest.columns, "semi").select(rows.columns)
@@ -183,8 +190,7 @@ class KeyedTable(Table):
 
         Keys must not be null. Returns ``rows`` as stored.
         """
-        if len(_live(self._commits())) > self.COMPACT_AFTER:
-            self.compact()
+        self.compact()
         if delete is not None:
             tombstones = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             rows = rows.withColumn("_deleted", F.lit(False))
@@ -195,7 +201,7 @@ class KeyedTable(Table):
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], token: str | None = None
     ) -> DataFrame:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
-        if not self.exists():
+        if not self.exists() or (token and self.has(token)):
             return self.upsert(combine(rows), token)
         rows.persist()
         try:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from pumpcast.config import DAY, SERIES
 from pumpcast.functions.dates import week_start
+from pumpcast.operators.joins import matching_rows
 from pumpcast.plans.feed import published_prices
 from pumpcast.plans.quality import price_jumps
 from pumpcast.plans.served import WEEK, weekly_performance, with_actuals
-from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.workspace import Workspace, materialize
 from pumpcast.streaming.base import StreamJob
@@ -28,21 +28,22 @@ class PriceJumpAlerts(StreamJob):
         self.alerts = self.workspace.keyed_table("alerts", [*SERIES, DAY])
 
     def process(self, token: str, records: DataFrame) -> None:
-        history = self.workspace.table("prices")
-        arrived = history.append(target_days(dated_records(records)), token)
-        touched = arrived.select(*SERIES).distinct()
-        prices = published_prices(history.read().join(touched, list(SERIES), "semi"))
-        jumps = price_jumps(prices, self.max_change)
+        (prices,) = self.remember(token, prices=target_days(dated_records(records)))
         if not self.alerts.exists():
-            self.alerts.upsert(jumps, token)
+            self.alerts.upsert(self._jumps(prices.whole), token)
             return
-        jumps, open_alerts = materialize(jumps), self.alerts.read(matching=touched)
+        touched = prices.new.select(*SERIES)
+        jumps = materialize(self._jumps(matching_rows(prices.whole, touched)))
+        open_alerts = self.alerts.read(matching=touched)
         withdrawn = open_alerts.join(jumps, self.alerts.keys, "anti")
         self.alerts.upsert(jumps.subtract(open_alerts), token, delete=withdrawn)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _jumps(self, prices: DataFrame) -> DataFrame:
+        return price_jumps(published_prices(prices), self.max_change)
+
 
 class PerformanceAlerts(StreamJob):
     """Weekly errors of served forecasts, rescored whenever a forecast or a price of the week arrives."""
@@ -59,18 +60,15 @@ class PerformanceAlerts(StreamJob):
         self.weeks = self.workspace.keyed_table("weeks", WEEK)
 
     def process(self, token: str, deliveries: DataFrame, records: DataFrame) -> None:
-        forecasts, prices = self.workspace.table("forecasts"), self.workspace.table("prices")
-        deliveries = deliveries.withColumn("week_start", week_start("target_date"))
-        days = target_days(dated_records(records)).withColumn("week_start", week_start(DAY))
-        new_forecasts, new_prices = side_by_side(
-            self.spark,
-            lambda: forecasts.append(deliveries, token),
-            lambda: prices.append(days, token),
+        forecasts, prices = self.remember(
+            token,
+            forecasts=deliveries.withColumn("week_start", week_start("target_date")),
+            prices=target_days(dated_records(records)).withColumn("week_start", week_start(DAY)),
         )
-        served, published = forecasts.read(), prices.read()
+        served, published = forecasts.whole, prices.whole
         if self.weeks.exists():
-            touched = new_forecasts.select(*WEEK).union(new_prices.select(*WEEK)).distinct()
-            served, published = (t.join(touched, list(WEEK), "semi") for t in (served, published))
+            touched = forecasts.new.select(*WEEK).union(prices.new.select(*WEEK))
+            served, published = matching_rows(served, touched), matching_rows(published, touched)
         scored = with_actuals(served, published_prices(published), "left")
         self.weeks.upsert(weekly_performance(scored, self.max_weekly_mae), token)
 

@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpcast.operators.columns import stack_labelled
+from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.workspace import Workspace
 
 
+class History(NamedTuple):
+    """The rows of one batch as stored, and all rows so far including those."""
+
+    new: DataFrame
+    whole: DataFrame
+
+
 class StreamJob(ABC):
     """A job that reads landed tables as streams and keeps tables under ``streams/<name>`` current.
 
@@ -61,6 +71,16 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def remember(self, token: str, **batches: DataFrame) -> list[History]:
+        """Append each batch to the history table of its name."""
+
+        def append(name: str, rows: DataFrame) -> History:
+            table = self.workspace.table(name)
+            table.compact()
+            return History(table.append(rows, token), table.read())
+
+        return side_by_side(self.spark, *[partial(append, *entry) for entry in batches.items()])
+
     def _dispatch(self, rows: DataFrame, batch_id: int) -> None:
         batches = [
             rows.where(F.col("source_table") == table).select(*columns)

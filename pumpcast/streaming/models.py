@@ -19,9 +19,9 @@ from pumpcast.plans.models import fit_models
 from pumpcast.plans.updates import affected_series, changed_rows
 from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
-from pumpcast.sources.quarantine import reject_undated, rejected
+from pumpcast.sources.quarantine import accepted, reject_undated, rejected
 from pumpcast.sources.workspace import Workspace, materialize
-from pumpcast.streaming.base import StreamJob
+from pumpcast.streaming.base import History, StreamJob
 from pumpcast.streaming.prices import QUOTE_LINE, TARGET_RECORD, dated_records, target_days
 from pumpcast.tracking.registry import ModelRegistry, newest_versions
 
@@ -36,20 +36,16 @@ class FeatureUpdates(StreamJob):
         super().__init__(workspace, landing)
         self.settings = settings
 
-    def process(self, token: str, records: DataFrame, quotes: DataFrame) -> None:
-        price_history, quote_history = self.workspace.table("prices"), self.workspace.table("quotes")
-        new_prices, new_quotes = side_by_side(
-            self.spark,
-            lambda: price_history.append(target_days(dated_records(records)), token),
-            lambda: quote_history.append(quotes, token),
-        )
+    def process(self, token: str, records: DataFrame, quote_lines: DataFrame) -> None:
+        days = target_days(dated_records(records))
+        prices, quotes = self.remember(token, prices=days, quotes=quote_lines)
         series, rates = self.landing.read("fuel_series"), self.landing.read("fx_rates")
-        market = Market(series, price_history.read(), quote_history.read(), rates)
+        market = Market(series, prices.whole, quotes.whole, rates)
         table = feature_table(self.workspace)
         if not table.exists():
             table.upsert(build_features(market, self.settings), token)
             return
-        arrivals = Market(series, new_prices, new_quotes, rates.limit(0))
+        arrivals = Market(series, prices.new, quotes.new, rates.limit(0))
         affected = materialize(affected_series(arrivals, market.quotes))
         fresh = build_features(market.only(affected), self.settings)
         changes = changed_rows(table.read(matching=affected), fresh, table.keys, tolerance=0.0)
@@ -72,12 +68,11 @@ class Retraining(StreamJob):
         self.registry = ModelRegistry(workspace)
 
     def process(self, token: str, records: DataFrame) -> None:
-        history = self.workspace.table("records")
-        arrived = history.append(reject_undated(dated_records(records)), token)
+        (history,) = self.remember(token, records=reject_undated(dated_records(records)))
         side_by_side(
             self.spark,
-            lambda: self._refit(history.read(), arrived.where("reason IS NULL"), token),
-            lambda: self.workspace.quarantine("fuel_feed").append(rejected(arrived), token),
+            lambda: self._refit(history, token),
+            lambda: self.workspace.quarantine("fuel_feed").append(rejected(history.new), token),
         )
 
     def result(self) -> DataFrame:
@@ -85,10 +80,10 @@ class Retraining(StreamJob):
         own = versions.where(versions["model_name"] == self.run.model_name)
         return coefficient_rows(newest_versions(own), "n_obs", "model_version")
 
-    def _refit(self, history: DataFrame, arrived: DataFrame, token: str) -> None:
+    def _refit(self, history: History, token: str) -> None:
         series, quotes, rates = map(self.landing.read, ("fuel_series", "oil_quotes", "fx_rates"))
-        touched = materialize(arrived.select(*SERIES).distinct())
-        market = Market(series, target_days(history), quotes, rates).only(touched)
+        touched = materialize(accepted(history.new).select(*SERIES).distinct())
+        market = Market(series, target_days(history.whole), quotes, rates).only(touched)
         models = fit_models(prepare_sets(market, self.settings), self.settings)
         # The key is the batch's alone, so that a restart under another run registers nothing twice.
         self.registry.register(replace(self.run, key=f"{self.name}-{token}"), models)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pumpcast.config import DAY, FUEL_COLUMNS, FUELS, SERIES, TARGET
 from pumpcast.jobs.downloads import DailyPrices, read_pages
 from pumpcast.operators.calendar import resample_daily
+from pumpcast.operators.joins import matching_rows
 from pumpcast.plans import feed
 from pumpcast.plans.quotes import convert_quotes
-from pumpcast.session import side_by_side
 from pumpcast.sources.landing import use_idle_cores
 from pumpcast.sources.table import KeyedTable
 from pumpcast.streaming.base import StreamJob
@@ -72,17 +72,13 @@ class QuoteConversion(StreamJob):
     name = "quote_conversion"
     sources = {"oil_quotes": QUOTE_LINE, "fx_rates": ("date_text", "price")}
 
-    def process(self, token: str, quotes: DataFrame, rates: DataFrame) -> None:
-        quote_history, rate_history = self.workspace.table("quotes"), self.workspace.table("rates")
-        new_quotes, new_rates = side_by_side(
-            self.spark,
-            lambda: quote_history.append(quotes.withColumn("batch", F.lit(token)), token),
-            lambda: rate_history.append(rates, token),
-        )
-        pairs = convert_quotes(new_quotes, rate_history.read())
-        if not new_rates.isEmpty():
-            earlier_quotes = quote_history.read().where(F.col("batch") != token)
-            pairs = pairs.union(convert_quotes(earlier_quotes, new_rates))
+    def process(self, token: str, quote_lines: DataFrame, rate_lines: DataFrame) -> None:
+        quote_lines = quote_lines.withColumn("batch", F.lit(token))
+        quotes, rates = self.remember(token, quotes=quote_lines, rates=rate_lines)
+        earlier = quotes.whole.where(F.col("batch") != token)
+        newly_rated = matching_rows(earlier, rates.new.select("date_text"))
+        pairs = convert_quotes(quotes.new, rates.whole)
+        pairs = pairs.union(convert_quotes(newly_rated, rates.new))
         self.workspace.table("converted").append(pairs, token)
 
     def result(self) -> DataFrame:

@@ -64,6 +64,14 @@ def test_fanning_out_is_an_inner_join_spread_over_tasks(spark, readings, labels)
     assert_same_rows(copies, readings.join(labels, "key"))
 
 
+@pytest.mark.parametrize("listed_values", [0, 200])
+def test_listing_wanted_values_changes_no_row(readings, labels, listed_values, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", listed_values)
+    keys = labels.select("key")
+    assert_same_rows(joins.matching_rows(readings, keys), readings.where("key IN (1, 3)"))
+    assert joins.matching_rows(readings, keys.limit(0)).isEmpty()
+
+
 def test_running_totals_equal_a_window_per_group(readings):
     group = Window.partitionBy("key")
     expected = readings.withColumns(

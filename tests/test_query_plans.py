@@ -65,3 +65,9 @@ def test_one_set_is_loaded_by_partition(spark, plan, landing):
 
 def test_best_runs_are_cut_off_before_the_shuffle(spark, plan, landing):
     assert re.search(r"WindowGroupLimit .*Partial", plan(tracking.best_runs(spark, landing.folder)))
+
+
+def test_looking_up_a_few_days_is_pushed_into_the_scan(spark, plan, workspace):
+    table = workspace.keyed_table("t", ["series_id", "price_date"])
+    stored = table.replace(spark.sql("SELECT 1L AS series_id, DATE '2023-03-06' AS price_date"))
+    assert "EqualTo(price_date,2023-03-06)" in plan(table.read(matching=stored))

@@ -77,7 +77,7 @@ def test_upserts_replace_all_rows_of_their_keys_and_can_delete(workspace, pairs)
 
 
 def test_compaction_keeps_rows_and_tokens(workspace, pairs, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(KeyedTable, "MAX_PARTS", 2)
     table = workspace.keyed_table("t", ["key"])
     for number in [*range(5), 0]:
         table.upsert(pairs((number % 2, str(number))), f"batch-{number}")
