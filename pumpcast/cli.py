@@ -6,14 +6,14 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from pumpcast.config import CsvLayout, FeedLayout, MonitorSettings, Run, Settings
-from pumpcast.jobs import downloads, monitoring, prepare, serving, training
+from pumpcast.jobs import challenger, downloads, monitoring, prepare, serving, training
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features
 from pumpcast.session import build_session
@@ -24,6 +24,7 @@ from pumpcast.sources.workspace import Workspace
 from pumpcast.streaming.alerts import PerformanceAlerts, PriceJumpAlerts
 from pumpcast.streaming.models import FeatureUpdates, Retraining
 from pumpcast.streaming.prices import DailyMaxima, PageIngest, QuoteConversion
+from pumpcast.tracking.metric_log import MetricLog
 from pumpcast.tracking.registry import ModelRegistry
 
 SECTIONS = ("settings", "feed", "csv", "run", "monitor")
@@ -50,37 +51,57 @@ def read_config(path: str | None, overrides: Sequence[str]) -> dict[str, dict]:
     return config
 
 
+def _monitor_settings(settings: Settings, configured: dict) -> MonitorSettings:
+    """Unless configured otherwise, both baselines are the first year of training."""
+    start = configured.get("baseline_start", settings.first_training_date)
+    end = start + timedelta(days=364)
+    return replace(MonitorSettings(settings.as_of, start, end, end), **configured)
+
+
 class Call:
     """What the command line and the configuration ask for."""
 
     def __init__(self, args: argparse.Namespace):
         config, now = read_config(args.config, args.set), datetime.now()
+        as_of = args.as_of or config["settings"].get("as_of", now.date())
         self.args = args
-        self.settings = Settings(args.as_of or now.date(), **config["settings"])
+        self.settings = Settings(**config["settings"] | {"as_of": as_of})
+        self.monitor = _monitor_settings(self.settings, config["monitor"])
         self.run = Run(args.run_key or f"{now:%Y%m%d-%H%M%S}", now, **config["run"])
         self.layouts = FeedLayout(**config["feed"]), CsvLayout(**config["csv"])
-        start = config["monitor"].get("baseline_start", self.settings.first_training_date)
-        first_year = MonitorSettings(self.settings.as_of, start, *[start + timedelta(364)] * 2)
-        self.monitor = MonitorSettings(**asdict(first_year) | config["monitor"])
         self.workspace = Workspace(build_session(), args.workspace)
 
     @property
     def landing(self) -> Landing:
+        """The landing folder, for the jobs that read its tables in their declared columns."""
         if self.args.landing is None:
             raise SystemExit("this job needs --landing")
+        if self.layouts != (FeedLayout(), CsvLayout()):
+            raise SystemExit("this job reads the standard columns; leave out [feed] and [csv]")
         return Landing(self.workspace.spark, self.args.landing)
 
     @property
-    def market(self) -> Market:
-        return Market.landed(self.landing.verify("fuel_series", "fuel_feed", "oil_quotes", "fx_rates"))
+    def inputs(self) -> Inputs:
+        """The paths given, completed from the landing folder if there is one."""
+        given = {name: path for name in INPUT_PATHS if (path := getattr(self.args, name))}
+        given["feed_layout"], given["csv_layout"] = self.layouts
+        if self.args.landing:
+            return replace(Inputs.landed(Landing(self.workspace.spark, self.args.landing)), **given)
+        if not {"feed", "quotes", "rates"} <= set(given):
+            raise SystemExit("this job needs --landing, or --feed, --quotes and --rates")
+        return Inputs(**given)
 
     @property
-    def inputs(self) -> Inputs:
-        paths = [getattr(self.args, name) for name in INPUT_PATHS]
-        if self.args.landing or not all(paths[:3]):
-            landed = Inputs.landed(self.landing)
-            paths = [path or getattr(landed, name) for path, name in zip(paths, INPUT_PATHS)]
-        return Inputs(*paths, *self.layouts)
+    def market(self) -> Market:
+        return Market.read(self.workspace.spark, self.inputs)
+
+
+def _adopt(call: Call) -> DataFrame:
+    """Take over the metrics and model versions of runs that were tracked elsewhere."""
+    registry, landing = ModelRegistry(call.workspace), call.landing
+    MetricLog(call.workspace).adopt(landing.read("training_runs"), landing.read("run_metrics"))
+    registry.adopt(landing.read("model_versions"))
+    return registry.versions()
 
 
 def _validate(call: Call) -> DataFrame:
@@ -113,7 +134,7 @@ def _experiment(call: Call) -> DataFrame:
 
 def _challenger(call: Call) -> DataFrame:
     """Learn one random forest for all series on the saved sets."""
-    return training.nonlinear_challenger(call.workspace, call.run, call.args.sets)
+    return challenger.nonlinear_challenger(call.workspace, call.run, call.args.sets)
 
 
 def _promote(call: Call) -> DataFrame:
@@ -142,8 +163,9 @@ def _from_downloads(call: Call) -> DataFrame:
 
 def _weekly_refresh(call: Call) -> DataFrame:
     """Merge fresh downloads into the stored prices, then prepare and train."""
-    pages, files = call.landing.pages(), call.landing.read("quote_files")
-    return downloads.weekly_refresh(call.workspace, call.market, pages, files, call.settings, call.run)
+    landing = call.landing.verify("fuel_series", "fuel_feed", "oil_quotes", "fx_rates")
+    landed, pages, files = Market.landed(landing), landing.pages(), landing.read("quote_files")
+    return downloads.weekly_refresh(call.workspace, landed, pages, files, call.settings, call.run)
 
 
 def _score(call: Call) -> DataFrame:
@@ -198,17 +220,23 @@ def _parser() -> argparse.ArgumentParser:
         option("--set", action="append", default=[], help="one more line of TOML")
         return command
 
-    for job in (_validate, _tune, _from_downloads, _weekly_refresh, _score, _forecast, _monitor):
+    def add_with_inputs(job: Callable[[Call], DataFrame]) -> argparse.ArgumentParser:
+        command = add(job)
+        for name in INPUT_PATHS:
+            command.add_argument(f"--{name}", help=f"path of the {name}, if not in the landing folder")
+        return command
+
+    for job in (_adopt, _validate, _from_downloads, _weekly_refresh, _monitor):
         add(job)
     for job in (_train, _experiment, _challenger, _promote):
         add(job).add_argument("--sets", default=SPLITS_TABLE, help="table of the saved sets")
-    preparing = add(_prepare)
+    for job in (_tune, _score, _forecast):
+        add_with_inputs(job)
+    preparing, studying, refreshing = map(add_with_inputs, (_prepare, _week_ahead, _features))
     preparing.add_argument("--strict", action="store_true", help="fail on unreadable dates")
-    for command in (preparing, add(_week_ahead)):
+    for command in (preparing, studying):
         command.add_argument("--no-cache", action="store_true", help="reload the feed's snapshot")
-        for name in INPUT_PATHS:
-            command.add_argument(f"--{name}", help=f"path of the {name}, if not in the landing folder")
-    add(_features).add_argument("--since", type=date.fromisoformat, help="day of the last refresh")
+    refreshing.add_argument("--since", type=date.fromisoformat, help="day of the last refresh")
     add(_show).add_argument("table", help="its name, such as tracking/scores")
     streaming = add(_stream)
     streaming.add_argument("name", choices=[kind.name for kind in STREAMS])

@@ -1,11 +1,12 @@
-"""Small file operations on whichever file system Spark itself uses for a path."""
+"""Small file operations, and the shared folder that holds intermediate results."""
 
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -51,3 +52,22 @@ class Folder:
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
         return posixpath.join(self.path, name)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+
+    Only a local session, whose executors share this machine's disk, may leave that unset.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, shared or tempfile.gettempdir()).new_temporary_child()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
+    path = posixpath.join(scratch_folder(df.sparkSession), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

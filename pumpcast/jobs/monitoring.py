@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, FUELS, SERIES, MonitorSettings, Settings
+from pumpcast.files import materialize
 from pumpcast.plans import feed, monitoring, quality, served
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features
 from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
-from pumpcast.sources.workspace import Workspace, materialize
+from pumpcast.sources.workspace import Workspace
 
 
 def _status(series: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, Settings
+from pumpcast.files import materialize
 from pumpcast.operators.columns import sort_by_date, stack_labelled, trim_strings
 from pumpcast.plans import daily, feed, quality, quotes
 from pumpcast.plans.daily import Market
@@ -22,7 +23,7 @@ from pumpcast.sources.quarantine import reject_undated, rejected
 from pumpcast.sources.snapshots import cached_table
 from pumpcast.sources.splits import SPLITS_TABLE, write_splits
 from pumpcast.sources.table import KeyedTable
-from pumpcast.sources.workspace import Workspace, materialize
+from pumpcast.sources.workspace import Workspace
 
 
 class UnreadableDates(ValueError):
@@ -78,7 +79,7 @@ def normalize_feed(
     if strict:
         _refuse_unreadable(unreadable)
     workspace.quarantine("unreadable_feed_dates").replace(unreadable)
-    return feed.target_prices(dated, inputs.feed_layout)
+    return feed.normalize_feed(dated, inputs.feed_layout)
 
 
 def prepare_dataset(
@@ -156,7 +157,7 @@ def refresh_features(
     recomputed whole. Only rows that really differ are written.
     """
     table = feature_table(workspace)
-    affected = materialize(affected_series(market.landed_since(since), market.quotes))
+    affected = affected_series(market.landed_since(since), market.quotes)
     fresh = build_features(market.only(affected), settings)
     changes = materialize(changed_rows(table.read(matching=affected), fresh, table.keys))
     table.upsert(changes.drop("outcome"))

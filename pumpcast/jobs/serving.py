@@ -71,7 +71,7 @@ def promote_models(
     doesn't find its own challengers in the champion's place.
     """
     sets, registry = read_splits_patiently(workspace.table(data_path)), ModelRegistry(workspace)
-    challengers = save_result(workspace, run, "challengers", models.fit_models(sets, settings))
+    challengers = save_result(workspace, run, "challengers", models.fit_saved_sets(sets, settings))
     champions = deployable(registry.versions(), run.model_name)
     decisions = _contest(sets, challengers, champions, settings)
     decisions = save_result(workspace, run, "promotions", decisions)

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.config import ALL_FEATURES, DAY, SERIES, TARGET, Run, Settings
-from pumpcast.functions import metrics
+from pumpcast.config import DAY, SERIES, TARGET, Run, Settings
 from pumpcast.jobs.prepare import prepare_dataset
-from pumpcast.operators.columns import drop_incomplete
 from pumpcast.operators.regression import ols_predict
-from pumpcast.plans import challengers, models, studies
+from pumpcast.plans import models, studies
 from pumpcast.plans.daily import Market, observed_days
 from pumpcast.plans.diagnostics import fit_summary
 from pumpcast.plans.forecasts import forecast_overlay
@@ -36,7 +31,7 @@ def train_and_score(
     are those of the models as registered, also when a stopped run is resumed.
     """
     sets = read_splits_patiently(workspace.table(data_path))
-    registered = ModelRegistry(workspace).register(run, models.fit_models(sets, settings))
+    registered = ModelRegistry(workspace).register(run, models.fit_saved_sets(sets, settings))
     scores = models.holdout_scores(models.predict_test(sets, registered, settings))
     scores = save_result(workspace, run, "scores", scores)
     side_by_side(
@@ -107,38 +102,3 @@ def tune_windows(workspace: Workspace, market: Market, settings: Settings, run:
     variant = F.format_string("rolling_days=%d,short_lag_days=%d", "rolling_days", "short_lag_days")
     MetricLog(workspace).record(run, scores, {"cv_rmse": "cv-rmse"}, variant)
     return scores
-
-
-def load_challenger(workspace: Workspace, run: Run) -> PipelineModel:
-    """The forest that a run of ``nonlinear_challenger`` saved."""
-    saved = workspace.table("tracking/forests").written_by(run.token)
-    return PipelineModel.load(workspace.path(saved.first()["folder"]))
-
-
-def nonlinear_challenger(workspace: Workspace, run: Run, data_path: str = SPLITS_TABLE) -> DataFrame:
-    """Learn and save one forest for all series and log its test scores. Returns its predictions."""
-    rows = drop_incomplete(read_splits_patiently(workspace.table(data_path)), ALL_FEATURES)
-    resumed = workspace.table("tracking/forests").has(run.token)
-    if resumed:
-        forest = load_challenger(workspace, run)
-    else:
-        forest = challengers.train_forest(rows.where("split = 'train'"))
-    predictions = forest.transform(rows).selectExpr(
-        *SERIES, DAY, "split", f"{TARGET} AS actual", "eu95_short_lag AS baseline", "prediction"
-    )
-
-    def save() -> None:
-        if not resumed:
-            folder = f"forests/{uuid.uuid4().hex}"
-            forest.save(workspace.path(folder))
-            pointer = workspace.spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"))
-            save_result(workspace, run, "forests", pointer)
-
-    def log() -> None:
-        scores = predictions.where("split = 'test'").groupBy(*SERIES).agg(*metrics.scores())
-        used = challengers.FOREST_SETTINGS | {"damping": challengers.DAMPING}
-        variant = ",".join(f"{name}={value}" for name, value in used.items())
-        MetricLog(workspace).record(run, scores, variant=variant)
-
-    side_by_side(workspace.spark, save, log)
-    return predictions

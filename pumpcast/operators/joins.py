@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpcast.files import materialize
 from pumpcast.session import shuffle_partitions
 
 # The broadcast list of crowded keys never has more rows than this. A key that misses the list
@@ -17,17 +18,31 @@ MAX_SALTED_KEYS = 10_000
 MAX_LISTED_VALUES = 200
 
 
-def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``wanted`` in all its columns. ``wanted`` is read repeatedly.
+class KeySet:
+    """The distinct values of some columns, for picking the matching rows out of large tables.
 
-    A semi-join alone reads all the rows. So a column with few wanted values, such as the days
-    in a stream's batch, also becomes a filter by which a Parquet scan skips whole row groups.
+    The keys are written out first. Spark then knows their true size, so it broadcasts a few
+    keys without shuffling the table, and can still split a crowded key when there are many.
     """
-    for name in wanted.columns:
-        values = wanted.select(name).distinct().take(MAX_LISTED_VALUES + 1)
-        if len(values) <= MAX_LISTED_VALUES:
-            rows = rows.where(F.col(name).isin([value for (value,) in values if value is not None]))
-    return rows.join(wanted.distinct(), wanted.columns, "semi").select(rows.columns)
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._keys = materialize(rows.select(*columns).dropna().distinct())
+        samples = {name: self._keys.select(name).distinct().take(MAX_LISTED_VALUES + 1) for name in columns}
+        self._listed = {
+            name: [value for (value,) in sample]
+            for name, sample in samples.items()
+            if len(sample) <= MAX_LISTED_VALUES
+        }
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The table's rows with one of the keys.
+
+        A column with few wanted values, such as the days in a stream's batch, also becomes a
+        filter, by which a Parquet scan skips whole row groups.
+        """
+        for name, values in self._listed.items():
+            table = table.where(F.col(name).isin(values))
+        return table.join(self._keys, self._keys.columns, "semi").select(table.columns)
 
 
 def _slice_crowded_keys(

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.config import NOISE
+from pumpcast.files import materialize
 from pumpcast.operators.columns import melt
 from pumpcast.operators.joins import salted_join
 from pumpcast.operators.totals import exact_quantiles, quantile_of_sorted
-from pumpcast.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 

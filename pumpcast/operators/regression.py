@@ -102,7 +102,7 @@ def ols_fit(
     A model row also holds the sums that its diagnostics are derived from. With ``sizes_col``,
     a series gets a further model for each value in that column, fitted on that many of its
     leading rows; ``size_no`` numbers those from the smallest. For groups that are not bounded
-    by the calendar, use ``ols_fit_pooled``.
+    by the calendar, use ``ols_fit_condensed``.
     """
     extra = [sizes_col] if sizes_col else []
     schema = result_schema(daily, keys, _MODEL_COLUMNS + (", size_no int" if sizes_col else ""))
@@ -124,17 +124,17 @@ def ols_fit(
     return series.applyInArrow(fit, schema).withColumn("features", F.lit(list(features)))
 
 
-def ols_fit_pooled(
+def ols_fit_condensed(
     rows: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], min_rows: int = 1
 ) -> DataFrame:
-    """One model per group, for groups of any size. Rows with a null key belong to none.
+    """The models of ``ols_fit``, less their diagnostics, for groups of any size.
 
-    Before the shuffle each partition condenses a group's rows to the small triangular factor
-    of their QR decomposition, which poses the same least-squares problem (Demmel et al., 2012).
-    A group's task therefore receives one small matrix per partition, however many rows it has.
+    Each partition condenses a group's rows to the small triangular factor of their QR
+    decomposition, which poses the same least-squares problem (Demmel et al., 2012). Only those
+    factors are shuffled, so a group's task receives one small matrix per partition at most.
+    Rows with a null key belong to no group.
     """
     keys, columns = list(keys), [*features, label]
-    width = len(columns)
 
     def condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[tuple, tuple[int, np.ndarray]] = {}
@@ -148,10 +148,14 @@ def ols_fit_pooled(
             factors = [(*key, n_obs, factor.ravel()) for key, (n_obs, factor) in seen.items()]
             yield pd.DataFrame(factors, columns=[*keys, "n_obs", "factor"])
 
-    def solve(key: tuple, factors: pd.DataFrame) -> pd.DataFrame:
-        matrix = np.concatenate(factors["factor"].tolist()).reshape(-1, width)
-        solution = least_norm_solution(matrix[:, :-1], matrix[:, -1])
-        return pd.DataFrame([(*key, factors["n_obs"].sum(), solution.coefficients, solution.rank)])
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in batches:
+            matrices = [values.reshape(-1, len(columns)) for values in groups.pop("factors")]
+            solutions = [least_norm_solution(matrix[:, :-1], matrix[:, -1]) for matrix in matrices]
+            yield groups.assign(
+                coefficients=[solution.coefficients for solution in solutions],
+                matrix_rank=[solution.rank for solution in solutions],
+            )
 
     model_columns = "n_obs bigint, coefficients array<double>, matrix_rank int"
     return (
@@ -159,8 +163,9 @@ def ols_fit_pooled(
         .select(*keys, *columns)
         .mapInPandas(condense, result_schema(rows, keys, "n_obs bigint, factor array<double>"))
         .groupBy(*keys)
-        .applyInPandas(solve, result_schema(rows, keys, model_columns))
+        .agg(F.sum("n_obs").alias("n_obs"), F.flatten(F.collect_list("factor")).alias("factors"))
         .where(F.col("n_obs") >= min_rows)
+        .mapInPandas(solve, result_schema(rows, keys, model_columns))
         .withColumn("features", F.lit(list(features)))
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpcast.sources.workspace import materialize
+from pumpcast.files import materialize
 
 
 def running_totals(

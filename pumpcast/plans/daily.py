@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, TARGET
 from pumpcast.operators.calendar import resample_daily
-from pumpcast.operators.joins import fan_out, matching_rows
+from pumpcast.operators.joins import KeySet, fan_out
 from pumpcast.plans import feed
 from pumpcast.plans.quotes import (
     GRADE,
@@ -20,6 +20,7 @@ from pumpcast.plans.quotes import (
     convert_quotes,
     daily_maxima,
 )
+from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
 
 DAILY_MEASURES = (*QUOTE_MEASURES, TARGET)
@@ -46,6 +47,13 @@ class Market:
         series, quotes, rates = map(landing.read, ("fuel_series", "oil_quotes", "fx_rates"))
         return cls(series, feed.fuel_prices(feed.with_dates(landing.feed())), quotes, rates)
 
+    @classmethod
+    def read(cls, spark: SparkSession, inputs: Inputs) -> Market:
+        """The inputs at the given paths, with the configured target, after checking their columns."""
+        layout = inputs.feed_layout
+        prices = feed.target_prices(feed.with_dates(inputs.read_feed(spark), layout), layout)
+        return cls(inputs.read_series(spark), prices, inputs.read_quotes(spark), inputs.read_rates(spark))
+
     def known_before(self, day: date) -> Market:
         """Only the rows that had landed when ``day`` began."""
         return self._where(F.to_date("landed_at") < day)
@@ -57,15 +65,9 @@ class Market:
     def _where(self, when: Column) -> Market:
         return Market(self.series, *(t.where(when) for t in (self.prices, self.quotes, self.rates)))
 
-    def only(self, series_ids: DataFrame) -> Market:
-        """Only what bears on the given series."""
-        series = self.series.join(series_ids, list(SERIES), "semi")
-        return replace(
-            self,
-            series=series,
-            prices=matching_rows(self.prices, series_ids),
-            quotes=self.quotes.join(series.select(*GRADE).distinct(), list(GRADE), "semi"),
-        )
+    def only(self, series_ids: KeySet) -> Market:
+        """Only the given series, with all quotes and rates."""
+        return replace(self, series=series_ids.pick(self.series), prices=series_ids.pick(self.prices))
 
 
 def copy_to_followers(series: DataFrame, grade_rows: DataFrame) -> DataFrame:

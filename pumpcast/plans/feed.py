@@ -34,16 +34,16 @@ def with_dates(records: DataFrame, layout: FeedLayout = STANDARD_LAYOUT) -> Data
 
 
 def target_prices(dated: DataFrame, layout: FeedLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Series, day and target of each readable record. Fails if a column of the layout is gone."""
+    """The readable records with their target as ``eu95``. Fails if a column of the layout is gone."""
     check_layout(dated, layout)
     unused = [name for name in layout.unused_columns if name.lower() != layout.target_column.lower()]
     prices = rename_columns(drop_columns(dated, unused), {layout.target_column: TARGET})
-    return prices.where(F.col(DAY).isNotNull()).select(*SERIES, DAY, finite(TARGET).alias(TARGET))
+    return prices.where(F.col(DAY).isNotNull()).withColumn(TARGET, finite(TARGET))
 
 
-def normalize_feed(records: DataFrame, layout: FeedLayout = STANDARD_LAYOUT) -> DataFrame:
-    """One dated target price for every record with a readable date; repeats stay."""
-    return target_prices(with_dates(records, layout), layout)
+def normalize_feed(dated: DataFrame, layout: FeedLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Just the series, day and target of every readable record; repeats stay."""
+    return target_prices(dated, layout).select(*SERIES, DAY, TARGET)
 
 
 def fuel_prices(dated: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pumpcast.config import SERIES, TARGET, Settings
 from pumpcast.functions import metrics
 from pumpcast.functions.numbers import round_exact
 from pumpcast.operators.columns import drop_incomplete
-from pumpcast.operators.regression import ols_fit, ols_predict, predict_out_of_sample
+from pumpcast.operators.regression import ols_fit, ols_fit_condensed, ols_predict, predict_out_of_sample
 from pumpcast.operators.splits import mark_folds, mark_holdout
 
 # Pump prices are published in tenths of a cent, and validation predictions are scored as such.
@@ -30,6 +30,12 @@ def fit_models(sets: DataFrame, settings: Settings) -> DataFrame:
     return ols_fit(train, settings.features, TARGET, min_rows=settings.min_fit_rows)
 
 
+def fit_saved_sets(sets: DataFrame, settings: Settings) -> DataFrame:
+    """The same models without diagnostics, from sets read back from files, whose rows stay put."""
+    train = sets.where("split = 'train'")
+    return ols_fit_condensed(train, settings.features, TARGET, SERIES, settings.min_fit_rows)
+
+
 def with_folds(sets: DataFrame, settings: Settings) -> DataFrame:
     """The complete rows, marked with the ``fold`` that validates them and its ``n_fit``."""
     rows = complete_rows(sets, settings)

@@ -32,7 +32,7 @@ from pumpcast.operators.calendar import by_date, resample_daily
 from pumpcast.operators.columns import drop_incomplete, melt
 from pumpcast.operators.joins import salted_join
 from pumpcast.operators.lags import lag_delta, rolling_mean
-from pumpcast.operators.regression import ols_fit_pooled, predict_out_of_sample
+from pumpcast.operators.regression import ols_fit_condensed, predict_out_of_sample
 from pumpcast.operators.splits import holdout_split, mark_folds
 from pumpcast.plans.daily import Market, gather_by_series, observed_days
 from pumpcast.plans.features import days_for_sets, holdout_of, split_sets, with_lags
@@ -166,7 +166,7 @@ def pooled_model(sets: DataFrame, series: DataFrame, settings: Settings) -> Data
     """
     grades = series.select(*SERIES, *GRADE)
     train = complete_rows(sets, settings, "train").join(grades, list(SERIES))
-    shared = ols_fit_pooled(train, settings.features, TARGET, GRADE, settings.min_fit_rows)
+    shared = ols_fit_condensed(train, settings.features, TARGET, GRADE, settings.min_fit_rows)
     models = salted_join(grades, shared, GRADE, SERIES)
     pooled = holdout_scores(predict_test(sets, models, settings)).selectExpr(
         *SERIES, "n_train AS n_pool", "n_test", "mae AS pooled_mae"

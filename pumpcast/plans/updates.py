@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.config import NOISE, SERIES
 from pumpcast.operators.columns import suffix_columns
+from pumpcast.operators.joins import KeySet
 from pumpcast.plans.daily import Market
 from pumpcast.plans.quotes import GRADE
 
@@ -59,9 +60,9 @@ def changed_rows(
     )
 
 
-def affected_series(arrivals: Market, all_quotes: DataFrame) -> DataFrame:
+def affected_series(arrivals: Market, all_quotes: DataFrame) -> KeySet:
     """The series whose features can be changed by newly arrived prices, quotes or rates."""
     newly_rated = all_quotes.join(arrivals.rates.select("date_text").distinct(), "date_text", "semi")
     grades = arrivals.quotes.select(*GRADE).union(newly_rated.select(*GRADE)).distinct()
     followers = arrivals.series.join(grades, list(GRADE), "semi")
-    return arrivals.prices.select(*SERIES).union(followers.select(*SERIES)).distinct()
+    return KeySet(arrivals.prices.select(*SERIES).union(followers.select(*SERIES)), SERIES)

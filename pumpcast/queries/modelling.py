@@ -8,14 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.config import DAY, SERIES, TARGET
-from pumpcast.jobs import downloads, serving, training
+from pumpcast.files import materialize
+from pumpcast.jobs import challenger, downloads, serving, training
 from pumpcast.operators.robust import huber_fit
-from pumpcast.plans import challengers, diagnostics, features, forecasts, models, studies
+from pumpcast.plans import diagnostics, features, forecasts, models, rivals, studies
 from pumpcast.queries import common
 from pumpcast.queries.common import RUN, SETTINGS
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
-from pumpcast.sources.workspace import Workspace, materialize
+from pumpcast.sources.workspace import Workspace
 
 NEXT_REFRESH = date(2023, 10, 4)
 HUBER_THRESHOLD = 0.05
@@ -174,9 +175,9 @@ def robust_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def nonlinear_challenger(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions of one random forest learned across all series, beside a naive baseline."""
-    return training.nonlinear_challenger(common.workspace_with_sets(spark, folder), RUN)
+    return challenger.nonlinear_challenger(common.workspace_with_sets(spark, folder), RUN)
 
 
 def auto_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' holdout forecast by an automatically chosen ARIMA model, beside the linear one."""
-    return challengers.arima_holdout(common.observed(spark, folder), SETTINGS)
+    return rivals.arima_holdout(common.observed(spark, folder), SETTINGS)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pumpcast.config import ALL_FEATURES, DAY, MEASURES, SERIES, SET_COLUMNS, TARGET
+from pumpcast.files import materialize
 from pumpcast.jobs import prepare
 from pumpcast.operators import splits
 from pumpcast.operators.calendar import fill_calendar
@@ -21,7 +21,7 @@ from pumpcast.queries.common import SETTINGS
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.splits import SPLITS_TABLE, read_splits, write_splits
-from pumpcast.sources.workspace import Workspace, materialize
+from pumpcast.sources.workspace import Workspace
 from pumpcast.tracking import audits
 
 LAST_REFRESH = date(2023, 9, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.config import COVARIATE, DAY, FUEL_COLUMNS, SERIES, TARGET, FeedLayout
+from pumpcast.config import COVARIATE, DAY, FUEL_COLUMNS, SERIES, FeedLayout
 from pumpcast.functions import dates, metrics, numbers, text
 from pumpcast.operators import calendar, columns, lags, splits
 from pumpcast.plans import features, feed, models, quotes
@@ -96,7 +96,7 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 def slice_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The dated petrol prices from the first training day to the last published one."""
-    prices = feed.normalize_feed(Landing(spark, folder).feed())
+    prices = feed.normalize_feed(feed.with_dates(Landing(spark, folder).feed()))
     return columns.slice_dates(prices, SETTINGS.first_training_date, origin_of(SETTINGS))
 
 

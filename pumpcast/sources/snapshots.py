@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.config import SERIES
+from pumpcast.files import materialize
 from pumpcast.operators.columns import stack_labelled
 from pumpcast.sources.json_pages import current_descriptions, parse_feed_pages, parse_metadata
 from pumpcast.sources.quarantine import accepted
 from pumpcast.sources.table import Table
-from pumpcast.sources.workspace import Workspace, materialize
+from pumpcast.sources.workspace import Workspace
 
 
 def cached_table(table: Table, load: Callable[[], DataFrame], use_cache: bool = True) -> DataFrame:

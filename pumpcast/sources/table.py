@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pumpcast.files import Folder
 from pumpcast.operators.columns import SchemaError
-from pumpcast.operators.joins import matching_rows
-from pumpcast.sources.files import Folder
+from pumpcast.operators.joins import KeySet
 
 _COMMIT_NAME = re.compile(r"([0-9]{9})-(full|part)-[0-9a-f]{8}(?:-(.+))?")
 
@@ -164,12 +164,12 @@ class KeyedTable(Table):
         super().__init__(spark, path)
         self.keys = list(keys)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns match a row of ``matching``."""
+    def read(self, matching: KeySet | None = None) -> DataFrame:
+        """The current rows, or only those ``matching`` in some of the key columns."""
         commits = _live(self._commits())
         rows = self._scan(commits)
         if matching is not None:
-            rows = matching_rows(rows, matching)
+            rows = matching.pick(rows)
         if len(commits) > 1:
             latest = rows.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
             rows = rows.join(latest, latest.columns, "semi").select(rows.columns)
@@ -201,14 +201,11 @@ class KeyedTable(Table):
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], token: str | None = None
     ) -> DataFrame:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
-        if not self.exists() or (token and self.has(token)):
-            return self.upsert(combine(rows), token)
-        rows.persist()
-        try:
-            stored = self.read(matching=rows.select(*self.keys))
-            return self.upsert(combine(rows.unionByName(stored)), token)
-        finally:
-            rows.unpersist()
+        if token and self.has(token):
+            return self.written_by(token)
+        if self.exists():
+            rows = rows.unionByName(self.read(KeySet(rows, self.keys)))
+        return self.upsert(combine(rows), token)
 
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)

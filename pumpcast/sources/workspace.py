@@ -3,26 +3,14 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpcast.sources.files import Folder
+from pumpcast.files import scratch_folder
 from pumpcast.sources.table import KeyedTable, Table
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results that every executor can reach."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.split("[")[0] == "local":
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-
-
 class Workspace:
     """Named tables under one root folder."""
 
@@ -33,7 +21,7 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
         """An empty workspace in the shared folder that lasts as long as the application."""
-        return cls(spark, Folder(spark, shared_folder(spark)).new_temporary_child())
+        return cls(spark, scratch_folder(spark))
 
     def path(self, name: str) -> str:
         """Where a table lies. An absolute path or a URI stands for itself."""
@@ -55,11 +43,3 @@ class Workspace:
     def quarantine(self, name: str) -> Table:
         """Where rejected input of one kind is kept, as it came and with a ``reason``."""
         return self.table(f"quarantine/{name}")
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
-    spark = df.sparkSession
-    path = Workspace.scratch(spark).path("rows")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pumpcast.config import DAY, SERIES
+from pumpcast.files import materialize
 from pumpcast.functions.dates import week_start
-from pumpcast.operators.joins import matching_rows
+from pumpcast.operators.joins import KeySet
 from pumpcast.plans.feed import published_prices
 from pumpcast.plans.quality import price_jumps
 from pumpcast.plans.served import WEEK, weekly_performance, with_actuals
 from pumpcast.sources.landing import Landing
-from pumpcast.sources.workspace import Workspace, materialize
+from pumpcast.sources.workspace import Workspace
 from pumpcast.streaming.base import StreamJob
 from pumpcast.streaming.prices import TARGET_RECORD, dated_records, target_days
 
@@ -32,8 +33,8 @@ class PriceJumpAlerts(StreamJob):
         if not self.alerts.exists():
             self.alerts.upsert(self._jumps(prices.whole), token)
             return
-        touched = prices.new.select(*SERIES)
-        jumps = materialize(self._jumps(matching_rows(prices.whole, touched)))
+        touched = KeySet(prices.new, SERIES)
+        jumps = materialize(self._jumps(touched.pick(prices.whole)))
         open_alerts = self.alerts.read(matching=touched)
         withdrawn = open_alerts.join(jumps, self.alerts.keys, "anti")
         self.alerts.upsert(jumps.subtract(open_alerts), token, delete=withdrawn)
@@ -67,8 +68,8 @@ class PerformanceAlerts(StreamJob):
         )
         served, published = forecasts.whole, prices.whole
         if self.weeks.exists():
-            touched = forecasts.new.select(*WEEK).union(prices.new.select(*WEEK))
-            served, published = matching_rows(served, touched), matching_rows(published, touched)
+            touched = KeySet(forecasts.new.select(*WEEK).union(prices.new.select(*WEEK)), WEEK)
+            served, published = touched.pick(served), touched.pick(published)
         scored = with_actuals(served, published_prices(published), "left")
         self.weeks.upsert(weekly_performance(scored, self.max_weekly_mae), token)
 

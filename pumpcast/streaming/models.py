@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from pumpcast.config import SERIES, Run, Settings
 from pumpcast.jobs.prepare import feature_table
+from pumpcast.operators.joins import KeySet
 from pumpcast.plans.daily import Market
 from pumpcast.plans.diagnostics import coefficient_rows
 from pumpcast.plans.features import build_features, prepare_sets
@@ -20,7 +21,7 @@ from pumpcast.plans.updates import affected_series, changed_rows
 from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.quarantine import accepted, reject_undated, rejected
-from pumpcast.sources.workspace import Workspace, materialize
+from pumpcast.sources.workspace import Workspace
 from pumpcast.streaming.base import History, StreamJob
 from pumpcast.streaming.prices import QUOTE_LINE, TARGET_RECORD, dated_records, target_days
 from pumpcast.tracking.registry import ModelRegistry, newest_versions
@@ -46,7 +47,7 @@ class FeatureUpdates(StreamJob):
             table.upsert(build_features(market, self.settings), token)
             return
         arrivals = Market(series, prices.new, quotes.new, rates.limit(0))
-        affected = materialize(affected_series(arrivals, market.quotes))
+        affected = affected_series(arrivals, market.quotes)
         fresh = build_features(market.only(affected), self.settings)
         changes = changed_rows(table.read(matching=affected), fresh, table.keys, tolerance=0.0)
         table.upsert(changes.drop("outcome"), token)
@@ -82,7 +83,7 @@ class Retraining(StreamJob):
 
     def _refit(self, history: History, token: str) -> None:
         series, quotes, rates = map(self.landing.read, ("fuel_series", "oil_quotes", "fx_rates"))
-        touched = materialize(accepted(history.new).select(*SERIES).distinct())
+        touched = KeySet(accepted(history.new), SERIES)
         market = Market(series, target_days(history.whole), quotes, rates).only(touched)
         models = fit_models(prepare_sets(market, self.settings), self.settings)
         # The key is the batch's alone, so that a restart under another run registers nothing twice.

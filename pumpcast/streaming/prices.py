@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pumpcast.config import DAY, FUEL_COLUMNS, FUELS, SERIES, TARGET
 from pumpcast.jobs.downloads import DailyPrices, read_pages
 from pumpcast.operators.calendar import resample_daily
-from pumpcast.operators.joins import matching_rows
+from pumpcast.operators.joins import KeySet
 from pumpcast.plans import feed
 from pumpcast.plans.quotes import convert_quotes
 from pumpcast.sources.landing import use_idle_cores
@@ -75,11 +75,12 @@ class QuoteConversion(StreamJob):
     def process(self, token: str, quote_lines: DataFrame, rate_lines: DataFrame) -> None:
         quote_lines = quote_lines.withColumn("batch", F.lit(token))
         quotes, rates = self.remember(token, quotes=quote_lines, rates=rate_lines)
-        earlier = quotes.whole.where(F.col("batch") != token)
-        newly_rated = matching_rows(earlier, rates.new.select("date_text"))
+        converted = self.workspace.table("converted")
         pairs = convert_quotes(quotes.new, rates.whole)
-        pairs = pairs.union(convert_quotes(newly_rated, rates.new))
-        self.workspace.table("converted").append(pairs, token)
+        if converted.exists():
+            earlier = KeySet(rates.new, ["date_text"]).pick(quotes.whole.where(F.col("batch") != token))
+            pairs = pairs.union(convert_quotes(earlier, rates.new))
+        converted.append(pairs, token)
 
     def result(self) -> DataFrame:
         return self.workspace.table("converted").read()

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpcast.files import Folder
 from pumpcast.session import build_session
-from pumpcast.sources.files import Folder
 from pumpcast.sources.landing import SCHEMAS
 
 

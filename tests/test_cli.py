@@ -38,17 +38,27 @@ def test_one_series_from_csv_and_json_files(workspace, tmp_path):
 
     shared = ["--workspace", workspace.root, "--as-of", "2023-09-20"]
     paths = ["--quotes", str(oil), "--rates", str(rates), "--feed", str(feed)]
-    main(["prepare", *shared, *paths, "--strict", "--set", 'csv.price_column="Close"'])
+    layout = ["--set", 'csv.price_column="Close"']
+    main(["prepare", *shared, *paths, *layout, "--strict"])
+    main(["forecast", *shared, *paths, *layout])
     main(["train", *shared, "--run-key", "first", "--set", 'run.experiment="trial"'])
 
     (scores,) = workspace.read("tracking/scores").collect()
     assert (scores.n_train, scores.n_test, scores.r2) == (597, 14, pytest.approx(1))
     logged = workspace.read("tracking/metrics").select("run_key", "experiment").distinct()
     assert rows_of(logged) == [("first", "trial")]
+    assert workspace.read("serving/forecasts").count() == 14
+
+
+def test_a_layout_is_refused_by_jobs_that_would_ignore_it(workspace, landing):
+    folders = ["--workspace", workspace.root, "--landing", landing.folder]
+    with pytest.raises(SystemExit, match="standard columns"):
+        main(["monitor", *folders, "--set", 'feed.target_column="diesel_2"'])
 
 
 def test_every_job_runs_in_one_workspace(workspace, landing, capsys):
     jobs = {
+        "adopt": "tracking/metrics",
         "validate": "quarantine/faulty_rows",
         "from-downloads": "tracking/scores",
         "weekly-refresh": "prices/quote_lines",

@@ -39,7 +39,8 @@ def readings(spark):
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (9, "d"), (None, "e")], "key long, label string")
+    rows = [(1, "a"), (1, "b"), (3, "c"), (9, "d"), (None, "e")]
+    return spark.createDataFrame(rows, "key long, label string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -67,9 +68,8 @@ def test_fanning_out_is_an_inner_join_spread_over_tasks(spark, readings, labels)
 @pytest.mark.parametrize("listed_values", [0, 200])
 def test_listing_wanted_values_changes_no_row(readings, labels, listed_values, monkeypatch):
     monkeypatch.setattr(joins, "MAX_LISTED_VALUES", listed_values)
-    keys = labels.select("key")
-    assert_same_rows(joins.matching_rows(readings, keys), readings.where("key IN (1, 3)"))
-    assert joins.matching_rows(readings, keys.limit(0)).isEmpty()
+    assert_same_rows(joins.KeySet(labels, ["key"]).pick(readings), readings.where("key IN (1, 3)"))
+    assert joins.KeySet(labels.limit(0), ["key"]).pick(readings).isEmpty()
 
 
 def test_running_totals_equal_a_window_per_group(readings):

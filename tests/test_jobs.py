@@ -11,10 +11,12 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pumpcast.config import FeedLayout
-from pumpcast.jobs import downloads, monitoring, prepare, serving, training
+from pumpcast.jobs import challenger, downloads, monitoring, prepare, serving, training
 from pumpcast.operators.columns import SchemaError
+from pumpcast.operators.joins import KeySet
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features
 from pumpcast.queries import common, modelling
@@ -160,13 +162,22 @@ def test_the_window_search_logs_every_setting(workspace, landing):
 
 
 def test_a_saved_forest_reloads_with_the_same_predictions(workspace, saved_sets):
-    learned = training.nonlinear_challenger(workspace, RUN, saved_sets)
-    with mock.patch.object(training.challengers, "train_forest", side_effect=AssertionError):
-        reloaded = training.nonlinear_challenger(workspace, RUN, saved_sets)
+    learned = challenger.nonlinear_challenger(workspace, RUN, saved_sets)
+    with mock.patch.object(challenger, "train_forest", side_effect=AssertionError):
+        reloaded = challenger.nonlinear_challenger(workspace, RUN, saved_sets)
     assert_same_rows(reloaded, learned, tolerance=0)
     assert "maxDepth=" in MetricLog(workspace).current().first().variant
 
 
+def test_the_forest_depends_on_the_train_rows_alone(workspace, saved_sets):
+    sets = workspace.read(saved_sets)
+    altered = sets.withColumn("eu95", F.expr("if(split = 'test', 99, eu95)")).repartition(3)
+    workspace.table(SPLITS_TABLE).replace(altered)
+    first = challenger.nonlinear_challenger(workspace, RUN, saved_sets)
+    second = challenger.nonlinear_challenger(workspace, replace(RUN, key="altered"))
+    assert_same_rows(second.drop("actual"), first.drop("actual"))
+
+
 def test_downloads_are_quarantined_and_finished_stages_are_not_redone(spark, workspace, landing):
     tables = list(map(landing.read, ("fuel_series", "feed_pages", "quote_files", "fx_rates")))
     with pytest.raises(Stopped), stop_before_commit("models"):
@@ -246,7 +257,8 @@ def test_forecasts_replace_only_those_of_the_same_origin(spark, workspace, landi
     market = Market.landed(landing)
     earlier = serving.publish_forecasts(workspace, market, replace(SETTINGS, as_of=date(2023, 9, 13)))
     serving.publish_forecasts(workspace, market, SETTINGS)
-    serving.publish_forecasts(workspace, market.only(spark.sql("SELECT 1L AS series_id")), SETTINGS)
+    one_series = KeySet(spark.sql("SELECT 1L AS series_id"), ["series_id"])
+    serving.publish_forecasts(workspace, market.only(one_series), SETTINGS)
     origins = tally(workspace.read("serving/forecasts"), "origin")
     assert origins == {date(2023, 9, 3): earlier.count(), date(2023, 9, 10): 14}
 

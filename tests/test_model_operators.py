@@ -10,7 +10,7 @@ import pytest
 
 from pumpcast.operators.arima import MIN_ROWS, auto_arima, forecast_series
 from pumpcast.operators.columns import SchemaError
-from pumpcast.operators.regression import ols_fit, ols_fit_pooled, ols_predict
+from pumpcast.operators.regression import ols_fit, ols_fit_condensed, ols_predict
 from pumpcast.operators.robust import huber_fit
 from tests.support import rows_of
 
@@ -28,7 +28,7 @@ def frame(spark, series: dict):
     return spark.createDataFrame(rows, f"series_id long, price_date date, {columns}")
 
 
-@pytest.mark.parametrize("fit", [ols_fit, ols_fit_pooled])
+@pytest.mark.parametrize("fit", [ols_fit, ols_fit_condensed])
 def test_dependent_features_get_the_least_norm_solution(spark, fit):
     rows = frame(spark, {1: [*DEPENDENT, (None, 1, 1, 1), (1, 1, 1, math.nan)], 2: DEPENDENT[:3]})
     (model,) = fit(rows, FEATURES, "y", ["series_id"], min_rows=4).collect()
@@ -41,7 +41,7 @@ def test_a_single_series_needs_no_key(spark):
     assert model.coefficients == pytest.approx([4, 5, 1])
 
 
-@pytest.mark.parametrize("fit", [ols_fit, ols_fit_pooled])
+@pytest.mark.parametrize("fit", [ols_fit, ols_fit_condensed])
 def test_nearly_dependent_features_keep_their_precision(spark, fit):
     design = 80 + np.random.default_rng(0).normal(0, 1e-3, (2000, 3))
     rows = frame(spark, {1: np.column_stack([design, design @ [1, -2, 3]])}).repartition(7)
@@ -49,7 +49,7 @@ def test_nearly_dependent_features_keep_their_precision(spark, fit):
     assert model.coefficients == pytest.approx([1, -2, 3], abs=1e-9)
 
 
-@pytest.mark.parametrize("fit", [ols_fit, ols_fit_pooled])
+@pytest.mark.parametrize("fit", [ols_fit, ols_fit_condensed])
 def test_a_degenerate_series_does_not_fail_the_others(spark, fit):
     rows = frame(spark, {1: DEPENDENT, 2: [(0, 0, 0, 1)] * 3, 3: [(math.inf, 1, 1, 1)] * 3})
     ranks = fit(rows, FEATURES, "y", ["series_id"]).select("series_id", "matrix_rank")

@@ -15,7 +15,7 @@ from pumpcast.queries import ingestion_sql, modelling, steps, streams, tracking,
 from pumpcast.queries.common_sql import feed_date, quote_date
 from tests import brute_force as slow
 from tests.brute_force import TEST, TRAIN
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows
 
 FEATURES = list(ALL_FEATURES)
 WEEK_TRAIN, WEEK_TEST = slice("2022-01-01", "2023-08-27"), slice("2023-09-04", "2023-09-10")

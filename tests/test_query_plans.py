@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from pumpcast.operators.joins import KeySet
 from pumpcast.plans import feed, models
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features, prepare_sets
@@ -70,4 +71,4 @@ def test_best_runs_are_cut_off_before_the_shuffle(spark, plan, landing):
 def test_looking_up_a_few_days_is_pushed_into_the_scan(spark, plan, workspace):
     table = workspace.keyed_table("t", ["series_id", "price_date"])
     stored = table.replace(spark.sql("SELECT 1L AS series_id, DATE '2023-03-06' AS price_date"))
-    assert "EqualTo(price_date,2023-03-06)" in plan(table.read(matching=stored))
+    assert "EqualTo(price_date,2023-03-06)" in plan(table.read(matching=KeySet(stored, table.keys)))

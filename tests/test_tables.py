@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from pumpcast.files import materialize
 from pumpcast.operators.columns import SchemaError
+from pumpcast.operators.joins import KeySet
 from pumpcast.sources.snapshots import FeedSnapshots, cached_table
 from pumpcast.sources.table import KeyedTable
-from pumpcast.sources.workspace import Workspace, materialize
+from pumpcast.sources.workspace import Workspace
 from tests.support import Stopped, rows_of, session_options, stop_before_commit
 
 
@@ -73,7 +75,7 @@ def test_upserts_replace_all_rows_of_their_keys_and_can_delete(workspace, pairs)
     assert rows_of(workspace.read("t")) == [(1, "e"), (3, "d"), (4, "f"), (4, "f")]
     assert rows_of(table.written_by("second")) == [(1, "e"), (4, "f"), (4, "f")]
     table.upsert(pairs((2, "back")))
-    assert rows_of(table.read(matching=pairs((2, None)).select("key"))) == [(2, "back")]
+    assert rows_of(table.read(matching=KeySet(pairs((2, None)), ["key"]))) == [(2, "back")]
 
 
 def test_compaction_keeps_rows_and_tokens(workspace, pairs, monkeypatch):
