@@ -155,16 +155,17 @@ def _tune(call: Call) -> DataFrame:
 
 def _from_downloads(call: Call) -> DataFrame:
     """Prepare and train from the raw CSV and JSON downloads alone."""
-    series, files, rates = map(call.landing.read, ("fuel_series", "quote_files", "fx_rates"))
+    landing = call.landing.verify("fuel_series", "feed_pages", "quote_files", "fx_rates")
+    series, rates = landing.read("fuel_series"), landing.read("fx_rates")
     return downloads.downloads_to_scores(
-        call.workspace, series, call.landing.pages(), files, rates, call.settings, call.run
+        call.workspace, series, landing.pages(), landing.files(), rates, call.settings, call.run
     )
 
 
 def _weekly_refresh(call: Call) -> DataFrame:
     """Merge fresh downloads into the stored prices, then prepare and train."""
     landing = call.landing.verify("fuel_series", "fuel_feed", "oil_quotes", "fx_rates")
-    landed, pages, files = Market.landed(landing), landing.pages(), landing.read("quote_files")
+    landed, pages, files = Market.landed(landing), landing.pages(), landing.files()
     return downloads.weekly_refresh(call.workspace, landed, pages, files, call.settings, call.run)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, FUEL_COLUMNS, SERIES, TARGET, Run, Settings
 from pumpcast.functions.numbers import finite
-from pumpcast.jobs.training import train_and_score
+from pumpcast.jobs.training import train_on
 from pumpcast.operators.calendar import resample_daily
 from pumpcast.plans import feed, quotes
 from pumpcast.plans.daily import Market
@@ -109,8 +109,8 @@ def upsert_quotes(workspace: Workspace, landed: DataFrame, files: DataFrame, run
 def _prepare_and_train(
     workspace: Workspace, market: Market, settings: Settings, run: Run
 ) -> DataFrame:
-    write_splits(workspace.table(SPLITS_TABLE), prepare_sets(market, settings), run.token)
-    return train_and_score(workspace, settings, run)
+    sets = write_splits(workspace.table(SPLITS_TABLE), prepare_sets(market, settings), run.token)
+    return train_on(workspace, sets, settings, run, SPLITS_TABLE)
 
 
 def downloads_to_scores(

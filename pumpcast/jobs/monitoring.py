@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.config import DAY, FUELS, SERIES, MonitorSettings, Settings
+from pumpcast.config import SERIES, MonitorSettings, Settings
 from pumpcast.files import materialize
 from pumpcast.plans import feed, monitoring, quality, served
 from pumpcast.plans.daily import Market
@@ -46,8 +46,8 @@ def monitoring_report(
 
     A series is alerted when its feed is stale or its latest scored week erred too much.
     """
-    series, records = landing.read("fuel_series"), landing.feed()
-    prices = materialize(feed.fuel_prices(feed.with_dates(records)).select(*SERIES, DAY, *FUELS))
+    series, dated = landing.read("fuel_series"), materialize(feed.with_dates(landing.feed()))
+    prices = feed.fuel_prices(dated)
     market = Market(series, prices, landing.read("oil_quotes"), landing.read("fx_rates"))
 
     def performance() -> DataFrame:
@@ -59,7 +59,7 @@ def monitoring_report(
 
     plans = {
         "drift": lambda: monitoring.feature_drift(build_features(market, settings), monitor),
-        "quality": lambda: quality.feed_quality(series, landing.read("fuel_feed"), monitor),
+        "quality": lambda: quality.feed_quality(series, dated, monitor),
         "profiles": lambda: monitoring.price_profiles(prices),
         "anomalies": lambda: monitoring.price_anomalies(prices, monitor),
         "performance": performance,

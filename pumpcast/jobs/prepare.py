@@ -86,6 +86,7 @@ def prepare_dataset(
     workspace: Workspace,
     inputs: Inputs,
     settings: Settings,
+    data_path: str = SPLITS_TABLE,
     *,
     use_cache: bool = True,
     strict: bool = False,
@@ -116,7 +117,7 @@ def prepare_dataset(
         _refuse_unreadable(unreadable())
     sets, _ = side_by_side(
         spark,
-        lambda: write_splits(workspace.table(SPLITS_TABLE), prepare_sets(market, settings)),
+        lambda: write_splits(workspace.table(data_path), prepare_sets(market, settings)),
         lambda: workspace.quarantine("unreadable_dates").replace(unreadable()),
     )
     return Prepared(sets, market)

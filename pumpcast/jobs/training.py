@@ -24,13 +24,19 @@ from pumpcast.tracking.results import save_result
 
 def train_and_score(
     workspace: Workspace, settings: Settings, run: Run, data_path: str = SPLITS_TABLE
+) -> DataFrame:
+    """Load the saved sets and ``train_on`` them. ``data_path`` lies in the workspace unless absolute."""
+    sets = read_splits_patiently(workspace.table(data_path))
+    return train_on(workspace, sets, settings, run, data_path)
+
+
+def train_on(
+    workspace: Workspace, sets: DataFrame, settings: Settings, run: Run, data_path: str
 ) -> DataFrame:
     """Fit and register a model per series, then score, log and report it. Returns the scores.
 
-    ``data_path`` names the saved sets, within the workspace unless it is absolute. The scores
-    are those of the models as registered, also when a stopped run is resumed.
+    The scores are those of the models as registered, also when a stopped run is resumed.
     """
-    sets = read_splits_patiently(workspace.table(data_path))
     registered = ModelRegistry(workspace).register(run, models.fit_saved_sets(sets, settings))
     scores = models.holdout_scores(models.predict_test(sets, registered, settings))
     scores = save_result(workspace, run, "scores", scores)
@@ -76,7 +82,7 @@ def week_ahead_study(
     Returns the cross-validated and the test error of every series long enough to backtest.
     """
     settings = settings.week_ahead()
-    sets, market = prepare_dataset(workspace, inputs, settings, use_cache=use_cache)
+    sets, market = prepare_dataset(workspace, inputs, settings, "study/splits", use_cache=use_cache)
     predictions = models.study_predictions(sets, settings)
     predictions = workspace.table("study/predictions").replace(predictions)
 

@@ -19,29 +19,32 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 MAX_SORTED_ROWS = 1_000_000
 
 
-def _statistics(name: str) -> list[str]:
+def _statistics(name: str) -> list[Column]:
     return [
-        "count(*) AS n_rows",
-        f"count_if(`{name}` IS NULL) / count(*) AS missing_share",
-        f"min(`{name}`) AS min",
-        f"max(`{name}`) AS max",
-        f"avg(`{name}`) AS mean",
-        f"stddev_samp(`{name}`) AS stddev",
+        F.count("*").alias("n_rows"),
+        F.avg(F.isnull(name).cast("int")).alias("missing_share"),
+        F.min(name).alias("min"),
+        F.max(name).alias("max"),
+        F.avg(name).alias("mean"),
+        F.stddev_samp(name).alias("stddev"),
     ]
 
 
 def _profile_small(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], name_col: str
 ) -> DataFrame:
-    aggregates, profiles = [], []
-    for i, name in enumerate(columns):
-        aggregates.append(F.expr(f"struct({', '.join(_statistics(name))}) AS _statistics_{i}"))
-        aggregates.append(F.sort_array(F.collect_list(name)).alias(f"_sorted_{i}"))
-        quartiles = [quantile_of_sorted(f"_sorted_{i}", p).alias(q) for q, p in QUARTILES.items()]
-        profiles.append(F.struct(F.lit(name).alias(name_col), f"_statistics_{i}.*", *quartiles))
+    profiles = [
+        F.struct(*_statistics(name), F.sort_array(F.collect_list(name)).alias("sorted")).alias(name)
+        for name in columns
+    ]
     # Lists don't shrink by being combined early, so the rows are shuffled as they are.
-    groups = df.repartition(*keys).groupBy(*keys).agg(*aggregates)
-    return groups.select(*keys, F.inline(F.array(*profiles)))
+    groups = df.repartition(*keys).groupBy(*keys).agg(*profiles)
+    return (
+        melt(groups, keys, columns, name_col, "profile")
+        .select(*keys, name_col, "profile.*")
+        .withColumns({name: quantile_of_sorted("sorted", level) for name, level in QUARTILES.items()})
+        .drop("sorted")
+    )
 
 
 def _profile_large(
@@ -49,7 +52,7 @@ def _profile_large(
 ) -> DataFrame:
     groups = [*keys, name_col]
     values = melt(df, keys, columns, name_col, "value")
-    statistics = values.groupBy(*groups).agg(*map(F.expr, _statistics("value")))
+    statistics = values.groupBy(*groups).agg(*_statistics("value"))
     return statistics.join(exact_quantiles(values, groups, "value", QUARTILES), groups, "left")
 
 

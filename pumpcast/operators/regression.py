@@ -13,11 +13,11 @@ series, so the matrix itself is decomposed.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -60,7 +60,7 @@ def least_norm_solution(design: np.ndarray, target: np.ndarray) -> Solution:
     return Solution(inverse @ (target @ left)[kept], int(kept.sum()), (inverse**2).sum(axis=1))
 
 
-def as_matrix(rows: pa.Table, names: Sequence[str]) -> np.ndarray:
+def as_matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     """The named columns side by side."""
     return np.column_stack([rows[name].to_numpy() for name in names])
 
@@ -124,6 +124,13 @@ def ols_fit(
     return series.applyInArrow(fit, schema).withColumn("features", F.lit(list(features)))
 
 
+def _positions_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+    groups = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
+    for *key, positions in zip(*[groups[name].to_pylist() for name in keys], groups["_row_list"]):
+        yield tuple(key), positions.values.to_numpy()
+
+
 def ols_fit_condensed(
     rows: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], min_rows: int = 1
 ) -> DataFrame:
@@ -134,38 +141,41 @@ def ols_fit_condensed(
     factors are shuffled, so a group's task receives one small matrix per partition at most.
     Rows with a null key belong to no group.
     """
-    keys, columns = list(keys), [*features, label]
+    columns = [*features, label]
+    factor_schema = result_schema(rows, keys, "n_obs bigint, factor array<double>")
+    model_schema = result_schema(rows, keys, "n_obs bigint, coefficients array<double>, matrix_rank int")
+    factor_arrow, model_arrow = to_arrow_schema(factor_schema), to_arrow_schema(model_schema)
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, factors = Counter(), {}
+        for batch in batches:
+            matrix = as_matrix(batch, columns)
+            for key, positions in _positions_by_key(batch, keys):
+                stacked = np.vstack([factors.get(key, matrix[:0]), matrix[positions]])
+                factors[key] = np.linalg.qr(stacked, mode="r")
+                counts[key] += len(positions)
+        condensed = [
+            dict(zip(keys, key), n_obs=counts[key], factor=factor.ravel()) for key, factor in factors.items()
+        ]
+        yield pa.RecordBatch.from_pylist(condensed, factor_arrow)
 
-    def condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[tuple, tuple[int, np.ndarray]] = {}
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = batch[columns].to_numpy()
-            for key, group in batch[keys].reset_index(drop=True).groupby(keys):
-                n_obs, factor = seen.get(key, (0, matrix[:0]))
-                stacked = np.vstack([factor, matrix[group.index]])
-                seen[key] = n_obs + len(group), np.linalg.qr(stacked, mode="r")
-        if seen:
-            factors = [(*key, n_obs, factor.ravel()) for key, (n_obs, factor) in seen.items()]
-            yield pd.DataFrame(factors, columns=[*keys, "n_obs", "factor"])
-
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in batches:
-            matrices = [values.reshape(-1, len(columns)) for values in groups.pop("factors")]
-            solutions = [least_norm_solution(matrix[:, :-1], matrix[:, -1]) for matrix in matrices]
-            yield groups.assign(
-                coefficients=[solution.coefficients for solution in solutions],
-                matrix_rank=[solution.rank for solution in solutions],
-            )
-
-    model_columns = "n_obs bigint, coefficients array<double>, matrix_rank int"
+            groups = batch.to_pylist()
+            for group in groups:
+                matrix = np.reshape(group["factors"], (-1, len(columns)))
+                solution = least_norm_solution(matrix[:, :-1], matrix[:, -1])
+                group.update(coefficients=solution.coefficients, matrix_rank=solution.rank)
+            yield pa.RecordBatch.from_pylist(groups, model_arrow)
+
     return (
         drop_incomplete(rows, [*keys, *columns])
         .select(*keys, *columns)
-        .mapInPandas(condense, result_schema(rows, keys, "n_obs bigint, factor array<double>"))
+        .mapInArrow(condense, factor_schema)
         .groupBy(*keys)
         .agg(F.sum("n_obs").alias("n_obs"), F.flatten(F.collect_list("factor")).alias("factors"))
         .where(F.col("n_obs") >= min_rows)
-        .mapInPandas(solve, result_schema(rows, keys, model_columns))
+        .mapInArrow(solve, model_schema)
         .withColumn("features", F.lit(list(features)))
     )
 

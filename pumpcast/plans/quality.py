@@ -65,15 +65,16 @@ def check_feed_schema(series: DataFrame, descriptions: DataFrame) -> DataFrame:
     )
 
 
-def feed_quality(series: DataFrame, feed: DataFrame, monitor: MonitorSettings) -> DataFrame:
+def feed_quality(series: DataFrame, dated: DataFrame, monitor: MonitorSettings) -> DataFrame:
     """Counts of repeated, unreadable, late and conflicting records for every series seen or listed.
 
-    A series is stale if it has no price in or after the last published week.
+    ``dated`` is the whole feed ``with_dates``. A series is stale if it has no price in or after
+    the last published week.
     """
-    distinct = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
     is_late = f"datediff(landed_at, {DAY}) > {monitor.late_after_days}"
     days = (
-        feed_plans.with_dates(distinct)
+        dated.groupBy(*dated.columns)
+        .agg(F.count("*").alias("copies"))
         .withColumn("price", finite(FUEL_COLUMNS[TARGET]))
         .groupBy(*SERIES, DAY)
         .agg(

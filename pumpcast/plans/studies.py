@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -63,30 +63,41 @@ def score_all_fuels(market: Market, settings: Settings, fuels: Sequence[str] = F
     return holdout_scores(holdout_predictions(sets, settings, keys), keys)
 
 
-def walk_forward_scores(market: Market, settings: Settings, weeks: int) -> DataFrame:
-    """The holdout scores of so many weekly runs, each from the rows that had landed before it.
+def _observed_as_of(market: Market, dates: Sequence[date]) -> DataFrame:
+    """The ``observed_days`` as they stood when each of the ascending dates began.
 
-    A row is tagged with the first replay that sees it, and is copied to the later ones only
-    after the shuffle.
+    A row is tagged with the first of the dates that sees it. It is copied for the later ones only
+    after the shuffles and the daily maximum, which therefore cost no more than for one date.
     """
-    dates = [settings.as_of - timedelta(weeks=back) for back in reversed(range(weeks))]
     missed = " + ".join(f"int(to_date(landed_at) >= DATE '{day}')" for day in dates)
 
     def tagged(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.withColumn(name, F.expr(missed)).drop("landed_at")
-        return rows.where(f"{name} < {len(dates)}")
+        return rows.withColumn(name, F.expr(missed)).drop("landed_at")
 
+    market = market.known_before(dates[-1])
     pump_days = resample_daily(tagged(market.prices, "since"), [TARGET], (*SERIES, "since"))
     conversions = best_conversions(
         tagged(market.quotes, "quote_since"), tagged(market.rates, "rate_since"), ["rate_since"]
     ).withColumn("since", F.greatest("quote_since", "rate_since"))
     crude_days = daily_maxima(conversions, (*GRADE, "since"))
-    replays = gather_by_series(market.series, pump_days, crude_days).withColumn(
-        "as_of_date", F.explode(F.slice(F.lit(dates), F.col("since") + 1, len(dates)))
+
+    views = []
+    for number, day in enumerate(dates):
+        maxima = [f"max({name}) FILTER (WHERE since <= {number}) AS {name}" for name in MEASURES]
+        views.append(F.expr(f"struct(DATE '{day}' AS as_of_date, {', '.join(maxima)})"))
+    return (
+        gather_by_series(market.series, pump_days, crude_days)
+        .groupBy(*SERIES, DAY)
+        .agg(F.slice(F.array(*views), F.min("since") + 1, len(dates)).alias("views"))
+        .select(*SERIES, DAY, F.inline("views"))
     )
 
+
+def walk_forward_scores(market: Market, settings: Settings, weeks: int) -> DataFrame:
+    """The holdout scores of so many weekly runs, each from the rows that had landed before it."""
+    dates = [settings.as_of - timedelta(weeks=back) for back in reversed(range(weeks))]
     keys = (*SERIES, "as_of_date")
-    sets = split_sets(resample_daily(replays, MEASURES, keys), settings, keys, F.col("as_of_date"))
+    sets = split_sets(_observed_as_of(market, dates), settings, keys, F.col("as_of_date"))
     return holdout_scores(holdout_predictions(sets, settings, keys), keys)
 
 

@@ -29,8 +29,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Landing(spark, folder).read(name)
 
 
+def dated_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.with_dates(Landing(spark, folder).feed())
+
+
 def fuel_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.fuel_prices(feed.with_dates(Landing(spark, folder).feed()))
+    return feed.fuel_prices(dated_feed(spark, folder))
 
 
 def published_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ SECOND_FETCH = date(2023, 9, 25)
 
 def scan_quote_files(spark: SparkSession, folder: str) -> DataFrame:
     """The date text and price of every sound line of the downloaded crude price files."""
-    lines = parse_quote_files(table(spark, folder, "quote_files"))
+    lines = parse_quote_files(Landing(spark, folder).files())
     return sift(Workspace.scratch(spark), "quote_files", lines, RUN.token).drop("fetched_at")
 
 
@@ -100,5 +100,5 @@ def upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The daily dollar prices of crude after the downloaded files have been merged into them."""
-    landed, files = table(spark, folder, "oil_quotes"), table(spark, folder, "quote_files")
+    landed, files = table(spark, folder, "oil_quotes"), Landing(spark, folder).files()
     return downloads.upsert_quotes(Workspace.scratch(spark), landed, files, RUN)

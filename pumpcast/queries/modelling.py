@@ -41,9 +41,9 @@ def week_ahead_study(spark: SparkSession, folder: str) -> DataFrame:
 def downloads_to_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout scores from the raw CSV and JSON downloads alone."""
     landing = Landing(spark, folder)
-    series, files, rates = map(landing.read, ("fuel_series", "quote_files", "fx_rates"))
+    series, rates = landing.read("fuel_series"), landing.read("fx_rates")
     return downloads.downloads_to_scores(
-        Workspace.scratch(spark), series, landing.pages(), files, rates, SETTINGS, RUN
+        Workspace.scratch(spark), series, landing.pages(), landing.files(), rates, SETTINGS, RUN
     )
 
 
@@ -54,7 +54,7 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
         Workspace.scratch(spark),
         common.market(spark, folder),
         landing.pages(),
-        landing.read("quote_files"),
+        landing.files(),
         replace(SETTINGS, as_of=NEXT_REFRESH),
         RUN,
     )

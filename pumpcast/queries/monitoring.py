@@ -70,8 +70,8 @@ def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' repeated, unreadable, late and conflicting records, and whether it is stale."""
-    series, records = table(spark, folder, "fuel_series"), table(spark, folder, "fuel_feed")
-    return quality.feed_quality(series, records, MONITOR)
+    series = table(spark, folder, "fuel_series")
+    return quality.feed_quality(series, common.dated_feed(spark, folder), MONITOR)
 
 
 def price_trends(spark: SparkSession, folder: str) -> DataFrame:

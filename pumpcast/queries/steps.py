@@ -96,7 +96,7 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 def slice_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The dated petrol prices from the first training day to the last published one."""
-    prices = feed.normalize_feed(feed.with_dates(Landing(spark, folder).feed()))
+    prices = feed.normalize_feed(common.dated_feed(spark, folder))
     return columns.slice_dates(prices, SETTINGS.first_training_date, origin_of(SETTINGS))
 
 

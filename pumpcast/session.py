@@ -14,6 +14,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets the train and test files be written side by side instead of sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature plan generates about a hundred classes, which is all that Spark keeps by default.

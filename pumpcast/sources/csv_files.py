@@ -10,6 +10,8 @@ from pumpcast.config import CsvLayout
 from pumpcast.functions.numbers import finite
 from pumpcast.operators.columns import require_columns, with_costly_column
 
+STANDARD_LAYOUT = CsvLayout()
+
 # One field and its closing comma: quoted, with doubled quotes inside, or bare and without quotes.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -31,9 +33,8 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def _fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if the line is badly quoted."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(F.array_join(fields, ",") == line, fields)
+    """The line's fields, still in their quotes, up to the first that is badly quoted."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
 
 
 def _unquote(field: Column) -> Column:
@@ -41,34 +42,39 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def parse_quote_files(files: DataFrame, layout: CsvLayout = CsvLayout()) -> DataFrame:
-    """Turn each ``csv_text`` into rows of ``date_text`` and ``price``, keeping its other columns.
-
-    Every file has its own header and column order, which ``from_csv`` cannot follow. A file
-    without the date or the price column is rejected as ``bad_header``, and a line as
-    ``bad_quoting`` or ``wrong_field_count``. Blank lines are skipped.
-    """
-    own = [name for name in files.columns if name != "csv_text"]
+def _with_header(files: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add each file's ``lines``, its ``width``, where its two columns are and whether it is ``usable``."""
     lines = F.split(F.regexp_replace("csv_text", "\\A\ufeff", ""), "\r?\n")
-    headed = (
+    names = F.transform("header", _unquote)
+    usable = "array_join(header, ',') = lines[0] AND date_at >= 0 AND price_at >= 0"
+    return (
         files.withColumn("lines", lines)
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))
+        .withColumn("header", _fields(F.get("lines", 0)))
         .withColumns(
             {
-                "date_at": F.array_position("header", layout.date_column).cast("int") - 1,
-                "price_at": F.array_position("header", layout.price_column).cast("int") - 1,
+                "date_at": F.array_position(names, layout.date_column).cast("int") - 1,
+                "price_at": F.array_position(names, layout.price_column).cast("int") - 1,
                 "width": F.size("header"),
             }
         )
-        .withColumn("usable", F.expr("coalesce(date_at >= 0 AND price_at >= 0, false)"))
+        .withColumn("usable", F.expr(f"coalesce({usable}, false)"))
     )
+
+
+def parse_quote_files(files: DataFrame, layout: CsvLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Turn each ``csv_text`` into rows of ``date_text`` and ``price``, keeping its other columns.
+
+    Every file has its own header and column order, which ``from_csv`` cannot follow. A file
+    without the date or the price column is rejected as ``bad_header``, and a line as
+    ``bad_quoting`` or ``wrong_field_count``. Blank lines are skipped.
+    """
+    own = [name for name in files.columns if name != "csv_text"]
     body = "if(usable, array_remove(slice(lines, 2, size(lines)), ''), array(csv_text))"
-    rows = headed.withColumn("line", F.explode(F.expr(body)))
-    rows = with_costly_column(rows, "fields", _fields(F.expr("if(usable, line, NULL)")))
     reason = """CASE WHEN NOT usable THEN 'bad_header'
-                     WHEN fields IS NULL THEN 'bad_quoting'
+                     WHEN array_join(fields, ',') != line THEN 'bad_quoting'
                      WHEN size(fields) != width THEN 'wrong_field_count' END"""
-    cut = rows.withColumns(
+    lines = _with_header(files, layout).withColumn("line", F.explode(F.expr(body)))
+    cut = with_costly_column(lines, "fields", _fields(F.expr("if(usable, line, NULL)"))).withColumns(
         {
             "reason": F.expr(reason),
             "date_text": _unquote(F.get("fields", "date_at")),

@@ -63,7 +63,7 @@ def _whole_number(member: Column) -> Column:
 
 def _number(member: Column) -> Column:
     kind = F.substring_index(F.schema_of_variant(member), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), finite(member.try_cast("double")))
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), member.try_cast("double"))
 
 
 def parse_feed_pages(pages: DataFrame) -> DataFrame:
@@ -85,6 +85,7 @@ def parse_feed_pages(pages: DataFrame) -> DataFrame:
             "reason",
             "rejected_text",
         )
+        .withColumns({member.lower(): finite(member.lower()) for member in PRICE_MEMBERS})
     )
 
 

@@ -73,6 +73,10 @@ class Landing:
         """The feed pages, ready to have their JSON parsed."""
         return use_idle_cores(self.read("feed_pages"), "page_id")
 
+    def files(self) -> DataFrame:
+        """The quote files, ready to have their CSV parsed."""
+        return use_idle_cores(self.read("quote_files"), "file_id")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and that are added to it."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

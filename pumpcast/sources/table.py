@@ -167,12 +167,13 @@ class KeyedTable(Table):
     def read(self, matching: KeySet | None = None) -> DataFrame:
         """The current rows, or only those ``matching`` in some of the key columns."""
         commits = _live(self._commits())
-        rows = self._scan(commits)
-        if matching is not None:
-            rows = matching.pick(rows)
+        pick = matching.pick if matching else lambda rows: rows
+        rows = pick(self._scan(commits))
         if len(commits) > 1:
-            latest = rows.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
-            rows = rows.join(latest, latest.columns, "semi").select(rows.columns)
+            # Only the upserts' keys are grouped, so the large first commit needs no shuffle if they are few.
+            later = pick(self._scan(commits[1:])).select(*self.keys, "_commit").distinct()
+            same_key = [rows[key] == later[key] for key in self.keys]
+            rows = rows.join(later, [*same_key, rows["_commit"] < later["_commit"]], "anti")
         return self._visible(rows)
 
     def written_by(self, token: str) -> DataFrame:
