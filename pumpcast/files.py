@@ -5,9 +5,14 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
@@ -46,16 +51,27 @@ class Folder:
             raise OSError(f"could not publish {name} in {self.path}")
 
     def new_temporary_child(self) -> str:
-        """Make a fresh subfolder that is removed again when the Spark application ends."""
+        """Make a fresh subfolder that is removed with its ``scratch_scope``, or else with the application."""
         name = f"pumpcast-{uuid.uuid4().hex}"
         child = self._child(name)
         self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
+        if scope := _scope.get():
+            scope.callback(self._fs.delete, child, True)
+        else:
+            self._fs.deleteOnExit(child)
         return posixpath.join(self.path, name)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, so that streams don't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A fresh folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+    """A fresh, temporary folder under ``spark.checkpoint.dir``.
 
     Only a local session, whose executors share this machine's disk, may leave that unset.
     """

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pumpcast.files import Folder, scratch_scope
 from pumpcast.operators.columns import stack_labelled
 from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
@@ -53,6 +54,10 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Carry on from the last batch: at an interval, or else until all files are read."""
+        present = Folder(self.spark, self.workspace.root).names()
+        if present and "checkpoint" not in present:
+            # Batches would be numbered from zero again, and be mistaken for finished ones.
+            raise FileNotFoundError(f"{self.workspace.root} has tables but has lost its checkpoint")
         streams = {
             table: self.landing.stream(table, files_per_batch).select(*columns)
             for table, columns in self.sources.items()
@@ -86,4 +91,5 @@ class StreamJob(ABC):
             rows.where(F.col("source_table") == table).select(*columns)
             for table, columns in self.sources.items()
         ]
-        self.process(f"batch-{batch_id}", *batches)
+        with scratch_scope():
+            self.process(f"batch-{batch_id}", *batches)

@@ -20,7 +20,13 @@ from pumpcast.sources.landing import SCHEMAS
 
 def local_session() -> SparkSession:
     spark = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "3g",
+            # The tests run many tiny plans, which the optimising compiler never pays off on.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        }
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pumpcast.queries import modelling, streams_sql
 from pumpcast.queries.common import RUN, SETTINGS
 from pumpcast.sources.landing import SCHEMAS, Landing
+from pumpcast.sources.table import Table
 from pumpcast.streaming.alerts import PerformanceAlerts, PriceJumpAlerts
 from pumpcast.streaming.models import FeatureUpdates, Retraining
 from pumpcast.streaming.prices import DailyMaxima, PageIngest, QuoteConversion
@@ -22,6 +23,11 @@ from tests.support import assert_same_rows, duckdb_over, rows_of, run_sql, stop_
 PIECES = 3
 
 
+@pytest.fixture(autouse=True)
+def compact_early(monkeypatch):
+    monkeypatch.setattr(Table, "MAX_PARTS", 1)
+
+
 class Trickle(Landing):
     """A landing folder in which the streamed tables of another arrive piece by piece."""
 
@@ -79,6 +85,13 @@ def test_a_batch_that_is_replayed_after_its_last_write_counts_once(workspace, la
     assert_same_rows(job.result(), run_sql(duckdb_over(landing.folder), streams_sql.STREAM_DAILY_MAX))
 
 
+def test_a_stream_refuses_to_start_over_on_top_of_its_tables(workspace, landing):
+    job = DailyMaxima(workspace, landing)
+    job.process("batch-0", landing.read("fuel_feed"))
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        job.catch_up()
+
+
 def test_retraining_ends_at_the_batch_models_and_refits_only_touched_series(workspace, landing, tmp_path):
     trickle = Trickle(landing, tmp_path / "landing", Retraining.sources)
     job = Retraining(workspace, trickle, SETTINGS, RUN)

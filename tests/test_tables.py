@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pumpcast.files import materialize
+from pumpcast.files import materialize, scratch_folder, scratch_scope
 from pumpcast.operators.columns import SchemaError
 from pumpcast.operators.joins import KeySet
+from pumpcast.session import side_by_side
 from pumpcast.sources.snapshots import FeedSnapshots, cached_table
 from pumpcast.sources.table import KeyedTable
 from pumpcast.sources.workspace import Workspace
@@ -108,3 +109,11 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, pai
     with session_options(spark, options), session_options(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         assert Path(Workspace.scratch(spark).root).parent == tmp_path
         assert all(str(tmp_path) in name for name in materialize(pairs((1, "a"))).inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    outside = Path(scratch_folder(spark))
+    with scratch_scope():
+        inside = [scratch_folder(spark), *side_by_side(spark, lambda: scratch_folder(spark))]
+        assert all(Path(folder).is_dir() for folder in inside)
+    assert outside.is_dir() and not any(Path(folder).exists() for folder in inside)
