@@ -40,20 +40,23 @@ def is_constant(column: Column | str) -> Column:
     return F.max(column) - F.min(column) < NOISE
 
 
-def r2(actual: str = "actual", prediction: str = "prediction") -> Column:
-    """Share of the actuals' variance that the predictions explain; negative if worse than their mean.
+def r2(actual: str = "actual", prediction: str = "prediction", shifted: str | None = None) -> Column:
+    """The share of the actuals' variance that is explained; negative if worse than their mean.
 
     It is null for a single row. Constant actuals score 1 when predicted perfectly and else 0.
+    Spark's one-pass variance loses digits on nearly constant values; ``shifted`` may name a
+    column of the actuals minus one of their own, on which it doesn't.
+
     Spark's ``regr_r2`` is something else: a squared correlation, blind to bias and scale.
     """
     squared_error = mse(actual, prediction)
     return (
         F.when(F.count(actual) < 2, None)
         .when(is_constant(actual), (squared_error < _PERFECT_MSE).cast("double"))
-        .otherwise(1 - F.try_divide(squared_error, F.var_pop(actual)))
+        .otherwise(1 - F.try_divide(squared_error, F.var_pop(shifted or actual)))
     )
 
 
-def scores() -> list[Column]:
+def scores(shifted: str | None = None) -> list[Column]:
     """``mae``, ``mse`` and ``r2``, the three scores that every run reports."""
-    return [mae().alias("mae"), mse().alias("mse"), r2().alias("r2")]
+    return [mae().alias("mae"), mse().alias("mse"), r2(shifted=shifted).alias("r2")]

@@ -143,25 +143,24 @@ def weekly_refresh(
     settings: Settings,
     run: Run,
 ) -> DataFrame:
-    """Merge fresh downloads into the stored prices, then prepare, retrain and score as of today.
+    """Merge fresh downloads into the stored prices, then prepare, retrain and score.
 
     The first refresh starts the stored prices from the ``landed`` ones, and later ones build on
     it. Quotes are stored as lines, because their spelling of the date picks their exchange rate.
     """
-
-    def merged_prices() -> DataFrame:
-        prices = DailyPrices.at_the_pump(workspace)
-        prices.start_with(landed.prices)
-        prices.merge(read_pages(workspace, pages, run.token), run.token)
-        return prices.table.read()
-
-    def merged_quotes() -> DataFrame:
-        table = workspace.keyed_table("prices/quote_lines", [*GRADE, DAY])
-        _start_with(table, _dated_quotes(landed.quotes))
-        priced = read_files(workspace, files, run.token).where("price IS NOT NULL")
-        table.merge(priced, lambda rows: latest_lines(rows, table.keys), run.token)
-        return table.read()
-
-    prices, quote_lines = side_by_side(workspace.spark, merged_prices, merged_quotes)
-    market = Market(landed.series, prices, quote_lines, landed.rates)
+    prices = DailyPrices.at_the_pump(workspace)
+    lines = workspace.keyed_table("prices/quote_lines", [*GRADE, DAY])
+    fetched_prices, fetched_lines, *_ = side_by_side(
+        workspace.spark,
+        lambda: read_pages(workspace, pages, run.token),
+        lambda: read_files(workspace, files, run.token).where("price IS NOT NULL"),
+        lambda: prices.start_with(landed.prices),
+        lambda: _start_with(lines, _dated_quotes(landed.quotes)),
+    )
+    side_by_side(
+        workspace.spark,
+        lambda: prices.merge(fetched_prices, run.token),
+        lambda: lines.merge(fetched_lines, lambda rows: latest_lines(rows, lines.keys), run.token),
+    )
+    market = Market(landed.series, prices.table.read(), lines.read(), landed.rates)
     return _prepare_and_train(workspace, market, settings, run)

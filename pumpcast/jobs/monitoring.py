@@ -51,7 +51,7 @@ def monitoring_report(
     market = Market(series, prices, landing.read("oil_quotes"), landing.read("fx_rates"))
 
     def performance() -> DataFrame:
-        scored = served.with_actuals(landing.read("served_forecasts"), feed.published_prices(prices))
+        scored = served.with_actuals(landing.read("served_forecasts"), prices)
         return served.weekly_performance(scored, monitor.max_weekly_mae).drop("n_pending")
 
     def write(name: str, plan: Callable[[], DataFrame]) -> DataFrame:

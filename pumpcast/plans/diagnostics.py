@@ -92,7 +92,7 @@ def explain_predictions(rows: DataFrame, models: DataFrame, settings: Settings)
 def forecast_intervals(predictions: DataFrame, percent: int = 90) -> DataFrame:
     """A band around each test prediction that covers ``percent`` of the series' backtest errors.
 
-    ``predictions`` are those of ``study_predictions``.
+    ``predictions`` are those of ``study_predictions``, so a series has one error per train day at most.
     """
     errors = F.collect_list(F.expr("if(fold IS NULL, NULL, abs(actual - prediction))"))
     test_days = F.collect_list(F.expr(f"if(fold IS NULL, struct({DAY}, prediction, actual), NULL)"))

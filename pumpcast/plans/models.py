@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpcast.config import SERIES, TARGET, Settings
@@ -78,8 +78,11 @@ def holdout_predictions(
 
 def holdout_scores(predictions: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """How many rows each model was trained and tested on, and its three test scores."""
-    return predictions.groupBy(*keys).agg(
-        F.max("n_fit").alias("n_train"), F.count("*").alias("n_test"), *metrics.scores()
+    above_lowest = F.col("actual") - F.min("actual").over(Window.partitionBy(*keys))
+    return (
+        predictions.withColumn("shifted", above_lowest)
+        .groupBy(*keys)
+        .agg(F.max("n_fit").alias("n_train"), F.count("*").alias("n_test"), *metrics.scores("shifted"))
     )
 
 

@@ -50,7 +50,7 @@ def faulty_rows(
 
 
 def check_feed_schema(series: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Which required columns each series' feed lacks, and which it has gained."""
+    """Which required columns each series' feed lacks or has gained, by its one current document."""
     offered = descriptions.groupBy(*SERIES).agg(F.collect_set("column_key").alias("keys"))
     keys, required = F.coalesce("keys", F.array()), F.lit(list(REQUIRED_KEYS))
     status = """CASE WHEN keys IS NULL THEN 'no_metadata'

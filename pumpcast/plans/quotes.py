@@ -86,6 +86,7 @@ def quotes_without_rate(quotes: DataFrame, rates: DataFrame) -> DataFrame:
     ``cause`` is ``spelling`` if the day has a rate under another spelling, else ``no_rate``.
     ``day_covered`` tells whether another quote of that grade and day does find one.
     """
+    # A readable date has six spellings at most.
     spellings = _readable(rates).groupBy(DAY).agg(F.collect_set("date_text").alias("spellings"))
     matched = F.coalesce(F.array_contains("spellings", F.col("date_text")), F.lit(False))
     return (

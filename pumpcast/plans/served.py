@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, NOISE, SERIES, TARGET
 from pumpcast.functions import metrics
-from pumpcast.functions.dates import week_start
+from pumpcast.functions.dates import FIRST_DAY, LAST_DAY, week_start
 from pumpcast.functions.numbers import finite
+from pumpcast.operators.columns import slice_dates
 from pumpcast.operators.drift import kolmogorov_smirnov
 from pumpcast.operators.joins import salted_join
+from pumpcast.plans.feed import published_prices
 from pumpcast.plans.monitoring import SCOPE, approx_quantiles, by_area_and_overall
 
 WEEK = (*SERIES, "week_start")
@@ -23,12 +25,15 @@ def distinct_forecasts(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(finite("prediction").isNotNull()).dropDuplicates(["forecast_id"])
 
 
-def with_actuals(deliveries: DataFrame, published: DataFrame, how: str = "inner") -> DataFrame:
-    """The distinct forecasts with the ``actual`` published price of their target day.
+def with_actuals(deliveries: DataFrame, prices: DataFrame, how: str = "inner") -> DataFrame:
+    """The distinct forecasts with the greatest of the dated ``prices`` of their day as ``actual``.
 
-    A ``left`` join also keeps those whose day has no price yet.
+    A ``left`` join also keeps those whose day has no price yet. Days that nobody forecast are
+    dropped before the prices are shuffled; the range of readable dates bounds that broadcast.
     """
     on = [*SERIES, "target_date"]
+    days = slice_dates(deliveries.selectExpr(f"target_date AS {DAY}"), FIRST_DAY, LAST_DAY).distinct()
+    published = published_prices(prices.join(F.broadcast(days), DAY, "semi"))
     actuals = published.selectExpr(*SERIES, f"{DAY} AS target_date", f"{TARGET} AS actual")
     counts = deliveries.groupBy(*on).count()
     forecasts = distinct_forecasts(deliveries)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.config import MonitorSettings, Run, Settings
-from pumpcast.plans import feed
+from pumpcast.plans import feed, models
 from pumpcast.plans.daily import Market, observed_days
 from pumpcast.plans.features import prepare_sets
 from pumpcast.sources.landing import Landing
@@ -53,6 +53,10 @@ def sets(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_sets(market(spark, folder), SETTINGS)
 
 
+def holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return models.holdout_scores(models.holdout_predictions(sets(spark, folder), SETTINGS))
+
+
 def workspace_with_sets(spark: SparkSession, folder: str) -> Workspace:
     """A scratch workspace in which the train and test sets have been saved."""
     workspace = Workspace.scratch(spark)

@@ -19,7 +19,7 @@ CURRENT_FORECASTS_FROM = date(2023, 8, 21)
 
 def _scored_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = table(spark, folder, "served_forecasts")
-    return served.with_actuals(deliveries, common.published_prices(spark, folder))
+    return served.with_actuals(deliveries, common.fuel_prices(spark, folder))
 
 
 def monitoring_report(spark: SparkSession, folder: str) -> DataFrame:

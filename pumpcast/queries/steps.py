@@ -194,7 +194,7 @@ def metric_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_r2(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' R-squared on the holdout."""
-    return _holdout_metric(spark, folder, metrics.r2().alias("r2"))
+    return common.holdout_scores(spark, folder).select(*SERIES, "r2")
 
 
 def backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,10 +22,6 @@ from pumpcast.tracking.registry import NAME, ModelRegistry, defect, newest_versi
 from pumpcast.tracking.reports import publish_reports
 
 
-def _scores(spark: SparkSession, folder: str) -> DataFrame:
-    return models.holdout_scores(models.holdout_predictions(common.sets(spark, folder), SETTINGS))
-
-
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return list(map(Landing(spark, folder).read, names))
 
@@ -35,7 +31,7 @@ def log_metrics(spark: SparkSession, folder: str) -> DataFrame:
     log = MetricLog(Workspace.scratch(spark))
     scores, _ = side_by_side(
         spark,
-        lambda: _scores(spark, folder),
+        lambda: common.holdout_scores(spark, folder),
         lambda: log.adopt(*_tables(spark, folder, "training_runs", "run_metrics")),
     )
     log.record(RUN, scores)
@@ -79,7 +75,8 @@ def promote_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_report(spark: SparkSession, folder: str) -> DataFrame:
     """The rendered score overview of every series."""
-    return publish_reports(Workspace.scratch(spark), _scores(spark, folder), RUN, SPLITS_TABLE)
+    scores = common.holdout_scores(spark, folder)
+    return publish_reports(Workspace.scratch(spark), scores, RUN, SPLITS_TABLE)
 
 
 def best_runs(spark: SparkSession, folder: str) -> DataFrame:

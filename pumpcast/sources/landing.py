@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import posixpath
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.operators.columns import require_schema
+from pumpcast.session import side_by_side
 
 SCHEMAS = {
     "fuel_series": "series_id bigint, title string, area string, grade_id bigint",
@@ -61,8 +63,11 @@ class Landing:
 
     def verify(self, *names: str) -> Landing:
         """Raise ``SchemaError`` unless the files hold the declared columns in their types."""
-        for name in names:
+
+        def check(name: str) -> None:
             require_schema(self.spark.read.parquet(self.path(name)), SCHEMAS[name], name)
+
+        side_by_side(self.spark, *[partial(check, name) for name in names])
         return self
 
     def feed(self) -> DataFrame:

@@ -70,7 +70,7 @@ class PerformanceAlerts(StreamJob):
         if self.weeks.exists():
             touched = KeySet(forecasts.new.select(*WEEK).union(prices.new.select(*WEEK)), WEEK)
             served, published = touched.pick(served), touched.pick(published)
-        scored = with_actuals(served, published_prices(published), "left")
+        scored = with_actuals(served, published, "left")
         self.weeks.upsert(weekly_performance(scored, self.max_weekly_mae), token)
 
     def result(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pumpcast.operators.arima import MIN_ROWS, auto_arima, forecast_series
 from pumpcast.operators.columns import SchemaError
 from pumpcast.operators.regression import ols_fit, ols_fit_condensed, ols_predict
 from pumpcast.operators.robust import huber_fit
+from pumpcast.plans.models import holdout_scores
 from tests.support import rows_of
 
 FEATURES = ["short", "long", "delta"]
@@ -109,3 +110,11 @@ def test_arima_skips_short_series_and_holds_constant_ones(spark):
     rows = frame(spark, {1: known * MIN_ROWS + ahead, 2: known * (MIN_ROWS - 1) + ahead})
     forecast = auto_arima(rows, "y", "short").select("series_id", "steps_ahead", "prediction")
     assert rows_of(forecast) == [(1, 1, 1.5), (1, 2, 1.5)]
+
+
+def test_r2_keeps_its_digits_on_nearly_constant_prices(spark):
+    actual = 0.8 + 1e-8 * np.arange(14)
+    rows = [(1, 100, value, 0.81) for value in actual.tolist()]
+    predictions = spark.createDataFrame(rows, "series_id long, n_fit long, actual double, prediction double")
+    expected = 1 - np.mean((actual - 0.81) ** 2) / np.var(actual)
+    assert holdout_scores(predictions).first().r2 == pytest.approx(expected, rel=1e-13)
