@@ -70,16 +70,14 @@ def feed_snapshot(workspace: Workspace, inputs: Inputs, use_cache: bool = True)
     return cached_table(workspace.table(name), load, use_cache)
 
 
-def normalize_feed(
-    workspace: Workspace, inputs: Inputs, *, use_cache: bool = True, strict: bool = False
-) -> DataFrame:
+def normalize_feed(workspace: Workspace, inputs: Inputs, *, strict: bool = False) -> DataFrame:
     """The feed as dated target prices. Unreadable dates are quarantined, or fatal when ``strict``."""
-    dated = feed_snapshot(workspace, inputs, use_cache)
-    unreadable = _unreadable(fuel_feed=dated)
+    dated = feed.with_dates(inputs.read_feed(workspace.spark), inputs.feed_layout)
+    prices, unreadable = feed.normalize_feed(dated, inputs.feed_layout), _unreadable(fuel_feed=dated)
     if strict:
         _refuse_unreadable(unreadable)
     workspace.quarantine("unreadable_feed_dates").replace(unreadable)
-    return feed.normalize_feed(dated, inputs.feed_layout)
+    return prices
 
 
 def prepare_dataset(
@@ -155,7 +153,8 @@ def refresh_features(
     """Update the feature table for rows that landed ``since`` a day, and return what changed.
 
     A late row moves interpolated days before it and lags after it, so the series it affects are
-    recomputed whole. Only rows that really differ are written.
+    recomputed whole. Only rows that really differ are written. A change to the list of series
+    has no landing time, and needs ``store_features``.
     """
     table = feature_table(workspace)
     affected = affected_series(market.landed_since(since), market.quotes)

@@ -18,14 +18,16 @@ from pumpcast.streaming.alerts import PerformanceAlerts, PriceJumpAlerts
 from pumpcast.streaming.models import FeatureUpdates, Retraining
 from pumpcast.streaming.prices import DailyMaxima, PageIngest, QuoteConversion
 from tests.awkward_tables import LATE_FETCH, write_table
-from tests.support import assert_same_rows, duckdb_over, rows_of, run_sql, stop_before_commit
+from tests.support import assert_same_rows, duckdb_over, rows_of, run_sql, session_options, stop_before_commit
 
 PIECES = 3
 
 
 @pytest.fixture(autouse=True)
-def compact_early(monkeypatch):
+def as_with_large_tables(spark, monkeypatch):
     monkeypatch.setattr(Table, "MAX_PARTS", 1)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 class Trickle(Landing):
