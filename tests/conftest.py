@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
-from tests.support import duckdb_over, local_session
+from tests.support import duckdb_over, local_session, ready_made_queries
 
 AWKWARD = "awkward"
 
@@ -51,6 +52,20 @@ def database(folder):
     return duckdb_over(folder)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, folder):
+    """A query's rows as an Arrow table. Small queries leave most cores idle, so some run ahead."""
+    session = spark.newSession()
+
+    def run(query):
+        return query(session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(3)
+    ahead = {query: pool.submit(run, query) for query in ready_made_queries()}
+    yield lambda query: run(query) if ahead[query].cancel() else ahead[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def landing(spark, awkward_folder) -> Landing:
     return Landing(spark, awkward_folder)

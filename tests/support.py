@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import inspect
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.files import Folder
+from pumpcast.queries import ingestion, modelling, monitoring, preparation, steps, streams, tracking
 from pumpcast.session import build_session
 from pumpcast.sources.landing import SCHEMAS
 
@@ -63,6 +65,13 @@ def stop_before_commit(table_name: str):
     return mock.patch.object(Folder, "publish_text", publish_or_stop)
 
 
+def ready_made_queries() -> Iterator[Callable[[SparkSession, str], DataFrame]]:
+    for module in (modelling, ingestion, preparation, tracking, monitoring, streams, steps):
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            if query.__module__ == module.__name__ and not name.startswith("_"):
+                yield query
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in SCHEMAS:

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
 from pumpcast.config import ALL_FEATURES, LAG_FEATURES
 from pumpcast.queries import ingestion_sql, modelling, steps, streams, tracking, tracking_sql
@@ -54,11 +55,11 @@ def scores(series):
 
 
 @pytest.fixture
-def check(spark, folder):
+def check(result_of):
     """Compare a query with a frame, with tuples, or with a frame per series indexed by day."""
 
     def compare(query, expected, tolerance=1e-9):
-        actual = query(spark, folder).toArrow()
+        actual = result_of(query)
         if isinstance(expected, dict):
             expected = pd.concat(expected, names=["series_id"]).reset_index()
         elif isinstance(expected, list):
@@ -241,7 +242,7 @@ def test_walk_forward_scores(check, database):
     check(modelling.walk_forward_scores, pd.concat(replays), 1e-8)
 
 
-def test_tune_windows(spark, folder, series):
+def test_tune_windows(result_of, series):
     expected = []
     for key, days in series.items():
         shared = slow.features(days, window=14, spacing=14)[TRAIN].index
@@ -249,7 +250,7 @@ def test_tune_windows(spark, folder, series):
             if blocks := slow.backtest(slow.features(days, 14, window, spacing).loc[shared]):
                 score = np.mean([slow.rmse(block) for block in blocks])
                 expected.append((key, window, spacing, len(shared), score))
-    actual = modelling.tune_windows(spark, folder).toPandas()
+    actual = result_of(modelling.tune_windows).to_pandas()
     assert_same_rows(actual.iloc[:, :-1], pd.DataFrame(expected, columns=actual.columns[:-1]))
     ranked = actual.sort_values(["cv_rmse", "rolling_days", "short_lag_days"])
     assert ranked.is_best.equals(~ranked.series_id.duplicated())
@@ -316,12 +317,12 @@ def test_weekly_refresh(check, database):
     check(modelling.weekly_refresh, slow.holdout_scores(refreshed, train, test), 1e-8)
 
 
-def test_robust_fit_reaches_the_minimum(spark, folder, trains):
+def test_robust_fit_reaches_the_minimum(result_of, trains):
     def loss(misses):
         size = np.abs(misses)
         return np.where(size <= 0.05, size**2 / 2, 0.05 * (size - 0.025)).sum()
 
-    fits = modelling.robust_fit(spark, folder).collect()
+    fits = [Row(**row) for row in result_of(modelling.robust_fit).to_pylist()]
     assert {fit.series_id: fit.n_obs for fit in fits} == {k: len(t) for k, t in trains.items()}
     for fit in fits:
         train = trains[fit.series_id]
@@ -335,8 +336,8 @@ def test_robust_fit_reaches_the_minimum(spark, folder, trains):
         assert np.linalg.norm(design @ (np.linalg.pinv(design, rcond=1e-11) @ slope)) < 1e-7
 
 
-def test_score_report(spark, folder, scores):
-    reports = tracking.score_report(spark, folder).toPandas()
+def test_score_report(result_of, scores):
+    reports = result_of(tracking.score_report).to_pandas()
     expected = scores[["series_id", "mae", "mse", "r2"]].map(lambda value: round(value, 3) + 0)
     assert_same_rows(reports.drop(columns="report"), expected)
     for row in reports.itertuples():
@@ -361,7 +362,7 @@ def test_log_metrics(check, database, scores):
     check(tracking.log_metrics, expected)
 
 
-def test_register_models(spark, folder, database, trains):
+def test_register_models(result_of, database, trains):
     name = "ordinary-least-squares"
     expected = database.sql(
         "SELECT series_id, model_name, model_version, 0, features, coefficients FROM model_versions"
@@ -369,7 +370,7 @@ def test_register_models(spark, folder, database, trains):
     highest = {row[0]: row[2] for row in sorted(r[:3] for r in expected) if row[1] == name}
     for (key, train), call in product(trains.items(), (1, 2)):
         expected.append((key, name, highest.get(key, 0) + call, call, FEATURES, list(slow.fit(train))))
-    actual = tracking.register_models(spark, folder).toArrow()
+    actual = result_of(tracking.register_models)
     assert_same_rows(actual, pa.table(list(zip(*expected)), schema=actual.schema), 1e-8)
 
 
@@ -388,8 +389,8 @@ def test_promote_models(check, database, holdouts):
     check(tracking.promote_models, expected)
 
 
-def test_forest_beats_the_baseline_that_it_starts_from(spark, folder, complete):
-    actual = modelling.nonlinear_challenger(spark, folder).toPandas()
+def test_forest_beats_the_baseline_that_it_starts_from(result_of, complete):
+    actual = result_of(modelling.nonlinear_challenger).to_pandas()
     parts = {
         (key, split): rows[days].rename(columns={"eu95": "actual", "eu95_short_lag": "baseline"})
         for key, rows in complete.items()
@@ -404,8 +405,8 @@ def test_forest_beats_the_baseline_that_it_starts_from(spark, folder, complete):
     assert medians.prediction["test"] <= 2 * medians.baseline["test"]
 
 
-def test_arima_beats_assuming_no_change(spark, folder, holdouts):
-    actual = modelling.auto_arima_forecast(spark, folder).toArrow().to_pandas(date_as_object=False)
+def test_arima_beats_assuming_no_change(result_of, holdouts):
+    actual = result_of(modelling.auto_arima_forecast).to_pandas(date_as_object=False)
     linear = pd.concat(holdouts, names=["series_id"])
     both = actual.join(linear, on=["series_id", "price_date"], rsuffix="_linear")
     assert len(both) > len(linear) / 2

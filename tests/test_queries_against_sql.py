@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, ready_made_queries, run_sql
 
 
 def _stated_queries():
-    areas = ("ingestion", "preparation", "modelling", "tracking", "monitoring", "streams", "steps")
-    for area in areas:
-        queries = importlib.import_module(f"pumpcast.queries.{area}")
-        statements = importlib.import_module(f"pumpcast.queries.{area}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for query in ready_made_queries():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if sql := getattr(statements, query.__name__.upper(), None):
+            yield pytest.param(query, sql, id=query.__name__)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_matches_its_sql(spark, folder, database, query, sql):
-    actual, expected = query(spark, folder).toArrow(), run_sql(database, sql)
+def test_query_matches_its_sql(result_of, database, query, sql):
+    actual, expected = result_of(query), run_sql(database, sql)
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected, relative=1e-12)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from pumpcast.queries import monitoring
 from pumpcast.queries.common_sql import FEED, FORECASTS, statement
@@ -20,11 +21,11 @@ def assert_quantiles(row, values, levels: tuple[int, ...], rank_error: float) ->
         assert np.mean(values <= estimate) >= level / 100 - rank_error
 
 
-def test_profile(spark, folder, database):
+def test_profile(result_of, database):
     periods = "unnest([strftime(price_date, '%Y-%m'), 'all']) AS period_name"
     sql = statement(READINGS, f"SELECT *, {periods} FROM readings WHERE price IS NOT NULL")
     groups = dict(list(run_sql(database, sql).to_pandas().groupby(["fuel", "period_name"])))
-    rows = monitoring.approx_profile(spark, folder).collect()
+    rows = [Row(**row) for row in result_of(monitoring.approx_profile).to_pylist()]
     assert sorted(row[:2] for row in rows) == sorted(groups)
     for row in rows:
         group = groups[row[:2]]
@@ -34,7 +35,7 @@ def test_profile(spark, folder, database):
         assert_quantiles(row, group.price, (25, 50, 75, 99), 0.01)
 
 
-def test_publication_delay(spark, folder, database):
+def test_publication_delay(result_of, database):
     sql = statement(
         FEED,
         """SELECT CAST(date_trunc('month', price_date) AS DATE) AS month_start,
@@ -42,7 +43,7 @@ def test_publication_delay(spark, folder, database):
            FROM records WHERE eu95 IS NOT NULL GROUP BY series_id, price_date""",
     )
     groups = dict(list(run_sql(database, sql).to_pandas().groupby("month_start").delay))
-    rows = monitoring.approx_publication_delay(spark, folder).collect()
+    rows = [Row(**row) for row in result_of(monitoring.approx_publication_delay).to_pylist()]
     assert sorted(row.month_start for row in rows) == sorted(groups)
     for row in rows:
         delays = groups[row.month_start]
@@ -50,14 +51,14 @@ def test_publication_delay(spark, folder, database):
         assert_quantiles(row, delays, (50, 90, 99), 0.005)
 
 
-def test_error_by_lead(spark, folder, database):
+def test_error_by_lead(result_of, database):
     sql = statement(
         FORECASTS,
         """SELECT target_date - CAST(issued_at AS DATE) AS lead_days, abs(miss) AS error
            FROM forecasts WHERE actual IS NOT NULL""",
     )
     groups = dict(list(run_sql(database, sql).to_pandas().groupby("lead_days").error))
-    rows = monitoring.approx_error_by_lead(spark, folder).collect()
+    rows = [Row(**row) for row in result_of(monitoring.approx_error_by_lead).to_pylist()]
     assert sorted(row.lead_days for row in rows) == sorted(groups)
     for row in rows:
         errors = groups[row.lead_days]
