@@ -79,13 +79,15 @@ def salted_join(
     *,
     rows_per_slice: int = 200_000,
     key_counts: DataFrame | None = None,
+    measure_right: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join in which the left side's crowded keys are cut into slices.
 
     A left row goes to the slice that its ``spread_by`` columns hash to, and the right rows of
     its key are copied to every slice. Keys with up to ``rows_per_slice`` rows are not copied.
     ``key_counts`` (the ``on`` columns and ``count``) saves counting the left side; rough
-    counts will do, since they affect only the balance.
+    counts will do, since they affect only the balance. ``measure_right`` writes the copies out
+    first, so that Spark sees their size and, if it is small, leaves the left side unshuffled.
 
     Adaptive execution splits skewed joins too, but not when a side comes straight from an
     aggregate on the join key.
@@ -93,6 +95,8 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"copies of right rows would show in a {how} join")
     sliced, copied = _slice_crowded_keys(left, right, on, spread_by, rows_per_slice, key_counts)
+    if measure_right:
+        copied = materialize(copied)
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice", "_slices")
 
 

@@ -51,7 +51,7 @@ def _profile_large(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], name_col: str
 ) -> DataFrame:
     groups = [*keys, name_col]
-    values = melt(df, keys, columns, name_col, "value")
+    values = melt(materialize(df), keys, columns, name_col, "value")
     statistics = values.groupBy(*groups).agg(*_statistics("value"))
     return statistics.join(exact_quantiles(values, groups, "value", QUARTILES), groups, "left")
 
@@ -110,7 +110,7 @@ def flag_anomalies(
     baselines = materialize(marked.groupBy(*keys).agg(*aggregates))
     distance = f"(`{value_col}` - baseline_mean)"
     return (
-        salted_join(df, baselines.drop("count"), keys, df.columns, key_counts=baselines)
+        salted_join(df, baselines.drop("count"), keys, df.columns, key_counts=baselines, measure_right=True)
         .select(*others, F.expr(f"inline(array({', '.join(readings)}))"))
         .where(f"abs{distance} - {max_deviations}D * baseline_stddev > {NOISE}")
         .selectExpr("*", f"if(baseline_stddev < {NOISE}, NULL, {distance} / baseline_stddev) AS z_score")

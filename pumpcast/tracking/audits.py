@@ -97,9 +97,9 @@ def retrain_due(
         "to_date(registered_at) AS last_model_date",
         "coalesce(registered_at, TIMESTAMP_NTZ '0000-01-01 00:00:00') AS since",
     )
-    arrivals = feed.select(*SERIES, "id", "landed_at")
+    arrivals, starts = feed.select(*SERIES, "id", "landed_at"), cutoffs.select(*SERIES, "since")
     new_records = (
-        salted_join(arrivals, cutoffs.select(*SERIES, "since"), SERIES, ["id", "landed_at"])
+        salted_join(arrivals, starts, SERIES, ["id", "landed_at"], measure_right=True)
         .where("landed_at > since")
         .groupBy(*SERIES)
         .agg(F.count("*").alias("n_new_records"))

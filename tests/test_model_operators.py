@@ -7,13 +7,17 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pumpcast.files import materialize
 from pumpcast.operators.arima import MIN_ROWS, auto_arima, forecast_series
 from pumpcast.operators.columns import SchemaError
 from pumpcast.operators.regression import ols_fit, ols_fit_condensed, ols_predict
-from pumpcast.operators.robust import huber_fit
+from pumpcast.operators.robust import huber_fit, minimise_huber
 from pumpcast.plans.models import holdout_scores
-from tests.support import rows_of
+from pumpcast.plans.rivals import arima_holdout
+from pumpcast.queries import common
+from tests.support import assert_same_rows, rows_of
 
 FEATURES = ["short", "long", "delta"]
 DEPENDENT = [(1, 0, -1, 3), (0, 1, 1, 6), (1, 1, 0, 9), (2, 1, -1, 12)]
@@ -87,6 +91,15 @@ def test_huber_fit_shrugs_off_misplaced_decimal_points(spark):
     assert model.huber_loss < model.ols_loss
 
 
+@pytest.mark.parametrize("n_rows", [4, 7, 50])
+def test_huber_fit_finds_the_minimum_when_most_rows_are_outliers(n_rows):
+    dice = np.random.default_rng(n_rows)
+    for _ in range(100):
+        design, target = dice.uniform(1, 2, (n_rows, 3)), dice.choice([-1, 0, 1.9, 19], n_rows)
+        best, _ = minimise_huber(design, target, np.zeros(3), threshold=0.05)
+        assert np.clip(target - design @ best, -0.05, 0.05) @ design == pytest.approx(0, abs=1e-6)
+
+
 def test_arima_learns_a_delayed_response_to_its_covariate():
     dice = np.random.default_rng(2)
     cause = 80 + np.cumsum(dice.normal(0, 1, 525))
@@ -112,6 +125,13 @@ def test_arima_skips_short_series_and_holds_constant_ones(spark):
     assert rows_of(forecast) == [(1, 1, 1.5), (1, 2, 1.5)]
 
 
+def test_arima_sees_no_pump_price_after_training(spark, awkward_folder):
+    observed = materialize(common.observed(spark, awkward_folder))
+    altered = observed.withColumn("eu95", F.expr("if(price_date > '2023-08-20', eu95 + 0.1, eu95)"))
+    first, second = (arima_holdout(days, common.SETTINGS) for days in (observed, altered))
+    assert_same_rows(second.drop("actual", "ols_prediction"), first.drop("actual", "ols_prediction"))
+
+
 def test_r2_keeps_its_digits_on_nearly_constant_prices(spark):
     actual = 0.8 + 1e-8 * np.arange(14)
     rows = [(1, 100, value, 0.81) for value in actual.tolist()]
