@@ -100,7 +100,8 @@ def gather_by_series(series: DataFrame, pump_days: DataFrame, crude_days: DataFr
     and fitting all reuse its partitioning.
     """
     rows = pump_days.unionByName(copy_to_followers(series, crude_days), allowMissingColumns=True)
-    return rows.repartition(*SERIES)
+    # A later join would add this filter to its own branch only, and the branches would share no shuffle.
+    return rows.where("series_id IS NOT NULL").repartition(*SERIES)
 
 
 def observed_days(market: Market, fuels: Sequence[str] = (TARGET,)) -> DataFrame:

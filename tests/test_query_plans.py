@@ -10,7 +10,7 @@ from pumpcast.operators.joins import KeySet
 from pumpcast.plans import feed, models
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features, prepare_sets
-from pumpcast.queries import common, tracking
+from pumpcast.queries import common, modelling, tracking
 from pumpcast.queries.common import SETTINGS
 from pumpcast.sources.splits import SPLITS_TABLE, read_splits
 from tests.support import session_options
@@ -59,6 +59,22 @@ def test_nothing_is_shuffled_between_interpolation_and_the_fit(plan, market, ste
     assert text.rindex("Window") < text.index("Exchange")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        modelling.explain_predictions,
+        modelling.forecast_overlay,
+        modelling.recursive_forecast,
+        modelling.auto_arima_forecast,
+    ],
+)
+def test_a_plan_that_uses_the_days_twice_reads_the_feed_once(spark, plan, landing, query):
+    result = query(spark, landing.folder)
+    result.collect()
+    as_run = plan(result).split("== Initial Plan ==")[0]
+    assert as_run.count("fuel_feed.parquet") == 1
+
+
 def test_one_set_is_loaded_by_partition(spark, plan, landing):
     saved = common.workspace_with_sets(spark, landing.folder).table(SPLITS_TABLE)
     assert re.search(r"PartitionFilters: \[[^]]*= test", plan(read_splits(saved, "test")))
