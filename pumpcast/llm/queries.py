@@ -10,19 +10,33 @@ from __future__ import annotations
 import posixpath
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.llm import bpe
+from pumpcast.llm import bpe, chat, exact_dedup, language_id, mixing, top_k
 from pumpcast.llm.arrays import as_binary, list_parts, text_function
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The corpus has no topic column, so these keywords give each text a rough one.
+TOPICS = {
+    "legal": ("License", "Copyright"),
+    "technical": ("http", "password", "_key"),
+    "correspondence": ("@",),
+}
+# The part of all tokens that the mix draws.
+MIX_TOKEN_SHARE = 0.5
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that nothing is learned from. One without an id is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
+
+
 def _little_endian(lists: pa.ListArray) -> pa.BinaryArray:
     ids, offsets = list_parts(lists)
     return as_binary(ids.to_numpy().astype("<u4"), 4 * offsets)
@@ -38,3 +52,66 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(text_function(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
         F.sha2(bpe.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def training_mix(docs: DataFrame, topic_col: str, tokens_col: str, probability_col: str) -> DataFrame:
+    """Draw as many tokens from every source, and lift the rarer languages and topics a little."""
+    described = docs.withColumns({topic_col: mixing.keyword_topic(TOPICS), tokens_col: mixing.word_count()})
+    marginals = [
+        mixing.Marginal(topic_col, exponent=0.95),
+        mixing.Marginal("lang", exponent=0.8),
+        mixing.Marginal("source"),
+    ]
+    return mixing.mix(described, marginals, tokens_col, MIX_TOKEN_SHARE, probability_col=probability_col)
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents drawn for the training mix, with their cell, tokens and probability."""
+    drawn = training_mix(read_table(spark, sf_dir, "documents"), "topic", "n_tokens", "probability")
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by models learned from four fifths of the documents."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out(5, 0))
+    models = language_id.fit(docs.where("NOT held_out"))
+    return language_id.identify(docs, models).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the largest inner product, in 1024ths."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantized(F.col("embedding"), 1024).alias("vector"))
+    return top_k.search(vectors.where("vec_id % 100 = 0"), vectors, k=10, skip_own=True)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format the conversations, and digest the turns and the loss targets as read back from the windows."""
+    text = F.col("text")
+    new_turns = F.filter(chat.parse_turns(text), lambda _, position: position >= F.col("n_repeated"))
+    read_back = chat.format_windows(conversations).select(
+        "conv_id",
+        F.length(text).alias("chars"),
+        F.struct(
+            "token_offset",
+            F.transform(new_turns, lambda t: F.concat_ws("\n", t.role, t.text, F.lit(""))).alias("turns"),
+            chat.loss_texts(text, F.col("loss_spans")).alias("targets"),
+        ).alias("window"),
+    )
+    whole = read_back.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list("window")).alias("windows"), F.sum("chars").alias("formatted_chars")
+    )
+    turns, targets = F.flatten("windows.turns"), F.array_join(F.flatten("windows.targets"), "")
+    return whole.select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length(targets).cast("long").alias("loss_chars"),
+        F.sha2(targets, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the one with the same text that stays and how many there are."""
+    return exact_dedup.label_copies(read_table(spark, sf_dir, "documents"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.files import materialize
+from pumpcast.operators.joins import salted_join
 
 # A table of keys and numbers is broadcast up to this many rows, and shuffled beyond.
 MAX_BROADCAST_ROWS = 200_000
@@ -39,6 +42,19 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def look_up(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a written table of narrow rows: by broadcast if it is small, else with crowded keys salted."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(on), how)
+    # Numbered columns can't clash with those that salting adds.
+    numbered = {name: f"c{at}" for at, name in enumerate([*on, *rows.columns, *stored.columns])}
+    sides = [side.toDF(*map(numbered.get, side.columns)) for side in (rows, stored)]
+    joined = salted_join(*sides, [*map(numbered.get, on)], [*map(numbered.get, spread_by)], how)
+    return joined.select(*numbered.values()).toDF(*numbered)
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` (``doc_id``, ``text_sha256``, ``kept``) lets stay.
 
