@@ -6,7 +6,7 @@ A column of lists is held as its values end to end, plus offsets: row ``i`` owns
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -98,17 +98,35 @@ def slices(rows: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def text_function(
-    kernel: Callable[[pa.Array], pa.Array], return_type: str, size: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
-    """A column function that gives ``kernel`` one slice of its argument at a time."""
+    kernel: Callable[..., pa.Array], return_type: str, size: int = SLICE_BYTES
+) -> Callable[..., Column]:
+    """A column function that gives ``kernel`` a slice of its arguments at a time, measured by the first."""
 
-    def by_slices(rows: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in slices(rows, size)] or [kernel(rows)])
+    def by_slices(rows: pa.Array, *others: pa.Array) -> pa.Array:
+        results, done = [], 0
+        for part in slices(rows, size):
+            results.append(kernel(part, *[other.slice(done, len(part)) for other in others]))
+            done += len(part)
+        return pa.concat_arrays(results or [kernel(rows, *others)])
 
     # The mark keeps the optimiser from evaluating the function once for every use of its result.
     return F.arrow_udf(by_slices, return_type).asNondeterministic()
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with the same key, each as one batch. Far cheaper than a grouped map for tiny groups."""
+    begun = []
+    for batch in batches:
+        runs = run_offsets(batch[key].to_numpy())
+        for start, end in zip(runs, runs[1:]):
+            if begun and (start or begun[0][key][0] != batch[key][0]):
+                yield pa.concat_batches(begun)
+                begun = []
+            begun.append(batch[start:end])
+    if begun:
+        yield pa.concat_batches(begun)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers."""
     values = values * np.uint64(0x9E3779B97F4A7C15)
@@ -123,6 +141,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return list_parts(pc.ascii_split_whitespace(trimmed))
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text, the same in every task."""
+    spellings = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 class Words(NamedTuple):
     """The words of some texts, as positions in a list of the distinct ones."""
 
@@ -136,9 +160,7 @@ class Words(NamedTuple):
         return cls(*number_values(words), offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same in every task."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+        return hash_texts(self.distinct)[self.ids]
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

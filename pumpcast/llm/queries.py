@@ -13,8 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.llm import bpe, chat, exact_dedup, language_id, mixing, top_k
+from pumpcast.files import materialize
+from pumpcast.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    language_id,
+    mixing,
+    near_dedup,
+    quality,
+    substring_dedup,
+    top_k,
+    toxicity,
+)
 from pumpcast.llm.arrays import as_binary, list_parts, text_function
+from pumpcast.llm.rows import broadcast_if_few
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -26,6 +39,8 @@ TOPICS = {
 }
 # The part of all tokens that the mix draws.
 MIX_TOKEN_SHARE = 0.5
+# The scores from which a document counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.5, 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,6 +127,52 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _marked(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The documents that a row of ``labels`` marks with a 1."""
+    ids = materialize(labels.where(F.col(label) == 1).select("doc_id").distinct())
+    return docs.join(broadcast_if_few(ids), "doc_id", "semi")
+
+
+def _predictions(scored: DataFrame, is_held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learn from four fifths of the documents. Of the labels that say 0, only their number is used."""
+    docs, labels = docs.where(~held_out(5, 0)), labels.where(~held_out(5, 0))
+    (prior,) = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()
+    return toxicity.fit(_marked(docs, labels, "toxic"), docs, prior or 0.0)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from those confirmed as toxic."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    return _predictions(toxicity.score(docs, model), held_out(5, 0), TOXIC_FROM)
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the one with the same text that stays and how many there are."""
     return exact_dedup.label_copies(read_table(spark, sf_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the first of those it is linked with by sharing 80% of their four-word shingles."""
+    labels = near_dedup.label_near_copies(read_table(spark, sf_dir, "documents"), shingle_words=4, percent=80)
+    return labels.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, learned from those marked as good among three quarters of the documents."""
+    docs, is_held_out = read_table(spark, sf_dir, "documents"), held_out(4, 2)
+    learned = docs.where(~is_held_out)
+    model = quality.fit(_marked(learned, read_table(spark, sf_dir, "labels"), "quality"), learned)
+    return _predictions(quality.score(docs, model), is_held_out, GOOD_FROM)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 13 words or more that an earlier one has."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    cleaned = substring_dedup.remove_duplicate_spans(docs, window_words=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterable
+from itertools import combinations, count
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,36 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def random_words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
-    return [f"w{rng.randrange(vocabulary)}" for _ in range(count)]
+def random_words(rng: random.Random, length: int, vocabulary: int = 5000) -> list[str]:
+    return [f"w{rng.randrange(vocabulary)}" for _ in range(length)]
+
+
+def shingle_set(text: str | None, width: int) -> set[tuple[str, ...]]:
+    words = words_of((text or "").encode().lower().decode())
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
+def lowest_by_hand(vertices: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The lowest vertex that each one is connected with."""
+    groups = {vertex: {vertex} for vertex in vertices}
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            united = groups[left] | groups[right]
+            groups |= dict.fromkeys(united, united)
+    return {vertex: min(group) for vertex, group in groups.items()}
+
+
+def near_copies_by_hand(docs: list[tuple[int, str]], width: int) -> list[tuple]:
+    """Each document's id, set size, component and whether it stays, from comparing every pair."""
+    numbers = defaultdict(count().__next__)
+    sets = {doc_id: {numbers[shingle] for shingle in shingle_set(text, width)} for doc_id, text in docs}
+    links = [
+        (left, right)
+        for (left, a), (right, b) in combinations(sets.items(), 2)
+        if (shared := len(a & b)) and 100 * shared >= 80 * (len(a) + len(b) - shared)
+    ]
+    lowest = lowest_by_hand(sets, links)
+    return sorted((doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in lowest.items())
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
