@@ -2,24 +2,27 @@
 
 Every window has a 64-bit fingerprint, and a block needs only one earlier holder of each. So a task
 that meets a fingerprint several times pairs the later holders with its earliest at once, and passes
-on that one alone: a passage in a third of all documents crowds no task. Fingerprints travel packed
-in binary values at little over 8 bytes each. To keep those packets full, a task sends to a limited
-number of others, and a very large corpus takes a second or third hop.
+on that one alone: a passage in a third of all documents crowds no task. Two blocks that share many
+windows are paired in many tasks, so the pairs then make a second trip, on which repeats meet.
+
+Both travel packed in binary values, a fingerprint at little over 8 bytes. To keep those packets
+full, a task sends to a limited number of others, and a very large corpus takes several hops a trip.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pumpcast.llm.arrays import Words, gram_hashes, ranges, run_offsets, slices
+from pumpcast.llm.arrays import Words, gram_hashes, ranges, run_offsets, scramble, slices
 from pumpcast.session import shuffle_partitions
 
 # A task resolves the windows of about this many bytes of text at a time.
@@ -27,84 +30,86 @@ BYTES_IN_A_TASK = 8 << 20
 MAX_RECEIVERS = 4096
 
 _PAIRS = ["doc_id", "block", "reference_id", "reference_block"]
-# A message is either a packet of windows, or a pair of blocks that is only passed along.
-_MESSAGES = pa.schema(
-    [(name, pa.int64()) for name in ["receiver", *_PAIRS]] + [("prints", pa.binary()), ("holders", pa.binary())]
-)
-
-
-def _as_ddl(fields: Iterable[pa.Field]) -> str:
-    return ", ".join(f"{field.name} {'binary' if field.type == pa.binary() else 'long'}" for field in fields)
-
-
-class _Windows(NamedTuple):
-    """Fingerprints, each with the document and block that holds it."""
-
-    prints: np.ndarray
-    docs: np.ndarray
-    blocks: np.ndarray
-
-    @classmethod
-    def of(cls, ids: np.ndarray, texts: pa.Array, width: int, block_words: int) -> _Windows:
-        words = Words.of(texts)
-        counts = (np.diff(words.offsets) - width + 1).clip(0)
-        prints = gram_hashes(words.hashes(), width)[ranges(words.offsets[:-1], counts)]
-        return cls(prints.view(np.int64), np.repeat(ids, counts), ranges(0 * counts, counts) // block_words)
-
-    @classmethod
-    def joined(cls, parts: Iterable[_Windows]) -> _Windows:
-        return cls(*map(np.concatenate, zip(np.zeros((3, 0), np.int64), *parts)))
-
-    def packed(self, rows: np.ndarray) -> dict[str, bytes]:
-        steps = np.concatenate([np.diff(self.docs[rows], prepend=0), self.blocks[rows]])
-        return {"prints": self.prints[rows].tobytes(), "holders": pa.compress(steps, "zstd", asbytes=True)}
-
-    @classmethod
-    def unpacked(cls, prints: bytes, holders: bytes) -> _Windows:
-        steps, blocks = np.frombuffer(pa.decompress(holders, 2 * len(prints), "zstd"), np.int64).reshape(2, -1)
-        return cls(np.frombuffer(prints, np.int64), steps.cumsum(), blocks)
-
-    def resolved(self) -> tuple[_Windows, pa.Table]:
-        """Each fingerprint's blocks in its earliest document, and the pairs of a later block with the first."""
-        numbers, prints = pd.factorize(self.prints)
-        docs, blocks = np.full((2, len(prints)), np.iinfo(np.int64).max)
-        np.minimum.at(docs, numbers, self.docs)
-        later = self.docs > docs[numbers]
-        np.minimum.at(blocks, numbers[~later], self.blocks[~later])
-        pairs = [self.docs[later], self.blocks[later], docs[numbers[later]], blocks[numbers[later]]]
-        # Another task may know a still earlier document, which would concern all of these blocks.
-        elsewhere = ~later & (self.blocks > blocks[numbers])
-        again, their_blocks = np.divmod(pd.unique(numbers[elsewhere] << 32 | self.blocks[elsewhere]), 1 << 32)
-        earliest = _Windows.joined([(prints, docs, blocks), (prints[again], docs[again], their_blocks)])
-        return earliest, pa.table(pairs, _PAIRS).group_by(_PAIRS, use_threads=False).aggregate([])
-
-
-def _send(windows: _Windows, pairs: pa.Table, buckets: int, lanes: int) -> pa.Table:
-    """Messages to the ``buckets`` that fingerprints fall in. Each bucket has a receiver in each of its ``lanes``."""
-    first = buckets * (int(windows.prints.sum()) // buckets % lanes)
-    bucket = (windows.prints % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    runs = run_offsets(bucket[order])
-    packets = [
-        {"receiver": first + int(bucket[order[start]]), **windows.packed(order[start:end])}
-        for start, end in zip(runs, runs[1:])
-    ]
-    carrier = pd.util.hash_array(pairs["doc_id"].to_numpy() + pairs["block"].to_numpy()).view(np.int64) % buckets
-    messages = [pa.Table.from_pylist(packets, _MESSAGES), pairs.append_column("receiver", [first + carrier])]
-    return pa.concat_tables(messages, promote_options="default")
-
-
-def _receive(messages: pa.Table) -> tuple[_Windows, pa.Table]:
-    packets = messages.select(["prints", "holders"]).drop_null().to_pylist()
-    earliest, pairs = _Windows.joined(_Windows.unpacked(**packet) for packet in packets).resolved()
-    return earliest, pa.concat_tables([pairs, messages.select(_PAIRS).drop_null()])
-
-
-def _pass_on(messages: DataFrame, buckets: int, lanes: int) -> DataFrame:
+_PACKETS = "receiver int, windows binary, pairs binary"
+_PACKET_SCHEMA = pa.schema({"receiver": pa.int32(), "windows": pa.binary(), "pairs": pa.binary()})
+
+
+class _Hop(NamedTuple):
+    """What is sent falls into ``buckets``, each of which has a receiver in each of the ``lanes``."""
+
+    buckets: int
+    lanes: int
+
+
+def _packed(lines: np.ndarray) -> bytes:
+    """Lines of numbers, compressed. Neighbours are mostly close, so their differences are stored."""
+    steps = np.diff(lines, prepend=0).tobytes()
+    return len(steps).to_bytes(8) + pa.compress(steps, "zstd", asbytes=True)
+
+
+def _unpacked(packets: pa.ChunkedArray, n_lines: int) -> np.ndarray:
+    parts = [np.zeros((n_lines, 0), np.int64)]
+    for packet in packets.drop_null().to_pylist():
+        steps = pa.decompress(packet[8:], int.from_bytes(packet[:8]), "zstd")
+        parts.append(np.frombuffer(steps, np.int64).reshape(n_lines, -1).cumsum(axis=1))
+    return np.hstack(parts)
+
+
+def _windows(ids: np.ndarray, texts: pa.Array, width: int, block_words: int) -> np.ndarray:
+    """Three lines: every window's fingerprint, its document and its block."""
+    words = Words.of(texts)
+    counts = (np.diff(words.offsets) - width + 1).clip(0)
+    prints = gram_hashes(words.hashes(), width)[ranges(words.offsets[:-1], counts)]
+    return np.stack([prints.view(np.int64), np.repeat(ids, counts), ranges(0 * counts, counts) // block_words])
+
+
+def _resolve(windows: np.ndarray, *known_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each fingerprint's blocks in its earliest document, and the distinct pairs of a later block with one."""
+    prints, docs, blocks = windows
+    numbers, prints = pd.factorize(prints)
+    first_doc, first_block = np.full((2, len(prints)), np.iinfo(np.int64).max)
+    np.minimum.at(first_doc, numbers, docs)
+    later = docs > first_doc[numbers]
+    np.minimum.at(first_block, numbers[~later], blocks[~later])
+    found = np.stack([docs[later], blocks[later], first_doc[numbers[later]], first_block[numbers[later]]])
+    pairs = pa.table(list(np.hstack([found, *known_pairs])), _PAIRS).group_by(_PAIRS, use_threads=False)
+
+    # Another task may know a still earlier document, which would concern every block of this one.
+    elsewhere = ~later & (blocks > first_block[numbers])
+    again, other_blocks = np.divmod(pd.unique(numbers[elsewhere] << 32 | blocks[elsewhere]), 1 << 32)
+    earliest = np.block([[prints, prints[again]], [first_doc, first_doc[again]], [first_block, other_blocks]])
+    return earliest, np.stack(pairs.aggregate([]).columns)
+
+
+def _send(windows: np.ndarray, pairs: np.ndarray, hop: _Hop) -> pa.Table:
+    """Packets that deal out windows by fingerprint and pairs by block, in a lane that the content picks."""
+    block_keys = scramble(scramble(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64)).view(np.int64)
+    lane = (int(windows[0].sum()) + int(block_keys.sum())) // hop.buckets % hop.lanes
+    packets = defaultdict(dict)
+    for name, lines, keys in [("windows", windows, windows[0]), ("pairs", pairs, block_keys)]:
+        bucket = (keys % hop.buckets).astype(np.min_scalar_type(hop.buckets))
+        order = np.argsort(bucket, kind="stable")
+        runs = run_offsets(bucket[order])
+        for start, end in zip(runs, runs[1:]):
+            packets[lane * hop.buckets + int(bucket[order[start]])][name] = _packed(lines[:, order[start:end]])
+    return pa.Table.from_pylist([{"receiver": to, **packet} for to, packet in packets.items()], _PACKET_SCHEMA)
+
+
+def _receive(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _resolve(_unpacked(packets["windows"], 3), _unpacked(packets["pairs"], len(_PAIRS)))
+
+
+def _by_receiver(packets: DataFrame) -> GroupedData:
+    """Receivers are few and equally loaded, so they are dealt to the tasks in turn rather than by a hash."""
+    return packets.repartitionById(shuffle_partitions(packets), "receiver").groupBy("receiver")
+
+
+def _pass_on(packets: DataFrame, hop: _Hop, windows_too: bool) -> DataFrame:
     def pass_on(received: pa.Table) -> pa.Table:
-        return _send(*_receive(received), buckets, lanes)
+        windows, pairs = _receive(received)
+        return _send(windows if windows_too else windows[:, :0], pairs, hop)
 
-    return messages.groupBy("receiver").applyInArrow(pass_on, _as_ddl(_MESSAGES))
+    return _by_receiver(packets).applyInArrow(pass_on, _PACKETS)
 
 
 def reference_pairs(texts: DataFrame, width: int, block_words: int) -> DataFrame:
@@ -116,27 +121,30 @@ def reference_pairs(texts: DataFrame, width: int, block_words: int) -> DataFrame
     """
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     receivers = max((n_bytes or 0) / BYTES_IN_A_TASK, shuffle_partitions(texts), 2)
-    hops = math.ceil(math.log(receivers, MAX_RECEIVERS))
-    fan_out = math.ceil(receivers ** (1 / hops))
-    first_hop, *later_hops = [(fan_out**hop, fan_out ** (hops - hop)) for hop in range(1, hops + 1)]
+    n_hops = math.ceil(math.log(receivers, MAX_RECEIVERS))
+    fan_out = math.ceil(receivers ** (1 / n_hops))
+    hops = [_Hop(fan_out**number, fan_out ** (n_hops - number)) for number in range(1, n_hops + 1)]
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for part in slices(batch["text"]):
-                held.append(_Windows.of(ids[: len(part)], part, width, block_words))
+                held.append(_windows(ids[: len(part)], part, width, block_words))
                 ids, held_bytes = ids[len(part) :], held_bytes + part.nbytes
                 if held_bytes >= BYTES_IN_A_TASK:
-                    yield from _send(*_Windows.joined(held).resolved(), *first_hop).to_batches()
-                    held, held_bytes = [], 0
-        yield from _send(*_Windows.joined(held).resolved(), *first_hop).to_batches()
+                    windows, held, held_bytes = np.hstack(held), [], 0
+                    yield from _send(*_resolve(windows), hops[0]).to_batches()
+        if held:
+            yield from _send(*_resolve(np.hstack(held)), hops[0]).to_batches()
 
     def finish(received: pa.Table) -> pa.Table:
-        return _receive(received)[1]
-
-    # In a fixed order of rows, a task that is run again sends the same messages.
-    messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(fingerprint, _as_ddl(_MESSAGES))
-    for hop in later_hops:
-        messages = _pass_on(messages, *hop)
-    return messages.groupBy("receiver").applyInArrow(finish, _as_ddl(map(_MESSAGES.field, _PAIRS))).distinct()
+        return pa.table(list(_receive(received)[1]), _PAIRS)
+
+    # With its rows in a fixed order, a task that is run again sends the same packets.
+    packets = texts.sortWithinPartitions("doc_id", "text").mapInArrow(fingerprint, _PACKETS)
+    for hop in hops[1:]:
+        packets = _pass_on(packets, hop, windows_too=True)
+    for hop in hops:
+        packets = _pass_on(packets, hop, windows_too=False)
+    return _by_receiver(packets).applyInArrow(finish, ", ".join(f"{name} long" for name in _PAIRS))
