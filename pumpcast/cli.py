@@ -12,10 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from pumpcast.config import CsvLayout, FeedLayout, MonitorSettings, Run, Settings
-from pumpcast.jobs import challenger, downloads, monitoring, prepare, serving, training
-from pumpcast.plans.daily import Market
+from pumpcast.config import CsvLayout, FeedLayout, MetricNames, MonitorSettings, Run, Settings
+from pumpcast.jobs import challenger, cycle, downloads, monitoring, prepare, serving, training
+from pumpcast.plans.daily import Market, observed_days
 from pumpcast.plans.features import build_features
+from pumpcast.plans.rivals import ForestSettings
 from pumpcast.session import build_session
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
@@ -26,8 +27,9 @@ from pumpcast.streaming.models import FeatureUpdates, Retraining
 from pumpcast.streaming.prices import DailyMaxima, PageIngest, QuoteConversion
 from pumpcast.tracking.metric_log import MetricLog
 from pumpcast.tracking.registry import ModelRegistry
+from pumpcast.tracking.runs import RunLog
 
-SECTIONS = ("settings", "feed", "csv", "run", "monitor")
+SECTIONS = ("settings", "feed", "csv", "run", "metrics", "forest", "monitor")
 INPUT_PATHS = ("feed", "quotes", "rates", "series")
 STREAMS = (
     PageIngest,
@@ -67,7 +69,9 @@ class Call:
         self.args = args
         self.settings = Settings(**config["settings"] | {"as_of": as_of})
         self.monitor = _monitor_settings(self.settings, config["monitor"])
-        self.run = Run(args.run_key or f"{now:%Y%m%d-%H%M%S}", now, **config["run"])
+        key = args.run_key or f"{now:%Y%m%d-%H%M%S}"
+        self.run = Run(key, now, metric_names=MetricNames(**config["metrics"]), **config["run"])
+        self.forest = ForestSettings(**config["forest"])
         self.layouts = FeedLayout(**config["feed"]), CsvLayout(**config["csv"])
         self.workspace = Workspace(build_session(), args.workspace)
 
@@ -97,10 +101,12 @@ class Call:
 
 
 def _adopt(call: Call) -> DataFrame:
-    """Take over the metrics and model versions of runs that were tracked elsewhere."""
-    registry, landing = ModelRegistry(call.workspace), call.landing
-    MetricLog(call.workspace).adopt(landing.read("training_runs"), landing.read("run_metrics"))
-    registry.adopt(landing.read("model_versions"))
+    """Take over the runs, metrics and model versions that were tracked elsewhere."""
+    runs, metrics, versions = map(call.landing.read, ("training_runs", "run_metrics", "model_versions"))
+    RunLog(call.workspace).adopt(runs)
+    MetricLog(call.workspace).adopt(runs, metrics)
+    registry = ModelRegistry(call.workspace)
+    registry.adopt(versions, runs)
     return registry.versions()
 
 
@@ -112,7 +118,7 @@ def _validate(call: Call) -> DataFrame:
 def _prepare(call: Call) -> DataFrame:
     """Save the train and test sets."""
     options = {"use_cache": not call.args.no_cache, "strict": call.args.strict}
-    return prepare.prepare_dataset(call.workspace, call.inputs, call.settings, **options).sets
+    return prepare.prepare_dataset(call.workspace, call.inputs, call.settings, **options)
 
 
 def _features(call: Call) -> DataFrame:
@@ -134,7 +140,7 @@ def _experiment(call: Call) -> DataFrame:
 
 def _challenger(call: Call) -> DataFrame:
     """Learn one random forest for all series on the saved sets."""
-    return challenger.nonlinear_challenger(call.workspace, call.run, call.args.sets)
+    return challenger.nonlinear_challenger(call.workspace, call.run, call.args.sets, call.forest)
 
 
 def _promote(call: Call) -> DataFrame:
@@ -173,7 +179,29 @@ def _score(call: Call) -> DataFrame:
     """Predict the whole history with each series' newest registered model."""
     features = build_features(call.market, call.settings)
     versions = ModelRegistry(call.workspace).versions()
-    return serving.score_with_registry(call.workspace, features, versions, call.run.model_name)
+    return serving.score_with_registry(call.workspace, features, versions, call.run.model_name, call.settings)
+
+
+def _evaluate(call: Call) -> DataFrame:
+    """Score every registered version on the current holdout, each with its own day settings."""
+    return serving.evaluate_registry(call.workspace, call.market, call.settings)
+
+
+def _serve(call: Call) -> DataFrame:
+    """Forecast the coming days with the deployed models, and log the forecasts."""
+    return serving.serve_forecasts(call.workspace, observed_days(call.market), call.settings, call.run)
+
+
+def _weekly_cycle(call: Call) -> DataFrame:
+    """Retrain, deploy what beats the live models, serve forecasts, then trace and score them."""
+    market, max_mae = Market.landed(call.landing), call.monitor.max_weekly_mae
+    return cycle.weekly_cycle(call.workspace, market, call.settings, call.run, max_mae)
+
+
+def _store_feed(call: Call) -> DataFrame:
+    """Store the feed pages' records with whatever members they have."""
+    pages, metadata = call.landing.pages(), call.landing.read("feed_metadata")
+    return downloads.store_feed_members(call.workspace, pages, metadata, call.run)
 
 
 def _forecast(call: Call) -> DataFrame:
@@ -227,11 +255,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", help=f"path of the {name}, if not in the landing folder")
         return command
 
-    for job in (_adopt, _validate, _from_downloads, _weekly_refresh, _monitor):
+    for job in (_adopt, _validate, _store_feed, _from_downloads, _weekly_refresh, _weekly_cycle, _monitor):
         add(job)
     for job in (_train, _experiment, _challenger, _promote):
         add(job).add_argument("--sets", default=SPLITS_TABLE, help="table of the saved sets")
-    for job in (_tune, _score, _forecast):
+    for job in (_tune, _score, _evaluate, _serve, _forecast):
         add_with_inputs(job)
     preparing, studying, refreshing = map(add_with_inputs, (_prepare, _week_ahead, _features))
     preparing.add_argument("--strict", action="store_true", help="fail on unreadable dates")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -24,6 +26,9 @@ SET_COLUMNS = (*SERIES, DAY, "split", *ALL_FEATURES, TARGET)
 FUEL_COLUMNS = {"eu95": "benzineeuro95_1", "diesel": "diesel_2", "lpg": "lpg_3"}
 FUELS = tuple(FUEL_COLUMNS)
 
+# The settings that decide what the lag features mean.
+LAG_SETTINGS = ("predict_days", "rolling_days", "short_lag_days")
+
 # Two doubles closer than this differ by arithmetic noise only.
 NOISE = 1e-9
 
@@ -96,19 +101,43 @@ class CsvLayout:
     price_column: str = "Price"
 
 
+@dataclass(frozen=True)
+class MetricNames:
+    """The names under which the three holdout scores are logged."""
+
+    mae: str = "mean-absolute-error"
+    mse: str = "mean-squared-error"
+    r2: str = "r2-score"
+
+    def __post_init__(self) -> None:
+        if len({self.mae, self.mse, self.r2}) < 3:
+            raise ValueError("every metric needs a name of its own")
+
+
 @dataclass(frozen=True)
 class Run:
-    """The identity of a tracked run. Starting a job again with the same ``key`` resumes it."""
+    """The identity of a tracked run.
+
+    Starting the same job again with the same key, experiment and model name resumes it. If any
+    of the four differs, it is another run. Jobs fill in ``job`` themselves.
+    """
 
     key: str
     started_at: datetime
     experiment: str = "pump-forecast"
     model_name: str = "ordinary-least-squares"
+    metric_names: MetricNames = MetricNames()
+    job: str = ""
+
+    def of_job(self, job: str) -> Run:
+        """This run as one of the given job, unless it is already part of a larger one."""
+        return replace(self, job=self.job or job)
 
     @property
     def token(self) -> str:
         """What the run's writes are marked with, so that none of them happens twice."""
-        return f"run-{self.key}"
+        work = json.dumps([self.job, self.experiment, self.model_name])
+        return f"run-{self.key}-{hashlib.sha256(work.encode()).hexdigest()[:16]}"
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pumpcast.config import ALL_FEATURES, DAY, SERIES, Run
 from pumpcast.functions import metrics
 from pumpcast.operators.columns import drop_incomplete
-from pumpcast.plans.rivals import DAMPING, FOREST_SETTINGS, train_forest
+from pumpcast.plans.rivals import ForestSettings, train_forest
 from pumpcast.sources.splits import SPLITS_TABLE, read_splits_patiently
 from pumpcast.sources.workspace import Workspace
 from pumpcast.tracking.metric_log import MetricLog
@@ -23,37 +24,42 @@ logger = logging.getLogger(__name__)
 
 def load_forest(workspace: Workspace, run: Run) -> PipelineModel | None:
     """The forest that the run has saved, if it got that far."""
-    forests = workspace.table("tracking/forests")
+    forests, run = workspace.table("tracking/forests"), run.of_job("challenger")
     if not forests.has(run.token):
         return None
     return PipelineModel.load(workspace.path(forests.written_by(run.token).first()["folder"]))
 
 
-def _learn_and_save(workspace: Workspace, run: Run, train: DataFrame) -> PipelineModel | None:
+def _learn_and_save(
+    workspace: Workspace, run: Run, train: DataFrame, settings: ForestSettings
+) -> PipelineModel | None:
     """The model's folder is recorded only once it is complete, so a half-saved one is never loaded."""
     if train.isEmpty():
         logger.warning("there are no complete train rows; the baseline stands in for the forest")
         return None
-    forest, folder = train_forest(train), f"forests/{uuid.uuid4().hex}"
+    forest, folder = train_forest(train, settings), f"forests/{uuid.uuid4().hex}"
     forest.save(workspace.path(folder))
     save_result(workspace, run, "forests", workspace.spark.sql("SELECT ? AS folder", [folder]))
     return forest
 
 
-def nonlinear_challenger(workspace: Workspace, run: Run, data_path: str = SPLITS_TABLE) -> DataFrame:
+def nonlinear_challenger(
+    workspace: Workspace, run: Run, data_path: str = SPLITS_TABLE, settings: ForestSettings | None = None
+) -> DataFrame:
     """Learn and save the forest, and log its settings and test scores.
 
     Returns its prediction for every complete row of the saved sets, beside the short lag as a
     ``baseline``.
     """
+    run, settings = run.of_job("challenger"), settings or ForestSettings()
     rows = drop_incomplete(read_splits_patiently(workspace.table(data_path)), ALL_FEATURES)
-    forest = load_forest(workspace, run) or _learn_and_save(workspace, run, rows.where("split = 'train'"))
+    train = rows.where("split = 'train'")
+    forest = load_forest(workspace, run) or _learn_and_save(workspace, run, train, settings)
     rows = rows.withColumns({"actual": F.col("eu95"), "baseline": F.col("eu95_short_lag")})
     rows = forest.transform(rows) if forest else rows.withColumn("prediction", F.col("baseline"))
     predictions = rows.select(*SERIES, DAY, "split", "actual", "baseline", "prediction")
 
     scores = predictions.where("split = 'test'").groupBy(*SERIES).agg(*metrics.scores())
-    used = FOREST_SETTINGS | {"damping": DAMPING}
-    variant = ",".join(f"{name}={value}" for name, value in used.items())
+    variant = ",".join(f"{name}={value}" for name, value in asdict(settings).items())
     MetricLog(workspace).record(run, scores, variant=variant)
     return predictions

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, FUEL_COLUMNS, SERIES, TARGET, Run, Settings
+from pumpcast.files import materialize
 from pumpcast.functions.numbers import finite
 from pumpcast.jobs.training import train_on
 from pumpcast.operators.calendar import resample_daily
@@ -18,10 +20,16 @@ from pumpcast.plans.quotes import GRADE
 from pumpcast.plans.updates import latest_lines, latest_price, merge_outcomes
 from pumpcast.session import side_by_side
 from pumpcast.sources.csv_files import parse_quote_files
-from pumpcast.sources.json_pages import parse_feed_pages
+from pumpcast.sources.json_pages import (
+    current_descriptions,
+    described_members,
+    parse_any_records,
+    parse_feed_pages,
+    parse_metadata,
+)
 from pumpcast.sources.quarantine import reject_undated, sift
 from pumpcast.sources.splits import SPLITS_TABLE, write_splits
-from pumpcast.sources.table import KeyedTable
+from pumpcast.sources.table import KeyedTable, by_quarter
 from pumpcast.sources.workspace import Workspace
 
 
@@ -41,17 +49,41 @@ def read_files(workspace: Workspace, files: DataFrame, token: str) -> DataFrame:
     )
 
 
-def _start_with(table: KeyedTable, landed: DataFrame) -> None:
-    """Fill a table that is still empty with landed rows, which any fetch will override."""
+def store_feed_members(workspace: Workspace, pages: DataFrame, metadata: DataFrame, run: Run) -> DataFrame:
+    """Store the pages' records with whatever members they have, and return those with their descriptions.
+
+    Preparation takes the path of the stored table as its feed, with any members as date and target.
+    """
+    token = run.of_job("store-feed").token
+    records, documents = side_by_side(
+        workspace.spark,
+        lambda: sift(workspace, "feed_members", parse_any_records(pages), token),
+        lambda: sift(workspace, "feed_metadata", parse_metadata(metadata), token),
+    )
+    return described_members(records, current_descriptions(documents))
+
+
+def _take_in(table: KeyedTable, landed: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge in the landed rows that the table lacks, on days that no fetch has overridden.
+
+    Doing so twice changes nothing, so it needs no token and a resumed run sees the latest arrivals too.
+    """
+    landed = landed.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
     if not table.exists():
-        table.replace(landed.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz")))
+        table.replace(landed)
+        return
+    stored = table.read()
+    fetched = stored.where("fetched_at IS NOT NULL").select(*table.keys)
+    new = materialize(landed.subtract(stored.select(landed.columns)).join(fetched, table.keys, "anti"))
+    if not new.isEmpty():
+        table.merge(new, combine)
 
 
 class DailyPrices:
     """A stored table of one price per owner and day, in which the latest fetch has the last word."""
 
     def __init__(self, workspace: Workspace, name: str, owner: Sequence[str], price: str):
-        self.table = workspace.keyed_table(name, [*owner, DAY])
+        self.table = workspace.keyed_table(name, [*owner, DAY], by_quarter(DAY))
         self.owner = owner
         self.price = price
 
@@ -63,21 +95,24 @@ class DailyPrices:
     def of_crude(cls, workspace: Workspace) -> DailyPrices:
         return cls(workspace, "prices/crude", GRADE, "oil_usd")
 
-    def start_with(self, landed: DataFrame) -> None:
-        """Begin with the daily maxima of landed rows, unless the table already exists."""
-        _start_with(self.table, resample_daily(landed, [self.price], self.owner))
+    def take_in(self, landed: DataFrame) -> None:
+        """Bring the daily maxima of landed rows up to date; any fetch overrides them."""
+        _take_in(self.table, resample_daily(landed, [self.price], self.owner), self._latest)
 
     def merge(self, fetched: DataFrame, token: str) -> DataFrame:
         """Upsert fetched prices, even lower ones, and return the resulting rows of their days."""
         keys = self.table.keys
         priced = fetched.where(F.col(self.price).isNotNull()).select(*keys, self.price, "fetched_at")
-        return self.table.merge(priced, lambda rows: latest_price(rows, keys, self.price), token)
+        return self.table.merge(priced, self._latest, token)
 
     def merge_and_compare(self, fetched: DataFrame, token: str) -> DataFrame:
         """Merge, and return every day's price beside its previous one and the ``outcome``."""
         before = self.table.read()
         return merge_outcomes(before, self.merge(fetched, token), self.table.keys, self.price)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_price(rows, self.table.keys, self.price)
+
 
 def _dated_quotes(landed: DataFrame) -> DataFrame:
     dated = quotes.with_dates(landed).where(F.col(DAY).isNotNull())
@@ -85,23 +120,23 @@ def _dated_quotes(landed: DataFrame) -> DataFrame:
 
 
 def upsert_feed(workspace: Workspace, landed: DataFrame, pages: DataFrame, run: Run) -> DataFrame:
-    """Merge feed pages into the daily pump prices, which start out as the ``landed`` dated ones."""
-    prices = DailyPrices.at_the_pump(workspace)
+    """Merge the ``landed`` dated prices, and over them the feed pages, into the daily pump prices."""
+    prices, run = DailyPrices.at_the_pump(workspace), run.of_job("upsert-feed")
     fetched, _ = side_by_side(
         workspace.spark,
         lambda: read_pages(workspace, pages, run.token),
-        lambda: prices.start_with(landed),
+        lambda: prices.take_in(landed),
     )
     return prices.merge_and_compare(fetched, run.token)
 
 
 def upsert_quotes(workspace: Workspace, landed: DataFrame, files: DataFrame, run: Run) -> DataFrame:
-    """Merge CSV downloads into the daily dollar prices, which start out as the ``landed`` quotes."""
-    prices = DailyPrices.of_crude(workspace)
+    """Merge the ``landed`` quotes, and over them the CSV downloads, into the daily dollar prices."""
+    prices, run = DailyPrices.of_crude(workspace), run.of_job("upsert-quotes")
     fetched, _ = side_by_side(
         workspace.spark,
         lambda: read_files(workspace, files, run.token),
-        lambda: prices.start_with(_dated_quotes(landed).withColumnRenamed("price", prices.price)),
+        lambda: prices.take_in(_dated_quotes(landed).withColumnRenamed("price", prices.price)),
     )
     return prices.merge_and_compare(fetched.withColumnRenamed("price", prices.price), run.token)
 
@@ -110,7 +145,7 @@ def _prepare_and_train(
     workspace: Workspace, market: Market, settings: Settings, run: Run
 ) -> DataFrame:
     sets = write_splits(workspace.table(SPLITS_TABLE), prepare_sets(market, settings), run.token)
-    return train_on(workspace, sets, settings, run, SPLITS_TABLE)
+    return train_on(workspace, sets, settings, run, SPLITS_TABLE, market.series)
 
 
 def downloads_to_scores(
@@ -127,6 +162,7 @@ def downloads_to_scores(
     Where fetches overlap the daily maximum decides. Every write carries the run's token, so a
     stopped run that is started again skips the stages that it finished.
     """
+    run = run.of_job("from-downloads")
     prices, quote_lines = side_by_side(
         workspace.spark,
         lambda: read_pages(workspace, pages, run.token),
@@ -145,22 +181,23 @@ def weekly_refresh(
 ) -> DataFrame:
     """Merge fresh downloads into the stored prices, then prepare, retrain and score.
 
-    The first refresh starts the stored prices from the ``landed`` ones, and later ones build on
-    it. Quotes are stored as lines, because their spelling of the date picks their exchange rate.
+    Every refresh first takes in the rows that have ``landed`` since the last. Quotes are stored
+    as lines, because their spelling of the date picks their exchange rate.
     """
-    prices = DailyPrices.at_the_pump(workspace)
-    lines = workspace.keyed_table("prices/quote_lines", [*GRADE, DAY])
+    prices, run = DailyPrices.at_the_pump(workspace), run.of_job("weekly-refresh")
+    lines = workspace.keyed_table("prices/quote_lines", [*GRADE, DAY], by_quarter(DAY))
+    latest = partial(latest_lines, keys=lines.keys)
     fetched_prices, fetched_lines, *_ = side_by_side(
         workspace.spark,
         lambda: read_pages(workspace, pages, run.token),
         lambda: read_files(workspace, files, run.token).where("price IS NOT NULL"),
-        lambda: prices.start_with(landed.prices),
-        lambda: _start_with(lines, _dated_quotes(landed.quotes)),
+        lambda: prices.take_in(landed.prices),
+        lambda: _take_in(lines, _dated_quotes(landed.quotes), latest),
     )
     side_by_side(
         workspace.spark,
         lambda: prices.merge(fetched_prices, run.token),
-        lambda: lines.merge(fetched_lines, lambda rows: latest_lines(rows, lines.keys), run.token),
+        lambda: lines.merge(fetched_lines, latest, run.token),
     )
     market = Market(landed.series, prices.table.read(), lines.read(), landed.rates)
     return _prepare_and_train(workspace, market, settings, run)

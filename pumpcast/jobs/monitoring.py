@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.config import SERIES, MonitorSettings, Settings
 from pumpcast.files import materialize
+from pumpcast.jobs.serving import served_log
 from pumpcast.plans import feed, monitoring, quality, served
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features
@@ -44,14 +45,19 @@ def monitoring_report(
 ) -> DataFrame:
     """Replace the tables under ``monitoring/`` and return the status of every listed series.
 
-    A series is alerted when its feed is stale or its latest scored week erred too much.
+    A series is alerted when its feed is stale or its latest scored week erred too much. Forecasts
+    that were served from this workspace count along with the landed ones.
     """
+    landing.verify("fuel_series", "fuel_feed", "oil_quotes", "fx_rates", "served_forecasts")
     series, dated = landing.read("fuel_series"), materialize(feed.with_dates(landing.feed()))
     prices = feed.fuel_prices(dated)
     market = Market(series, prices, landing.read("oil_quotes"), landing.read("fx_rates"))
 
     def performance() -> DataFrame:
-        scored = served.with_actuals(landing.read("served_forecasts"), prices)
+        deliveries, own = landing.read("served_forecasts"), served_log(workspace)
+        if own.exists():
+            deliveries = deliveries.union(own.read().select(deliveries.columns))
+        scored = served.with_actuals(deliveries, prices)
         return served.weekly_performance(scored, monitor.max_weekly_mae).drop("n_pending")
 
     def write(name: str, plan: Callable[[], DataFrame]) -> DataFrame:

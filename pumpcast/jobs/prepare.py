@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import json
+from dataclasses import astuple
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, Settings
 from pumpcast.files import materialize
-from pumpcast.operators.columns import sort_by_date, stack_labelled, trim_strings
+from pumpcast.operators.columns import stack_labelled, trim_strings
 from pumpcast.plans import daily, feed, quality, quotes
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features, prepare_sets
@@ -22,21 +23,16 @@ from pumpcast.sources.landing import Landing
 from pumpcast.sources.quarantine import reject_undated, rejected
 from pumpcast.sources.snapshots import cached_table
 from pumpcast.sources.splits import SPLITS_TABLE, write_splits
-from pumpcast.sources.table import KeyedTable
+from pumpcast.sources.table import KeyedTable, Partitioning
 from pumpcast.sources.workspace import Workspace
 
+UNREADABLE_DATES = "unreadable_dates"
+
 
 class UnreadableDates(ValueError):
     """Strict mode met input whose date cannot be read."""
 
 
-class Prepared(NamedTuple):
-    """The saved sets, and the inputs that they were made from."""
-
-    sets: DataFrame
-    market: Market
-
-
 def _refuse_unreadable(unreadable: DataFrame) -> None:
     if examples := unreadable.take(3):
         raise UnreadableDates(f"the input has unreadable dates, for example in {examples}")
@@ -56,18 +52,19 @@ def _unreadable(**dated_tables: DataFrame) -> DataFrame:
 def feed_snapshot(workspace: Workspace, inputs: Inputs, use_cache: bool = True) -> DataFrame:
     """The feed through its snapshot, which keeps the records stripped and dated.
 
-    Every feed path and way of reading dates has its own snapshot.
+    Every feed path and layout has its own snapshot. The few records that are not ``is_dated`` lie
+    in files of their own.
     """
     layout = inputs.feed_layout
 
     def load() -> DataFrame:
         records = inputs.read_feed(workspace.spark)
         feed.check_layout(records, layout)
-        return feed.with_dates(trim_strings(records), layout)
+        return feed.with_dates(trim_strings(records), layout).withColumn("is_dated", F.col(DAY).isNotNull())
 
-    origin = "\n".join([inputs.feed, layout.date_column, *layout.date_formats])
+    origin = json.dumps([inputs.feed, *astuple(layout)])
     name = f"snapshots/feed-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
-    return cached_table(workspace.table(name), load, use_cache)
+    return cached_table(workspace.table(name), load, use_cache, partition_by=["is_dated"])
 
 
 def normalize_feed(workspace: Workspace, inputs: Inputs, *, strict: bool = False) -> DataFrame:
@@ -80,6 +77,24 @@ def normalize_feed(workspace: Workspace, inputs: Inputs, *, strict: bool = False
     return prices
 
 
+def read_market(workspace: Workspace, inputs: Inputs, use_cache: bool = True) -> tuple[Market, DataFrame]:
+    """The inputs, with the feed through its snapshot, and their rows whose dates can't be read."""
+    spark = workspace.spark
+    dated, series, quote_lines, rate_lines = side_by_side(
+        spark,
+        lambda: feed_snapshot(workspace, inputs, use_cache),
+        lambda: inputs.read_series(spark),
+        lambda: inputs.read_quotes(spark),
+        lambda: inputs.read_rates(spark),
+    )
+    unreadable = _unreadable(
+        fuel_feed=dated.where("NOT is_dated").drop("is_dated"),
+        oil_quotes=quotes.with_dates(quote_lines),
+        fx_rates=quotes.with_dates(rate_lines),
+    )
+    return Market(series, feed.target_prices(dated, inputs.feed_layout), quote_lines, rate_lines), unreadable
+
+
 def prepare_dataset(
     workspace: Workspace,
     inputs: Inputs,
@@ -88,37 +103,24 @@ def prepare_dataset(
     *,
     use_cache: bool = True,
     strict: bool = False,
-) -> Prepared:
+) -> DataFrame:
     """Turn raw quotes, rates and the feed into saved train and test sets, replacing earlier ones.
 
-    Rows with unreadable dates are quarantined. In ``strict`` mode they fail the job instead,
-    and the earlier sets stay.
+    Rows with unreadable dates are quarantined. In ``strict`` mode they also fail the job, and the
+    earlier sets stay.
     """
-    spark = workspace.spark
-    dated, series, quote_lines, rate_lines = side_by_side(
-        spark,
-        lambda: feed_snapshot(workspace, inputs, use_cache),
-        lambda: inputs.read_series(spark),
-        lambda: inputs.read_quotes(spark),
-        lambda: inputs.read_rates(spark),
-    )
-    market = Market(series, feed.target_prices(dated, inputs.feed_layout), quote_lines, rate_lines)
+    market, unreadable = read_market(workspace, inputs, use_cache)
 
-    def unreadable() -> DataFrame:
-        return _unreadable(
-            fuel_feed=dated,
-            oil_quotes=quotes.with_dates(quote_lines),
-            fx_rates=quotes.with_dates(rate_lines),
-        )
+    def save_sets() -> DataFrame:
+        return write_splits(workspace.table(data_path), prepare_sets(market, settings))
 
-    if strict:
-        _refuse_unreadable(unreadable())
-    sets, _ = side_by_side(
-        spark,
-        lambda: write_splits(workspace.table(data_path), prepare_sets(market, settings)),
-        lambda: workspace.quarantine("unreadable_dates").replace(unreadable()),
-    )
-    return Prepared(sets, market)
+    def set_aside() -> DataFrame:
+        return workspace.quarantine(UNREADABLE_DATES).replace(unreadable)
+
+    if not strict:
+        return side_by_side(workspace.spark, save_sets, set_aside)[0]
+    _refuse_unreadable(set_aside())
+    return save_sets()
 
 
 def validate_inputs(workspace: Workspace, landing: Landing) -> DataFrame:
@@ -134,12 +136,12 @@ def validate_inputs(workspace: Workspace, landing: Landing) -> DataFrame:
 
 def export_aligned(workspace: Workspace, market: Market) -> DataFrame:
     """Save pump and crude prices side by side, each series in date order."""
-    return workspace.table("prepared/aligned").replace(sort_by_date(daily.align_series(market)))
+    return workspace.table("prepared/aligned").replace(daily.align_series(market))
 
 
-def feature_table(workspace: Workspace) -> KeyedTable:
+def feature_table(workspace: Workspace, partitioning: Partitioning | None = None) -> KeyedTable:
     """The stored features of every series and day."""
-    return workspace.keyed_table("prepared/features", [*SERIES, DAY])
+    return workspace.keyed_table("prepared/features", [*SERIES, DAY], partitioning)
 
 
 def store_features(workspace: Workspace, market: Market, settings: Settings) -> DataFrame:

@@ -7,43 +7,75 @@ from pyspark.sql import functions as F
 
 from pumpcast.config import ALL_FEATURES, DAY, NOISE, SERIES, TARGET, Run, Settings
 from pumpcast.functions import metrics
+from pumpcast.functions.dates import wall_time
+from pumpcast.jobs.training import run_outcomes
 from pumpcast.operators.regression import ols_predict
-from pumpcast.plans import forecasts, models
+from pumpcast.plans import evaluation, forecasts, models
 from pumpcast.plans.daily import Market, observed_days
 from pumpcast.session import side_by_side
-from pumpcast.sources.splits import SPLITS_TABLE, read_splits_patiently
-from pumpcast.sources.table import KeyedTable
+from pumpcast.sources.splits import SPLITS_TABLE, read_splits_patiently, settings_of
+from pumpcast.sources.table import KeyedTable, Table
 from pumpcast.sources.workspace import Workspace
-from pumpcast.tracking.registry import NAME, ModelRegistry, deployable
+from pumpcast.tracking.registry import NAME, ModelRegistry, deployable, with_defects
 from pumpcast.tracking.results import save_result
+from pumpcast.tracking.runs import RunLog
+
+
+def _rejections(versions: DataFrame) -> DataFrame:
+    return versions.where("defect IS NOT NULL").selectExpr(*NAME, "model_version", "defect AS reason")
 
 
 def score_with_registry(
-    workspace: Workspace, features: DataFrame, versions: DataFrame, model_name: str
+    workspace: Workspace, features: DataFrame, versions: DataFrame, model_name: str, settings: Settings
 ) -> DataFrame:
     """Predict every day that has features with each series' newest model of that name.
 
-    The predictions replace earlier ones. A series whose newest model doesn't fit the data gets
-    none, and is listed with the reason in ``serving/rejected_models``.
+    The predictions replace earlier ones. A series whose newest model doesn't fit the data, or the
+    ``settings`` it was built with, gets none and is listed with the reason in ``serving/rejected_models``.
     """
     offered = [name for name in ALL_FEATURES if name in features.columns]
-    newest = deployable(versions, model_name, offered)
-    unusable = newest.where("defect IS NOT NULL").selectExpr(*NAME, "model_version", "defect AS reason")
+    newest = deployable(versions, model_name, settings, offered)
     predictions = ols_predict(
         features, newest.where("defect IS NULL"), offered, model_columns=["model_version"]
     ).select(*SERIES, DAY, "model_version", "prediction")
     return side_by_side(
         workspace.spark,
         lambda: workspace.table("serving/predictions").replace(predictions),
-        lambda: workspace.table("serving/rejected_models").replace(unusable),
+        lambda: workspace.table("serving/rejected_models").replace(_rejections(newest)),
     )[0]
 
 
+def evaluate_registry(workspace: Workspace, market: Market, settings: Settings) -> DataFrame:
+    """Score every registered version on the current holdout, replacing earlier scores, and return them.
+
+    Versions that can't be scored are also listed with the reason in ``serving/unscored_models``.
+    """
+    scores = evaluation.score_versions(observed_days(market), ModelRegistry(workspace).versions(), settings)
+    scores = workspace.table("serving/registry_scores").replace(scores)
+    unscored = scores.where("outcome != 'scored'").withColumn("reason", F.coalesce("defect", "outcome"))
+    listed = unscored.select("model_id", *NAME, "model_version", "reason")
+    workspace.table("serving/unscored_models").replace(listed)
+    return scores.drop("defect")
+
+
 def deployment_table(workspace: Workspace) -> KeyedTable:
     """The ``live_version`` of every series and model name."""
     return workspace.keyed_table("serving/deployments", NAME)
 
 
+def live_models(workspace: Workspace, model_name: str, settings: Settings) -> DataFrame:
+    """The deployed version of each series under the name, with its ``defect`` under ``settings``."""
+    columns = "series_id bigint, model_name string, live_version int"
+    deployed = deployment_table(workspace).read_or_empty(columns).toDF(*NAME, "model_version")
+    named = deployed.where(F.col("model_name") == model_name)
+    return with_defects(ModelRegistry(workspace).versions().join(named, named.columns, "semi"), settings)
+
+
+def _deploy(workspace: Workspace, run: Run, live: DataFrame) -> None:
+    rows = live.select(*SERIES, F.lit(run.model_name).alias("model_name"), "live_version")
+    deployment_table(workspace).upsert(rows, run.token)
+
+
 def _contest(
     sets: DataFrame, challengers: DataFrame, champions: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -58,7 +90,6 @@ def _contest(
         .join(defended.groupBy(*on).agg(metrics.mae(TARGET).alias("champion_mae")), on, "left")
         .select(*on, "champion_version", "champion_mae", "challenger_mae")
         .withColumn("promoted", F.expr(f"coalesce(champion_mae - challenger_mae > {NOISE}, true)"))
-        .withColumn("live_version", F.expr("coalesce(champion_version, 0) + int(promoted)"))
     )
 
 
@@ -71,16 +102,54 @@ def promote_models(
     doesn't find its own challengers in the champion's place.
     """
     sets, registry = read_splits_patiently(workspace.table(data_path)), ModelRegistry(workspace)
+    run, settings, runs = run.of_job("promote"), settings_of(sets, settings), RunLog(workspace)
     challengers = save_result(workspace, run, "challengers", models.fit_saved_sets(sets, settings))
-    champions = deployable(registry.versions(), run.model_name)
-    decisions = _contest(sets, challengers, champions, settings)
-    decisions = save_result(workspace, run, "promotions", decisions)
-    registry.register(run, challengers.join(decisions.where("promoted"), list(SERIES), "semi"))
-    live = decisions.select(*SERIES, F.lit(run.model_name).alias("model_name"), "live_version")
-    deployment_table(workspace).upsert(live, run.token)
+    champions = deployable(registry.versions(), run.model_name, settings)
+    decisions = save_result(workspace, run, "promotions", _contest(sets, challengers, champions, settings))
+    decisions = decisions.withColumn("live_version", F.expr("coalesce(champion_version, 0) + int(promoted)"))
+    registry.register(run, challengers.join(decisions.where("promoted"), list(SERIES), "semi"), settings)
+    _deploy(workspace, run, decisions)
+    runs.record(run, settings, data_path, run_outcomes(sets, settings))
     return decisions
 
 
+def deploy_if_better(workspace: Workspace, sets: DataFrame, settings: Settings, run: Run) -> None:
+    """Put live those models of the run that beat the live one on the test set, or have none to beat."""
+    challengers = ModelRegistry(workspace).registered_by(run)
+    champions = live_models(workspace, run.model_name, settings)
+    decisions = save_result(workspace, run, "promotions", _contest(sets, challengers, champions, settings))
+    winners = challengers.join(decisions.where("promoted"), list(SERIES), "semi")
+    _deploy(workspace, run, winners.withColumnRenamed("model_version", "live_version"))
+
+
+def served_log(workspace: Workspace) -> Table:
+    """Every forecast of a live model, in the columns of ``served_forecasts`` and with its ``as_of_date``."""
+    return workspace.table("serving/served_forecasts")
+
+
+def serve_forecasts(workspace: Workspace, observed: DataFrame, settings: Settings, run: Run) -> DataFrame:
+    """Forecast the coming days with each series' live model, log that once, and return what was logged.
+
+    A live model that doesn't fit ``settings`` is listed in ``serving/rejected_live_models`` instead.
+    """
+    run, live = run.of_job("serve"), live_models(workspace, run.model_name, settings)
+    days = forecasts.coming_days(observed, settings)
+    served = ols_predict(days, live.where("defect IS NULL"), ALL_FEATURES, model_columns=["model_id"]).select(
+        F.xxhash64(F.lit(run.token), *SERIES, DAY).alias("forecast_id"),
+        *SERIES,
+        "model_id",
+        wall_time(run.started_at).alias("issued_at"),
+        F.col(DAY).alias("target_date"),
+        "prediction",
+        F.lit(settings.as_of).alias("as_of_date"),
+    )
+    return side_by_side(
+        workspace.spark,
+        lambda: served_log(workspace).append(served, run.token),
+        lambda: workspace.table("serving/rejected_live_models").replace(_rejections(live)),
+    )[0]
+
+
 def forecast_table(workspace: Workspace) -> KeyedTable:
     """The published forecasts of every ``origin``."""
     return workspace.keyed_table("serving/forecasts", ["origin"])

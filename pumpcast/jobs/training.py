@@ -5,45 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.config import DAY, SERIES, TARGET, Run, Settings
-from pumpcast.jobs.prepare import prepare_dataset
+from pumpcast.config import DAY, MEASURES, SERIES, TARGET, Run, Settings
+from pumpcast.jobs.prepare import UNREADABLE_DATES, read_market
 from pumpcast.operators.regression import ols_predict
 from pumpcast.plans import models, studies
 from pumpcast.plans.daily import Market, observed_days
 from pumpcast.plans.diagnostics import fit_summary
+from pumpcast.plans.features import sets_to_save
 from pumpcast.plans.forecasts import forecast_overlay
-from pumpcast.session import side_by_side
+from pumpcast.session import shared, side_by_side
 from pumpcast.sources.inputs import Inputs
-from pumpcast.sources.splits import SPLITS_TABLE, read_splits_patiently
+from pumpcast.sources.splits import SPLITS_TABLE, read_splits_patiently, settings_of, write_splits
 from pumpcast.sources.workspace import Workspace
 from pumpcast.tracking.metric_log import MetricLog
 from pumpcast.tracking.registry import ModelRegistry
 from pumpcast.tracking.reports import publish_reports
 from pumpcast.tracking.results import save_result
+from pumpcast.tracking.runs import RunLog
 
 
 def train_and_score(
-    workspace: Workspace, settings: Settings, run: Run, data_path: str = SPLITS_TABLE
+    workspace: Workspace,
+    settings: Settings,
+    run: Run,
+    data_path: str = SPLITS_TABLE,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """Load the saved sets and ``train_on`` them. ``data_path`` lies in the workspace unless absolute."""
     sets = read_splits_patiently(workspace.table(data_path))
-    return train_on(workspace, sets, settings, run, data_path)
+    return train_on(workspace, sets, settings, run, data_path, series)
+
+
+def run_outcomes(
+    sets: DataFrame, settings: Settings, series: DataFrame | None = None, needs_test: bool = True
+) -> DataFrame:
+    """Each listed series, or else each one in the sets, with an ``error_text`` if its rows don't suffice."""
+    complete = " AND ".join(f"NOT isnan({name}) AND {name} IS NOT NULL" for name in settings.features)
+    counts = [F.expr(f"count_if(split = '{part}' AND {complete}) AS n_{part}") for part in ("train", "test")]
+    rows = sets.groupBy(*SERIES).agg(*counts)
+    if series is not None:
+        rows = series.join(rows, list(SERIES), "left")
+    error = f"""CASE WHEN n_train IS NULL THEN 'no day has both a pump and a crude price'
+                     WHEN n_train < {settings.min_fit_rows} THEN 'too few complete train rows'
+                     WHEN n_test = 0 AND {needs_test} THEN 'no complete test row' END"""
+    return rows.selectExpr(*SERIES, f"{error} AS error_text")
 
 
 def train_on(
-    workspace: Workspace, sets: DataFrame, settings: Settings, run: Run, data_path: str
+    workspace: Workspace,
+    sets: DataFrame,
+    settings: Settings,
+    run: Run,
+    data_path: str,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """Fit and register a model per series, then score, log and report it. Returns the scores.
 
-    The scores are those of the models as registered, also when a stopped run is resumed.
+    The scores are those of the models as registered, also when a stopped run is resumed. A run is
+    recorded for each of the ``series``; one that can't be scored has failed, and registers nothing.
     """
-    registered = ModelRegistry(workspace).register(run, models.fit_saved_sets(sets, settings))
+    run, settings, runs = run.of_job("train"), settings_of(sets, settings), RunLog(workspace)
+    testable = models.complete_rows(sets, settings, "test").select(*SERIES).distinct()
+    fitted = models.fit_saved_sets(sets, settings).join(testable, list(SERIES))
+    registered = ModelRegistry(workspace).register(run, fitted, settings)
     scores = models.holdout_scores(models.predict_test(sets, registered, settings))
     scores = save_result(workspace, run, "scores", scores)
     side_by_side(
         workspace.spark,
         lambda: MetricLog(workspace).record(run, scores),
         lambda: publish_reports(workspace, scores, run, data_path),
+        lambda: runs.record(run, settings, data_path, run_outcomes(sets, settings, series)),
     )
     return scores
 
@@ -53,6 +84,7 @@ def experiment_run(
 ) -> DataFrame:
     """Cross-validate and score the holdout, keeping every fitted model. Returns the stage scores."""
     sets = read_splits_patiently(workspace.table(data_path))
+    run, settings, runs = run.of_job("experiment"), settings_of(sets, settings), RunLog(workspace)
     fits = fit_summary(models.fit_fold_models(sets, settings), "fold", "features", "coefficients")
     fits = save_result(workspace, run, "fits", fits)
 
@@ -68,10 +100,12 @@ def experiment_run(
         MetricLog(workspace).record(run, stages, {"rmse": "rmse"}, variant=F.col("stage"))
         return stages
 
-    def register() -> None:
-        ModelRegistry(workspace).register(run, fits.where("fold IS NULL"))
+    def register() -> DataFrame:
+        return ModelRegistry(workspace).register(run, fits.where("fold IS NULL"), settings)
 
-    return side_by_side(workspace.spark, score, register)[0]
+    stages, _ = side_by_side(workspace.spark, score, register)
+    runs.record(run, settings, data_path, run_outcomes(sets, settings, needs_test=False))
+    return stages
 
 
 def week_ahead_study(
@@ -82,18 +116,23 @@ def week_ahead_study(
     Returns the cross-validated and the test error of every series long enough to backtest.
     """
     settings = settings.week_ahead()
-    sets, market = prepare_dataset(workspace, inputs, settings, "study/splits", use_cache=use_cache)
-    predictions = models.study_predictions(sets, settings)
-    predictions = workspace.table("study/predictions").replace(predictions)
+    spark, (market, unreadable) = workspace.spark, read_market(workspace, inputs, use_cache)
 
-    def save_chart() -> None:
-        workspace.table("study/chart").replace(forecast_overlay(market, predictions, settings))
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        return workspace.table(f"study/{name}").replace(rows)
 
-    def save_folds() -> DataFrame:
-        folds = models.fold_scores(predictions, [*SERIES, "n_train"])
-        return workspace.table("study/fold_scores").replace(folds)
-
-    folds, _ = side_by_side(workspace.spark, save_folds, save_chart)
+    with shared(observed_days(market).select(*SERIES, DAY, *MEASURES)) as observed:
+        sets, _ = side_by_side(
+            spark,
+            lambda: write_splits(workspace.table("study/splits"), sets_to_save(observed, settings)),
+            lambda: workspace.quarantine(UNREADABLE_DATES).replace(unreadable),
+        )
+        predictions = save("predictions", models.study_predictions(sets, settings))
+        folds, _ = side_by_side(
+            spark,
+            lambda: save("fold_scores", models.fold_scores(predictions, [*SERIES, "n_train"])),
+            lambda: save("chart", forecast_overlay(observed, market.series, predictions, settings)),
+        )
     return folds.groupBy(*SERIES, "n_train").agg(
         F.expr("sum(if(fold IS NULL, n_scored, 0)) AS n_test"),
         F.expr("avg(rmse) FILTER (WHERE fold IS NOT NULL) AS cv_rmse"),
@@ -103,7 +142,7 @@ def week_ahead_study(
 
 def tune_windows(workspace: Workspace, market: Market, settings: Settings, run: Run) -> DataFrame:
     """Search smoothing windows and lag spacings, logging the score of each under the run."""
-    scores = studies.tune_windows(observed_days(market), settings)
+    run, scores = run.of_job("tune"), studies.tune_windows(observed_days(market), settings)
     scores = save_result(workspace, run, "window_search", scores)
     variant = F.format_string("rolling_days=%d,short_lag_days=%d", "rolling_days", "short_lag_days")
     MetricLog(workspace).record(run, scores, {"cv_rmse": "cv-rmse"}, variant)

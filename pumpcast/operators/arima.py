@@ -1,8 +1,9 @@
 """ARIMA models with one covariate, chosen and fitted for each daily series.
 
 A series is differenced if the KPSS test rejects a constant level (Kwiatkowski et al., 1992).
-Every order up to the limits below is then estimated by two least-squares passes (Hannan and
-Rissanen, 1982), and the stable model with the lowest corrected AIC makes the forecast.
+Every order and number of covariate days that its rows can identify is then estimated by two
+least-squares passes (Hannan and Rissanen, 1982), and the stable model with the lowest corrected
+AIC makes the forecast. Rows that identify nothing leave ARIMA(0,1,0), which holds the last value.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ from pumpcast.operators.regression import least_norm_solution, result_schema
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_AR_ORDER, MAX_MA_ORDER = 3, 2
-# The covariate enters with its value on the day itself and on this many days before.
-COVARIATE_LAGS = 14
-MIN_ROWS = 90
+# The covariate is left out, or enters with its values on this many days up to the day itself.
+COVARIATE_DAYS = (0, 1, 8, 15)
 
+_ROWS_PER_PARAMETER = 4
 _LONG_AR_ORDER = 10
 _KPSS_LIMIT = 0.463
+_TOO_LARGE_TO_SQUARE = 1e140
 
 
 class _Model(NamedTuple):
@@ -60,36 +62,50 @@ def _dies_out(weights: np.ndarray) -> bool:
     return bool(np.all(np.abs(np.roots(np.append(1.0, -weights))) < 1))
 
 
-def _stable_models(values: np.ndarray, outside: np.ndarray) -> Iterator[_Model]:
-    """All orders, fitted on the same rows so that their scores compare."""
-    skip = max(_LONG_AR_ORDER, COVARIATE_LAGS) + MAX_MA_ORDER + 1
-    past = _lagged(values, _LONG_AR_ORDER)
-    long_design = np.hstack([past, outside])
-    long_fit = least_norm_solution(long_design[skip:], values[skip:])
-    shocks = _lagged(values - long_design @ long_fit.coefficients, MAX_MA_ORDER)
-    for p, q in product(range(MAX_AR_ORDER + 1), range(MAX_MA_ORDER + 1)):
-        design = np.hstack([past[skip:, :p], shocks[skip:, :q], outside[skip:]])
+def _candidates(values: np.ndarray, outside: np.ndarray) -> Iterator[_Model]:
+    """All models that the rows can identify, fitted on the same rows so that their scores compare."""
+    memory = len(values) // (2 * _ROWS_PER_PARAMETER)
+    past, outside = _lagged(values, min(memory, _LONG_AR_ORDER)), outside[:, :memory]
+    skip = max(past.shape[1], outside.shape[1]) + min(memory, MAX_MA_ORDER) or 1
+    shocks = np.zeros((len(values), 0))
+    if memory > MAX_AR_ORDER:
+        long_design = np.hstack([past, outside])
+        long_fit = least_norm_solution(long_design[skip:], values[skip:])
+        shocks = _lagged(values - long_design @ long_fit.coefficients, MAX_MA_ORDER)
+    for p, q, days in product(range(MAX_AR_ORDER + 1), range(MAX_MA_ORDER + 1), COVARIATE_DAYS):
+        n, k = len(values) - skip, p + q + days + 1
+        design = np.hstack([past[skip:, :p], shocks[skip:, :q], outside[skip:, :days]])
+        if design.shape[1] < k - 1 or n < _ROWS_PER_PARAMETER * k:
+            continue
         weights = np.linalg.lstsq(design.T @ design, values[skip:] @ design, rcond=1e-12)[0]
         ar, ma, effects = np.split(weights, [p, p + q])
-        if _dies_out(ar) and _dies_out(-ma):
-            residuals = values[skip:] - design @ weights
-            n, k = len(residuals), len(weights) + 1
-            misfit = n * np.log(max(residuals @ residuals / n, 1e-20))
-            yield _Model(misfit + 2 * k * n / (n - k - 1), ar, ma, effects, residuals)
+        residuals = values[skip:] - design @ weights
+        misfit = n * np.log(max(residuals @ residuals / n, 1e-20))
+        yield _Model(misfit + 2 * k * n / (n - k - 1), ar, ma, effects, residuals)
+
+
+def _random_walk(history: np.ndarray, steps: int) -> dict:
+    orders = {"ar_order": 0, "diff_order": 1, "ma_order": 0, "covariate_days": 0, "aicc": None}
+    return orders | {"forecast": np.full(steps, history[-1])}
 
 
 def forecast_series(history: np.ndarray, covariate: np.ndarray) -> dict:
     """The chosen order and the forecast for the days by which ``covariate`` outlasts ``history``."""
-    n, differenced = len(history), _wanders(history)
-    if differenced:
+    n = len(history)
+    if not np.abs(np.append(history, covariate)).max() < _TOO_LARGE_TO_SQUARE:
+        return _random_walk(history, len(covariate) - n)
+    if differenced := _wanders(history):
         values, cause = (np.diff(x, prepend=x[0]) for x in (history, covariate))
     else:
         values, cause = history - history.mean(), covariate - covariate[:n].mean()
-    outside = np.column_stack([cause, _lagged(cause, COVARIATE_LAGS)])
-    model = min(_stable_models(values, outside[:n]), key=lambda candidate: candidate.aicc)
+    outside = np.column_stack([cause, _lagged(cause, max(COVARIATE_DAYS) - 1)])
+    ranked = sorted(_candidates(values, outside[:n]), key=lambda candidate: candidate.aicc)
+    model = next((model for model in ranked if _dies_out(model.ar) and _dies_out(-model.ma)), None)
+    if model is None:
+        return _random_walk(history, len(covariate) - n)
 
     path, shocks = list(values[::-1][:MAX_AR_ORDER]), list(model.residuals[::-1][:MAX_MA_ORDER])
-    for effect in outside[n:] @ model.outside:
+    for effect in outside[n:, : len(model.outside)] @ model.outside:
         path.insert(0, effect + model.ar @ path[: len(model.ar)] + model.ma @ shocks[: len(model.ma)])
         shocks.insert(0, 0.0)
     ahead = np.array(path[::-1][MAX_AR_ORDER:])
@@ -97,6 +113,7 @@ def forecast_series(history: np.ndarray, covariate: np.ndarray) -> dict:
         "ar_order": len(model.ar),
         "diff_order": int(differenced),
         "ma_order": len(model.ma),
+        "covariate_days": len(model.outside),
         "aicc": model.aicc,
         "forecast": history[-1] + np.cumsum(ahead) if differenced else history.mean() + ahead,
     }
@@ -108,16 +125,16 @@ def auto_arima(
     """Forecast the trailing days on which ``label`` is null, from the days before them.
 
     The days must be gap-free and all have the covariate. One row per series and forecast day,
-    with the order chosen and ``steps_ahead``. A series with under ``MIN_ROWS`` known days has none.
+    with the order chosen and ``steps_ahead``. One known day is enough.
     """
-    orders = "ar_order int, diff_order int, ma_order int, aicc double"
+    orders = "ar_order int, diff_order int, ma_order int, covariate_days int, aicc double"
     schema = result_schema(daily, keys, f"{orders}, origin date, forecast array<double>")
     arrow_schema = to_arrow_schema(schema)
 
     def fit(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(date_col)
         history, cause = rows[label].drop_null().to_numpy(), rows[covariate].to_numpy()
-        if len(history) < MIN_ROWS or not np.isfinite(history @ history + cause @ cause):
+        if not len(history):
             return arrow_schema.empty_table()
         owner = {name: value.as_py() for name, value in zip(keys, key)}
         origin = {"origin": rows[date_col][len(history) - 1].as_py()}

@@ -30,15 +30,15 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str = "the data")
         raise SchemaError(f"{what} lacks the columns {missing}; it has {df.columns}")
 
 
-def require_schema(df: DataFrame, schema: str, what: str = "the data") -> None:
-    """Raise ``SchemaError`` unless every column of the DDL ``schema`` is there in its type."""
+def require_schema(df: DataFrame, schema: str, what: str = "the data", optional: Sequence[str] = ()) -> None:
+    """Raise ``SchemaError`` if a column of the DDL ``schema`` is mistyped, or absent and not ``optional``."""
     expected = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    require_columns(df, expected, what)
+    require_columns(df, [name for name in expected if name not in optional], what)
     found = {name.lower(): kind for name, kind in df.dtypes}
     mistyped = [
         f"{name} is {found[name.lower()]}, not {kind}"
         for name, kind in expected.items()
-        if found[name.lower()] != kind
+        if found.get(name.lower(), kind) != kind
     ]
     if mistyped:
         raise SchemaError(f"in {what}, {'; '.join(mistyped)}")
@@ -73,6 +73,13 @@ def trim_strings(df: DataFrame) -> DataFrame:
     return df.withColumns({name: strip(df[name]) for name, kind in df.dtypes if kind == "string"})
 
 
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """The columns of the DDL ``schema``, in its order and types; those that ``df`` lacks are null."""
+    values = {name: F.col(name) for name in df.columns}
+    fields = StructType.fromDDL(schema)
+    return df.select([values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a value that is dear to compute and will be filtered on.
 

@@ -33,6 +33,16 @@ class KeySet:
             for name, sample in samples.items()
             if len(sample) <= MAX_LISTED_VALUES
         }
+        self._partitions: dict[str, list] = {}
+
+    def has(self, column: str) -> bool:
+        return column in self._keys.columns
+
+    def partitions(self, sql: str) -> list:
+        """The values that a table's partitioning expression takes on the keys."""
+        if sql not in self._partitions:
+            self._partitions[sql] = [value for (value,) in self._keys.selectExpr(sql).distinct().collect()]
+        return self._partitions[sql]
 
     def pick(self, table: DataFrame) -> DataFrame:
         """The table's rows with one of the keys.
@@ -45,6 +55,22 @@ class KeySet:
         return table.join(self._keys, self._keys.columns, "semi").select(table.columns)
 
 
+def rough_counts(rows: DataFrame, on: Sequence[str], one_in: int = 1000) -> DataFrame:
+    """``key_counts`` for a ``salted_join``, scaled up from a sample so that hardly anything is shuffled."""
+    return rows.sample(1 / one_in, seed=0).groupBy(*on).agg((F.count("*") * one_in).alias("count"))
+
+
+def bundled(rows: DataFrame, keys: Sequence[str], values: Sequence[str], name: str, size: int) -> DataFrame:
+    """Each key's ``values`` in lists of at most ``size`` rows, each with a number ``<name>_no``.
+
+    Joining lists instead of rows puts off the multiplication of a many-to-many join.
+    """
+    number = F.expr(f"monotonically_increasing_id() div {size}")
+    in_order = rows.select(*keys, *values).sortWithinPartitions(*keys, *values)
+    numbered = in_order.withColumn(f"{name}_no", number)
+    return numbered.groupBy(*keys, f"{name}_no").agg(F.collect_list(F.struct(*values)).alias(name))
+
+
 def _slice_crowded_keys(
     left: DataFrame,
     right: DataFrame,
@@ -62,7 +88,9 @@ def _slice_crowded_keys(
         .limit(MAX_SALTED_KEYS)
         .select(*on, F.expr(f"ceil(`count` / {rows_per_slice}) AS _slices"))
     )
-    own_slice = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)"))
+    # A row with a null key matches nothing, so it may go anywhere.
+    anywhere, unmatched = F.xxhash64(*spread_by), F.expr(" OR ".join(f"`{key}` IS NULL" for key in on))
+    own_slice = F.when(unmatched, anywhere).otherwise(F.pmod(anywhere, F.expr("coalesce(_slices, 1)")))
     every_slice = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
     return (
         left.join(crowded, on, "left").withColumn("_slice", own_slice),

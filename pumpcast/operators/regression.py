@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pumpcast.config import DAY, SERIES
-from pumpcast.operators.columns import drop_incomplete, require_columns
+from pumpcast.operators.columns import drop_incomplete, require_columns, with_costly_column
 
 # Tasks get this module's code along with their work, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -132,14 +132,20 @@ def _positions_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tu
 
 
 def ols_fit_condensed(
-    rows: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], min_rows: int = 1
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    keys: Sequence[str],
+    min_rows: int = 1,
+    merge_ways: int | None = None,
 ) -> DataFrame:
     """The models of ``ols_fit``, less their diagnostics, for groups of any size.
 
     Each partition condenses a group's rows to the small triangular factor of their QR
     decomposition, which poses the same least-squares problem (Demmel et al., 2012). Only those
     factors are shuffled, so a group's task receives one small matrix per partition at most.
-    Rows with a null key belong to no group.
+    For groups that span very many partitions, ``merge_ways`` tasks each merge their part of a
+    group's factors first. Rows with a null key belong to no group.
     """
     columns = [*features, label]
     factor_schema = result_schema(rows, keys, "n_obs bigint, factor array<double>")
@@ -168,16 +174,21 @@ def ols_fit_condensed(
                 group.update(coefficients=solution.coefficients, matrix_rank=solution.rank)
             yield pa.RecordBatch.from_pylist(groups, model_arrow)
 
-    return (
-        drop_incomplete(rows, [*keys, *columns])
-        .select(*keys, *columns)
-        .mapInArrow(condense, factor_schema)
-        .groupBy(*keys)
-        .agg(F.sum("n_obs").alias("n_obs"), F.flatten(F.collect_list("factor")).alias("factors"))
-        .where(F.col("n_obs") >= min_rows)
-        .mapInArrow(solve, model_schema)
-        .withColumn("features", F.lit(list(features)))
-    )
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stacks = [stack.values.to_numpy().reshape(-1, len(columns)) for stack in batch["factors"]]
+            triangles = [np.linalg.qr(stack, mode="r").ravel() for stack in stacks]
+            merged = pa.array(triangles, batch["factors"].type)
+            yield batch.select([*keys, "n_obs"]).append_column("factor", merged)
+
+    gathered = F.sum("n_obs").alias("n_obs"), F.flatten(F.collect_list("factor")).alias("factors")
+    complete = drop_incomplete(rows, [*keys, *columns]).select(*keys, *columns)
+    factors = complete.mapInArrow(condense, factor_schema)
+    if merge_ways:
+        salted = factors.withColumn("_way", F.spark_partition_id() % merge_ways)
+        factors = salted.groupBy(*keys, "_way").agg(*gathered).mapInArrow(merge, factor_schema)
+    groups = factors.groupBy(*keys).agg(*gathered).where(F.col("n_obs") >= min_rows)
+    return groups.mapInArrow(solve, model_schema).withColumn("features", F.lit(list(features)))
 
 
 def weighted_sum(features: Sequence[str], weights_col: str = "coefficients") -> Column:
@@ -200,6 +211,16 @@ def _weights(features: Sequence[str]) -> Column:
     )
 
 
+def _predicted(weighted: DataFrame, features: Sequence[str]) -> DataFrame:
+    predicted = weighted.withColumn("prediction", weighted_sum(features, "_weights"))
+    return predicted.where("prediction IS NOT NULL").drop("_weights")
+
+
+def with_prediction(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """What ``ols_predict`` gives, for rows that already hold their model's columns."""
+    return _predicted(with_costly_column(rows, "_weights", _weights(features)), features)
+
+
 def ols_predict(
     rows: DataFrame,
     models: DataFrame,
@@ -215,12 +236,7 @@ def ols_predict(
     """
     require_columns(rows, features)
     weighted = models.select(*keys, *model_columns, _weights(features).alias("_weights"))
-    return (
-        rows.join(weighted, list(keys))
-        .withColumn("prediction", weighted_sum(features, "_weights"))
-        .where("prediction IS NOT NULL")
-        .drop("_weights")
-    )
+    return _predicted(rows.join(weighted, list(keys)), features)
 
 
 def predict_out_of_sample(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Only directions at the level of rounding noise are left out, so the minimum is the true one.
 _NOISE_CUTOFF = 1e-11
 _FLAT_GRADIENT = 1e-12
-_MAX_STEPS = 500
 
 
 def huber_loss(residuals: np.ndarray, threshold: float) -> float:
@@ -52,12 +52,13 @@ def minimise_huber(
 
     The loss is piecewise quadratic, so this ends at the exact minimum once it has found which
     rows are outliers (Madsen and Nielsen, 1990), where reweighting would only creep towards it.
+    There is no limit on the steps: it stops when the slope is flat or no step lowers the loss.
     """
     left, singular, right = np.linalg.svd(design, full_matrices=False)
     kept = singular > _NOISE_CUTOFF * singular[0]
     basis, to_coefficients = left[:, kept], right[kept].T / singular[kept]
     coefficients, residuals = start, target - design @ start
-    for steps in range(1, _MAX_STEPS + 1):
+    for steps in count(1):
         gradient = np.clip(residuals, -threshold, threshold) @ basis
         if np.linalg.norm(gradient) < _FLAT_GRADIENT:
             break

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpcast.files import materialize
+from pumpcast.session import shuffle_partitions
 
 
 def running_totals(
@@ -40,6 +41,15 @@ def running_totals(
     return ranged.join(offsets, ["_group", "_range"]).withColumns(so_far).drop("_group", "_range")
 
 
+def balanced_ranges(df: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
+    """The rows sorted, in partitions of equal ``weight`` rather than of equally many rows."""
+    weighed = df.withColumns({"_all": F.lit(0), "_order": F.struct(*order), "_weight": weight})
+    tasks = shuffle_partitions(df)
+    task = F.expr(f"int((_weight_so_far - _weight / 2) / _weight_total * {tasks})")
+    placed = running_totals(weighed, ["_all"], "_order", ["_weight"]).select(*df.columns, task.alias("_task"))
+    return placed.repartitionById(tasks, "_task").sortWithinPartitions(*order).drop("_task")
+
+
 def _between_ranks(lower: str, upper: str, position: str) -> Column:
     return F.expr(f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))")
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, TARGET
+from pumpcast.files import materialize
 from pumpcast.operators.calendar import resample_daily
-from pumpcast.operators.joins import KeySet, fan_out
+from pumpcast.operators.joins import KeySet, bundled, fan_out, salted_join
+from pumpcast.operators.totals import balanced_ranges
 from pumpcast.plans import feed
 from pumpcast.plans.quotes import (
     GRADE,
@@ -20,11 +23,15 @@ from pumpcast.plans.quotes import (
     convert_quotes,
     daily_maxima,
 )
+from pumpcast.session import side_by_side
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
 
 DAILY_MEASURES = (*QUOTE_MEASURES, TARGET)
 
+# A day's prices and quotes are paired in lists of this many rows.
+BUNDLE_ROWS = 256
+
 
 @dataclass(frozen=True)
 class Market:
@@ -44,6 +51,7 @@ class Market:
     @classmethod
     def landed(cls, landing: Landing) -> Market:
         """The tables of a landing folder, with the prices of all fuels."""
+        landing.verify("fuel_series", "fuel_feed", "oil_quotes", "fx_rates")
         series, quotes, rates = map(landing.read, ("fuel_series", "oil_quotes", "fx_rates"))
         return cls(series, feed.fuel_prices(feed.with_dates(landing.feed())), quotes, rates)
 
@@ -66,8 +74,10 @@ class Market:
         return Market(self.series, *(t.where(when) for t in (self.prices, self.quotes, self.rates)))
 
     def only(self, series_ids: KeySet) -> Market:
-        """Only the given series, with all quotes and rates."""
-        return replace(self, series=series_ids.pick(self.series), prices=series_ids.pick(self.prices))
+        """Only the given series, with the quotes of their grades and all rates."""
+        series = series_ids.pick(self.series)
+        quotes = KeySet(series, GRADE).pick(self.quotes)
+        return Market(series, series_ids.pick(self.prices), quotes, self.rates)
 
 
 def copy_to_followers(series: DataFrame, grade_rows: DataFrame) -> DataFrame:
@@ -79,18 +89,32 @@ def copy_to_followers(series: DataFrame, grade_rows: DataFrame) -> DataFrame:
 def align_series(market: Market) -> DataFrame:
     """The full outer join by day of each listed series' prices and its grade's quotes.
 
-    Repeats on both sides multiply. It is written as a left join plus the quotes of days without
-    prices, because Spark can split a crowded day in those two joins but not in a full one.
+    The rows come in order of series and date. Repeats on both sides multiply, so the join pairs
+    short lists of them. These pairs are sorted, and cut into ranges by the number of rows that
+    they stand for, before they are unfolded. A crowded day thus spreads over many tasks, and the
+    multiplied rows are never shuffled.
     """
+    prices = bundled(market.prices, [*SERIES, DAY], [TARGET], "prices", BUNDLE_ROWS)
     converted = convert_quotes(market.quotes, market.rates)
-    prices = market.prices.select(*SERIES, DAY, TARGET)
-    priced = prices.join(market.series.select(*SERIES, *GRADE), list(SERIES)).join(
-        converted, [*GRADE, DAY], "left"
+    quotes = bundled(converted, [*GRADE, DAY], QUOTE_MEASURES, "quotes", BUNDLE_ROWS)
+    listed = prices.join(market.series.select(*SERIES, *GRADE), list(SERIES))
+    listed, quotes = side_by_side(listed.sparkSession, *[partial(materialize, s) for s in (listed, quotes)])
+
+    on = [*GRADE, DAY]
+    left, right = (side.groupBy(*on).count() for side in (listed, quotes))
+    pair_counts = left.join(right, on).select(*on, (left["count"] * right["count"]).alias("count"))
+    priced = salted_join(
+        listed, quotes, on, [*SERIES, "prices_no"], "left", rows_per_slice=10_000, key_counts=pair_counts
+    )
+    priced_days = listed.select(*SERIES, DAY).distinct()
+    unpriced = copy_to_followers(market.series, quotes).join(priced_days, [*SERIES, DAY], "anti")
+    pairs = priced.unionByName(unpriced, allowMissingColumns=True)
+    n_rows = F.expr("coalesce(array_size(prices), 1) * coalesce(array_size(quotes), 1)")
+    return (
+        balanced_ranges(pairs, [*SERIES, DAY, "prices_no", "quotes_no"], n_rows)
+        .select(*SERIES, DAY, "prices", F.inline_outer("quotes"))
+        .select(*SERIES, DAY, *QUOTE_MEASURES, F.inline_outer("prices"))
     )
-    priced_days = prices.select(*SERIES, DAY).distinct()
-    unpriced = copy_to_followers(market.series, converted).join(priced_days, [*SERIES, DAY], "anti")
-    aligned = priced.unionByName(unpriced, allowMissingColumns=True)
-    return aligned.select(*SERIES, DAY, *DAILY_MEASURES)
 
 
 def gather_by_series(series: DataFrame, pump_days: DataFrame, crude_days: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pumpcast.operators.columns import drop_incomplete, select_columns
 from pumpcast.operators.lags import lag_features, rolling_mean
 from pumpcast.operators.splits import holdout_split
 from pumpcast.plans.daily import Market, observed_days
+from pumpcast.sources.splits import noting_settings
 
 
 def filled_days(
@@ -74,6 +75,11 @@ def split_sets(
     return holdout_split(features, settings.first_training_date, holdout)
 
 
+def sets_to_save(observed: DataFrame, settings: Settings) -> DataFrame:
+    """The ``split_sets`` in the columns in which they are saved."""
+    return noting_settings(select_columns(split_sets(observed, settings), SET_COLUMNS), settings)
+
+
 def prepare_sets(market: Market, settings: Settings) -> DataFrame:
-    """The train and test sets of every series, in the columns in which they are saved."""
-    return select_columns(split_sets(observed_days(market), settings), SET_COLUMNS)
+    """The train and test sets of every series, ready to be saved."""
+    return sets_to_save(observed_days(market), settings)

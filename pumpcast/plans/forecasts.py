@@ -12,7 +12,7 @@ from pumpcast.functions.dates import last_published_day
 from pumpcast.operators.calendar import interpolate_linear
 from pumpcast.operators.columns import slice_dates
 from pumpcast.operators.regression import weighted_sum
-from pumpcast.plans.daily import Market, listed_only, observed_days
+from pumpcast.plans.daily import listed_only
 from pumpcast.plans.features import filled_days, with_lags
 from pumpcast.plans.models import fit_models, holdout_predictions
 
@@ -37,6 +37,13 @@ def _past_and_future(observed: DataFrame, settings: Settings) -> DataFrame:
     return slice_dates(features, start=first_day).withColumn("split", split)
 
 
+def coming_days(observed: DataFrame, settings: Settings) -> DataFrame:
+    """The features of the ``predict_days`` after the origin. The crude price stays as it was then."""
+    origin = origin_of(settings)
+    days = _days_through(observed, F.date_sub(origin, settings.warm_up_days), origin, settings.predict_days)
+    return slice_dates(with_lags(days, settings), start=F.date_add(origin, 1))
+
+
 def _without_same_day_features(settings: Settings) -> Settings:
     return replace(settings, features=tuple(f for f in settings.features if f in LAG_FEATURES))
 
@@ -73,10 +80,12 @@ def recursive_forecast(observed: DataFrame, settings: Settings, horizons: int =
     )
 
 
-def forecast_overlay(market: Market, predictions: DataFrame, settings: Settings) -> DataFrame:
+def forecast_overlay(
+    observed: DataFrame, series: DataFrame, predictions: DataFrame, settings: Settings
+) -> DataFrame:
     """Published prices, ``study_predictions`` and the interpolated crude price, by day."""
     start, end = settings.first_training_date, origin_of(settings)
-    observed = listed_only(observed_days(market), market.series)
+    observed = listed_only(observed, series)
     lines = interpolate_linear(observed, MEASURES, start=start, end=end).selectExpr(
         *SERIES, DAY, f"if({TARGET}_imputed, NULL, {TARGET}) AS actual", COVARIATE
     )

@@ -10,6 +10,7 @@ from pumpcast.functions.dates import last_published_day, week_start
 from pumpcast.functions.numbers import finite
 from pumpcast.operators.calendar import by_date
 from pumpcast.operators.columns import stack_labelled
+from pumpcast.operators.joins import rough_counts, salted_join
 from pumpcast.plans import feed as feed_plans
 from pumpcast.plans import quotes as quote_plans
 from pumpcast.sources.json_pages import DATE_MEMBER, PRICE_MEMBERS
@@ -22,10 +23,12 @@ def faulty_rows(
 ) -> DataFrame:
     """The raw rows with something wrong, each with the first ``reason`` that applies."""
     listed = series.select(*SERIES, F.lit(True).alias("is_listed"))
+    counts = rough_counts(feed, SERIES)
+    checked = salted_join(
+        feed, listed, SERIES, ["id", "perioden"], "left", key_counts=counts, measure_right=True
+    )
     sources = {
-        "fuel_feed": feed_plans.with_dates(feed)
-        .join(listed, list(SERIES), "left")
-        .selectExpr(
+        "fuel_feed": feed_plans.with_dates(checked).selectExpr(
             "series_id AS owner_id",
             "perioden AS date_text",
             f"{FUEL_COLUMNS[TARGET]} AS price",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -16,19 +18,26 @@ from pumpcast.plans.features import filled_days, holdout_of, split_sets
 from pumpcast.plans.models import holdout_predictions
 from pumpcast.session import shuffle_partitions
 
-FOREST_SETTINGS = {"numTrees": 4, "maxDepth": 6, "maxBins": 32, "minInstancesPerNode": 10}
 
-# A move beyond this many euros is taken for a typing error, and teaches no more than this.
-MAX_LEARNED_MOVE = 0.25
+@dataclass(frozen=True)
+class ForestSettings:
+    """The forest's size, and how it treats the moves of the price that it learns.
 
-# Only this share of a learned move is applied. In full it overshoots badly in calm fortnights.
-DAMPING = 0.5
+    A move beyond ``max_learned_move`` euros is taken for a typing error and teaches no more than
+    that; infinity switches this off. Only the share ``damping`` of a predicted move is applied,
+    because in full it overshoots badly in calm fortnights.
+    """
 
-# A price this far from the median of its neighbours, as a share of it, is taken for an error.
-MAX_SPIKE = 0.25
+    trees: int = 4
+    max_depth: int = 6
+    max_bins: int = 32
+    min_leaf_rows: int = 10
+    max_learned_move: float = 0.25
+    damping: float = 0.5
+    seed: int = 0
 
 
-def train_forest(train: DataFrame, seed: int = 0) -> PipelineModel:
+def train_forest(train: DataFrame, settings: ForestSettings) -> PipelineModel:
     """A random forest over the complete train rows of all series.
 
     It learns the move away from the short lag instead of the price, and from differences only,
@@ -41,38 +50,50 @@ def train_forest(train: DataFrame, seed: int = 0) -> PipelineModel:
         labelCol="move",
         predictionCol="predicted_move",
         featureSubsetStrategy="all",
-        seed=seed,
-        **FOREST_SETTINGS,
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
     )
-    price = f"eu95_short_lag + {DAMPING}D * predicted_move"
+    price = f"eu95_short_lag + {settings.damping}D * predicted_move"
     restore = SQLTransformer(statement=f"SELECT *, {price} AS prediction FROM __THIS__")
-    move = f"least(greatest(eu95 - eu95_short_lag, -{MAX_LEARNED_MOVE}D), {MAX_LEARNED_MOVE}D)"
+    limit = F.lit(settings.max_learned_move)
+    move = F.least(F.greatest(F.col(TARGET) - F.col("eu95_short_lag"), -limit), limit)
     stages = [derive, VectorAssembler(inputCols=inputs, outputCol="inputs"), forest, restore]
     # Bagging draws by a row's position, so only a fixed layout makes the forest reproducible.
     rows = train.repartition(shuffle_partitions(train), *SERIES).sortWithinPartitions(*SERIES, DAY)
-    return Pipeline(stages=stages).fit(rows.withColumn("move", F.expr(move)))
+    return Pipeline(stages=stages).fit(rows.withColumn("move", move))
 
 
-def _without_spikes(observed: DataFrame) -> DataFrame:
-    """Blank out fillers and misplaced decimal points, which would throw off a differenced model."""
+def _mark_spikes(observed: DataFrame, max_spike: float) -> DataFrame:
+    """Tell in ``is_spike`` whether a price is further than that share from its neighbours' median."""
     nearby = F.sort_array(F.collect_list(TARGET).over(by_date().rowsBetween(-7, 7)))
-    usual = "get(nearby, size(nearby) div 2)"
-    plausible = f"if(abs({TARGET} - {usual}) > {MAX_SPIKE} * abs({usual}), NULL, {TARGET})"
-    return observed.withColumn("nearby", nearby).withColumn(TARGET, F.expr(plausible)).drop("nearby")
+    usual = F.expr("get(nearby, size(nearby) div 2)")
+    is_spike = F.abs(F.col(TARGET) - usual) > max_spike * F.abs(usual)
+    return observed.withColumn("nearby", nearby).withColumn("is_spike", is_spike).drop("nearby")
 
 
-def arima_holdout(observed: DataFrame, settings: Settings) -> DataFrame:
-    """Each series' ARIMA forecast of the test days, beside the actual and the linear prediction.
+def arima_holdout(observed: DataFrame, settings: Settings, max_spike: float | None = None) -> DataFrame:
+    """An ARIMA forecast of every test day that the linear model predicts, beside that and the actual.
 
     The forecast starts at the end of training and sees no later pump price, not even through
     interpolation. Like the linear model it is given the crude price of the days it predicts.
+
+    Both learn from the same prices unless ``max_spike`` is given. ARIMA then takes prices further
+    than that share from their neighbours' median for typing errors, and ``n_blanked`` counts them.
     """
     holdout = holdout_of(settings)
     in_training = F.when(F.col(DAY) <= holdout.train_end, F.col(TARGET))
-    known = _without_spikes(observed.withColumn(TARGET, in_training))
-    days = filled_days(known, start=settings.first_training_date, end=holdout.test_end)
-    forecasts = auto_arima(days.withColumn(TARGET, in_training), TARGET, COVARIATE)
+    known = observed.withColumn(TARGET, in_training)
     linear = holdout_predictions(split_sets(observed, settings), settings).select(
         *SERIES, DAY, "actual", F.col("prediction").alias("ols_prediction")
     )
+    if max_spike is not None:
+        marked = _mark_spikes(known, max_spike)
+        known = marked.withColumn(TARGET, F.when(~F.col("is_spike"), F.col(TARGET)))
+        blanked = marked.groupBy(*SERIES).agg(F.count_if("is_spike").alias("n_blanked"))
+        linear = linear.join(blanked, list(SERIES))
+    days = filled_days(known, start=settings.first_training_date, end=holdout.test_end)
+    forecasts = auto_arima(days.withColumn(TARGET, in_training), TARGET, COVARIATE)
     return slice_dates(forecasts, start=holdout.test_start).join(linear, [*SERIES, DAY])

@@ -13,7 +13,7 @@ from pumpcast.functions.dates import FIRST_DAY, LAST_DAY, week_start
 from pumpcast.functions.numbers import finite
 from pumpcast.operators.columns import slice_dates
 from pumpcast.operators.drift import kolmogorov_smirnov
-from pumpcast.operators.joins import salted_join
+from pumpcast.operators.joins import rough_counts, salted_join
 from pumpcast.plans.feed import published_prices
 from pumpcast.plans.monitoring import SCOPE, approx_quantiles, by_area_and_overall
 
@@ -35,7 +35,7 @@ def with_actuals(deliveries: DataFrame, prices: DataFrame, how: str = "inner") -
     days = slice_dates(deliveries.selectExpr(f"target_date AS {DAY}"), FIRST_DAY, LAST_DAY).distinct()
     published = published_prices(prices.join(F.broadcast(days), DAY, "semi"))
     actuals = published.selectExpr(*SERIES, f"{DAY} AS target_date", f"{TARGET} AS actual")
-    counts = deliveries.groupBy(*on).count()
+    counts = rough_counts(deliveries, on)
     forecasts = distinct_forecasts(deliveries)
     return salted_join(forecasts, actuals, on, ["forecast_id"], how, key_counts=counts)
 
@@ -55,10 +55,12 @@ def weekly_performance(forecasts: DataFrame, max_mae: float) -> DataFrame:
     )
 
 
-def forecast_accuracy(scored: DataFrame, model_versions: DataFrame) -> DataFrame:
+def forecast_accuracy(deliveries: DataFrame, prices: DataFrame, model_versions: DataFrame) -> DataFrame:
     """The error measures per series and model name; untraceable models are named ``unknown``."""
+    names, counts = model_versions.select("model_id", "model_name"), rough_counts(deliveries, ["model_id"])
+    scored = with_actuals(deliveries, prices)
     return (
-        scored.join(model_versions.select("model_id", "model_name"), "model_id", "left")
+        salted_join(scored, names, ["model_id"], ["forecast_id"], "left", key_counts=counts)
         .fillna({"model_name": "unknown"})
         .groupBy(*SERIES, "model_name")
         .agg(

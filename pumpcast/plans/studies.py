@@ -177,7 +177,7 @@ def pooled_model(sets: DataFrame, series: DataFrame, settings: Settings) -> Data
     """
     grades = series.select(*SERIES, *GRADE)
     train = complete_rows(sets, settings, "train").join(grades, list(SERIES))
-    shared = ols_fit_condensed(train, settings.features, TARGET, GRADE, settings.min_fit_rows)
+    shared = ols_fit_condensed(train, settings.features, TARGET, GRADE, settings.min_fit_rows, merge_ways=512)
     models = salted_join(grades, shared, GRADE, SERIES)
     pooled = holdout_scores(predict_test(sets, models, settings)).selectExpr(
         *SERIES, "n_train AS n_pool", "n_test", "mae AS pooled_mae"

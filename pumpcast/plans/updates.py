@@ -21,9 +21,11 @@ def latest_price(rows: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
 
 
 def latest_lines(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All distinct rows of the latest fetch, for each key that has been fetched."""
-    latest = rows.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
-    return rows.join(latest, latest.columns, "semi").distinct()
+    """Per key, all distinct rows of the latest fetch. Rows never fetched lose to any fetch."""
+    # Structs are equal when their nulls line up.
+    stamped = rows.withColumn("fetch", F.struct("fetched_at"))
+    latest = stamped.groupBy(*keys).agg(F.max("fetch").alias("fetch"))
+    return stamped.join(latest, latest.columns, "semi").select(rows.columns).distinct()
 
 
 def merge_outcomes(

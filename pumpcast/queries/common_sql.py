@@ -160,13 +160,15 @@ def member(name: str, json_types: str, sql_type: str) -> str:
     return f"CASE WHEN json_type(entry, '$.{name}') IN {json_types.split()} THEN {value} END"
 
 
+_NUMBERS = "BIGINT UBIGINT DOUBLE"
 _PAGE_PRICES = ", ".join(
-    f"{finite(member(name, 'BIGINT UBIGINT DOUBLE', 'DOUBLE'))} AS {name.lower()}"
+    f"{finite(member(name, _NUMBERS, 'DOUBLE'))} AS {name.lower()}"
     for name in ("BenzineEuro95_1", "Diesel_2", "Lpg_3")
 )
 PAGES = f"""
 page_records AS (
-    SELECT page_id, series_id, {member("ID", "BIGINT UBIGINT", "BIGINT")} AS id,
+    SELECT page_id, series_id,
+           if({member("ID", _NUMBERS, "DOUBLE")} % 1 = 0, {member("ID", _NUMBERS, "BIGINT")}, NULL) AS id,
            {stripped(member("Perioden", "VARCHAR", "VARCHAR"))} AS perioden,
            {_PAGE_PRICES}, fetched_at
     FROM (SELECT page_id, series_id, fetched_at, unnest(entries) AS entry

@@ -43,6 +43,12 @@ def scan_feed_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return current_descriptions(good)
 
 
+def scan_feed_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member of every feed record, whatever its name and type, with its column's description."""
+    pages, metadata = Landing(spark, folder).pages(), table(spark, folder, "feed_metadata")
+    return downloads.store_feed_members(Workspace.scratch(spark), pages, metadata, RUN)
+
+
 def check_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
     """For each series, the required feed columns that it lacks and the others that it has."""
     good = accepted(parse_metadata(table(spark, folder, "feed_metadata")))

@@ -6,6 +6,7 @@ from pumpcast.queries.common_sql import (
     FEED,
     PAGES,
     QUOTES,
+    finite,
     list_entries,
     member,
     quote_date,
@@ -157,3 +158,26 @@ UPSERT_QUOTES = statement(
             PARTITION BY grade_id, price_date ORDER BY fetched_at DESC, oil_usd DESC) = 1)""",
     _merged("grade_id", "oil_usd", "landed", "incoming"),
 )
+
+SCAN_FEED_MEMBERS = statement(
+    f"""elements AS (
+        SELECT page_id, series_id, unnest(entries) AS entry,
+               CAST(generate_subscripts(entries, 1) - 1 AS INTEGER) AS record_no
+        FROM {list_entries("feed_pages")})""",
+    """members AS (
+        SELECT page_id, series_id, record_no, unnest(json_keys(entry)) AS member_name,
+               unnest(json_type(entry, '$.*')) AS kind, unnest(json_extract_string(entry, '$.*')) AS spelled,
+               generate_subscripts(json_keys(entry), 1) AS place
+        FROM elements WHERE json_type(entry) = 'OBJECT')""",
+    f"""titles AS (
+        SELECT series_id, column_key AS member_name, title, unit FROM ({SCAN_FEED_METADATA})
+        QUALIFY row_number() OVER (PARTITION BY series_id, column_key ORDER BY entry_no) = 1)""",
+    f"""SELECT page_id, series_id, record_no, member_name,
+               CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                    WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END
+                   AS value_type,
+               if(value_type = 'number', {finite("TRY_CAST(spelled AS DOUBLE)")}, NULL) AS number_value,
+               if(kind IN ('VARCHAR', 'BOOLEAN'), {stripped("spelled")}, NULL) AS text_value, title, unit
+        FROM members LEFT JOIN titles USING (series_id, member_name)
+        QUALIFY place = max(place) OVER (PARTITION BY page_id, record_no, member_name)""",
+)

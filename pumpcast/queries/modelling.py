@@ -12,6 +12,7 @@ from pumpcast.files import materialize
 from pumpcast.jobs import challenger, downloads, serving, training
 from pumpcast.operators.robust import huber_fit
 from pumpcast.plans import diagnostics, features, forecasts, models, rivals, studies
+from pumpcast.plans.daily import observed_days
 from pumpcast.queries import common
 from pumpcast.queries.common import RUN, SETTINGS
 from pumpcast.sources.inputs import Inputs
@@ -118,8 +119,9 @@ def imputed_label_audit(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """The chart's table: published prices, week-ahead predictions and the crude price by day."""
     market, settings = common.market(spark, folder), SETTINGS.week_ahead()
-    predictions = models.study_predictions(features.prepare_sets(market, settings), settings)
-    return forecasts.forecast_overlay(market, predictions, settings)
+    observed = observed_days(market)
+    predictions = models.study_predictions(features.sets_to_save(observed, settings), settings)
+    return forecasts.forecast_overlay(observed, market.series, predictions, settings)
 
 
 def forecast_ahead(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,8 +59,8 @@ def monitor_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How the served forecasts compare with published prices, per series and model."""
-    versions = table(spark, folder, "model_versions")
-    return served.forecast_accuracy(_scored_forecasts(spark, folder), versions)
+    deliveries, versions = table(spark, folder, "served_forecasts"), table(spark, folder, "model_versions")
+    return served.forecast_accuracy(deliveries, common.fuel_prices(spark, folder), versions)
 
 
 def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:

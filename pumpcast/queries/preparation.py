@@ -13,7 +13,7 @@ from pumpcast.operators import splits
 from pumpcast.operators.calendar import fill_calendar
 from pumpcast.operators.columns import stack_labelled
 from pumpcast.operators.lags import rolling_mean
-from pumpcast.plans import features
+from pumpcast.plans import features, provenance
 from pumpcast.plans.daily import DAILY_MEASURES, listed_only, observed_days
 from pumpcast.plans.models import complete_rows
 from pumpcast.queries import common
@@ -66,7 +66,7 @@ def refresh_features(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The train and test sets, as the preparation job saves them."""
     inputs = Inputs.landed(Landing(spark, folder))
-    return prepare.prepare_dataset(Workspace.scratch(spark), inputs, SETTINGS).sets
+    return prepare.prepare_dataset(Workspace.scratch(spark), inputs, SETTINGS)
 
 
 def reload_splits(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +89,9 @@ def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
     rows = complete_rows(common.sets(spark, folder), SETTINGS)
     folds = splits.time_series_folds(rows, SETTINGS.n_folds, SETTINGS.fold_gap)
     return folds.select(*SERIES, "fold", DAY, "fold_role")
+
+
+def trace_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every target of the train and test sets, with the feed records that it was made from."""
+    market = common.market(spark, folder)
+    return provenance.trace_targets(features.prepare_sets(market, SETTINGS), market.prices)

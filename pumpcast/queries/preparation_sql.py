@@ -77,3 +77,23 @@ TIME_SERIES_FOLDS = statement(
        FROM folds
        WHERE place <= block_start - 8 OR place BETWEEN block_start AND block_start + block - 1""",
 )
+
+TRACE_TARGETS = statement(
+    SETS,
+    """sources AS (
+        SELECT series_id, price_date AS day, id, landed_at, eu95 AS price
+        FROM records WHERE eu95 IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY series_id, day ORDER BY eu95 DESC, landed_at, id) = 1)""",
+    """SELECT sets.series_id, price_date, split, eu95,
+              CASE WHEN s.day = price_date THEN 'published'
+                   WHEN n.day IS NOT NULL THEN 'interpolated' ELSE 'carried' END AS made_by,
+              s.day AS source_date, s.id AS source_id,
+              s.landed_at AS source_landed_at, s.price AS source_eu95,
+              if(s.day < price_date, n.day, NULL) AS next_date,
+              if(s.day < price_date, n.id, NULL) AS next_id,
+              if(s.day < price_date, n.landed_at, NULL) AS next_landed_at,
+              if(s.day < price_date, n.price, NULL) AS next_eu95
+       FROM sets
+       ASOF LEFT JOIN sources AS s ON s.series_id = sets.series_id AND price_date >= s.day
+       ASOF LEFT JOIN sources AS n ON n.series_id = sets.series_id AND price_date < n.day""",
+)

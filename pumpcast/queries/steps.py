@@ -48,7 +48,7 @@ def register_model(spark: SparkSession, folder: str) -> DataFrame:
     """The version that each series' freshly fitted model gets in the existing registry."""
     registry = ModelRegistry(Workspace.scratch(spark))
     registry.adopt(table(spark, folder, "model_versions"))
-    registered = registry.register(RUN, models.fit_models(common.sets(spark, folder), SETTINGS))
+    registered = registry.register(RUN, models.fit_models(common.sets(spark, folder), SETTINGS), SETTINGS)
     return registered.select(*NAME, "model_version", "n_obs")
 
 

@@ -35,10 +35,7 @@ REGISTER_MODEL = statement(
        FROM fitted LEFT JOIN model_versions USING (series_id, model_name) GROUP BY ALL""",
 )
 
-SUFFIX_COLUMNS = """
-    SELECT grade_id AS grade_id_usd, date_text AS date_text_usd, price AS price_usd,
-           landed_at AS landed_at_usd
-    FROM oil_quotes"""
+SUFFIX_COLUMNS = r"SELECT COLUMNS('.*') AS '\0_usd' FROM oil_quotes"
 
 RENAME_COLUMNS = """
     SELECT series_id, id, perioden, benzineeuro95_1 AS eu95, diesel_2 AS diesel, lpg_3 AS lpg,

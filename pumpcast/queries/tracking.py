@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.jobs import serving
+from pumpcast.config import DAY, SERIES, TARGET, MetricNames
+from pumpcast.jobs import cycle, serving, training
 from pumpcast.plans import models
-from pumpcast.plans.features import build_features
+from pumpcast.plans.features import build_features, prepare_sets
 from pumpcast.queries import common
 from pumpcast.queries.common import RUN, SETTINGS, table
 from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
-from pumpcast.sources.splits import SPLITS_TABLE
+from pumpcast.sources.splits import SPLITS_TABLE, write_splits
 from pumpcast.sources.workspace import Workspace
 from pumpcast.tracking import audits
 from pumpcast.tracking.metric_log import MetricLog
 from pumpcast.tracking.registry import NAME, ModelRegistry, defect, newest_versions
 from pumpcast.tracking.reports import publish_reports
+from pumpcast.tracking.runs import RunLog
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -36,7 +39,7 @@ def log_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
     log.record(RUN, scores)
     log.record(RUN, scores)
-    return log.current().drop("variant")
+    return log.current().drop("run_id", "variant")
 
 
 def register_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +48,7 @@ def register_models(spark: SparkSession, folder: str) -> DataFrame:
     registry.adopt(table(spark, folder, "model_versions"))
     fitted, calls = models.fit_models(common.sets(spark, folder), SETTINGS), ["first", "second"]
     for key in calls:
-        fitted = registry.register(replace(RUN, key=key), fitted)
+        fitted = registry.register(replace(RUN, key=key), fitted, SETTINGS)
     call_no = F.zeroifnull(F.array_position(F.lit(calls), F.col("run_key"))).cast("int")
     return registry.versions().select(
         *NAME, "model_version", call_no.alias("call_no"), "features", "coefficients"
@@ -63,7 +66,7 @@ def score_with_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The prediction of each series' newest registered model for every day that has features."""
     rows = build_features(common.market(spark, folder), SETTINGS)
     versions = table(spark, folder, "model_versions")
-    return serving.score_with_registry(Workspace.scratch(spark), rows, versions, RUN.model_name)
+    return serving.score_with_registry(Workspace.scratch(spark), rows, versions, RUN.model_name, SETTINGS)
 
 
 def promote_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +97,61 @@ def retrain_due(spark: SparkSession, folder: str) -> DataFrame:
     """Which series have received data since their last model was registered."""
     names = ("fuel_series", "fuel_feed", "oil_quotes", "model_versions")
     return audits.retrain_due(*_tables(spark, folder, *names))
+
+
+def run_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's failed, recovered and open runs, their durations and their commonest error."""
+    return audits.run_health(table(spark, folder, "training_runs"))
+
+
+def evaluate_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registered version's scores on the current holdout, with the lags that it was trained on."""
+    workspace = Workspace.scratch(spark)
+    ModelRegistry(workspace).adopt(*_tables(spark, folder, "model_versions", "training_runs"))
+    return serving.evaluate_registry(workspace, common.market(spark, folder), SETTINGS)
+
+
+def record_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored runs and their metrics, after two experiments were trained and retried under one key."""
+    workspace, market = Workspace.scratch(spark), common.market(spark, folder)
+    runs, log, registry = RunLog(workspace), MetricLog(workspace), ModelRegistry(workspace)
+    earlier, metrics, versions = _tables(spark, folder, "training_runs", "run_metrics", "model_versions")
+    week_ahead, trial_path = SETTINGS.week_ahead(), "prepared/week_ahead"
+    side_by_side(
+        spark,
+        lambda: runs.adopt(earlier),
+        lambda: log.adopt(earlier, metrics),
+        lambda: registry.adopt(versions, earlier),
+        lambda: write_splits(workspace.table(SPLITS_TABLE), prepare_sets(market, SETTINGS)),
+        lambda: write_splits(workspace.table(trial_path), prepare_sets(market, week_ahead)),
+    )
+    short_names = MetricNames("mae", "mse", "r2")
+    trial = replace(RUN, experiment="pump-trials", model_name="week-ahead", metric_names=short_names)
+    for _ in range(2):
+        training.train_and_score(workspace, SETTINGS, RUN, SPLITS_TABLE, market.series)
+        training.train_and_score(workspace, week_ahead, trial, trial_path, market.series)
+    return audits.run_overview(runs.runs(), log.entries(), registry.versions()).select(
+        *("run_key", *SERIES, "experiment", "model_name", "run_status"),
+        *("predict_days", "rolling_days", "long_lag_days", "data_path"),
+        *("model_version", "metric", "metric_value"),
+    )
+
+
+def continuous_training(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecasts that four weekly cycles served, each with its live model and its eventual error."""
+    workspace, market = Workspace.scratch(spark), common.market(spark, folder)
+    for earlier in (timedelta(weeks=back) for back in (3, 2, 1, 0)):
+        settings = replace(SETTINGS, as_of=SETTINGS.as_of - earlier)
+        cycle.weekly_cycle(workspace, market, settings, replace(RUN, started_at=RUN.started_at - earlier))
+    model = ("model_version", "trained_as_of")
+    versions = ModelRegistry(workspace).versions().select(*SERIES, "model_id", *model)
+    published = common.published_prices(spark, folder)
+    actuals = published.withColumnsRenamed({DAY: "target_date", TARGET: "actual"})
+    return (
+        serving.served_log(workspace)
+        .read()
+        .join(versions, [*SERIES, "model_id"])
+        .join(actuals, [*SERIES, "target_date"], "left")
+        .select(*SERIES, "as_of_date", "target_date", *model, "prediction", "actual")
+        .withColumn("forecast_error", F.col("prediction") - F.col("actual"))
+    )

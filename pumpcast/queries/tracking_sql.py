@@ -78,3 +78,26 @@ RETRAIN_DUE = statement(
         FROM registered AS s)""",
     "SELECT *, n_new_records > 0 AS is_due FROM counted",
 )
+
+RUN_HEALTH = statement(
+    """runs AS (
+        SELECT *, CAST(date_trunc('week', started_at) AS DATE) AS week_start,
+               run_status = 'FINISHED' AS finished, run_status = 'FAILED' AS failed,
+               if(finished AND ended_at >= started_at, date_diff('us', started_at, ended_at) / 1e6, NULL)
+                   AS seconds,
+               if(failed, string_split(error_text, chr(10))[1], NULL) AS first_line
+        FROM training_runs)""",
+    """compared AS (
+        SELECT *,
+               count(first_line) OVER (PARTITION BY experiment, model_name, week_start, first_line) AS alike,
+               max(started_at) FILTER (finished) OVER (
+                   PARTITION BY experiment, model_name, week_start, series_id) AS last_success
+        FROM runs)""",
+    """SELECT experiment, model_name, week_start, count(*) AS n_runs,
+              count(*) FILTER (finished) AS n_finished, count(*) FILTER (failed) AS n_failed,
+              count(*) FILTER (NOT finished AND NOT failed) AS n_open,
+              count(*) FILTER (failed AND started_at < last_success) AS n_recovered,
+              median(seconds) AS median_seconds, max(seconds) AS max_seconds,
+              first(first_line ORDER BY alike DESC, first_line) AS top_error
+       FROM compared GROUP BY ALL""",
+)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -38,6 +39,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def shared(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once for all actions in the block. Unlike a written table it keeps its partitioning."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

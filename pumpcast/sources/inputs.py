@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from pumpcast.config import SERIES, CsvLayout, FeedLayout
 from pumpcast.operators.columns import rename_columns, require_columns, require_schema
 from pumpcast.sources.csv_files import scan_csv
-from pumpcast.sources.json_pages import parse_feed_pages, scan_json_files
+from pumpcast.sources.json_pages import as_columns, parse_any_records, scan_json_files
 from pumpcast.sources.landing import Landing, use_idle_cores
+from pumpcast.sources.table import Table
 
 # The id of the one series, or the one crude grade, in inputs that carry no ids.
 ONLY_ID = 0
 
+# The endings of JSON files, and what separates the pages in one.
+_PAGE_SEPARATORS = {".json": None, ".jsonl": "\n"}
+
 
 def _with_id(rows: DataFrame, name: str) -> DataFrame:
     value = F.col(name) if name in rows.columns else F.lit(ONLY_ID)
@@ -32,7 +37,8 @@ def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 class Inputs:
     """Paths of files, folders or patterns. They hold Parquet unless their ending says otherwise.
 
-    Quotes and rates may be ``.csv`` files with a header, and the feed ``.json`` pages. Such files
+    Quotes and rates may be ``.csv`` files with a header. The feed may be ``.json`` files of one page,
+    ``.jsonl`` files with a page on each line, or the table that ``store_feed_members`` writes. Files
     take their ids from a column or from folders named like ``grade_id=7`` or ``series_id=7``.
     Without ids and without ``series`` there is one series, which follows the one grade.
     """
@@ -56,8 +62,11 @@ class Inputs:
 
     def read_feed(self, spark: SparkSession) -> DataFrame:
         """The raw records. A broken JSON page is one record with a ``reason`` and no date."""
-        if self.feed.endswith(".json"):
-            return parse_feed_pages(_with_id(scan_json_files(spark, self.feed), "series_id"))
+        if (ending := posixpath.splitext(self.feed)[1]) in _PAGE_SEPARATORS:
+            pages = _with_id(scan_json_files(spark, self.feed, _PAGE_SEPARATORS[ending]), "series_id")
+            return as_columns(parse_any_records(pages), self.feed_layout)
+        if (stored := Table(spark, self.feed)).exists():
+            return as_columns(stored.read(), self.feed_layout)
         records = _read_parquet(spark, self.feed, "series_id bigint")
         require_columns(records, [self.feed_layout.date_column], self.feed)
         return use_idle_cores(records, *SERIES, self.feed_layout.date_column)

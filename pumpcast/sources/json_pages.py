@@ -7,42 +7,65 @@ here a member of the wrong JSON type makes only that one value null.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpcast.config import SERIES
+from pumpcast.config import SERIES, FeedLayout
 from pumpcast.functions.numbers import finite
 from pumpcast.functions.text import strip
-from pumpcast.operators.columns import with_costly_column
+from pumpcast.operators.columns import SchemaError, with_costly_column
+from pumpcast.operators.joins import rough_counts, salted_join
 
 # The members of a feed record, as the feed names them. Their columns are the same in lower case.
 ID_MEMBER = "ID"
 DATE_MEMBER = "Perioden"
 PRICE_MEMBERS = ("BenzineEuro95_1", "Diesel_2", "Lpg_3")
+_STANDARD_MEMBERS = {member.lower(): member for member in (ID_MEMBER, DATE_MEMBER, *PRICE_MEMBERS)}
+
+# How Spark's names of variant types begin, and the JSON types that they stand for.
+_JSON_TYPES = {
+    "number": ("BIGINT", "DECIMAL", "DOUBLE"),
+    "string": ("STRING",),
+    "boolean": ("BOOLEAN",),
+    "array": ("ARRAY",),
+    "object": ("OBJECT",),
+}
 
 # The members of a column description, and the columns that they become.
 DESCRIPTION_MEMBERS = {"Key": "column_key", "Title": "title", "Unit": "unit"}
 
-_END = "end of the answer"
+# Random, so that no text can forge it.
+_END = uuid.uuid4().hex
+
+
+def scan_json_files(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """One ``json_text`` row for each file; folders named like ``series_id=7`` add a column.
+
+    With a ``separator``, such as a line feed, a file holds many pages and several tasks can read it.
+    """
+    texts = spark.read.text(path, wholetext=separator is None, lineSep=separator)
+    return texts.withColumnRenamed("value", "json_text")
 
 
-def scan_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """One ``json_text`` row for each file; folders named like ``series_id=7`` add a column."""
-    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "json_text")
+def _object_of(members: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"{member}: variant" for member in members) + ">"
 
 
-def _with_entries(answers: DataFrame, members: Iterable[str]) -> DataFrame:
+def _with_entries(answers: DataFrame, entry_type: str) -> DataFrame:
     """Swap ``json_text`` for its list of ``entries``, or for a reason if it has none.
 
     An entry that is no object is null. The parser stops after one value and ignores what
     follows, so the text is put in a list with a marker that must turn up right behind it.
+
+    A member named twice takes its last value. Spark offers that only as an option of the session.
     """
+    answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit("["), "json_text", F.lit(f',"{_END}"]'))
-    entry = ", ".join(f"{member}: variant" for member in members)
     is_json = f"try_variant_get(_json, '$[1]', 'string') <=> '{_END}'"
-    listed = f"try_variant_get(_json, '$[0].value', 'array<struct<{entry}>>')"
+    listed = f"try_variant_get(_json, '$[0].value', 'array<{entry_type}>')"
     reason = f"CASE WHEN NOT {is_json} THEN 'bad_json' WHEN entries IS NULL THEN 'no_list' END"
     return (
         with_costly_column(answers, "_json", F.try_parse_json(wrapped))
@@ -57,13 +80,13 @@ def _text(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", strip(member.cast("string")))
 
 
-def _whole_number(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
-
-
 def _number(member: Column) -> Column:
     kind = F.substring_index(F.schema_of_variant(member), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), member.try_cast("double"))
+    return F.when(kind.isin(*_JSON_TYPES["number"]), member.try_cast("double"))
+
+
+def _whole_number(member: Column) -> Column:
+    return F.when(_number(member) % 1 == 0, member.try_cast("bigint"))
 
 
 def parse_feed_pages(pages: DataFrame) -> DataFrame:
@@ -74,7 +97,7 @@ def parse_feed_pages(pages: DataFrame) -> DataFrame:
     own = [name for name in pages.columns if name != "json_text"]
     record = F.col("record")
     return (
-        _with_entries(pages, (ID_MEMBER, DATE_MEMBER, *PRICE_MEMBERS))
+        _with_entries(pages, _object_of(_STANDARD_MEMBERS.values()))
         .withColumn("record", F.explode_outer("entries"))
         .where("record IS NOT NULL OR reason IS NOT NULL")
         .select(
@@ -89,6 +112,71 @@ def parse_feed_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _typed(member: Column) -> Column:
+    """A member of any type as its ``value_type``, ``number_value`` and ``text_value``."""
+
+    def by_kind(kind: Column) -> Column:
+        number, text = finite(member.try_cast("double")), member.cast("string")
+        values = {"number": (number, None), "string": (None, strip(text)), "boolean": (None, text)}
+
+        def described(json_type: str) -> Column:
+            parts = F.struct(*map(F.lit, [json_type, *values.get(json_type, (None, None))]))
+            return parts.cast("struct<value_type: string, number_value: double, text_value: string>")
+
+        kinds = [(start, json_type) for json_type, starts in _JSON_TYPES.items() for start in starts]
+        return F.coalesce(*[F.when(kind.startswith(a), described(b)) for a, b in kinds], described("null"))
+
+    # Passing the kind through a list of one works it out only once.
+    return F.transform(F.array(F.schema_of_variant(member)), by_kind)[0]
+
+
+def parse_any_records(pages: DataFrame) -> DataFrame:
+    """Like ``parse_feed_pages``, but each record has a map of all its ``members``, whatever their names.
+
+    ``record_no`` is its place in the page's list, from 0.
+    """
+    own = [name for name in pages.columns if name != "json_text"]
+    return (
+        _with_entries(pages, "map<string, variant>")
+        .select(*own, F.posexplode_outer("entries").alias("record_no", "members"), "reason", "rejected_text")
+        .where("members IS NOT NULL OR reason IS NOT NULL")
+        .withColumn("members", F.transform_values("members", lambda _, member: _typed(member)))
+    )
+
+
+def as_columns(records: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Swap the ``members`` for the columns that the layout names: the date as text, the rest as numbers.
+
+    Names match with case, except that the standard ones may be in lower case. Raises ``SchemaError``
+    if there are records, but none has the date or none has the target.
+    """
+
+    def member(name: str) -> Column:
+        return F.coalesce(*[F.col("members")[key] for key in (name, _STANDARD_MEMBERS.get(name, name))])
+
+    for name in (layout.date_column, layout.target_column):
+        if records.where(member(name).isNotNull()).isEmpty() and records.dropna(subset="members").take(1):
+            raise SchemaError(f"no record of the feed has the member {name!r}")
+    numbers = {name.lower(): name for name in (*layout.unused_columns, layout.target_column)}
+    columns = {name: member(name).number_value for name in numbers.values()}
+    columns[layout.date_column] = member(layout.date_column).text_value
+    return records.withColumns(columns).drop("members")
+
+
+def described_members(records: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """One row per record and member, with the ``title`` and ``unit`` of its column's first description."""
+    on = [*SERIES, "member_name"]
+    members = records.select("*", F.explode("members").alias("member_name", "member"))
+    first = F.min_by(F.struct("title", "unit"), "entry_no").alias("first")
+    titles = descriptions.withColumnRenamed("column_key", "member_name").groupBy(*on).agg(first)
+    sides = members.select("page_id", "record_no", *on, "member.*"), titles.select(*on, "first.*")
+    joined = salted_join(
+        *sides, on, ["page_id", "record_no"], "left", key_counts=rough_counts(members, on), measure_right=True
+    )
+    values = ["value_type", "number_value", "text_value"]
+    return joined.select("page_id", *SERIES, "record_no", "member_name", *values, "title", "unit")
+
+
 def parse_metadata(documents: DataFrame) -> DataFrame:
     """Give each metadata document its list of column descriptions, or a reason for rejection."""
 
@@ -97,7 +185,7 @@ def parse_metadata(documents: DataFrame) -> DataFrame:
         return F.when(entry.isNotNull(), F.struct(place.alias("entry_no"), *texts))
 
     descriptions = F.array_compact(F.transform("entries", describe))
-    return _with_entries(documents, DESCRIPTION_MEMBERS).withColumn("entries", descriptions)
+    return _with_entries(documents, _object_of(DESCRIPTION_MEMBERS)).withColumn("entries", descriptions)
 
 
 def current_descriptions(good_documents: DataFrame) -> DataFrame:

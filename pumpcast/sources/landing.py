@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.operators.columns import require_schema
@@ -15,7 +16,9 @@ SCHEMAS = {
     "fuel_feed": """
         series_id bigint, id bigint, perioden string,
         benzineeuro95_1 double, diesel_2 double, lpg_3 double, landed_at timestamp_ntz""",
-    "oil_quotes": "grade_id bigint, date_text string, price double, landed_at timestamp_ntz",
+    "oil_quotes": """
+        grade_id bigint, date_text string, price double, open_price double, high_price double,
+        low_price double, volume_text string, landed_at timestamp_ntz""",
     "fx_rates": "date_text string, price double, landed_at timestamp_ntz",
     "feed_pages": "page_id bigint, series_id bigint, fetched_at timestamp_ntz, json_text string",
     "feed_metadata": """
@@ -23,8 +26,8 @@ SCHEMAS = {
     "quote_files": "file_id bigint, grade_id bigint, fetched_at timestamp_ntz, csv_text string",
     "training_runs": """
         run_id bigint, series_id bigint, experiment string, model_name string,
-        started_at timestamp_ntz, run_status string,
-        predict_days int, rolling_days int, long_lag_days int, data_path string""",
+        started_at timestamp_ntz, ended_at timestamp_ntz, run_status string,
+        predict_days int, rolling_days int, long_lag_days int, data_path string, error_text string""",
     "run_metrics": "run_id bigint, metric string, metric_value double, logged_at timestamp_ntz",
     "model_versions": """
         model_id bigint, series_id bigint, model_name string, model_version int, run_id bigint,
@@ -33,6 +36,10 @@ SCHEMAS = {
         forecast_id bigint, series_id bigint, model_id bigint,
         issued_at timestamp_ntz, target_date date, prediction double""",
 }
+# No forecast depends on these columns, so a table may lack them. They are then null.
+OPTIONAL_COLUMNS = ("open_price", "high_price", "low_price", "volume_text", "ended_at", "error_text")
+
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
 def use_idle_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
@@ -53,21 +60,34 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        """The table in its declared schema, without opening a file until it is used."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """The table in its declared schema. Raises ``SchemaError`` if a column is absent or mistyped.
 
-    def verify(self, *names: str) -> Landing:
-        """Raise ``SchemaError`` unless the files hold the declared columns in their types."""
+        Spark would read an absent column as nulls, and jobs would then succeed with no rows.
+        """
+        self._check(name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-        def check(name: str) -> None:
-            require_schema(self.spark.read.parquet(self.path(name)), SCHEMAS[name], name)
+    def _check(self, name: str) -> None:
+        if name in self._checked:
+            return
+        try:
+            found = self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() == _NO_FILES_YET:
+                return
+            raise
+        require_schema(found, SCHEMAS[name], name, OPTIONAL_COLUMNS)
+        self._checked.add(name)
 
-        side_by_side(self.spark, *[partial(check, name) for name in names])
+    def verify(self, *names: str) -> Landing:
+        """Check several tables at once, before any work is done with one of them."""
+        side_by_side(self.spark, *[partial(self._check, name) for name in names])
         return self
 
     def feed(self) -> DataFrame:

@@ -5,7 +5,7 @@ A snapshot never expires: it is served, however old, until a call switches the c
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,13 @@ from pumpcast.sources.table import Table
 from pumpcast.sources.workspace import Workspace
 
 
-def cached_table(table: Table, load: Callable[[], DataFrame], use_cache: bool = True) -> DataFrame:
+def cached_table(
+    table: Table, load: Callable[[], DataFrame], use_cache: bool = True, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """The stored rows if there are any and the cache is on; otherwise load and store them."""
     if use_cache and table.exists():
         return table.read()
-    return table.replace(load())
+    return table.replace(load(), partition_by=partition_by)
 
 
 class FeedSnapshots:
@@ -37,22 +39,23 @@ class FeedSnapshots:
 
         ``part`` tells a ``record`` from a ``description``; both are stored in one write, so they
         always belong together. ``served_from`` is ``cache`` or ``load``.
+
+        No page is parsed twice. A series is known to have records if one of its pages is in its
+        snapshot, and then none of its pages is parsed.
         """
         on = list(SERIES)
-        requests = materialize(self._requests(pages, use_cache))
+        stored = self.table.read() if use_cache and self.table.exists() else pages.limit(0)
+        stored_pages = stored.select(*on, "page_id").distinct()
+        hits = stored_pages.join(pages, [*on, "page_id"], "semi").select(*on).distinct()
+        records = materialize(accepted(parse_feed_pages(pages.join(hits, on, "anti"))))
+
+        cached = stored_pages.select(*on, F.lit("cache").alias("served_from")).distinct()
+        wanted = records.select(*on).union(hits).distinct()
+        requests = materialize(wanted.join(cached, on, "left").fillna({"served_from": "load"}))
         to_load = requests.where("served_from = 'load'")
-        parts = {
-            "record": accepted(parse_feed_pages(pages.join(to_load, on, "semi"))),
-            "description": current_descriptions(
-                accepted(parse_metadata(metadata.join(to_load, on, "semi")))
-            ),
-        }
-        self.table.upsert(stack_labelled(parts, "part"))
+        if not (self.table.exists() and to_load.isEmpty()):
+            documents = accepted(parse_metadata(metadata.join(to_load, on, "semi")))
+            loaded = records.join(to_load, on, "semi")
+            parts = {"record": loaded, "description": current_descriptions(documents)}
+            self.table.upsert(stack_labelled(parts, "part"))
         return self.table.read().join(requests, on)
-
-    def _requests(self, pages: DataFrame, use_cache: bool) -> DataFrame:
-        wanted = accepted(parse_feed_pages(pages)).select(*SERIES).distinct()
-        if not (use_cache and self.table.exists()):
-            return wanted.withColumn("served_from", F.lit("load"))
-        stored = self.table.read().select(*SERIES, F.lit("cache").alias("served_from")).distinct()
-        return wanted.join(stored, list(SERIES), "left").fillna({"served_from": "load"})

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
+from dataclasses import replace
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.config import ALL_FEATURES, SET_COLUMNS, TARGET
+from pumpcast.config import ALL_FEATURES, DAY, LAG_SETTINGS, SET_COLUMNS, TARGET, Settings
 from pumpcast.operators.columns import require_schema
 from pumpcast.sources.table import Table
 
@@ -22,6 +24,20 @@ _SET_SCHEMA = "series_id bigint, price_date date, split string, " + ", ".join(
 logger = logging.getLogger(__name__)
 
 
+def noting_settings(sets: DataFrame, settings: Settings) -> DataFrame:
+    """The sets with the date and day settings that made them in their schema, where they are saved too."""
+    days = {name: getattr(settings, name) for name in (*LAG_SETTINGS, "long_lag_days")}
+    return sets.withMetadata(DAY, {"as_of": settings.as_of.isoformat(), "days": days})
+
+
+def settings_of(sets: DataFrame, settings: Settings) -> Settings:
+    """``settings`` with the date and day settings that the sets were made with, if they say."""
+    noted = sets.schema[DAY].metadata
+    if "days" not in noted:
+        return settings
+    return replace(settings, as_of=date.fromisoformat(noted["as_of"]), **noted["days"])
+
+
 def write_splits(table: Table, sets: DataFrame, token: str | None = None) -> DataFrame:
     """Save both sets in place of any earlier ones, and return them as saved."""
     return table.replace(sets, token, partition_by=["split"]).select(*SET_COLUMNS)

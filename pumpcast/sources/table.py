@@ -19,6 +19,7 @@ import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,46 +30,65 @@ from pumpcast.files import Folder
 from pumpcast.operators.columns import SchemaError
 from pumpcast.operators.joins import KeySet
 
-_COMMIT_NAME = re.compile(r"([0-9]{9})-(full|part)-[0-9a-f]{8}(?:-(.+))?")
+_COMMIT_NAME = re.compile(r"([0-9]{9})-(full|part|from[0-9]+)-[0-9a-f]{8}(?:-(.+))?")
 
 logger = logging.getLogger(__name__)
 
 
 class Commit(NamedTuple):
-    """One finished write. A full one replaces everything before it."""
+    """One finished write. It replaces the earlier ones whose number is ``replaces_from`` or more."""
 
     name: str
     number: int
-    is_full: bool
+    replaces_from: int
     token: str | None
 
 
-def _spelled(token: str) -> str:
+class Partitioning(NamedTuple):
+    """An expression of one ``column`` by which files are put in folders, so that look-ups can skip most."""
+
+    column: str
+    sql: str
+
+
+def by_quarter(date_col: str) -> Partitioning:
+    return Partitioning(date_col, f"coalesce(10 * year({date_col}) + quarter({date_col}), 0)")
+
+
+def by_bucket(column: str, buckets: int) -> Partitioning:
+    return Partitioning(column, f"int(pmod(xxhash64({column}), {buckets}))")
+
+
+def spelled(token: str) -> str:
     """The token in characters that are safe in a folder name."""
     return re.sub(r"[^A-Za-z0-9.-]", lambda match: f"_{ord(match[0]):x}_", token)
 
 
 def _live(commits: list[Commit]) -> list[Commit]:
-    start = max((i for i, commit in enumerate(commits) if commit.is_full), default=0)
-    return commits[start:]
+    live: list[Commit] = []
+    for commit in reversed(commits):
+        if not live or commit.number < live[-1].replaces_from:
+            live.append(commit)
+    return live[::-1]
 
 
 def _with_token(commits: list[Commit], token: str) -> list[Commit]:
-    return [commit for commit in commits if commit.token == _spelled(token)]
+    return [commit for commit in commits if commit.token == spelled(token)]
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+    return {field.name: field.dataType.simpleString() for field in schema if field.name != "_part"}
 
 
 class Table:
     """A table that is replaced or appended to."""
 
-    MAX_PARTS = 32
+    MAX_PARTS = 8
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path
+        self.partitioning = partitioning
         self._markers = Folder(spark, posixpath.join(path, "_commits"))
 
     def exists(self) -> bool:
@@ -78,9 +98,13 @@ class Table:
         """Whether a write with this token was committed."""
         return bool(_with_token(self._commits(), token))
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't change what the returned DataFrame holds."""
-        return self._scan(_live(self._commits()))
+    def read(self, matching: KeySet | None = None) -> DataFrame:
+        """The current rows, or only those ``matching``. Later writes don't change what is returned."""
+        return self._scan(_live(self._commits()), matching)
+
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The current rows; before the first write, no rows in the given columns."""
+        return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
 
     def written_by(self, token: str) -> DataFrame:
         """The rows of the write with this token, whether or not they are still current."""
@@ -90,46 +114,67 @@ class Table:
         self, rows: DataFrame, token: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, True, token, partition_by)
+        return self._write(rows, "full", token, partition_by)
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        return self._write(rows, False, token)
+        return self._write(rows, "part", token)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit if they lie in more than ``MAX_PARTS``.
+        """If the current rows lie in more than ``MAX_PARTS`` commits, merge the latest into one.
 
-        Each file is put in date order, so that looking up recent days can skip most of it.
+        A commit is rewritten only once as many bytes have come after it. Old, large ones thus
+        stay as they are, and a row is rewritten no more often than the table doubles.
         """
-        if len(_live(self._commits())) > self.MAX_PARTS:
-            rows = self.read()
-            dates = [name for name, kind in rows.dtypes if kind == "date"]
-            self.replace(rows.sortWithinPartitions(*dates) if dates else rows)
+        live = _live(self._commits())
+        if len(live) <= self.MAX_PARTS:
+            return
+        sizes = [Folder(self.spark, self._folder(commit)).size() for commit in live]
+        for first, size in enumerate(sizes[:-1]):
+            if size <= sum(sizes[first + 1 :]):
+                self._write(self._merged(live[first:]), f"from{live[first].replaces_from}")
+                return
 
     def superseded(self) -> list[str]:
-        """The data folders of commits that a later full one has replaced."""
+        """The data folders of commits that a later one has replaced."""
         commits = self._commits()
-        replaced = commits[: len(commits) - len(_live(commits))]
-        return [posixpath.join(self.path, commit.name) for commit in replaced]
+        return [self._folder(commit) for commit in sorted(set(commits) - set(_live(commits)))]
 
     def _commits(self) -> list[Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self._markers.names()))
-        return [Commit(m[0], int(m[1]), m[2] == "full", m[3]) for m in matches]
+        return [
+            Commit(m[0], int(m[1]), int({"full": 0, "part": m[1]}.get(m[2], m[2].removeprefix("from"))), m[3])
+            for m in matches
+        ]
+
+    def _folder(self, commit: Commit) -> str:
+        return posixpath.join(self.path, commit.name)
 
     def _schema(self, commit: Commit) -> StructType:
         return StructType.fromJson(json.loads(self._markers.read_text(commit.name)))
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    def _scan(self, commits: list[Commit], matching: KeySet | None = None) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"no finished write was found in {self.path}")
-        folders = [posixpath.join(self.path, commit.name) for commit in commits]
-        return self.spark.read.schema(self._schema(commits[-1])).parquet(*folders)
+        schema, folders = self._schema(commits[-1]), map(self._folder, commits)
+        if "_part" in schema.names:
+            rows = reduce(DataFrame.union, [self.spark.read.schema(schema).parquet(one) for one in folders])
+            column, sql = schema["_part"].metadata["partitioning"]
+            if matching and matching.has(column):
+                rows = rows.where(F.col("_part").isin(matching.partitions(sql)))
+            rows = rows.drop("_part")
+        else:
+            rows = self.spark.read.schema(schema).parquet(*folders)
+        return matching.pick(rows) if matching else rows
+
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        return self._scan(commits)
 
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         return rows
 
     def _write(
-        self, rows: DataFrame, is_full: bool, token: str | None, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, kind: str, token: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         commits = self._commits()
         if token and (done := _with_token(commits, token)):
@@ -137,20 +182,28 @@ class Table:
             return self._scan(done)
 
         number = commits[-1].number + 1 if commits else 0
-        rows = self._stamp(rows, number)
-        if commits and not is_full:
-            stored = _column_types(self._schema(commits[-1]))
-            if _column_types(rows.schema) != stored:
-                raise SchemaError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
-        name = f"{number:09d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:8]}"
+        rows, partitioning = self._stamp(rows, number), self.partitioning
+        if commits and kind != "full":
+            stored = self._schema(commits[-1])
+            if _column_types(rows.schema) != _column_types(stored):
+                raise SchemaError(f"{self.path} holds {_column_types(stored)}, not {dict(rows.dtypes)}")
+            # A table keeps the partitioning that it began with.
+            partitioning = stored["_part"].metadata["partitioning"] if "_part" in stored.names else None
+        if partitioning:
+            column, sql = partitioning
+            part = F.expr(sql).alias("_part", metadata={"partitioning": [column, sql]})
+            rows = rows.select("*", part).hint("rebalance", "_part").sortWithinPartitions("_part", column)
+            partition_by = [*partition_by, "_part"]
+
+        name = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}"
         if token:
-            name += f"-{_spelled(token)}"
+            name += f"-{spelled(token)}"
         folder = posixpath.join(self.path, name)
         started = time.monotonic()
         rows.write.partitionBy(*partition_by).parquet(folder)
         self._markers.publish_text(name, rows.schema.json())
         logger.info("wrote %s in %.1f s", folder, time.monotonic() - started)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder).drop("_part")
 
 
 class KeyedTable(Table):
@@ -160,21 +213,15 @@ class KeyedTable(Table):
     table is compacted now and then to keep that cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], partitioning: Partitioning | None = None
+    ):
+        super().__init__(spark, path, partitioning)
         self.keys = list(keys)
 
     def read(self, matching: KeySet | None = None) -> DataFrame:
         """The current rows, or only those ``matching`` in some of the key columns."""
-        commits = _live(self._commits())
-        pick = matching.pick if matching else lambda rows: rows
-        rows = pick(self._scan(commits))
-        if len(commits) > 1:
-            # Only the upserts' keys are grouped, so the large first commit needs no shuffle if they are few.
-            later = pick(self._scan(commits[1:])).select(*self.keys, "_commit").distinct()
-            same_key = [rows[key] == later[key] for key in self.keys]
-            rows = rows.join(later, [*same_key, rows["_commit"] < later["_commit"]], "anti")
-        return self._visible(rows)
+        return self._visible(self._merged(_live(self._commits()), matching))
 
     def written_by(self, token: str) -> DataFrame:
         return self._visible(super().written_by(token))
@@ -208,10 +255,23 @@ class KeyedTable(Table):
             rows = rows.unionByName(self.read(KeySet(rows, self.keys)))
         return self.upsert(combine(rows), token)
 
+    def _merged(self, commits: list[Commit], matching: KeySet | None = None) -> DataFrame:
+        """The rows and deletions of those commits that no later one among them overrides."""
+        rows = self._scan(commits, matching)
+        if len(commits) == 1:
+            return rows
+        # Only the upserts' keys are grouped, so the large first commit needs no shuffle if they are few.
+        later = self._scan(commits[1:], matching).select(*self.keys, "_commit").distinct()
+        if [dict(rows.dtypes)[key] for key in self.keys] == ["date"]:
+            # A day can hold any number of rows, while the calendar bounds the number of days.
+            later = F.broadcast(later)
+        same_key = [rows[key] == later[key] for key in self.keys]
+        return rows.join(later, [*same_key, rows["_commit"] < later["_commit"]], "anti")
+
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         deleted = F.col("_deleted") if "_deleted" in rows.columns else F.lit(False)
         commit = F.lit(number).alias("_commit", metadata={"keys": self.keys})
-        return rows.withColumn("_deleted", deleted).select("*", commit)
+        return rows.drop("_commit").withColumn("_deleted", deleted).select("*", commit)
 
     @staticmethod
     def _visible(rows: DataFrame) -> DataFrame:

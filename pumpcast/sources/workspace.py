@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpcast.files import scratch_folder
-from pumpcast.sources.table import KeyedTable, Table
+from pumpcast.sources.table import KeyedTable, Partitioning, Table
 
 
 class Workspace:
@@ -27,11 +27,13 @@ class Workspace:
         """Where a table lies. An absolute path or a URI stands for itself."""
         return name if "://" in name else posixpath.join(self.root, name)
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        return Table(self.spark, self.path(name), partitioning)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys)
+    def keyed_table(
+        self, name: str, keys: Sequence[str], partitioning: Partitioning | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), keys, partitioning)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table of either kind."""

@@ -12,9 +12,10 @@ from pumpcast.plans.feed import published_prices
 from pumpcast.plans.quality import price_jumps
 from pumpcast.plans.served import WEEK, weekly_performance, with_actuals
 from pumpcast.sources.landing import Landing
+from pumpcast.sources.table import by_quarter
 from pumpcast.sources.workspace import Workspace
 from pumpcast.streaming.base import StreamJob
-from pumpcast.streaming.prices import TARGET_RECORD, dated_records, target_days
+from pumpcast.streaming.prices import SERIES_DAY, TARGET_RECORD, dated_records, target_days
 
 
 class PriceJumpAlerts(StreamJob):
@@ -26,21 +27,23 @@ class PriceJumpAlerts(StreamJob):
     def __init__(self, workspace: Workspace, landing: Landing, max_change: float = 0.05):
         super().__init__(workspace, landing)
         self.max_change = max_change
-        self.alerts = self.workspace.keyed_table("alerts", [*SERIES, DAY])
+        self.alerts = self.workspace.keyed_table("alerts", [*SERIES, DAY], self.buckets_of(*SERIES))
 
     def process(self, token: str, records: DataFrame) -> None:
-        (prices,) = self.remember(token, prices=target_days(dated_records(records)))
+        days = target_days(dated_records(records))
+        (prices,) = self.remember(token, prices=(days, self.buckets_of(*SERIES)))
         if not self.alerts.exists():
-            self.alerts.upsert(self._jumps(prices.whole), token)
+            self.alerts.upsert(self._jumps(prices.table.read()), token)
             return
         touched = KeySet(prices.new, SERIES)
-        jumps = materialize(self._jumps(touched.pick(prices.whole)))
+        jumps = materialize(self._jumps(prices.table.read(touched)))
         open_alerts = self.alerts.read(matching=touched)
         withdrawn = open_alerts.join(jumps, self.alerts.keys, "anti")
         self.alerts.upsert(jumps.subtract(open_alerts), token, delete=withdrawn)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        columns = f"{SERIES_DAY}, eu95 double, previous_date date, previous_eu95 double"
+        return self.alerts.read_or_empty(columns)
 
     def _jumps(self, prices: DataFrame) -> DataFrame:
         return price_jumps(published_prices(prices), self.max_change)
@@ -58,20 +61,20 @@ class PerformanceAlerts(StreamJob):
     def __init__(self, workspace: Workspace, landing: Landing, max_weekly_mae: float = 0.05):
         super().__init__(workspace, landing)
         self.max_weekly_mae = max_weekly_mae
-        self.weeks = self.workspace.keyed_table("weeks", WEEK)
+        self.weeks = self.workspace.keyed_table("weeks", WEEK, by_quarter("week_start"))
 
     def process(self, token: str, deliveries: DataFrame, records: DataFrame) -> None:
+        days, by_week = target_days(dated_records(records)), self.weeks.partitioning
         forecasts, prices = self.remember(
             token,
-            forecasts=deliveries.withColumn("week_start", week_start("target_date")),
-            prices=target_days(dated_records(records)).withColumn("week_start", week_start(DAY)),
+            forecasts=(deliveries.withColumn("week_start", week_start("target_date")), by_week),
+            prices=(days.withColumn("week_start", week_start(DAY)), by_week),
         )
-        served, published = forecasts.whole, prices.whole
-        if self.weeks.exists():
-            touched = KeySet(forecasts.new.select(*WEEK).union(prices.new.select(*WEEK)), WEEK)
-            served, published = touched.pick(served), touched.pick(published)
-        scored = with_actuals(served, published, "left")
+        arrivals = forecasts.new.select(*WEEK).union(prices.new.select(*WEEK))
+        touched = KeySet(arrivals, WEEK) if self.weeks.exists() else None
+        scored = with_actuals(forecasts.table.read(touched), prices.table.read(touched), "left")
         self.weeks.upsert(weekly_performance(scored, self.max_weekly_mae), token)
 
     def result(self) -> DataFrame:
-        return self.weeks.read()
+        counts = "series_id bigint, week_start date, n_scored bigint, n_pending bigint"
+        return self.weeks.read_or_empty(f"{counts}, mae double, bias double, alert boolean")

@@ -15,14 +15,15 @@ from pumpcast.files import Folder, scratch_scope
 from pumpcast.operators.columns import stack_labelled
 from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
+from pumpcast.sources.table import Partitioning, Table, by_bucket
 from pumpcast.sources.workspace import Workspace
 
 
 class History(NamedTuple):
-    """The rows of one batch as stored, and all rows so far including those."""
+    """The rows of one batch as stored, and the table of all rows so far, including those."""
 
     new: DataFrame
-    whole: DataFrame
+    table: Table
 
 
 class StreamJob(ABC):
@@ -30,6 +31,8 @@ class StreamJob(ABC):
 
     Corrections arrive weeks late and must still count, so no watermark could ever release
     Spark's own state. The state is kept in tables instead, where it costs no executor memory.
+    Those are partitioned by date or by a bucket of their key, and a batch reads only the
+    partitions that it touches.
 
     Spark replays an unfinished batch after a restart. Every write carries the batch's token and
     is skipped if it already happened, so each row takes effect exactly once.
@@ -38,6 +41,8 @@ class StreamJob(ABC):
     name: str
     # The landed tables that are read as streams, and the columns needed from each.
     sources: Mapping[str, tuple[str, ...]]
+    # The landed tables that are read whole.
+    at_rest: tuple[str, ...] = ()
 
     def __init__(self, workspace: Workspace, landing: Landing):
         self.spark = workspace.spark
@@ -50,7 +55,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The maintained table as it stands."""
+        """The maintained table as it stands, which is empty until a file has arrived."""
+
+    def buckets_of(self, column: str) -> Partitioning:
+        """As many buckets as the session has shuffle partitions when a table is first written."""
+        return by_bucket(column, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Carry on from the last batch: at an interval, or else until all files are read."""
@@ -58,6 +67,7 @@ class StreamJob(ABC):
         if present and "checkpoint" not in present:
             # Batches would be numbered from zero again, and be mistaken for finished ones.
             raise FileNotFoundError(f"{self.workspace.root} has tables but has lost its checkpoint")
+        self.landing.verify(*self.sources, *self.at_rest)
         streams = {
             table: self.landing.stream(table, files_per_batch).select(*columns)
             for table, columns in self.sources.items()
@@ -76,15 +86,15 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def remember(self, token: str, **batches: DataFrame) -> list[History]:
-        """Append each batch to the history table of its name."""
+    def remember(self, token: str, **batches: tuple[DataFrame, Partitioning | None]) -> list[History]:
+        """Append each batch to the history table of its name, which is partitioned as given."""
 
-        def append(name: str, rows: DataFrame) -> History:
-            table = self.workspace.table(name)
+        def append(name: str, rows: DataFrame, partitioning: Partitioning | None) -> History:
+            table = self.workspace.table(name, partitioning)
             table.compact()
-            return History(table.append(rows, token), table.read())
+            return History(table.append(rows, token), table)
 
-        return side_by_side(self.spark, *[partial(append, *entry) for entry in batches.items()])
+        return side_by_side(self.spark, *[partial(append, name, *batch) for name, batch in batches.items()])
 
     def _dispatch(self, rows: DataFrame, batch_id: int) -> None:
         batches = [

@@ -10,20 +10,28 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from pumpcast.config import SERIES, Run, Settings
+from pumpcast.config import ALL_FEATURES, SERIES, TARGET, Run, Settings
 from pumpcast.jobs.prepare import feature_table
 from pumpcast.operators.joins import KeySet
 from pumpcast.plans.daily import Market
 from pumpcast.plans.diagnostics import coefficient_rows
 from pumpcast.plans.features import build_features, prepare_sets
 from pumpcast.plans.models import fit_models
+from pumpcast.plans.quotes import GRADE
 from pumpcast.plans.updates import affected_series, changed_rows
 from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
-from pumpcast.sources.quarantine import accepted, reject_undated, rejected
+from pumpcast.sources.quarantine import reject_undated, rejected
 from pumpcast.sources.workspace import Workspace
-from pumpcast.streaming.base import History, StreamJob
-from pumpcast.streaming.prices import QUOTE_LINE, TARGET_RECORD, dated_records, target_days
+from pumpcast.streaming.base import StreamJob
+from pumpcast.streaming.prices import (
+    QUOTE_LINE,
+    SERIES_DAY,
+    TARGET_RECORD,
+    dated_records,
+    doubles,
+    target_days,
+)
 from pumpcast.tracking.registry import ModelRegistry, newest_versions
 
 
@@ -32,28 +40,33 @@ class FeatureUpdates(StreamJob):
 
     name = "feature_updates"
     sources = {"fuel_feed": TARGET_RECORD, "oil_quotes": QUOTE_LINE}
+    at_rest = ("fuel_series", "fx_rates")
 
     def __init__(self, workspace: Workspace, landing: Landing, settings: Settings):
         super().__init__(workspace, landing)
         self.settings = settings
+        self.features = feature_table(self.workspace, self.buckets_of(*SERIES))
 
     def process(self, token: str, records: DataFrame, quote_lines: DataFrame) -> None:
-        days = target_days(dated_records(records))
-        prices, quotes = self.remember(token, prices=days, quotes=quote_lines)
-        series, rates = self.landing.read("fuel_series"), self.landing.read("fx_rates")
-        market = Market(series, prices.whole, quotes.whole, rates)
-        table = feature_table(self.workspace)
-        if not table.exists():
-            table.upsert(build_features(market, self.settings), token)
+        prices, quotes = self.remember(
+            token,
+            prices=(target_days(dated_records(records)), self.buckets_of(*SERIES)),
+            quotes=(quote_lines, self.buckets_of(*GRADE)),
+        )
+        series, rates = map(self.landing.read, self.at_rest)
+        if not self.features.exists():
+            market = Market(series, prices.table.read(), quotes.table.read(), rates)
+            self.features.upsert(build_features(market, self.settings), token)
             return
-        arrivals = Market(series, prices.new, quotes.new, rates.limit(0))
-        affected = affected_series(arrivals, market.quotes)
-        fresh = build_features(market.only(affected), self.settings)
-        changes = changed_rows(table.read(matching=affected), fresh, table.keys, tolerance=0.0)
-        table.upsert(changes.drop("outcome"), token)
+        affected = affected_series(Market(series, prices.new, quotes.new, rates.limit(0)), quotes.new)
+        series = affected.pick(series)
+        market = Market(series, prices.table.read(affected), quotes.table.read(KeySet(series, GRADE)), rates)
+        fresh = build_features(market, self.settings)
+        changes = changed_rows(self.features.read(affected), fresh, self.features.keys, tolerance=0.0)
+        self.features.upsert(changes.drop("outcome"), token)
 
     def result(self) -> DataFrame:
-        return feature_table(self.workspace).read()
+        return self.features.read_or_empty(f"{SERIES_DAY}, {doubles([*ALL_FEATURES, TARGET])}")
 
 
 class Retraining(StreamJob):
@@ -61,6 +74,7 @@ class Retraining(StreamJob):
 
     name = "retraining"
     sources = {"fuel_feed": (*TARGET_RECORD, "id", "landed_at")}
+    at_rest = ("fuel_series", "oil_quotes", "fx_rates")
 
     def __init__(self, workspace: Workspace, landing: Landing, settings: Settings, run: Run):
         super().__init__(workspace, landing)
@@ -69,11 +83,11 @@ class Retraining(StreamJob):
         self.registry = ModelRegistry(workspace)
 
     def process(self, token: str, records: DataFrame) -> None:
-        (history,) = self.remember(token, records=reject_undated(dated_records(records)))
+        stored = self.workspace.table("records").append(reject_undated(dated_records(records)), token)
         side_by_side(
             self.spark,
-            lambda: self._refit(history, token),
-            lambda: self.workspace.quarantine("fuel_feed").append(rejected(history.new), token),
+            lambda: self._refit(stored, token),
+            lambda: self.workspace.quarantine("fuel_feed").append(rejected(stored), token),
         )
 
     def result(self) -> DataFrame:
@@ -81,10 +95,13 @@ class Retraining(StreamJob):
         own = versions.where(versions["model_name"] == self.run.model_name)
         return coefficient_rows(newest_versions(own), "n_obs", "model_version")
 
-    def _refit(self, history: History, token: str) -> None:
-        series, quotes, rates = map(self.landing.read, ("fuel_series", "oil_quotes", "fx_rates"))
-        touched = KeySet(accepted(history.new), SERIES)
-        market = Market(series, target_days(history.whole), quotes, rates).only(touched)
+    def _refit(self, records: DataFrame, token: str) -> None:
+        """The raw records are only kept. Fits read the daily maxima, and only those of touched series."""
+        (days,) = self.remember(token, days=(target_days(records), self.buckets_of(*SERIES)))
+        series, quotes, rates = map(self.landing.read, self.at_rest)
+        touched = KeySet(days.new, SERIES)
+        series = touched.pick(series)
+        market = Market(series, days.table.read(touched), KeySet(series, GRADE).pick(quotes), rates)
         models = fit_models(prepare_sets(market, self.settings), self.settings)
         # The key is the batch's alone, so that a restart under another run registers nothing twice.
-        self.registry.register(replace(self.run, key=f"{self.name}-{token}"), models)
+        self.registry.register(replace(self.run, key=f"{self.name}-{token}"), models, self.settings)

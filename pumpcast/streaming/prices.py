@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,18 @@ from pumpcast.jobs.downloads import DailyPrices, read_pages
 from pumpcast.operators.calendar import resample_daily
 from pumpcast.operators.joins import KeySet
 from pumpcast.plans import feed
-from pumpcast.plans.quotes import convert_quotes
+from pumpcast.plans.quotes import QUOTE_MEASURES, convert_quotes, with_dates
 from pumpcast.sources.landing import use_idle_cores
-from pumpcast.sources.table import KeyedTable
+from pumpcast.sources.table import KeyedTable, by_quarter
 from pumpcast.streaming.base import StreamJob
 
 TARGET_RECORD = (*SERIES, "perioden", FUEL_COLUMNS[TARGET])
 QUOTE_LINE = ("grade_id", "date_text", "price")
+SERIES_DAY = "series_id bigint, price_date date"
+
+
+def doubles(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} double" for name in names)
 
 
 def dated_records(batch: DataFrame) -> DataFrame:
@@ -41,7 +48,8 @@ class PageIngest(StreamJob):
         DailyPrices.at_the_pump(self.workspace).merge(fetched, token)
 
     def result(self) -> DataFrame:
-        return DailyPrices.at_the_pump(self.workspace).table.read()
+        columns = f"{SERIES_DAY}, eu95 double, fetched_at timestamp_ntz"
+        return DailyPrices.at_the_pump(self.workspace).table.read_or_empty(columns)
 
 
 class DailyMaxima(StreamJob):
@@ -55,10 +63,10 @@ class DailyMaxima(StreamJob):
         self._days().merge(self._combine(prices), self._combine, token)
 
     def result(self) -> DataFrame:
-        return self._days().read()
+        return self._days().read_or_empty(f"{SERIES_DAY}, {doubles(FUELS)}, n_rows bigint")
 
     def _days(self) -> KeyedTable:
-        return self.workspace.keyed_table("days", [*SERIES, DAY])
+        return self.workspace.keyed_table("days", [*SERIES, DAY], by_quarter(DAY))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -73,14 +81,19 @@ class QuoteConversion(StreamJob):
     sources = {"oil_quotes": QUOTE_LINE, "fx_rates": ("date_text", "price")}
 
     def process(self, token: str, quote_lines: DataFrame, rate_lines: DataFrame) -> None:
-        quote_lines = quote_lines.withColumn("batch", F.lit(token))
-        quotes, rates = self.remember(token, quotes=quote_lines, rates=rate_lines)
+        quotes, rates = self.remember(
+            token,
+            quotes=(with_dates(quote_lines).withColumn("batch", F.lit(token)), by_quarter(DAY)),
+            rates=(with_dates(rate_lines), None),
+        )
         converted = self.workspace.table("converted")
-        pairs = convert_quotes(quotes.new, rates.whole)
+        pairs = convert_quotes(quotes.new, rates.table.read())
         if converted.exists():
-            earlier = KeySet(rates.new, ["date_text"]).pick(quotes.whole.where(F.col("batch") != token))
+            earlier = quotes.table.read(KeySet(rates.new, [DAY])).where(F.col("batch") != token)
             pairs = pairs.union(convert_quotes(earlier, rates.new))
+        converted.compact()
         converted.append(pairs, token)
 
     def result(self) -> DataFrame:
-        return self.workspace.table("converted").read()
+        columns = f"grade_id bigint, price_date date, {doubles(QUOTE_MEASURES)}"
+        return self.workspace.table("converted").read_or_empty(columns)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpcast.config import SERIES, Settings
-from pumpcast.functions.dates import HoldoutDates, holdout_dates
+from pumpcast.config import SERIES, MetricNames, Settings
+from pumpcast.functions.dates import HoldoutDates, holdout_dates, week_start
 from pumpcast.operators.joins import salted_join
-from pumpcast.operators.totals import running_totals
-from pumpcast.tracking.metric_log import SCORE_METRICS, latest_values
-
-HIGHER_IS_BETTER = (SCORE_METRICS["r2"],)
+from pumpcast.operators.totals import exact_quantiles, running_totals
+from pumpcast.tracking.metric_log import latest_values
 
 
 def holdout_windows(training_runs: DataFrame, defaults: Settings) -> DataFrame:
@@ -28,7 +28,12 @@ def holdout_windows(training_runs: DataFrame, defaults: Settings) -> DataFrame:
     )
 
 
-def best_runs(training_runs: DataFrame, run_metrics: DataFrame, places: int = 3) -> DataFrame:
+def best_runs(
+    training_runs: DataFrame,
+    run_metrics: DataFrame,
+    places: int = 3,
+    higher_is_better: Sequence[str] = (MetricNames.r2,),
+) -> DataFrame:
     """The best finished runs per series, experiment and metric; ties go to the later run.
 
     The places are cut off in every task before the shuffle and the runs are counted apart from
@@ -38,7 +43,7 @@ def best_runs(training_runs: DataFrame, run_metrics: DataFrame, places: int = 3)
     values = latest_values(run_metrics, ["run_id", "metric"]).where("metric_value IS NOT NULL")
     entrants = values.join(training_runs.where("run_status = 'FINISHED'"), "run_id")
     value = F.col("metric_value")
-    loss = F.when(F.col("metric").isin(*HIGHER_IS_BETTER), -value).otherwise(value)
+    loss = F.when(F.col("metric").isin(*higher_is_better), -value).otherwise(value)
     ranking = Window.partitionBy(*group).orderBy(loss, F.desc("started_at"), F.desc("run_id"))
     return (
         entrants.withColumn("place", F.row_number().over(ranking))
@@ -61,11 +66,57 @@ def forecast_lineage(
                       WHEN data_path IS NULL THEN 'no_data'
                       ELSE 'complete' END"""
     trail = ["model_name", "model_version", "run_id", "experiment", "data_path"]
+    forecasts = deliveries.select("forecast_id", *SERIES, "model_id").distinct()
+    models = salted_join(models, runs, ["run_id"], ["model_id"], "left")
+    traced = salted_join(forecasts, models, ["model_id"], ["forecast_id"], "left")
+    return traced.selectExpr("forecast_id", *SERIES, *trail, f"{lineage} AS lineage")
+
+
+def run_overview(training_runs: DataFrame, run_metrics: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """Every run with the highest ``model_version`` that it registered, once for each current metric."""
+    versions = model_versions.groupBy("run_id").agg(F.max("model_version").alias("model_version"))
+    values = latest_values(run_metrics, ["run_id", "metric"])
+    return training_runs.join(versions, "run_id", "left").join(values, "run_id", "left")
+
+
+def run_health(training_runs: DataFrame) -> DataFrame:
+    """Per experiment, model name and week: how runs ended, how long they took, and their commonest error.
+
+    A failed run is recovered if its series finished one later that week. An error is the first line
+    of its text. A week's runs can be very many, so every figure is combined before it is shuffled.
+    """
+    week = ["experiment", "model_name", "week_start"]
+    runs = training_runs.withColumn("week_start", week_start("started_at"))
+    is_finished, is_failed = F.col("run_status") == "FINISHED", F.col("run_status") == "FAILED"
+    seconds = F.expr("double(CAST(ended_at - started_at AS DECIMAL(20, 6)))")
+    runs = runs.withColumn("seconds", F.when(is_finished & (seconds >= 0), seconds))
+    finished, failed = runs.where(is_finished), runs.where(is_failed)
+
+    counts = runs.groupBy(*week).agg(
+        F.count("*").alias("n_runs"),
+        F.count_if(is_finished).alias("n_finished"),
+        F.count_if(is_failed).alias("n_failed"),
+        F.max("seconds").alias("max_seconds"),
+    )
+    successes = finished.groupBy(*week, *SERIES).agg(F.max("started_at").alias("last_success"))
+    retried = salted_join(failed, successes, [*week, *SERIES], ["run_id"])
+    errors = failed.withColumn("error", F.substring_index("error_text", "\n", 1)).where("error IS NOT NULL")
+    top_error = F.expr("min(struct(-`count`, error)).error AS top_error")
     return (
-        deliveries.select("forecast_id", *SERIES, "model_id")
-        .distinct()
-        .join(models.join(runs, "run_id", "left"), "model_id", "left")
-        .selectExpr("forecast_id", *SERIES, *trail, f"{lineage} AS lineage")
+        counts.join(retried.where("started_at < last_success").groupBy(*week).count(), week, "left")
+        .join(exact_quantiles(runs, week, "seconds", {"median_seconds": 0.5}), week, "left")
+        .join(errors.groupBy(*week, "error").count().groupBy(*week).agg(top_error), week, "left")
+        .selectExpr(
+            *week,
+            "n_runs",
+            "n_finished",
+            "n_failed",
+            "n_runs - n_finished - n_failed AS n_open",
+            "coalesce(`count`, 0) AS n_recovered",
+            "median_seconds",
+            "max_seconds",
+            "top_error",
+        )
     )
 
 

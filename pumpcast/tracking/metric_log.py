@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from pumpcast.config import SERIES, Run
 from pumpcast.functions.dates import wall_time
 from pumpcast.functions.numbers import finite
-from pumpcast.operators.columns import melt, rename_columns
+from pumpcast.operators.columns import conform
 from pumpcast.sources.workspace import Workspace
+from pumpcast.tracking.runs import run_id
 
-# The names under which the three holdout scores are logged.
-SCORE_METRICS = {"mae": "mean-absolute-error", "mse": "mean-squared-error", "r2": "r2-score"}
-
-_COLUMNS = ("run_key", *SERIES, "experiment", "variant", "metric", "metric_value", "logged_at")
+_ENTRY = ("run_id", "run_key", *SERIES, "experiment", "variant", "metric")
+_SCHEMA = """
+    run_id bigint, run_key string, series_id bigint, experiment string, variant string,
+    metric string, metric_value double, logged_at timestamp_ntz
+"""
 
 
 def latest_values(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,30 +39,39 @@ class MetricLog:
         entries = run_metrics.join(training_runs, "run_id").withColumns(
             {"run_key": F.col("run_id").cast("string"), "variant": F.lit("")}
         )
-        self.table.append(entries.select(*_COLUMNS), "adopted")
+        self.table.append(conform(entries, _SCHEMA), "adopted")
 
     def record(
         self,
         run: Run,
         scores: DataFrame,
-        names: Mapping[str, str] = SCORE_METRICS,
+        names: Mapping[str, str] | None = None,
         variant: Column | str = "",
     ) -> None:
-        """Log the score columns in ``names`` under their metric names; a retry adds nothing.
+        """Log score columns under their metric ``names``, by default the run's; a retry adds nothing.
 
         ``variant`` describes the settings behind a score, for runs that try several.
         """
-        described = rename_columns(scores, names).withColumn("variant", F.lit(variant))
-        entries = melt(described, [*SERIES, "variant"], list(names.values()), "metric", "metric_value")
-        stamped = entries.withColumns(
-            {
-                "run_key": F.lit(run.key),
-                "experiment": F.lit(run.experiment),
-                "logged_at": wall_time(run.started_at),
-            }
+        names = names or asdict(run.metric_names)
+        values = [
+            F.struct(F.lit(name).alias("metric"), F.col(column).alias("metric_value"))
+            for column, name in names.items()
+        ]
+        entries = scores.select(
+            *SERIES,
+            run_id(run).alias("run_id"),
+            F.lit(run.key).alias("run_key"),
+            F.lit(run.experiment).alias("experiment"),
+            F.lit(variant).alias("variant"),
+            wall_time(run.started_at).alias("logged_at"),
+            F.inline(F.array(*values)),
         )
-        self.table.append(stamped.select(*_COLUMNS), run.token)
+        self.table.append(conform(entries, _SCHEMA), run.token)
+
+    def entries(self) -> DataFrame:
+        """Every logged value, with the columns of the landed ``run_metrics`` among others."""
+        return self.table.read_or_empty(_SCHEMA)
 
     def current(self) -> DataFrame:
         """The latest value of every metric of every run."""
-        return latest_values(self.table.read(), _COLUMNS[:-2])
+        return latest_values(self.entries(), _ENTRY)

@@ -7,17 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.config import ALL_FEATURES, SERIES, Run
+from pumpcast.config import ALL_FEATURES, LAG_SETTINGS, SERIES, Run, Settings
 from pumpcast.functions.dates import wall_time
 from pumpcast.functions.numbers import finite
+from pumpcast.operators.columns import conform
+from pumpcast.operators.joins import salted_join
 from pumpcast.sources.workspace import Workspace
+from pumpcast.tracking.runs import run_id
 
 NAME = (*SERIES, "model_name")
 _SCHEMA = """
-    series_id bigint, model_name string, model_version int, run_key string,
-    registered_at timestamp_ntz, n_obs bigint, features array<string>, coefficients array<double>
+    series_id bigint, model_name string, model_version int, model_id bigint, run_id bigint, run_key string,
+    registered_at timestamp_ntz, n_obs bigint, features array<string>, coefficients array<double>,
+    trained_as_of date, predict_days int, rolling_days int, short_lag_days int
 """
-_COLUMNS = [column.split()[0] for column in _SCHEMA.split(",")]
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -44,12 +47,24 @@ def defect(offered: Sequence[str] = ALL_FEATURES) -> Column:
     )
 
 
+def with_defects(
+    versions: DataFrame, settings: Settings, offered: Sequence[str] = ALL_FEATURES
+) -> DataFrame:
+    """Add each version's ``defect`` for features built with ``settings``.
+
+    Lags mean something else under other day settings. A setting that isn't known is taken to fit.
+    """
+    known = [name for name in LAG_SETTINGS if name in versions.columns]
+    differences = [F.when(F.col(name) != getattr(settings, name), f"other_{name}") for name in known]
+    return versions.withColumn("defect", F.coalesce(defect(offered), *differences))
+
+
 def deployable(
-    versions: DataFrame, model_name: str, offered: Sequence[str] = ALL_FEATURES
+    versions: DataFrame, model_name: str, settings: Settings, offered: Sequence[str] = ALL_FEATURES
 ) -> DataFrame:
     """Each series' newest version under the name, with its ``defect``; older ones never stand in."""
     named = versions.where(F.col("model_name") == model_name)
-    return newest_versions(named).withColumn("defect", defect(offered))
+    return with_defects(newest_versions(named), settings, offered)
 
 
 class ModelRegistry:
@@ -58,37 +73,45 @@ class ModelRegistry:
     def __init__(self, workspace: Workspace):
         self.table = workspace.table("tracking/models")
 
-    def adopt(self, model_versions: DataFrame) -> None:
-        """Take over the versions of a registry that was kept elsewhere, once and unchanged."""
-        versions = model_versions.withColumns(
-            {"run_key": F.col("run_id").cast("string"), "n_obs": F.lit(None).cast("bigint")}
-        )
-        self.table.append(versions.select(*_COLUMNS), "adopted")
-
-    def register(self, run: Run, models: DataFrame) -> DataFrame:
+    def adopt(self, model_versions: DataFrame, training_runs: DataFrame | None = None) -> None:
+        """Take over a registry that was kept elsewhere, once, with the day settings of its runs if given."""
+        versions = model_versions.withColumn("run_key", F.col("run_id").cast("string"))
+        if training_runs is not None:
+            settings = training_runs.selectExpr(
+                "run_id", "to_date(started_at) AS trained_as_of", "predict_days", "rolling_days"
+            )
+            versions = salted_join(versions, settings, ["run_id"], ["model_id"], "left")
+        self.table.append(conform(versions, _SCHEMA), "adopted")
+
+    def register(self, run: Run, models: DataFrame, settings: Settings) -> DataFrame:
         """Store each model as the next version of the run's model name, and return those rows.
 
-        All of a run's models appear at once. A run that has registered before gets the
-        versions that it stored then.
+        ``settings`` are those that its features were built with. All of a run's models appear at
+        once. A run that has registered before gets the versions that it stored then.
         """
-        highest = (
-            self.versions()
-            .where(F.col("model_name") == run.model_name)
-            .groupBy(*SERIES)
-            .agg(F.max("model_version").alias("highest"))
-        )
-        versions = models.join(highest, list(SERIES), "left").withColumns(
+        versions = models.withColumn("highest", F.lit(0))
+        if self.table.exists():
+            named = self.versions().where(F.col("model_name") == run.model_name)
+            highest = named.groupBy(*SERIES).agg(F.max("model_version").alias("highest"))
+            versions = models.join(highest, list(SERIES), "left")
+        described = versions.withColumns(
             {
                 "model_name": F.lit(run.model_name),
                 "model_version": F.zeroifnull("highest") + 1,
+                # A run registers one model per series, so the two can share their id.
+                **dict.fromkeys(["model_id", "run_id"], run_id(run)),
                 "run_key": F.lit(run.key),
                 "registered_at": wall_time(run.started_at),
+                "trained_as_of": F.lit(settings.as_of),
+                **{name: F.lit(getattr(settings, name)) for name in LAG_SETTINGS},
             }
         )
-        return self.table.append(versions.select(*_COLUMNS), run.token)
+        return self.table.append(conform(described, _SCHEMA), run.token)
+
+    def registered_by(self, run: Run) -> DataFrame:
+        """The versions that the run has stored."""
+        return self.table.written_by(run.token)
 
     def versions(self) -> DataFrame:
         """Every version of every model."""
-        if self.table.exists():
-            return self.table.read()
-        return self.table.spark.createDataFrame([], _SCHEMA).limit(0)
+        return self.table.read_or_empty(_SCHEMA)

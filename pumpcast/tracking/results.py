@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pumpcast.config import Run
 from pumpcast.sources.workspace import Workspace
 
+_WORK = ("job", "experiment", "model_name")
+
 
 def save_result(workspace: Workspace, run: Run, name: str, rows: DataFrame) -> DataFrame:
-    """Add the rows to ``tracking/<name>`` under the run's key, once, and return them as stored."""
-    keyed = rows.withColumn("run_key", F.lit(run.key))
-    return workspace.table(f"tracking/{name}").append(keyed, run.token).drop("run_key")
+    """Add the rows to ``tracking/<name>`` under the run's identity, once, and return them as stored."""
+    identity = {"run_key": run.key} | {name: getattr(run, name) for name in _WORK}
+    keyed = rows.withColumns({column: F.lit(value) for column, value in identity.items()})
+    return workspace.table(f"tracking/{name}").append(keyed, run.token).drop(*identity)

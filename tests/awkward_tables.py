@@ -151,7 +151,8 @@ def _oil_quotes(dice: random.Random) -> list[tuple]:
     rows += [(11, "03/04/2023", price, landed) for price in (-37.63, -2.0)]
     rows += [(11, "03/05/2023", price, landed) for price in (2.675, 2.665, 0.125, 0.0)]
     rows += [(11, "03/11/2023", price, landed) for price in (-90.0, 20.0)]
-    return rows + dice.sample(rows, 50)
+    rows += dice.sample(rows, 50)
+    return [(grade, text, price, 70.0, 90.0, None, "1K", landed) for grade, text, price, landed in rows]
 
 
 def _fx_rates(dice: random.Random) -> list[tuple]:
@@ -182,7 +183,9 @@ def _feed_pages(dice: random.Random) -> list[tuple]:
         {"ID": 7.5, "Perioden": "  ", "BenzineEuro95_1": 2, "Diesel_2": 17e-1, "Lpg_3": -0.5},
         {"ID": -3, "Perioden": "2023 vrijdag 22 september", "BenzineEuro95_1": "   ."},
         {"ID": 4, "Perioden": "2023 vrijdag 8 september", "BenzineEuro95_1": 0.5, "More": {"ID": 1}},
-        {"ID": 5, "Perioden": "2023 vrijdag 8 september", "BenzineEuro95_1": 0.6},
+        {"ID": 6.0, "": 1e999, " a.b ": "\\u00a0", "\\u0041": false, "big": 12345678901234567890123},
+        {"ID": 5, "Note": 1, "Note": " last ",
+         "Perioden": "2023 vrijdag 8 september", "BenzineEuro95_1": 0.6},
         {"ID": null, "Perioden": "g\\u00e9\\u00e9n \\ud83d\\ude97", "BenzineEuro95_1": 1.0}]}"""
     whole = page(2, date(2023, 9, 1), date(2023, 9, 3))
     broken = [None, "", "<html></html>", whole[:-2], whole + " x", whole + whole, f"[{whole}]"]
@@ -260,7 +263,7 @@ def _quote_files(dice: random.Random) -> list[tuple]:
 
 
 def _training_runs(dice: random.Random) -> list[tuple]:
-    return [
+    runs = [
         (
             run,
             dice.choice([1, 1, 2, 77]),
@@ -276,6 +279,12 @@ def _training_runs(dice: random.Random) -> list[tuple]:
         for run in range(60)
     ]
 
+    def ended(started: datetime) -> datetime | None:
+        return dice.choice([None, *[started + timedelta(seconds=n) for n in (-1, 0, 2.5, 7.000001, 90_000)]])
+
+    errors = [None, "", "\nlate", "no rows\nat line 1", "no rows\r\n", "no rows", "\uff21", "\U0001f697"]
+    return [(*run[:5], ended(run[4]), *run[5:], dice.choice(errors)) for run in runs]
+
 
 def _run_metrics(dice: random.Random) -> list[tuple]:
     return [

@@ -29,6 +29,10 @@ def daily_series(database, **stand_ins: str) -> dict[int, pd.DataFrame]:
 
 def features(days: pd.DataFrame, horizon: int = 14, window: int = 7, spacing: int = 7) -> pd.DataFrame:
     """The days that have every feature."""
+    return with_lags(days, horizon, window, spacing).dropna()
+
+
+def with_lags(days: pd.DataFrame, horizon: int, window: int, spacing: int = 7) -> pd.DataFrame:
     rows = days.interpolate().assign(imputed=days["eu95"].isna()).dropna()
     added = {"no_change": rows["eu95"].shift(horizon)}
     for measure in ("oil", "eu95"):
@@ -36,7 +40,7 @@ def features(days: pd.DataFrame, horizon: int = 14, window: int = 7, spacing: in
         short, long = mean.shift(horizon), mean.shift(horizon + spacing)
         added |= {f"{measure}_short_lag": short, f"{measure}_long_lag": long}
         added[f"{measure}_delta"] = long - short
-    return rows.assign(**added).dropna()
+    return rows.assign(**added)
 
 
 def fit(rows: pd.DataFrame, names: Sequence[str] = ALL_FEATURES) -> pd.Series:

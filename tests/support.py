@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import inspect
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -72,6 +73,11 @@ def ready_made_queries() -> Iterator[Callable[[SparkSession, str], DataFrame]]:
                 yield query
 
 
+def statement_of(query: Callable) -> str | None:
+    """The SQL that states a ready-made query's result, if there is any."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in SCHEMAS:

@@ -41,12 +41,13 @@ def test_one_series_from_csv_and_json_files(workspace, tmp_path):
     layout = ["--set", 'csv.price_column="Close"']
     main(["prepare", *shared, *paths, *layout, "--strict"])
     main(["forecast", *shared, *paths, *layout])
-    main(["train", *shared, "--run-key", "first", "--set", 'run.experiment="trial"'])
+    names = ["--set", 'metrics = {mae = "a", mse = "b", r2 = "c"}']
+    main(["train", *shared, "--run-key", "first", "--set", 'run.experiment="trial"', *names])
 
     (scores,) = workspace.read("tracking/scores").collect()
     assert (scores.n_train, scores.n_test, scores.r2) == (597, 14, pytest.approx(1))
-    logged = workspace.read("tracking/metrics").select("run_key", "experiment").distinct()
-    assert rows_of(logged) == [("first", "trial")]
+    logged = workspace.read("tracking/metrics").select("run_key", "experiment", "metric")
+    assert rows_of(logged) == [("first", "trial", name) for name in "abc"]
     assert workspace.read("serving/forecasts").count() == 14
 
 
@@ -60,6 +61,7 @@ def test_every_job_runs_in_one_workspace(workspace, landing, capsys):
     jobs = {
         "adopt": "tracking/metrics",
         "validate": "quarantine/faulty_rows",
+        "store-feed": "staging/feed_members",
         "from-downloads": "tracking/scores",
         "weekly-refresh": "prices/quote_lines",
         "week-ahead --no-cache": "study/chart",
@@ -72,6 +74,9 @@ def test_every_job_runs_in_one_workspace(workspace, landing, capsys):
         "challenger": "tracking/forests",
         "promote": "serving/deployments",
         "score": "serving/predictions",
+        "evaluate": "serving/registry_scores",
+        "serve": "serving/served_forecasts",
+        "weekly-cycle": "monitoring/served_lineage",
         "forecast": "serving/forecasts",
         "monitor": "monitoring/status",
         "stream performance": "streams/performance/weeks",
@@ -79,6 +84,6 @@ def test_every_job_runs_in_one_workspace(workspace, landing, capsys):
     }
     shared = ["--workspace", workspace.root, "--landing", landing.folder, "--as-of", "2023-09-20"]
     for job, table in jobs.items():
-        main([*job.split(), *shared, "--run-key", job])
+        main([*job.split(), *shared, "--run-key", "one for all"])
         assert not workspace.read(table).isEmpty(), job
     assert "model_version" in capsys.readouterr().out

@@ -12,6 +12,7 @@ from pumpcast.operators import joins
 from pumpcast.operators.drift import kolmogorov_smirnov
 from pumpcast.operators.profiles import profile_columns
 from pumpcast.operators.totals import running_totals
+from pumpcast.plans.daily import Market, align_series
 from tests.support import assert_same_rows, rows_of, session_options
 
 MANY_SMALL_PARTITIONS = {
@@ -57,6 +58,26 @@ def test_salting_spreads_the_crowded_key_over_tasks(readings, labels):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_null_keys_are_spread_over_tasks(readings, labels):
+    unmatched = joins.salted_join(readings.where("key IS NULL"), labels, ["key"], ["id"], "left")
+    sizes = [row["count"] for row in unmatched.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_a_crowded_day_is_aligned_in_all_tasks_and_in_order(spark):
+    day = "DATE '2023-03-06' + int(if(id < 1500, 0, id - 1550))"
+    market = Market(
+        spark.sql("SELECT 1L AS series_id, 7L AS grade_id"),
+        spark.range(1600).selectExpr("1L AS series_id", f"{day} AS price_date", "double(id % 5) AS eu95"),
+        spark.range(600).selectExpr("7L AS grade_id", "'03/06/2023' AS date_text", "80D AS price"),
+        spark.sql("SELECT '03/06/2023' AS date_text, 1.25D AS price"),
+    )
+    by_task = align_series(market).groupBy(F.spark_partition_id())
+    _, sizes, first, last = zip(*rows_of(by_task.agg(F.count("*"), F.min("price_date"), F.max("price_date"))))
+    assert sum(sizes) == 1501 * 600 + 99 and max(sizes) < sum(sizes) / 4
+    assert all(end <= start for end, start in zip(last, first[1:]))
+
+
 def test_fanning_out_is_an_inner_join_spread_over_tasks(spark, readings, labels):
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
         copies = joins.fan_out(readings, labels, ["key"], members_per_slice=50)

@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pumpcast.config import FeedLayout
-from pumpcast.jobs import challenger, downloads, monitoring, prepare, serving, training
+from pumpcast.config import FeedLayout, MetricNames
+from pumpcast.jobs import challenger, cycle, downloads, monitoring, prepare, serving, training
 from pumpcast.operators.columns import SchemaError
 from pumpcast.operators.joins import KeySet
 from pumpcast.plans.daily import Market
@@ -24,8 +24,11 @@ from pumpcast.queries.common import MONITOR, RUN, SETTINGS
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.splits import SPLITS_TABLE, read_splits, read_splits_patiently
+from pumpcast.sources.workspace import Workspace
+from pumpcast.tracking import audits
 from pumpcast.tracking.metric_log import MetricLog
 from pumpcast.tracking.registry import ModelRegistry
+from pumpcast.tracking.runs import RunLog
 from tests.awkward_tables import UNREADABLE_FEED_DATES, UNREADABLE_QUOTE_DATES
 from tests.support import Stopped, assert_same_rows, rows_of, stop_before_commit
 
@@ -45,7 +48,7 @@ def commits(workspace, name: str) -> int:
 
 def test_preparation_quarantines_and_survives_a_stop(workspace, landing):
     inputs = Inputs.landed(landing)
-    first = prepare.prepare_dataset(workspace, inputs, SETTINGS).sets
+    first = prepare.prepare_dataset(workspace, inputs, SETTINGS)
     with pytest.raises(Stopped), stop_before_commit(SPLITS_TABLE):
         prepare.prepare_dataset(workspace, inputs, SETTINGS.week_ahead())
     with pytest.raises(prepare.UnreadableDates):
@@ -123,6 +126,7 @@ def test_a_resumed_training_run_logs_and_registers_once(workspace, saved_sets, s
     n_scored = training.train_and_score(workspace, SETTINGS, RUN, saved_sets).count()
     assert set(tally(workspace.read("tracking/models"), "series_id").values()) == {1}
     assert workspace.read("tracking/reports").count() == n_scored
+    assert tally(workspace.read("tracking/runs"), "run_status")["FINISHED"] == n_scored
     assert tally(workspace.read("tracking/metrics"), "metric") == dict.fromkeys(
         ["mean-absolute-error", "mean-squared-error", "r2-score"], n_scored
     )
@@ -136,6 +140,61 @@ def test_each_run_adds_a_version_and_its_own_metrics(workspace, saved_sets):
     assert set(tally(MetricLog(workspace).current(), "run_key")) == {"monday", "tuesday"}
 
 
+def test_different_jobs_under_one_key_each_write_once(workspace, landing, saved_sets):
+    market, run = Market.landed(landing), replace(RUN, metric_names=MetricNames("it's MAE", "`mse`", "r.2"))
+    for _ in range(2):
+        training.train_and_score(workspace, SETTINGS, run, saved_sets, market.series)
+        training.experiment_run(workspace, SETTINGS, run, saved_sets)
+        training.tune_windows(workspace, market, SETTINGS, run)
+    assert [commits(workspace, f"tracking/{name}") for name in ("metrics", "models", "runs")] == [3, 2, 2]
+    runs, logged = RunLog(workspace).runs(), MetricLog(workspace).entries()
+    assert set(tally(logged, "metric")) == {"it's MAE", "`mse`", "r.2", "rmse", "cv-rmse"}
+
+    trained = runs.where("job = 'train' AND ended_at > started_at")
+    errors = dict(rows_of(trained.select("series_id", "error_text")))
+    assert len(errors) == market.series.count()
+    assert [errors[series] for series in (1, 7, 13, 14)] == [
+        None,
+        "too few complete train rows",
+        "no complete test row",
+        "no day has both a pump and a crude price",
+    ]
+    assert "r.2" in tally(audits.best_runs(runs, logged), "metric")
+
+
+def test_a_week_ahead_model_is_rejected_on_lags_of_a_fortnight(workspace, landing):
+    prepare.prepare_dataset(workspace, Inputs.landed(landing), replace(SETTINGS, predict_days=7))
+    n_trained = training.train_and_score(workspace, SETTINGS, RUN).count()
+    features, versions = build_features(Market.landed(landing), SETTINGS), ModelRegistry(workspace).versions()
+    assert serving.score_with_registry(workspace, features, versions, RUN.model_name, SETTINGS).isEmpty()
+    assert tally(workspace.read("serving/rejected_models"), "reason") == {"other_predict_days": n_trained}
+
+
+def test_a_stopped_weekly_cycle_serves_once_with_complete_lineage(workspace, landing):
+    market = Market.landed(landing)
+    earlier = cycle.weekly_cycle(workspace, market, replace(SETTINGS, as_of=date(2023, 9, 6)), RUN)
+    with pytest.raises(Stopped), stop_before_commit("served_forecasts"):
+        cycle.weekly_cycle(workspace, market, SETTINGS, RUN)
+    n_served = earlier.count() + cycle.weekly_cycle(workspace, market, SETTINGS, RUN).count()
+    for table in ("tracking/models", "tracking/runs", "serving/deployments", "serving/served_forecasts"):
+        assert commits(workspace, table) == 2
+
+    lineage = workspace.read("monitoring/served_lineage")
+    assert tally(lineage, "lineage") == {"complete": n_served}
+    assert all(workspace.table(path).exists() for path in tally(lineage, "data_path"))
+    weeks = workspace.read("monitoring/served_performance")
+    scored, pending = weeks.groupBy().sum("n_scored", "n_pending").first()
+    assert scored > 0 and scored + pending == n_served
+
+
+def test_unscored_versions_are_listed_with_their_reason(workspace, landing):
+    ModelRegistry(workspace).adopt(landing.read("model_versions"))
+    scores = serving.evaluate_registry(workspace, Market.landed(landing), SETTINGS)
+    reasons = tally(workspace.read("serving/unscored_models"), "reason")
+    assert {"no_data", "not_finite", "unknown_feature"} <= set(reasons)
+    assert reasons.total() == scores.where("outcome != 'scored'").count()
+
+
 def test_an_experiment_keeps_each_fit_and_prediction_once(workspace, saved_sets):
     for _ in range(2):
         stages = training.experiment_run(workspace, SETTINGS, RUN, saved_sets)
@@ -166,7 +225,8 @@ def test_a_saved_forest_reloads_with_the_same_predictions(workspace, saved_sets)
     with mock.patch.object(challenger, "train_forest", side_effect=AssertionError):
         reloaded = challenger.nonlinear_challenger(workspace, RUN, saved_sets)
     assert_same_rows(reloaded, learned, tolerance=0)
-    assert "maxDepth=" in MetricLog(workspace).current().first().variant
+    logged = MetricLog(workspace).current().first().variant.split(",")
+    assert {"max_depth=6", "max_learned_move=0.25", "damping=0.5"} <= set(logged)
 
 
 def test_the_forest_depends_on_the_train_rows_alone(workspace, saved_sets):
@@ -186,7 +246,7 @@ def test_downloads_are_quarantined_and_finished_stages_are_not_redone(spark, wor
     assert_same_rows(scores, modelling.downloads_to_scores(spark, landing.folder))
     assert commits(workspace, SPLITS_TABLE) == commits(workspace, "staging/feed_pages") == 1
     pages, files = (workspace.read(f"quarantine/{name}") for name in ("feed_pages", "quote_files"))
-    assert tally(pages, "reason") == {"bad_json": 8, "no_list": 4, "bad_date": 5}
+    assert tally(pages, "reason") == {"bad_json": 8, "no_list": 4, "bad_date": 6}
     assert tally(files, "reason") == {
         "bad_header": 5,
         "bad_quoting": 3,
@@ -222,9 +282,29 @@ def test_a_resumed_weekly_refresh_merges_and_registers_once(spark, workspace, la
     assert_same_rows(repeated, scores)
 
 
+def test_a_second_weekly_refresh_takes_in_what_has_landed_since(spark, workspace, landing, tmp_path):
+    market, fetched = Market.landed(landing), (landing.read("feed_pages"), landing.read("quote_files"))
+    settings, fresh = replace(SETTINGS, as_of=modelling.NEXT_REFRESH), Workspace(spark, tmp_path / "fresh")
+    downloads.weekly_refresh(workspace, market.known_before(date(2023, 6, 1)), *fetched, settings, RUN)
+    second = downloads.weekly_refresh(workspace, market, *fetched, settings, replace(RUN, key="second"))
+    assert_same_rows(second, downloads.weekly_refresh(fresh, market, *fetched, settings, RUN))
+    for table in ("prices/pump", "prices/quote_lines"):
+        assert rows_of(workspace.read(table).distinct()) == rows_of(fresh.read(table).distinct())
+
+
+def test_a_second_upsert_takes_in_what_has_landed_since(spark, workspace, landing, tmp_path):
+    landed, files = landing.read("oil_quotes"), landing.read("quote_files")
+    fresh = Workspace(spark, tmp_path / "fresh")
+    downloads.upsert_quotes(workspace, landed.where("landed_at < '2023-06-01'"), files, RUN)
+    downloads.upsert_quotes(workspace, landed, files, replace(RUN, key="second"))
+    downloads.upsert_quotes(fresh, landed, files, RUN)
+    assert_same_rows(workspace.read("prices/crude"), fresh.read("prices/crude"))
+
+
 def test_unusable_models_are_listed_with_their_reason(workspace, landing):
     features = build_features(Market.landed(landing), SETTINGS).drop("eu95_delta")
-    serving.score_with_registry(workspace, features, landing.read("model_versions"), RUN.model_name)
+    versions = landing.read("model_versions")
+    serving.score_with_registry(workspace, features, versions, RUN.model_name, SETTINGS)
     assert dict(rows_of(workspace.read("serving/rejected_models").select("series_id", "reason"))) == {
         1: "unknown_feature",
         2: "repeated_feature",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpcast.files import materialize
-from pumpcast.operators.arima import MIN_ROWS, auto_arima, forecast_series
+from pumpcast.operators.arima import auto_arima, forecast_series
 from pumpcast.operators.columns import SchemaError
 from pumpcast.operators.regression import ols_fit, ols_fit_condensed, ols_predict
 from pumpcast.operators.robust import huber_fit, minimise_huber
@@ -118,11 +118,34 @@ def test_arima_returns_a_stationary_series_to_its_mean():
     assert result["forecast"] == pytest.approx(2 + values[-1] * 0.6 ** np.arange(1, 11), abs=0.01)
 
 
-def test_arima_skips_short_series_and_holds_constant_ones(spark):
-    known, ahead = [(80, 0, 0, 1.5)], [(80, 0, 0, None)] * 2
-    rows = frame(spark, {1: known * MIN_ROWS + ahead, 2: known * (MIN_ROWS - 1) + ahead})
+def test_arima_forecasts_series_of_any_length_and_holds_constant_ones(spark):
+    known, ahead, lengths = [(80, 0, 0, 1.5)], [(80, 0, 0, None)] * 2, (1, 2, 7, 30, 89, 400)
+    rows = frame(spark, {n: known * n + ahead for n in (0, *lengths)})
     forecast = auto_arima(rows, "y", "short").select("series_id", "steps_ahead", "prediction")
-    assert rows_of(forecast) == [(1, 1, 1.5), (1, 2, 1.5)]
+    assert rows_of(forecast) == [(n, step, 1.5) for n in lengths for step in (1, 2)]
+
+
+def test_arima_fits_no_more_parameters_than_the_rows_can_identify():
+    dice = np.random.default_rng(4)
+    for n in range(1, 130):
+        history, cause = 2 + np.cumsum(dice.normal(0, 0.01, n)), 80 + np.cumsum(dice.normal(0, 1, n + 21))
+        result = forecast_series(history, cause)
+        assert 4 * (result["ar_order"] + result["ma_order"] + result["covariate_days"]) < n
+        assert np.abs(result["forecast"] - history[-1]).max() < 0.5
+    assert list(forecast_series(np.array([1.0, 1e300] * 50), np.ones(101))["forecast"]) == [1e300]
+
+
+def test_arima_blanks_spikes_only_on_request_and_counts_them(spark, awkward_folder):
+    observed = materialize(common.observed(spark, awkward_folder))
+    assert "n_blanked" not in arima_holdout(observed, common.SETTINGS).columns
+    blanked = dict(rows_of(arima_holdout(observed, common.SETTINGS, 0.25).select("series_id", "n_blanked")))
+    assert blanked[1] > 0 and blanked[3] == 0
+
+
+def test_merging_factors_in_steps_changes_no_model(spark):
+    rows = frame(spark, {1: np.random.default_rng(5).normal(size=(200, 4)), 2: DEPENDENT}).repartition(9)
+    fits = [ols_fit_condensed(rows, FEATURES, "y", ["series_id"], merge_ways=ways) for ways in (None, 2)]
+    assert_same_rows(*fits)
 
 
 def test_arima_sees_no_pump_price_after_training(spark, awkward_folder):

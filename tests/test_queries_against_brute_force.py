@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -12,7 +14,8 @@ import pytest
 from pyspark.sql import Row
 
 from pumpcast.config import ALL_FEATURES, LAG_FEATURES
-from pumpcast.queries import ingestion_sql, modelling, steps, streams, tracking, tracking_sql
+from pumpcast.plans.rivals import arima_holdout
+from pumpcast.queries import common, ingestion_sql, modelling, steps, streams, tracking, tracking_sql
 from pumpcast.queries.common_sql import feed_date, quote_date
 from tests import brute_force as slow
 from tests.brute_force import TEST, TRAIN
@@ -228,8 +231,10 @@ def test_forecasts_ahead(check, series):
     check(modelling.recursive_forecast, expected, 1e-7)
 
 
-def test_walk_forward_scores(check, database):
-    replays = []
+@pytest.fixture(scope="session")
+def replays(database):
+    """For each of eight Wednesdays, the series as then known, and the train and test days."""
+    weeks = {}
     for as_of in (date(2023, 8, 2) + timedelta(weeks=n) for n in range(8)):
         arrived = {
             table: f"FROM {table} WHERE landed_at < '{as_of}'"
@@ -237,9 +242,34 @@ def test_walk_forward_scores(check, database):
         }
         train_end, test_start, test_end = (str(as_of - timedelta(3 + n)) for n in (28, 20, 7))
         train, test = slice("2022-01-01", train_end), slice(test_start, test_end)
-        replay = slow.holdout_scores(slow.daily_series(database, **arrived), train, test)
-        replays.append(replay.assign(as_of_date=as_of))
-    check(modelling.walk_forward_scores, pd.concat(replays), 1e-8)
+        weeks[as_of] = slow.daily_series(database, **arrived), train, test
+    return weeks
+
+
+def test_walk_forward_scores(check, replays):
+    scores = [slow.holdout_scores(*week).assign(as_of_date=as_of) for as_of, week in replays.items()]
+    check(modelling.walk_forward_scores, pd.concat(scores), 1e-8)
+
+
+def test_continuous_training(check, series, replays):
+    versions, live, expected = Counter(), {}, []
+    for as_of, (known, train, test) in list(replays.items())[-4:]:
+        for key, days in known.items():
+            rows = slow.features(days)
+            if len(rows[train]) >= 7 and len(rows[test]):
+                versions[key] += 1
+                model = slow.fit(rows[train])
+                defence = slow.mae(slow.predict(live[key][0], rows[test])) if key in live else np.inf
+                if defence - slow.mae(slow.predict(model, rows[test])) > 1e-9:
+                    live[key] = model, versions[key], as_of
+        for key, (model, version, trained_as_of) in live.items():
+            calendar = pd.date_range(known[key].index[0], as_of + timedelta(4))
+            coming = slow.features(known[key][: test.stop].reindex(calendar))[-14:]
+            for day, prediction in slow.predict(model, coming).prediction.items():
+                actual = series[key].eu95.get(day, np.nan)
+                served = (key, as_of, day, version, trained_as_of, prediction)
+                expected.append((*served, actual, prediction - actual))
+    check(tracking.continuous_training, expected, 1e-7)
 
 
 def test_tune_windows(result_of, series):
@@ -362,6 +392,69 @@ def test_log_metrics(check, database, scores):
     check(tracking.log_metrics, expected)
 
 
+def test_record_runs(check, database, complete, week_ahead):
+    expected = database.sql(
+        """SELECT CAST(run_id AS VARCHAR), series_id, experiment, model_name, run_status,
+                  predict_days, rolling_days, long_lag_days, data_path,
+                  (SELECT max(model_version) FROM model_versions AS v WHERE v.run_id = r.run_id),
+                  metric, value
+           FROM training_runs AS r LEFT JOIN (
+               SELECT run_id, metric, max(metric_value) FILTER (isfinite(metric_value)) AS value
+               FROM (FROM run_metrics QUALIFY logged_at = max(logged_at) OVER (PARTITION BY run_id, metric))
+               GROUP BY ALL) USING (run_id)"""
+    ).fetchall()
+    highest = dict(
+        database.sql(
+            "SELECT (series_id, model_name), max(model_version) FROM model_versions GROUP BY 1"
+        ).fetchall()
+    )
+    long_names = ["mean-absolute-error", "mean-squared-error", "r2-score"]
+    experiments = {
+        ("pump-forecast", "ordinary-least-squares", 14, "prepared/splits"): (
+            (complete, TRAIN, TEST, FEATURES, long_names)
+        ),
+        ("pump-trials", "week-ahead", 7, "prepared/week_ahead"): (
+            (week_ahead, WEEK_TRAIN, WEEK_TEST, LAG_FEATURES, ["mae", "mse", "r2"])
+        ),
+    }
+    for (experiment, name, horizon, path), (rows, train, test, features, metrics) in experiments.items():
+        for (key,) in database.sql("SELECT series_id FROM fuel_series").fetchall():
+            run, settings = ("new", key, experiment, name), (horizon, 7, 14, path)
+            if key not in rows or len(rows[key][train]) < 7 or rows[key][test].empty:
+                expected.append((*run, "FAILED", *settings, None, None, None))
+                continue
+            out = slow.predict(slow.fit(rows[key][train], features), rows[key][test])
+            for logged in zip(metrics, [slow.mae(out), slow.rmse(out) ** 2, slow.r2(out)]):
+                expected.append((*run, "FINISHED", *settings, highest.get((key, name), 0) + 1, *logged))
+    check(tracking.record_runs, expected, 1e-8)
+
+
+def test_evaluate_registry(check, database, series):
+    versions = database.sql(
+        """SELECT model_id, v.series_id, v.model_name, model_version,
+                  coalesce(predict_days, 14), coalesce(rolling_days, 7), features, coefficients
+           FROM model_versions AS v LEFT JOIN training_runs USING (run_id)"""
+    ).fetchall()
+
+    @cache
+    def test_days(key, horizon, window):
+        return slow.with_lags(series[key], horizon, window)[TEST]
+
+    def outcome(key, horizon, window, names, weights):
+        known = len(set(names) & set(FEATURES))
+        if not 0 < len(names) == len(weights) == known or not np.isfinite(np.array(weights, float)).all():
+            return "unusable", 0, None, None, None
+        if min(horizon, window) < 1:
+            return "bad_settings", 0, None, None, None
+        if key not in series or (test := test_days(key, horizon, window).dropna(subset=names)).empty:
+            return "no_data", 0, None, None, None
+        out = slow.predict(pd.Series(weights, names), test)
+        return "scored", len(out), slow.mae(out), slow.rmse(out) ** 2, slow.r2(out)
+
+    expected = [(*v[:6], *outcome(v[1], v[4], v[5], v[6] or [], v[7] or [])) for v in versions]
+    check(tracking.evaluate_registry, expected)
+
+
 def test_register_models(result_of, database, trains):
     name = "ordinary-least-squares"
     expected = database.sql(
@@ -405,13 +498,22 @@ def test_forest_beats_the_baseline_that_it_starts_from(result_of, complete):
     assert medians.prediction["test"] <= 2 * medians.baseline["test"]
 
 
-def test_arima_beats_assuming_no_change(result_of, holdouts):
-    actual = result_of(modelling.auto_arima_forecast).to_pandas(date_as_object=False)
-    linear = pd.concat(holdouts, names=["series_id"])
+def arima_errors(forecasts, holdouts):
+    """The absolute errors on published days, of forecasts that cover all that least squares does."""
+    actual, linear = forecasts.to_pandas(date_as_object=False), pd.concat(holdouts, names=["series_id"])
     both = actual.join(linear, on=["series_id", "price_date"], rsuffix="_linear")
-    assert len(both) > len(linear) / 2
+    assert sorted(zip(actual.series_id, actual.price_date)) == sorted(linear.index)
     assert np.isfinite(both.prediction).all()
     np.testing.assert_allclose(both.ols_prediction, both.prediction_linear, atol=1e-8)
     published = both[~both.imputed]
-    errors = published[["prediction", "no_change"]].sub(published.actual, axis=0).abs().mean()
+    return published[["prediction", "ols_prediction", "no_change"]].sub(published.actual, axis=0).abs()
+
+
+def test_arima_forecasts_every_day_that_least_squares_does(result_of, holdouts):
+    assert len(arima_errors(result_of(modelling.auto_arima_forecast), holdouts))
+
+
+def test_arima_without_spikes_beats_assuming_no_change(spark, folder, holdouts):
+    forecasts = arima_holdout(common.observed(spark, folder), common.SETTINGS, max_spike=0.25)
+    errors = arima_errors(forecasts.toArrow(), holdouts).mean()
     assert errors["prediction"] < errors["no_change"]

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-
 import pytest
 
-from tests.support import assert_same_rows, ready_made_queries, run_sql
-
-
-def _stated_queries():
-    for query in ready_made_queries():
-        statements = importlib.import_module(f"{query.__module__}_sql")
-        if sql := getattr(statements, query.__name__.upper(), None):
-            yield pytest.param(query, sql, id=query.__name__)
+from tests.support import assert_same_rows, ready_made_queries, run_sql, statement_of
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_matches_its_sql(result_of, database, query, sql):
-    actual, expected = result_of(query), run_sql(database, sql)
+@pytest.mark.parametrize("query", list(filter(statement_of, ready_made_queries())))
+def test_query_matches_its_sql(result_of, database, query):
+    actual, expected = result_of(query), run_sql(database, statement_of(query))
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected, relative=1e-12)

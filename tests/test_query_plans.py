@@ -6,13 +6,16 @@ import re
 
 import pytest
 
+from pumpcast.jobs.prepare import read_market
 from pumpcast.operators.joins import KeySet
 from pumpcast.plans import feed, models
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features, prepare_sets
 from pumpcast.queries import common, modelling, tracking
 from pumpcast.queries.common import SETTINGS
+from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.splits import SPLITS_TABLE, read_splits
+from pumpcast.sources.table import by_bucket, by_quarter
 from tests.support import session_options
 
 
@@ -88,3 +91,21 @@ def test_looking_up_a_few_days_is_pushed_into_the_scan(spark, plan, workspace):
     table = workspace.keyed_table("t", ["series_id", "price_date"])
     stored = table.replace(spark.sql("SELECT 1L AS series_id, DATE '2023-03-06' AS price_date"))
     assert "EqualTo(price_date,2023-03-06)" in plan(table.read(matching=KeySet(stored, table.keys)))
+
+
+@pytest.mark.parametrize("partitioning", [by_quarter("price_date"), by_bucket("series_id", 8)])
+def test_a_history_is_read_by_partition_however_many_keys_are_wanted(spark, plan, workspace, partitioning):
+    table = workspace.table("t", partitioning)
+    rows = spark.range(9000).selectExpr("id AS series_id", "DATE '2023-01-01' + int(id % 360) AS price_date")
+    for _ in range(2):
+        table.append(rows)
+    part = rows.selectExpr(partitioning.sql).first()[0]
+    wanted = rows.where(f"{partitioning.sql} = {part}")
+    found = table.read(KeySet(wanted, rows.columns))
+    assert len(re.findall(rf"PartitionFilters: \[[^]]*= {part}\)", plan(found))) == 2
+    assert found.count() == 2 * wanted.count()
+
+
+def test_unreadable_dates_are_read_from_their_own_files(plan, workspace, landing):
+    _, unreadable = read_market(workspace, Inputs.landed(landing))
+    assert re.search(r"PartitionFilters: \[[^]]*NOT is_dated", plan(unreadable))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -52,8 +53,9 @@ class Trickle(Landing):
 
 
 def run_with_a_stop(make_job, landing: Trickle, stopped_at: str):
+    before_any_file = make_job().catch_up()
     landing.deliver(0)
-    make_job().catch_up()
+    assert before_any_file.isEmpty() and before_any_file.dtypes == make_job().catch_up().dtypes
     landing.deliver(1)
     with pytest.raises(StreamingQueryException, match="Stopped"), stop_before_commit(stopped_at):
         make_job().catch_up()
@@ -119,3 +121,31 @@ def test_a_late_price_withdraws_a_jump_alert(workspace, landing, tmp_path):
     assert [row.eu95 for row in job.catch_up().collect()] == [2.16]
     trickle.deliver_price(1, "2023 dinsdag 7 maart", 2.08)
     assert job.catch_up().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("kind", "extras", "history"),
+    [
+        (DailyMaxima, [], "days"),
+        (PriceJumpAlerts, [], "prices"),
+        (PerformanceAlerts, [], "prices"),
+        (FeatureUpdates, [SETTINGS], "prices"),
+        (Retraining, [SETTINGS, RUN], "days"),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_a_batch_opens_only_the_history_that_it_touches(workspace, landing, tmp_path, kind, extras, history):
+    trickle = Trickle(landing, tmp_path / "landing", kind.sources)
+    job = kind(workspace, trickle, *extras)
+    trickle.deliver(0)
+    trickle.deliver_price(2, "2023 maandag 6 maart", 1.9)
+    job.catch_up()
+
+    wanted = [("series_id", "=", 2), ("price_date", "=", date(2023, 3, 6))]
+    folders = Path(job.workspace.path(history)).glob("*/_part=*")
+    untouched = [folder for folder in folders if not pq.read_table(folder, filters=wanted).num_rows]
+    assert len(untouched) > 3
+    for file in (file for folder in untouched for file in folder.glob("*.parquet")):
+        file.write_text("corrupted on purpose, so that opening it fails the batch")
+    trickle.deliver_price(2, "2023 maandag 6 maart", 9.0)
+    job.start().awaitTermination()

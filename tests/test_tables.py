@@ -12,9 +12,9 @@ from pumpcast.operators.columns import SchemaError
 from pumpcast.operators.joins import KeySet
 from pumpcast.session import side_by_side
 from pumpcast.sources.snapshots import FeedSnapshots, cached_table
-from pumpcast.sources.table import KeyedTable
+from pumpcast.sources.table import KeyedTable, by_bucket
 from pumpcast.sources.workspace import Workspace
-from tests.support import Stopped, rows_of, session_options, stop_before_commit
+from tests.support import Stopped, assert_same_rows, rows_of, session_options, stop_before_commit
 
 
 @pytest.fixture
@@ -88,6 +88,32 @@ def test_compaction_keeps_rows_and_tokens(workspace, pairs, monkeypatch):
     assert rows_of(workspace.read("t")) == [(0, "4"), (1, "3")]
 
 
+def test_compaction_leaves_a_large_base_alone_and_keeps_deletions(spark, workspace, pairs, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_PARTS", 2)
+    table = workspace.keyed_table("t", ["key"], by_bucket("key", 4))
+    base = table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for number in range(5):
+        table.upsert(pairs((0, str(number))), delete=pairs((number + 1, None)))
+    current = workspace.read("t")
+    assert table.superseded() and set(base.inputFiles()) <= set(current.inputFiles())
+    assert rows_of(current.where("key <= 5")) == [(0, "4")] and current.count() == 4995
+
+
+def test_a_table_keeps_the_partitioning_that_it_began_with(workspace, pairs):
+    rows = pairs(*[(key, "a") for key in range(20)])
+    for buckets in (3, 7):
+        workspace.table("t", by_bucket("key", buckets)).append(rows)
+    assert rows_of(workspace.table("t").read(KeySet(pairs((11, None)), ["key"]))) == [(11, "a")] * 2
+
+
+def test_a_cached_series_is_served_without_parsing_or_writing(workspace, landing):
+    snapshots, pages = FeedSnapshots(workspace), landing.read("feed_pages")
+    loaded = snapshots.serve(pages, landing.read("feed_metadata"))
+    with stop_before_commit("by_series"):
+        cached = snapshots.serve(pages.withColumn("json_text", F.lit("")), landing.read("feed_metadata"))
+    assert_same_rows(cached, loaded.withColumn("served_from", F.lit("cache")))
+
+
 def test_a_snapshot_is_loaded_only_when_absent_or_unwanted(workspace, pairs):
     table = workspace.table("t")
     assert rows_of(cached_table(table, lambda: pairs((1, "a")))) == [(1, "a")]
