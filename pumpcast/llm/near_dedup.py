@@ -6,9 +6,10 @@ raise that chance to the target recall. Small nodes are compared exhaustively: f
 on the full sets, so no link is false.
 
 Only the components are wanted, which keeps large groups linear. Equal texts enter once. A crowded
-first node is compared in random parts, which already joins a group of near copies. From there on,
-only texts outside a node's main component matter. Those too like the rest for branching to part them
-are compared with the whole node, a tile at a time, and the others branch further.
+first node is compared in random parts, each with the node's most central text, which already joins
+the many variants of one original. From there on, only texts outside a node's main component matter.
+Those too like the rest for branching to part them are compared with the whole node, a tile at a
+time, and the others branch further.
 """
 
 from __future__ import annotations
@@ -58,6 +59,31 @@ def _parts(load: Column) -> Column:
     return F.coalesce(F.ceil(F.sum(load) / LEAF_LOAD), F.lit(0))
 
 
+def _typical_sketches(members: DataFrame) -> DataFrame:
+    """Each node's ``typical`` sketch, pieced together from those of random members."""
+    piece = SKETCH_TOKENS // _SAMPLED_MEMBERS
+    pieces = [
+        F.min_by(_tokens("sketch", first, piece), F.xxhash64("node", "vertex", F.lit(first)))
+        for first in range(0, SKETCH_TOKENS, piece)
+    ]
+    return members.groupBy("node").agg(F.concat(*pieces).alias("typical"))
+
+
+def _centrality() -> Column:
+    """A member's mean similarity to its node, as its agreement with the typical sketch."""
+    every_token = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
+    agreeing = F.filter(every_token, lambda at: _tokens("sketch", at) == _tokens("typical", at))
+    return F.size(agreeing) / SKETCH_TOKENS
+
+
+def _hubs(crowded: DataFrame) -> DataFrame:
+    """Each node's most central member, once for every ``part`` of the node but its own."""
+    rated = look_up(crowded, materialize(_typical_sketches(crowded)), ["node"], ["vertex"])
+    hubs = rated.groupBy("node", "parts").agg(F.max(F.struct(_centrality(), "vertex")).vertex.alias("vertex"))
+    everywhere = hubs.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+    return everywhere.where(F.col("part") != _random_part(F.col("parts")))
+
+
 def _mark_probes(members: DataFrame, percent: int) -> DataFrame:
     """The members of nodes that hold several components, marked as ``outsider`` to the main one.
 
@@ -67,26 +93,17 @@ def _mark_probes(members: DataFrame, percent: int) -> DataFrame:
     mixed = loads.groupBy("node").agg(
         F.expr("max(struct(load, component)).component AS main"), F.expr("sum(load) - max(load) AS outside")
     )
-    piece = SKETCH_TOKENS // _SAMPLED_MEMBERS
-    pieces = [
-        F.min_by(_tokens("sketch", first, piece), F.xxhash64("node", "vertex", F.lit(first)))
-        for first in range(0, SKETCH_TOKENS, piece)
-    ]
-    typical = members.groupBy("node").agg(F.concat(*pieces).alias("typical"))
-    few = F.col("outside") <= LEAF_LOAD
-    nodes = mixed.where("outside > 0").join(typical, "node").withColumn("typical", F.when(~few, F.col("typical")))
-
-    every_token = F.sequence(F.lit(0), F.lit(SKETCH_TOKENS - 1))
-    agreeing = F.size(F.filter(every_token, lambda at: _tokens("sketch", at) == _tokens("typical", at)))
-    outsider = F.col("component") != F.col("main")
-    probe = outsider & (few | (agreeing >= _CENTRAL * percent / 100 * SKETCH_TOKENS))
+    few, outsider = F.col("outside") <= LEAF_LOAD, F.col("component") != F.col("main")
+    nodes = mixed.where("outside > 0").join(_typical_sketches(members), "node")
+    nodes = nodes.withColumn("typical", F.when(~few, F.col("typical")))
+    probe = outsider & (few | (_centrality() >= _CENTRAL * percent / 100))
     described = look_up(members, materialize(nodes), ["node"], ["vertex"])
     return materialize(described.select(*members.columns, outsider.alias("outsider"), probe.alias("probe")))
 
 
 def _descend(members: DataFrame, percent: int, branches: int) -> Iterator[DataFrame]:
     """Grow the trees below crowded nodes, and give the tiles to compare from each level."""
-    while not members.isEmpty():
+    while not (members := materialize(members)).isEmpty():
         marked = _mark_probes(members, percent)
         nodes = marked.groupBy("node").agg(
             _parts(F.expr("if(probe, load, 0)")).alias("probe_parts"),
@@ -143,14 +160,16 @@ class _Join:
         nodes = members.groupBy("node").agg(_parts(F.col("load")).alias("parts"), F.count("*").alias("size"))
         placed = materialize(look_up(members, materialize(nodes.where("size > 1")), ["node"], ["vertex"]))
         sketches = self.texts.select("vertex", "n_shingles", "sketch")
+        crowded = materialize(placed.where("parts > 1").join(sketches, "vertex"))
 
-        tile = F.xxhash64("node", _random_part(F.col("parts")))
-        first_tiles = placed.join(sketches, "vertex").withColumns({"tile": tile, "component": F.col("vertex")})
-        found = connected_components(self.links(first_tiles))
+        dealt = placed.withColumn("part", _random_part(F.col("parts"))).drop("load", "size")
+        tile = "xxhash64(node, part) AS tile"
+        first_tiles = dealt.unionByName(_hubs(crowded)).selectExpr(tile, "vertex", "vertex AS component")
+        found = connected_components(self.links(first_tiles.join(sketches, "vertex")))
 
-        crowded = placed.where("parts > 1").join(sketches, "vertex").join(found, "vertex", "left")
-        crowded = crowded.selectExpr("node", "load", "coalesce(component, vertex) AS component", *sketches.columns)
-        if deeper_tiles := list(_descend(materialize(crowded), self.percent, branches)):
+        component = "coalesce(component, vertex) AS component"
+        crowded = crowded.join(found, "vertex", "left").selectExpr("node", "load", component, *sketches.columns)
+        if deeper_tiles := list(_descend(crowded, self.percent, branches)):
             found = connected_components(found.union(self.links(reduce(DataFrame.union, deeper_tiles))))
         return found
 

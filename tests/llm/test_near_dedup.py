@@ -64,7 +64,8 @@ def test_crowded_nodes_lose_no_link(spark, monkeypatch):
     assert rows_of(labels.drop("text_sha256")) == near_copies_by_hand(docs, 4)
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("edits", [1, 3], ids=["all alike", "alike only to the original"])
+def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch, edits):
     rng, compared, links = random.Random(4), [], near_dedup._Join.links
 
     def counted(join, tiles):
@@ -73,7 +74,7 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(near_dedup._Join, "links", counted)
     original = random_words(rng, 150)
-    docs = numbered(rng, [edited(rng, original, 1) for _ in range(4000)])
+    docs = numbered(rng, [original, *[edited(rng, original, edits) for _ in range(4000)]])
     assert near_dedup.label_near_copies(corpus(spark, docs)).where("kept").count() == 1
     assert sum(compared) <= 8 * len(docs) and max(compared) < 2 * near_dedup.LEAF_LOAD
 
