@@ -114,7 +114,7 @@ def text_function(
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The runs of rows with the same key, each as one batch. Far cheaper than a grouped map for tiny groups."""
+    """Each run of rows with the same key as one batch. For tiny groups, far cheaper than a grouped map."""
     begun = []
     for batch in batches:
         runs = run_offsets(batch[key].to_numpy())

@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from pumpcast.llm.arrays import (
@@ -219,8 +218,8 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     apart[[at for token in vocabulary.special if (at := fragments.index(token).as_py()) >= 0]] = True
     short = _merge_short(fragments.filter(~apart), vocabulary)
     others = [
-        [vocabulary.special[fragment]] if fragment in vocabulary.special else _merge_long(fragment, vocabulary)
-        for fragment in fragments.filter(apart).to_pylist()
+        [vocabulary.special[piece]] if piece in vocabulary.special else _merge_long(piece, vocabulary)
+        for piece in fragments.filter(apart).to_pylist()
     ]
     encoded = pa.concat_arrays([short, pa.array(others, short.type)])
     place = np.where(apart, len(short) + np.cumsum(apart), np.cumsum(~apart)) - 1

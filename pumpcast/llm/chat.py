@@ -176,7 +176,7 @@ def format_windows(
     if budget < 8 or not 0 <= history <= budget // 4:
         raise ValueError("the budget must be 8 tokens or more, and the history at most a quarter of it")
     spans = _spans(_placed_turns(conversations, count_tokens), budget, history)
-    marked = spans.withColumn("turns", F.transform("turns", lambda turn: turn.withField("text", _marked(turn))))
+    marked = spans.withColumn("turns", F.transform("turns", lambda t: t.withField("text", _marked(t))))
     return marked.select(
         "conv_id",
         "token_offset",

@@ -138,7 +138,7 @@ def count_grams(examples: DataFrame, order: int, text_col: str = "text", lang_co
         if held:
             yield from _summed(held).to_batches()
 
-    labelled = examples.select(F.col(lang_col).cast("string").alias("lang"), valid_text(text_col).alias("text"))
+    labelled = examples.select(F.col(lang_col).cast("string"), valid_text(text_col)).toDF("lang", "text")
     counts = labelled.where("lang IS NOT NULL").mapInArrow(count_longest, "lang string, gram long, n long")
     longest = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     tops = [1 << 8 * length for length in range(1, order + 2)]

@@ -107,7 +107,9 @@ def rake(
     tokens, probability, axes = F.col("tokens"), F.col("probability"), range(len(marginals))
     targets = [F.col("targets")[axis] for axis in axes]
     drawn = [_total(tokens * probability, axis) for axis in axes]
-    misses = [F.abs(drawn[axis] - targets[axis]) * F.try_divide(tokens, _total(tokens, axis)) for axis in axes]
+    # A value's miss is divided among its cells, so that a sum over all cells counts it once.
+    own_parts = [F.try_divide(tokens, _total(tokens, axis)) for axis in axes]
+    misses = [F.abs(drawn[axis] - targets[axis]) * own_parts[axis] for axis in axes]
     worst = F.array_max(F.array(*[F.sum(F.col("misses")[axis]) for axis in axes]))
     missed = float("inf")
     for swept in range(0, max_sweeps, _SWEEPS_PER_JOB):

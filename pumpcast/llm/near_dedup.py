@@ -114,14 +114,16 @@ def _descend(members: DataFrame, percent: int, branches: int) -> Iterator[DataFr
 
         # A tile is a part of the probes with any other part. The main component is in the later parts.
         probe_parts, other_parts = F.col("probe_parts"), F.col("other_parts")
-        own = F.when(F.col("probe"), _random_part(probe_parts)).otherwise(probe_parts + _random_part(other_parts))
+        among_others = probe_parts + _random_part(other_parts)
+        own = F.when(F.col("probe"), _random_part(probe_parts)).otherwise(among_others)
         partners = "explode(sequence(0L, probe_parts + if(probe, other_parts, 0) - 1)) AS partner"
         paired = planned.where(probe_parts > 0).withColumn("own", own).selectExpr("*", partners)
         yield paired.where("own != partner").selectExpr(
             "xxhash64(node, least(own, partner), greatest(own, partner)) AS tile", *members.columns
         )
 
-        choices = [F.pmod(F.xxhash64("node", F.lit(n)), F.lit(SKETCH_TOKENS // branches)) for n in range(branches)]
+        n_choices = F.lit(SKETCH_TOKENS // branches)
+        choices = [F.pmod(F.xxhash64("node", F.lit(n)), n_choices) for n in range(branches)]
         chosen = [_tokens("sketch", choice * branches + n) for n, choice in enumerate(choices)]
         children = F.array(*[F.xxhash64("node", F.lit(n), token) for n, token in enumerate(chosen)])
         branching = planned.where("branches AND NOT probe")
@@ -130,7 +132,7 @@ def _descend(members: DataFrame, percent: int, branches: int) -> Iterator[DataFr
 
 @dataclass(frozen=True)
 class _Join:
-    """One run of the join. ``bodies`` has every row's text, and ``texts`` one ``vertex`` per distinct text."""
+    """One run of the join. ``bodies`` has every row's text, and ``texts`` a ``vertex`` per distinct text."""
 
     bodies: DataFrame
     texts: DataFrame
@@ -148,11 +150,12 @@ class _Join:
         )
         wanted = self.texts.join(suspects, "vertex", "semi").select("origin", "vertex")
         fetched = self.bodies.join(broadcast_if_few(materialize(wanted)), "origin").select("vertex", "text")
+        confirm = partial(shingles.confirmed_links, width=self.shingle_words, percent=self.percent)
         return (
             suspects.join(fetched.dropDuplicates(["vertex"]), "vertex")
             .repartition("group")
             .sortWithinPartitions("group")
-            .mapInArrow(partial(shingles.confirmed_links, width=self.shingle_words, percent=self.percent), LINKS)
+            .mapInArrow(confirm, LINKS)
         )
 
     def components(self, branches: int) -> DataFrame:
@@ -168,7 +171,8 @@ class _Join:
         found = connected_components(self.links(first_tiles.join(sketches, "vertex")))
 
         component = "coalesce(component, vertex) AS component"
-        crowded = crowded.join(found, "vertex", "left").selectExpr("node", "load", component, *sketches.columns)
+        labelled = crowded.join(found, "vertex", "left")
+        crowded = labelled.selectExpr("node", "load", component, *sketches.columns)
         if deeper_tiles := list(_descend(crowded, self.percent, branches)):
             found = connected_components(found.union(self.links(reduce(DataFrame.union, deeper_tiles))))
         return found
@@ -210,7 +214,9 @@ def label_near_copies(
         *[F.first(name).alias(name) for name in ("n_shingles", "roots", "sketch", "load")],
     )
     texts = materialize(
-        texts.selectExpr("*", "struct(first.doc_id, text_sha256) AS origin", "monotonically_increasing_id() AS vertex")
+        texts.selectExpr(
+            "*", "struct(first.doc_id, text_sha256) AS origin", "monotonically_increasing_id() AS vertex"
+        )
     )
     found = _Join(bodies, texts, shingle_words, percent).components(branches)
 

@@ -116,7 +116,7 @@ def estimate_prior(features: Matrix, positive: np.ndarray, penalty: float) -> fl
         model = _descend(features, lambda scores, weights=weights: weights * (scores - positive), penalty)
         scores = np.where(learned, scores, model.scores(features))
     known, unlabelled = np.sort(scores[positive]), np.sort(scores[~positive])
-    known_above, unlabelled_above = (1 - np.searchsorted(side, known) / len(side) for side in (known, unlabelled))
+    known_above, unlabelled_above = (1 - np.searchsorted(s, known) / len(s) for s in (known, unlabelled))
     uncertainty = sum(np.sqrt(np.log(40) / (2 * len(side))) for side in (known, unlabelled))
     best = np.argmin((unlabelled_above + uncertainty) / known_above)
     return float(min(unlabelled_above[best] / known_above[best], 1))
@@ -125,7 +125,7 @@ def estimate_prior(features: Matrix, positive: np.ndarray, penalty: float) -> fl
 def draw_examples(
     positives: DataFrame, unlabelled: DataFrame, max_examples: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """About ``max_examples`` whole texts of each kind, or all if fewer: ``positive``, ``draw`` and ``text``."""
+    """About ``max_examples`` whole texts of each kind, or all if fewer: ``positive``, ``draw``, ``text``."""
 
     def drawn(docs: DataFrame, positive: bool) -> DataFrame:
         draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 53)) / (1 << 53)
@@ -139,8 +139,8 @@ def collect_examples(
     examples: DataFrame, describe: Callable[[pa.Array], pa.Array], described_type: str, max_examples: int
 ) -> tuple[pa.Array, np.ndarray]:
     """The descriptions of at most ``max_examples`` examples of each kind, and which ones are positive."""
-    described = examples.select("positive", "draw", text_function(describe, described_type)("text").alias("x"))
-    described = materialize(described)
-    kinds = [described.where(F.col("positive") == kind).orderBy("draw", "x") for kind in (True, False)]
+    description = text_function(describe, described_type)("text")
+    described = materialize(examples.select("positive", "draw", description.alias("description")))
+    kinds = [described.where(kind).orderBy("draw", "description") for kind in ("positive", "NOT positive")]
     table = pa.concat_tables([kind.limit(max_examples).toArrow() for kind in kinds])
-    return table["x"].combine_chunks(), table["positive"].to_numpy()
+    return table["description"].combine_chunks(), table["positive"].to_numpy()

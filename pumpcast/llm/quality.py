@@ -127,7 +127,9 @@ def fit(
     return QualityModel.of(described.flatten().to_numpy().reshape(-1, len(MEASURES)), positive)
 
 
-def score(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+def score(
+    docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
     """Add each whole text's quality from 0 to 1, replacing any column named ``score_col``.
 
     Null and empty texts are scored with every measure at 0, and equal texts score alike. Every row

@@ -110,7 +110,7 @@ def suspect_groups(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[
 
     def groups() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for tile in whole_groups(batches, "tile"):
-            vertex, component, size = (tile[name].to_numpy() for name in ("vertex", "component", "n_shingles"))
+            vertex, component, size = (tile[c].to_numpy() for c in ("vertex", "component", "n_shingles"))
             sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), "<u2").reshape(len(tile), -1)
             fitting = 100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size)
             left, right = np.nonzero(fitting & np.less.outer(component, component))
@@ -124,11 +124,12 @@ def suspect_groups(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[
 
 
 def confirmed_links(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare the full sets within each ``group``, and give one link per text instead of every similar pair."""
+    """Compare the full sets within each ``group``, and give one link per text, not every similar pair."""
 
     def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for group in whole_groups(batches, "group"):
-            vertex, shared = group["vertex"].to_numpy(), shared_shingles(group["text"].cast(pa.string()), width)
+            vertex = group["vertex"].to_numpy()
+            shared = shared_shingles(group["text"].cast(pa.string()), width)
             united = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
             linked = vertex[lowest_connected(len(group), *np.nonzero(100 * shared >= percent * united))]
             yield vertex[vertex != linked], linked[vertex != linked]

@@ -18,7 +18,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpcast.files import materialize
@@ -27,6 +27,8 @@ from pumpcast.llm.arrays import as_lists, list_parts, offsets_of, owners, ranges
 from pumpcast.llm.rows import free_name, valid_text
 from pumpcast.llm.window_index import reference_pairs
 
+_FACTORS = "origin struct<doc_id: long, text_hash: long>, start long, end long"
+
 
 class ReferenceIndex:
     """A suffix automaton: from state 0, ``moves`` can follow exactly the stretches of the reference."""
@@ -93,9 +95,10 @@ def _factor(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Record
         yield pa.record_batch(columns, ["origin", "start", "end"])
 
 
-def _origin(id_col: str, text_col: str):
+def _origin(id_col: str, text_col: str) -> Column:
     """Finds a row again: its id, and a hash that keeps apart the texts under one id."""
-    return F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(valid_text(text_col)).alias("text_hash"))
+    text_hash = F.xxhash64(valid_text(text_col))
+    return F.struct(F.col(id_col).cast("long").alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def _broadcast_if_short(stored: DataFrame, list_col: str) -> DataFrame:
@@ -108,7 +111,9 @@ def _passages(texts: DataFrame, pairs: DataFrame, width: int, block_words: int)
     sides = pairs.select("doc_id", "block").union(pairs.select("reference_id", "reference_block"))
     wanted = materialize(sides.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
     split = texts.join(_broadcast_if_short(wanted, "blocks"), "doc_id").select(
-        _origin("doc_id", "text").alias("origin"), "blocks", F.expr(r"regexp_extract_all(text, '\\S+', 0) AS words")
+        _origin("doc_id", "text").alias("origin"),
+        "blocks",
+        F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"),
     )
     passage = f"array_join(slice(words, block * {block_words} + 1, {block_words + width - 1}), ' ')"
     cut = f"inline(transform(blocks, block -> struct(block, {passage} AS passage)))"
@@ -133,16 +138,17 @@ def duplicate_spans(
     pairs = materialize(reference_pairs(texts, window_words, block_words))
     # Both joins below read this one shuffle, in which repeated rows also fall away.
     passages = _passages(texts, pairs, window_words, block_words).repartition("doc_id", "block").distinct()
-    references = passages.selectExpr("doc_id AS reference_id", "block AS reference_block", "passage AS reference")
+    references = passages.drop("origin").toDF("reference_id", "reference_block", "reference")
     factors = (
         pairs.join(passages, ["doc_id", "block"])
         .join(references, ["reference_id", "reference_block"])
         .selectExpr("origin", f"block * {block_words} AS first_word", "passage", "reference")
-        .mapInArrow(partial(_factor, width=window_words), f"origin {dict(passages.dtypes)['origin']}, start long, end long")
+        .mapInArrow(partial(_factor, width=window_words), _FACTORS)
     )
     in_order = Window.partitionBy("origin").orderBy("start", "end")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = factors.withColumn("gap", F.col("start") > covered_to).withColumn("span", F.count_if("gap").over(in_order))
+    gaps = factors.withColumn("gap", F.col("start") > covered_to)
+    gaps = gaps.withColumn("span", F.count_if("gap").over(in_order))
     merged = gaps.groupBy("origin", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     spans = F.sort_array(F.collect_list(F.struct("start", "end")))
     return materialize(merged.groupBy("origin").agg(spans.alias("spans")))
@@ -179,7 +185,8 @@ def remove_duplicate_spans(
     """
     origin, found, cut = (free_name(docs, name) for name in ("origin", "found", "cut"))
     spans = duplicate_spans(docs, window_words, block_words, id_col, text_col).toDF(origin, found)
-    marked = docs.withColumn(origin, _origin(id_col, text_col)).join(_broadcast_if_short(spans, found), origin, "left")
+    keyed = docs.withColumn(origin, _origin(id_col, text_col))
+    marked = keyed.join(_broadcast_if_short(spans, found), origin, "left")
     cut_out = text_function(_cut_out, "n_words long, n_removed long, kept_text string")
     cleaned = marked.withColumn(cut, cut_out(valid_text(text_col), found))
     added = {name: F.col(cut)[name] for name in ("n_words", "n_removed", "kept_text")}

@@ -50,7 +50,7 @@ def _traverse(weights: np.ndarray, postings: np.ndarray) -> np.ndarray:
 def competitive_rows(
     queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, row and score of every pair above its query's threshold. ``postings`` has a line per term."""
+    """The query, row and score of all pairs above the query's threshold. ``postings`` has a line per term."""
     bounds = np.maximum(queries * postings.max(axis=1), queries * postings.min(axis=1)).clip(0)
     weakest_first = np.argsort(bounds, axis=1)
     reach = np.take_along_axis(bounds, weakest_first, axis=1).cumsum(axis=1)
@@ -65,7 +65,8 @@ def competitive_rows(
     score, unprobed, found = partial[query, row], n_weak[query], []
     while True:
         competitive = score > needed[query, unprobed]
-        done, going = np.flatnonzero(competitive & (unprobed == 0)), np.flatnonzero(competitive & (unprobed > 0))
+        done = np.flatnonzero(competitive & (unprobed == 0))
+        going = np.flatnonzero(competitive & (unprobed > 0))
         found.append((query[done], row[done], score[done]))
         if not len(going):
             return tuple(map(np.concatenate, zip(*found)))

@@ -37,7 +37,7 @@ from pumpcast.llm.rows import valid_text
 # A word's beginnings of these many letters are terms too, so that its other forms are recognised.
 _STEM_LETTERS = (4, 6)
 # ASCII characters other than letters and digits separate words; these others are trimmed off them.
-_SEPARATED = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
+_SEPARATED = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
 _PUNCTUATION = "“”„‘’«»…–—¡¿"
 # A term is a feature if its surplus among confirmed texts is this many standard errors.
 _MIN_SURPLUS = 2.5
@@ -52,7 +52,7 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     words = Words.of(as_binary(_SEPARATED.take(data), offsets).view(pa.string()))
     whole = pc.utf8_lower(pc.utf8_trim(words.distinct, _PUNCTUATION))
     forms = map(number_values, [whole, *[pc.utf8_slice_codeunits(whole, 0, n) for n in _STEM_LETTERS]])
-    terms = [hash_texts(distinct).view(np.int64)[numbers] ^ kind for kind, (numbers, distinct) in enumerate(forms)]
+    terms = [hash_texts(form).view(np.int64)[numbers] ^ kind for kind, (numbers, form) in enumerate(forms)]
     return words, np.stack(terms)
 
 
@@ -66,7 +66,7 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 by_word = numbers.reshape(terms.shape)[:, words.ids]
                 rows = np.tile(owners(words.offsets), len(terms))
                 holders = np.bincount(distinct_per_row(by_word.ravel(), rows, len(texts))[0])
-                yield pa.record_batch([distinct, holders * positive, holders], ["term", "confirmed", "holders"])
+                yield pa.record_batch({"term": distinct, "confirmed": holders * positive, "holders": holders})
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
@@ -94,7 +94,8 @@ def _describe(texts: pa.Array, vocabulary: pd.Index) -> pa.ListArray:
     rows = owners(words.offsets)[positions]
     columns, offsets, counts = distinct_per_row(by_word[kinds, positions], rows, len(texts))
     values = np.sqrt(100 * counts / (100 + np.diff(words.offsets)[owners(offsets)]))
-    entries = pa.StructArray.from_arrays([columns.astype(np.int32), values.astype(np.float32)], ["column", "value"])
+    parts = [columns.astype(np.int32), values.astype(np.float32)]
+    entries = pa.StructArray.from_arrays(parts, ["column", "value"])
     return as_lists(entries, offsets)
 
 
@@ -140,7 +141,9 @@ def fit(
     return ToxicityModel(vocabulary, classifier)
 
 
-def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+def score(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
     """Add each whole text's toxicity from 0 to 1, replacing any column named ``score_col``.
 
     Null and empty texts score like any text without a telling term, and equal texts score alike.

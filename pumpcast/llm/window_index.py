@@ -60,11 +60,12 @@ def _windows(ids: np.ndarray, texts: pa.Array, width: int, block_words: int) ->
     words = Words.of(texts)
     counts = (np.diff(words.offsets) - width + 1).clip(0)
     prints = gram_hashes(words.hashes(), width)[ranges(words.offsets[:-1], counts)]
-    return np.stack([prints.view(np.int64), np.repeat(ids, counts), ranges(0 * counts, counts) // block_words])
+    blocks = ranges(np.zeros_like(counts), counts) // block_words
+    return np.stack([prints.view(np.int64), np.repeat(ids, counts), blocks])
 
 
 def _resolve(windows: np.ndarray, *known_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each fingerprint's blocks in its earliest document, and the distinct pairs of a later block with one."""
+    """Each fingerprint's blocks in its earliest document, and the distinct pairs of later blocks with one."""
     prints, docs, blocks = windows
     numbers, prints = pd.factorize(prints)
     first_doc, first_block = np.full((2, len(prints)), np.iinfo(np.int64).max)
@@ -91,8 +92,9 @@ def _send(windows: np.ndarray, pairs: np.ndarray, hop: _Hop) -> pa.Table:
         order = np.argsort(bucket, kind="stable")
         runs = run_offsets(bucket[order])
         for start, end in zip(runs, runs[1:]):
-            packets[lane * hop.buckets + int(bucket[order[start]])][name] = _packed(lines[:, order[start:end]])
-    return pa.Table.from_pylist([{"receiver": to, **packet} for to, packet in packets.items()], _PACKET_SCHEMA)
+            receiver = lane * hop.buckets + int(bucket[order[start]])
+            packets[receiver] |= {"receiver": receiver, name: _packed(lines[:, order[start:end]])}
+    return pa.Table.from_pylist(list(packets.values()), _PACKET_SCHEMA)
 
 
 def _receive(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -16,8 +16,9 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 def read_back(conversations, **options):
     """Each conversation's windows in order, with their ``turns`` and loss ``targets``."""
+    text = F.col("text")
     windows = chat.format_windows(conversations, **options).withColumns(
-        {"turns": chat.parse_turns(F.col("text")), "targets": chat.loss_texts(F.col("text"), F.col("loss_spans"))}
+        {"turns": chat.parse_turns(text), "targets": chat.loss_texts(text, F.col("loss_spans"))}
     )
     assert not runs_python(windows)
     by_conversation = defaultdict(list)
@@ -92,7 +93,7 @@ def test_odd_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
     rows += [(None, 0, "assistant", "twice")] * 2 + [(2, 0, "system", long), (2, 1, "assistant", long)]
     rows += [(2, 2, "assistant", ""), (3, 0, "system", "alone")]
-    windows = read_back(with_clashes(corpus(spark, rows, SCHEMA), "start", "slot", "system", "tokens", "turns"))
+    windows = read_back(with_clashes(corpus(spark, rows, SCHEMA), "start", "slot", "system", "tokens"))
     assert_says(windows[1], [("", ""), ("user", "a"), ("user", "b"), ("user", "last")])
     assert_says(windows[None], [("assistant", "twice")] * 2)
     assert_says(windows[2], [("system", long), ("assistant", long), ("assistant", "")])

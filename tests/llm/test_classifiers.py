@@ -21,7 +21,8 @@ def two_clouds(prior, count=2000, features=5):
     rng = np.random.default_rng(1)
     known = np.arange(2 * count) < count
     truth = known | (rng.random(2 * count) < prior)
-    return rng.normal(size=(2 * count, features)) + np.outer(truth - 0.5, 6 * np.eye(features)[0]), known, truth
+    centres = np.outer(truth - 0.5, 6 * np.eye(features)[0])
+    return rng.normal(size=(2 * count, features)) + centres, known, truth
 
 
 @pytest.mark.parametrize("prior", [0.1, 0.5, 0.85])
@@ -109,4 +110,5 @@ def test_held_out_labels_are_predicted_and_never_learned(
     labels.loc[is_held_out(labels.doc_id), label] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
     pd.DataFrame(documents).to_parquet(tmp_path / "documents.parquet")
-    np.testing.assert_allclose(query(spark, str(tmp_path)).toPandas().sort_values("doc_id").score, scores.score)
+    again = query(spark, str(tmp_path)).toPandas().sort_values("doc_id")
+    np.testing.assert_allclose(again.score, scores.score)

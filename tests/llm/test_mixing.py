@@ -60,7 +60,8 @@ def test_the_draw_has_the_target_shares_however_the_rows_are_dealt(docs):
     assert not runs_python(drawn)
     assert sample.tokens.sum() == pytest.approx(0.3 * docs.agg(F.sum("tokens")).first()[0], rel=0.03)
     for column, shares in [("source", [0.5, 0.25, 0.25]), ("lang", [0.6, 0.4])]:
-        assert list(sample.groupby(column).tokens.sum() / sample.tokens.sum()) == pytest.approx(shares, abs=0.015)
+        achieved = sample.groupby(column).tokens.sum() / sample.tokens.sum()
+        assert list(achieved) == pytest.approx(shares, abs=0.015)
     again = mixing.mix(docs.repartition(5), MARGINALS, "tokens", 0.3).toPandas()
     assert set(again.doc_id) == set(sample.doc_id)
 
@@ -86,7 +87,8 @@ def test_odd_rows_without_broadcasts(spark, monkeypatch):
 
 def test_words_and_topics(spark):
     texts = corpus(spark, enumerate([None, "", " a\tcat\n", "a dog and a cat", "Dog"]))
-    described = texts.select(mixing.word_count(), mixing.keyword_topic({"dogs": ["dog", "pup"], "cats": ["cat"]}))
+    topic = mixing.keyword_topic({"dogs": ["dog", "pup"], "cats": ["cat"]})
+    described = texts.select(mixing.word_count(), topic)
     expected = [(0, "general"), (0, "general"), (2, "cats"), (5, "dogs"), (1, "general")]
     assert list(map(tuple, described.collect())) == expected
 

@@ -10,7 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpcast.llm import components, near_dedup, queries, rows, shingles
-from tests.llm.corpora import corpus, lowest_by_hand, near_copies_by_hand, random_words, shingle_set, with_clashes
+from tests.llm.corpora import (
+    corpus,
+    lowest_by_hand,
+    near_copies_by_hand,
+    random_words,
+    shingle_set,
+    with_clashes,
+)
 from tests.support import rows_of
 
 
@@ -31,7 +38,8 @@ def test_sizes_and_intersections_are_exact(monkeypatch):
     texts = ["".join(rng.choices("aAbÉé  \t\x0b\xa0", k=rng.randrange(40))) for _ in range(150)]
     sets = [shingle_set(text, 3) for text in texts]
     assert shingles.shared_shingles(pa.array(texts), 3).tolist() == [[len(a & b) for a in sets] for b in sets]
-    assert shingles.sketch_texts(pa.array(texts), 3, 2).field("n_shingles").to_pylist() == list(map(len, sets))
+    sizes = shingles.sketch_texts(pa.array(texts), 3, 2).field("n_shingles")
+    assert sizes.to_pylist() == list(map(len, sets))
 
 
 def test_more_trees_are_grown_for_more_recall():
@@ -82,7 +90,7 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch, edit
 def test_odd_rows_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", -1)
     long = " ".join(random_words(random.Random(5), 200_000))
-    docs = [(1, None), (2, ""), (3, " \n"), (None, "a b"), (4, "A  b"), (None, "no id"), (5, "twice"), (5, "twice")]
+    docs = [(1, None), (2, ""), (3, " \n"), (None, "a b"), (4, "A  b"), (None, "no id"), *[(5, "twice")] * 2]
     docs += [(5, "another text"), (7, long), (6, long + " more")]
     clashing = with_clashes(corpus(spark, docs), "vertex", "node", "kept", "row_key", "set")
     kept = near_dedup.drop_near_copies(clashing)
@@ -109,6 +117,8 @@ def test_components_of_a_chain_a_star_and_random_links(spark, monkeypatch, links
 
 def test_query_matches_comparing_every_pair(spark, corpus_folder, documents):
     result = queries.near_copies(spark, corpus_folder)
-    assert result.schema.simpleString() == "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean>"
+    assert result.schema.simpleString() == (
+        "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean>"
+    )
     assert rows_of(result) == near_copies_by_hand([(doc["doc_id"], doc["text"]) for doc in documents], 4)
     assert not result.where(~F.col("kept")).isEmpty()

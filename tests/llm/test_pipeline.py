@@ -32,7 +32,8 @@ def test_every_stages_decisions_take_effect(spark, corpus_folder, monkeypatch):
     tokenized = corpus_pipeline.run(spark, corpus_folder).toPandas()
     raw, clean, distinct, unlike, mixed = given
     for before, after in zip(given, given[1:]):
-        assert list(after.columns) == list(raw.columns) and len(after.merge(before)) == len(after) < len(before)
+        assert list(after.columns) == list(raw.columns)
+        assert len(after.merge(before)) == len(after) < len(before)
 
     labels = pd.read_parquet(f"{corpus_folder}/labels.parquet")
     kept_share = labels.doc_id.isin(clean.doc_id).groupby(labels.toxic).mean()

@@ -32,7 +32,8 @@ def cleaned_by_hand(docs, width):
     def cleaned(doc_id, text):
         words = words_of(text)
         gone = covered(words, width, lambda window: doc_id is not None and first[window] < doc_id)
-        return doc_id, len(words), len(gone), " ".join(word for at, word in enumerate(words) if at not in gone)
+        kept = [word for at, word in enumerate(words) if at not in gone]
+        return doc_id, len(words), len(gone), " ".join(kept)
 
     return Counter(cleaned(*doc) for doc in docs)
 
@@ -82,7 +83,8 @@ def test_a_passage_in_every_document_has_many_references(spark):
 def test_odd_rows_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", -1)
     long = " ".join(random_words(random.Random(2), 150_000))
-    docs = [(1, None), (2, ""), (None, "a b c d e f"), (3, "a b c a b c"), (3, "a b c"), (4, "d e f\ta\nb  c A b c")]
+    docs = [(1, None), (2, ""), (None, "a b c d e f"), (3, "a b c a b c"), (3, "a b c")]
+    docs += [(4, "d e f\ta\nb  c A b c")]
     docs += [(5, "z a b c"), (5, "z a b c"), (5, "a b c\xa0d e f"), (6, long), (7, f"new {long} end")]
     clashing = with_clashes(corpus(spark, docs), "origin", "found", "cut", "spans")
     cleaned = substring_dedup.remove_duplicate_spans(clashing, window_words=3)

@@ -40,7 +40,7 @@ def test_pruning_loses_no_row_above_the_threshold(size):
 def test_shards_and_blocks_merge_to_the_exact_answer_with_ties(spark, monkeypatch, skip_own):
     monkeypatch.setattr(top_k, "_RUN_ROWS", 16)
     rng = random.Random(1)
-    rows = [(at - 99, [2, 1, 0] if at % 3 == 0 else [rng.randint(-3, 3) for _ in range(6)]) for at in range(900)]
+    rows = [(at - 99, [rng.randint(-3, 3) for _ in range(6)] if at % 3 else [2, 1, 0]) for at in range(900)]
     asked = [*rows[::25], (5000, [0] * 6), (5001, [-1] * 9)]
     sides = corpus(spark, asked, SCHEMA), corpus(spark, rows, SCHEMA)
     found = top_k.search(*sides, k=5, skip_own=skip_own, shard_rows=200, block_queries=10)
@@ -51,7 +51,8 @@ def test_odd_rows(spark):
     usable = [(1, [1, 2]), (1, [-5, 0]), (2, []), (3, [4] * 5000)]
     odd = [*usable, (1, [1, 2]), (None, [9, 9]), (4, None), (5, [9, None])]
     vectors, empty = with_clashes(corpus(spark, odd, SCHEMA), "id", "key", "shard"), corpus(spark, [], SCHEMA)
-    assert rows_of(top_k.search(vectors, vectors, 10, skip_own=True)) == searched_by_hand(usable, usable, 10, True)
+    found = top_k.search(vectors, vectors, 10, skip_own=True)
+    assert rows_of(found) == searched_by_hand(usable, usable, 10, True)
     assert top_k.search(vectors, empty, 3).collect() == top_k.search(empty, vectors, 3).collect() == []
 
 
