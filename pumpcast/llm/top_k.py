@@ -21,9 +21,7 @@ from pumpcast.files import materialize
 from pumpcast.llm.arrays import list_parts, owners
 
 _RUN_ROWS = 512
-# Below every score, since squared lengths are below ``_MAX_SQUARED_LENGTH``.
-_NO_SCORE = -(1 << 62)
-_MAX_SQUARED_LENGTH = 2.0**56
+_NO_SCORE = np.iinfo(np.int64).min
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -51,6 +49,11 @@ def competitive_rows(
     queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query, row and score of all pairs above the query's threshold. ``postings`` has a line per term."""
+    if (np.abs(queries.astype(float)) @ np.abs(postings.astype(float)).max(axis=1)).max() < 2.0**61:
+        thresholds = thresholds.clip(-(1 << 62))
+    else:
+        # Bounds this large could overflow even where the scores don't, so Python's integers stand in.
+        queries, postings, thresholds = (values.astype(object) for values in (queries, postings, thresholds))
     bounds = np.maximum(queries * postings.max(axis=1), queries * postings.min(axis=1)).clip(0)
     weakest_first = np.argsort(bounds, axis=1)
     reach = np.take_along_axis(bounds, weakest_first, axis=1).cumsum(axis=1)
@@ -58,7 +61,7 @@ def competitive_rows(
     np.put_along_axis(essential, weakest_first, reach > thresholds[:, None], axis=1)
     n_weak = (~essential).sum(axis=1)
     # With its ``n`` weakest terms still to be probed, a row must have more than ``needed[query, n]``.
-    needed = thresholds[:, None] - np.pad(reach, ((0, 0), (1, 0)))
+    needed = thresholds[:, None] - np.insert(reach, 0, 0, axis=1)
 
     partial = _traverse(queries * essential, postings)
     query, row = np.nonzero(partial > needed[np.arange(len(queries)), n_weak, None])
@@ -87,9 +90,9 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, terms: int, skip_own
         query, row, score = competitive_rows(queries, postings, best_scores[k - 1 :: k])
         if skip_own:
             score[row_ids[start + row] == query_ids[query]] = _NO_SCORE
-        query, score = np.append(asker, query), np.append(best_scores, score)
+        query, score = np.append(asker, query), np.append(best_scores, score.astype(np.int64))
         ids = np.append(best_ids, row_ids[start + row])
-        order = np.lexsort((ids, -score, query))
+        order = np.lexsort((ids, ~score, query))
         best = order[np.searchsorted(query[order], asker) + np.tile(np.arange(k), n_queries)]
         best_scores, best_ids = score[best], ids[best]
     found = [query_ids[asker], block["key"].take(asker), best_ids, best_scores]
@@ -101,10 +104,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, i
     named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     whole = named.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").distinct()
     stored = materialize(whole.withColumn("key", F.xxhash64("id", "vector")))
-    squared_length = F.expr("aggregate(vector, 0d, (total, x) -> total + double(x) * x)")
-    count, terms, longest = stored.agg(F.count("*"), F.max(F.size("vector")), F.max(squared_length)).first()
-    if count and longest >= _MAX_SQUARED_LENGTH:
-        raise ValueError("scores of vectors this long may not fit 64 bits; use a smaller scale")
+    count, terms = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
     return stored, count, terms or 0
 
 
@@ -124,6 +124,7 @@ def search(
     With ``skip_own`` a query doesn't find rows with its own id. A row with a null id, vector or
     component takes no part. Repeated rows count once, while different vectors under one id are
     separate rows and separate queries. Other columns are ignored, and an empty side gives no result.
+    A score too large for 64 bits fails the job rather than wrapping around.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

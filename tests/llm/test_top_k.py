@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pumpcast.llm import queries, queries_sql, top_k
@@ -56,10 +57,12 @@ def test_odd_rows(spark):
     assert top_k.search(vectors, empty, 3).collect() == top_k.search(empty, vectors, 3).collect() == []
 
 
-def test_scores_that_could_overflow_are_refused(spark):
-    huge = corpus(spark, [(1, [1 << 40])], SCHEMA)
-    with pytest.raises(ValueError, match="64 bits"):
-        top_k.search(huge, huge, 1)
+def test_huge_components_are_exact_as_long_as_the_scores_fit(spark):
+    huge = [(1, [1 << 62, 3]), (2, [1, 1 << 60]), (3, [-1, (1 << 2) + 1]), (4, [0, -7])]
+    found = top_k.search(*[corpus(spark, huge, SCHEMA)] * 2, k=3, skip_own=True)
+    assert rows_of(found) == searched_by_hand(huge, huge, 3, True)
+    with pytest.raises(PythonException, match="OverflowError"):
+        top_k.search(*[corpus(spark, huge, SCHEMA)] * 2, k=3).collect()
 
 
 def test_only_finite_vectors_are_quantized(spark):
