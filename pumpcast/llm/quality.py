@@ -95,14 +95,6 @@ class QualityModel:
     classifier: LinearModel
     prior: float
 
-    @classmethod
-    def of(cls, measures: np.ndarray, trusted: np.ndarray) -> QualityModel:
-        web = measures[~trusted]
-        steps = np.quantile(web if len(web) else np.zeros((1, len(MEASURES))), _QUANTILES, axis=0)
-        features = _features(measures, steps)
-        prior = pu_learning.estimate_prior(features, trusted, _PRIOR_PENALTY)
-        return cls(steps, pu_learning.fit_non_negative(features, trusted, prior, _PENALTY), prior)
-
     def scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.classifier.scores(_features(measure(texts), self.steps)))
 
@@ -124,7 +116,12 @@ def fit(
 
     examples = pu_learning.draw_examples(trusted, unlabelled, max_examples, id_col, text_col)
     described, positive = pu_learning.collect_examples(examples, describe, "array<double>", max_examples)
-    return QualityModel.of(described.flatten().to_numpy().reshape(-1, len(MEASURES)), positive)
+    measures = described.flatten().to_numpy().reshape(-1, len(MEASURES))
+    web = measures[~positive]
+    steps = np.quantile(web if len(web) else np.zeros((1, len(MEASURES))), _QUANTILES, axis=0)
+    features = _features(measures, steps)
+    prior = pu_learning.estimate_prior(features, positive, _PRIOR_PENALTY)
+    return QualityModel(steps, pu_learning.fit_non_negative(features, positive, prior, _PENALTY), prior)
 
 
 def score(

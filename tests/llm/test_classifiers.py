@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import pickle
 import random
 from zlib import crc32
 
@@ -9,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from pumpcast.llm import pu_learning, quality, queries, toxicity
 from tests.llm.corpora import corpus, random_words, with_clashes
@@ -16,6 +19,14 @@ from tests.llm.corpora import corpus, random_words, with_clashes
 QUERIES = [(queries.toxicity_scores, "toxic", 5, 0, 0.5), (queries.quality_scores, "quality", 4, 2, 0.7)]
 
 
+class WithoutThePackage(pickle.Unpickler):
+    """Loads objects as an executor would on which this package isn't installed."""
+
+    def find_class(self, module, name):
+        assert not module.startswith("pumpcast"), f"{module}.{name} would have to be installed"
+        return super().find_class(module, name)
+
+
 def two_clouds(prior, count=2000, features=5):
     """Features, whether a row is a known positive, and whether it truly is one."""
     rng = np.random.default_rng(1)
@@ -73,6 +84,7 @@ def test_odd_rows(spark, operator):
     unlabelled = with_clashes(unlabelled, "positive", "draw", "score")
     prior = [0.4] if operator is toxicity else []
     model = operator.fit(positives, unlabelled, *prior)
+    WithoutThePackage(io.BytesIO(cloudpickle.dumps(model))).load()
 
     fresh = [*odd, (4, made_up(True)), (5, made_up(False)), (6, made_up(operator is toxicity, 500_000))]
     docs = with_clashes(corpus(spark, fresh), "score")
