@@ -56,18 +56,26 @@ class LinearModel:
         return 0.5 + 0.5 * np.tanh((features @ self.weights + self.bias) / 2)
 
 
-def _descend(
-    features: Matrix, slopes: Callable[[np.ndarray], np.ndarray], penalty: float, step_size: float = 0.1
-) -> LinearModel:
+@dataclass(frozen=True)
+class Learning:
+    """The ``penalty`` on squared weights, the first step's size, and the lowest value a weight may take."""
+
+    penalty: float
+    step_size: float = 0.1
+    min_weight: float = -np.inf
+
+
+def _descend(features: Matrix, slopes: Callable[[np.ndarray], np.ndarray], learning: Learning) -> LinearModel:
     """Adam with a falling step size. ``slopes`` gives, for the scores, the loss's slope in each row's sum."""
     parameters, mean, square = np.zeros((3, features.shape[1] + 1))
     for step in range(1, _STEPS + 1):
         by_row = slopes(LinearModel(parameters[:-1], parameters[-1]).scores(features))
-        gradient = np.append(by_row @ features + penalty * parameters[:-1], by_row.sum())
+        gradient = np.append(by_row @ features + learning.penalty * parameters[:-1], by_row.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        parameters -= step_size * (1 - step / _STEPS) * direction
+        parameters -= learning.step_size * (1 - step / _STEPS) * direction
+        parameters[:-1] = parameters[:-1].clip(learning.min_weight)
     return LinearModel(parameters[:-1], float(parameters[-1]))
 
 
@@ -77,12 +85,7 @@ def risks(scores: np.ndarray, positive: np.ndarray, prior: float) -> tuple[float
 
 
 def fit_non_negative(
-    features: Matrix,
-    positive: np.ndarray,
-    prior: float,
-    penalty: float,
-    miss_cost: float = 1.0,
-    step_size: float = 0.1,
+    features: Matrix, positive: np.ndarray, prior: float, learning: Learning, miss_cost: float = 1.0
 ) -> LinearModel:
     """Minimise the non-negative risk, in which a missed positive costs ``miss_cost`` false alarms.
 
@@ -98,10 +101,10 @@ def fit_non_negative(
         overfitted = risks(scores, positive, prior)[1] < 0
         return scores * (1 - scores) * (-in_negative_risk if overfitted else in_whole_risk)
 
-    return _descend(features, slopes, penalty, step_size)
+    return _descend(features, slopes, learning)
 
 
-def estimate_prior(features: Matrix, positive: np.ndarray, penalty: float) -> float:
+def estimate_prior(features: Matrix, positive: np.ndarray, learning: Learning) -> float:
     """The share of positives among the unlabelled rows, by best-bin estimation (Garg et al., 2021).
 
     Each half of the rows is ranked by a model that tells positive from unlabelled in the other half.
@@ -113,7 +116,7 @@ def estimate_prior(features: Matrix, positive: np.ndarray, penalty: float) -> fl
         return 0.5
     for learned in (first_half, ~first_half):
         weights = learned / np.where(positive, positive.sum(), (~positive).sum())
-        model = _descend(features, lambda scores, weights=weights: weights * (scores - positive), penalty)
+        model = _descend(features, lambda scores, weights=weights: weights * (scores - positive), learning)
         scores = np.where(learned, scores, model.scores(features))
     known, unlabelled = np.sort(scores[positive]), np.sort(scores[~positive])
     known_above, unlabelled_above = (1 - np.searchsorted(s, known) / len(s) for s in (known, unlabelled))

@@ -26,7 +26,7 @@ from pumpcast.llm.arrays import (
     reduce_rows,
     text_function,
 )
-from pumpcast.llm.pu_learning import LinearModel
+from pumpcast.llm.pu_learning import Learning, LinearModel
 from pumpcast.llm.rows import valid_text
 
 _KINDS_OF_CHARACTER = {
@@ -48,7 +48,6 @@ MEASURES = (
 )
 # Most steps are at the ends, where the bad texts lie.
 _QUANTILES = (0.01, 0.02, 0.04, 0.07, 0.1, 0.2, 0.5, 0.8, 0.85, 0.88, 0.9, 0.92, 0.94, 0.96, 0.98, 0.99)
-_PENALTY, _PRIOR_PENALTY = 1e-3, 1e-2
 
 
 def measure(texts: pa.Array) -> np.ndarray:
@@ -120,8 +119,9 @@ def fit(
     web = measures[~positive]
     steps = np.quantile(web if len(web) else np.zeros((1, len(MEASURES))), _QUANTILES, axis=0)
     features = _features(measures, steps)
-    prior = pu_learning.estimate_prior(features, positive, _PRIOR_PENALTY)
-    return QualityModel(steps, pu_learning.fit_non_negative(features, positive, prior, _PENALTY), prior)
+    prior = pu_learning.estimate_prior(features, positive, Learning(penalty=1e-2))
+    classifier = pu_learning.fit_non_negative(features, positive, prior, Learning(penalty=1e-3))
+    return QualityModel(steps, classifier, prior)
 
 
 def score(

@@ -31,7 +31,7 @@ from pumpcast.llm.arrays import (
     slices,
     text_function,
 )
-from pumpcast.llm.pu_learning import LinearModel, SparseRows
+from pumpcast.llm.pu_learning import Learning, LinearModel, SparseRows
 from pumpcast.llm.rows import valid_text
 
 # A word's beginnings of these many letters are terms too, so that its other forms are recognised.
@@ -42,7 +42,9 @@ _PUNCTUATION = "“”„‘’«»…–—¡¿"
 # A term is a feature if its surplus among confirmed texts is this many standard errors.
 _MIN_SURPLUS = 2.5
 # Toxic texts are few. If missing one cost no more than a false alarm, rare kinds would be given up.
-_LEARNING = {"penalty": 1e-5, "miss_cost": 4.0, "step_size": 0.3}
+_MISS_COST = 4.0
+# No term may lower a score, so harmless words can't be used to hide abuse.
+_LEARNING = Learning(penalty=1e-5, step_size=0.3, min_weight=0.0)
 _FEATURES = "array<struct<column: int, value: float>>"
 
 
@@ -69,8 +71,12 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch({"term": distinct, "confirmed": holders * positive, "holders": holders})
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
-    """The terms with the clearest surplus among confirmed texts, by likelihood ratio. Copies count once."""
+def _telling_terms(examples: DataFrame, prior: float, max_terms: int) -> pd.Index:
+    """The terms with the clearest surplus among confirmed texts, by likelihood ratio. Copies count once.
+
+    A term that only toxic texts hold is ``1 / prior`` times as common among the confirmed ones. A term
+    must reach the root of that, since in a large sample even a trifling surplus is clear.
+    """
     different = examples.select("positive", "text").distinct()
     (share,) = examples.agg(F.avg(F.col("positive").cast("int"))).first()
     if share in (None, 0, 1):
@@ -82,7 +88,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
         for seen, expected in [(confirmed, share), (holders - confirmed, 1 - share)]
     )
     surplus = F.signum(confirmed - share * holders) * F.sqrt(F.abs(evidence))
-    telling = counts.groupBy("term").agg(surplus.alias("surplus")).where(F.col("surplus") >= _MIN_SURPLUS)
+    is_large = confirmed / share * prior**0.5 >= (holders - confirmed) / (1 - share)
+    rated = counts.groupBy("term").agg(F.when(is_large, surplus).alias("surplus"))
+    telling = rated.where(F.col("surplus") >= _MIN_SURPLUS)
     return pd.Index(telling.orderBy(F.desc("surplus"), "term").limit(max_terms).toArrow()["term"].to_numpy())
 
 
@@ -133,11 +141,12 @@ def fit(
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share from 0 to 1")
     examples = pu_learning.draw_examples(confirmed, unlabelled, max_examples, id_col, text_col)
-    vocabulary = _telling_terms(examples, max_terms)
+    vocabulary = _telling_terms(examples, prior, max_terms)
     described, positive = pu_learning.collect_examples(
         examples, lambda texts: _describe(texts, vocabulary), _FEATURES, max_examples
     )
-    classifier = pu_learning.fit_non_negative(_matrix(described, vocabulary), positive, prior, **_LEARNING)
+    features = _matrix(described, vocabulary)
+    classifier = pu_learning.fit_non_negative(features, positive, prior, _LEARNING, _MISS_COST)
     return ToxicityModel(vocabulary, classifier)
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark import cloudpickle
 
 from pumpcast.llm import pu_learning, quality, queries, toxicity
+from pumpcast.llm.pu_learning import Learning
 from tests.llm.corpora import corpus, random_words, with_clashes
 
 QUERIES = [(queries.toxicity_scores, "toxic", 5, 0, 0.5), (queries.quality_scores, "quality", 4, 2, 0.7)]
@@ -39,18 +40,27 @@ def two_clouds(prior, count=2000, features=5):
 @pytest.mark.parametrize("prior", [0.1, 0.5, 0.85])
 def test_the_prior_and_the_classes_are_recovered(prior):
     features, known, truth = two_clouds(prior)
-    estimate = pu_learning.estimate_prior(features, known, 1e-3)
+    estimate = pu_learning.estimate_prior(features, known, Learning(1e-3))
     assert estimate == pytest.approx(prior, abs=0.04)
-    scores = pu_learning.fit_non_negative(features, known, estimate, 1e-3).scores(features)
+    scores = pu_learning.fit_non_negative(features, known, estimate, Learning(1e-3)).scores(features)
     assert np.mean((scores >= 0.5) == truth) > 0.98
 
 
 def test_a_model_that_could_memorise_keeps_its_risk_from_going_negative():
     features, known, _ = two_clouds(0.5, count=50, features=400)
-    scores = pu_learning.fit_non_negative(features, known, 0.5, 1e-4, step_size=0.01).scores(features)
+    scores = pu_learning.fit_non_negative(features, known, 0.5, Learning(1e-4, 0.01)).scores(features)
     assert pu_learning.risks(scores, known, 0.5)[1] > -0.01
 
 
+def test_many_common_terms_do_not_drown_the_few_that_tell():
+    _, known, truth = two_clouds(0.1)
+    rng = np.random.default_rng(2)
+    common = rng.random((len(known), 200)) < np.where(truth, 0.32, 0.3)[:, None]
+    features = np.column_stack([common, np.eye(10)[rng.integers(10, size=len(known))] * truth[:, None]])
+    model = pu_learning.fit_non_negative(features, known, 0.1, toxicity._LEARNING, toxicity._MISS_COST)
+    assert np.mean((model.scores(features) >= 0.5) == truth) > 0.97
+
+
 def test_the_sample_is_bounded_even_if_all_ids_are_equal(spark):
     many = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text")
     examples = pu_learning.draw_examples(many, many, 100, "doc_id", "text")
