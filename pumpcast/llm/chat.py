@@ -68,11 +68,14 @@ def _placed_turns(conversations: DataFrame, count_tokens: Callable[[Column], Col
         "section",
         (F.sum("total").over(across) - F.col("total")).alias("base"),
         F.first("first.system").over(across).alias("system"),
+        (F.count("*").over(Window.partitionBy("section.conv_id")) == 1).alias("in_one_section"),
     )
-    within = Window.partitionBy("section").orderBy("turn", "role", "text")
+    within = Window.partitionBy("section", "in_one_section").orderBy("turn", "role", "text")
     before = F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
     system_tokens = F.coalesce("system.tokens", F.lit(0))
     return turns.join(bases, "section").select(
+        "section",
+        "in_one_section",
         "section.conv_id",
         "role",
         "text",
@@ -89,18 +92,21 @@ def _spans(placed: DataFrame, budget: int, history: int) -> DataFrame:
     stride = f"({room} - {history})"
     own_slot = f"greatest(start - {history}, 0) div {stride}"
     # A turn near the end of its slot also goes to the next one, as history.
-    slots = (
-        placed.selectExpr("*", f"explode(sequence({own_slot}, greatest(start, 0) div {stride})) AS slot")
-        .groupBy("conv_id", "slot", "system", "system_tokens")
-        .agg(
+    last_slot = f"greatest(start, 0) div {stride}"
+    slotted = placed.selectExpr("*", f"explode(sequence({own_slot}, {last_slot})) AS slot")
+
+    def gathered(turns: DataFrame, *keys: str) -> DataFrame:
+        return turns.groupBy(*keys, "conv_id", "slot", "system", "system_tokens").agg(
             F.sort_array(F.collect_list(F.struct("start", "role", "text", "tokens"))).alias("turns"),
             F.expr("greatest(min(start), 0) AS first_start"),
             F.expr(f"min(if(slot = {own_slot}, start, NULL)) AS own_start"),
             F.expr("max(start) AS last_start"),
             F.expr("max(start + tokens) AS last_end"),
         )
-        .where("own_start IS NOT NULL")
-    )
+
+    # A conversation within one section is in one task already. Only longer ones are shuffled again.
+    in_place = gathered(slotted.where("in_one_section"), "section").drop("section")
+    slots = in_place.union(gathered(slotted.where("NOT in_one_section"))).where("own_start IS NOT NULL")
     # Only a slot's last turn can reach beyond the room. It then gets a window of its own.
     spans = slots.selectExpr(
         "*",
