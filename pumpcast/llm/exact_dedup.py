@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pumpcast.files import materialize
 from pumpcast.llm.rows import kept_rows, look_up, whole_text
+from pumpcast.operators.joins import rough_counts, salted_join
 
 # A value is crowded if a sample of this share of the rows has it this often. The list of crowded
 # values is broadcast and so has a limit; one that misses it holds under 1/2,000 of the rows.
@@ -98,7 +99,9 @@ def text_identities(
     # Pairing merges repeated rows; their first blocks bring them back.
     first_blocks = levels[0].where("width > 1 AND position = 0").select("origin", "place")
     last_names = reduce(DataFrame.union, longer).drop("place")
-    return materialize(one_block.unionByName(look_up(first_blocks, last_names, ["origin"], ["place"])))
+    counts = rough_counts(first_blocks, ["origin"])
+    named = salted_join(first_blocks, last_names, ["origin"], ["place"], key_counts=counts)
+    return materialize(one_block.unionByName(named))
 
 
 def label_copies(
