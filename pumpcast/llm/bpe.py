@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from pumpcast.llm.arrays import (
@@ -33,7 +34,7 @@ from pumpcast.llm.arrays import (
     run_offsets,
     text_function,
 )
-from pumpcast.llm.rows import valid_text
+from pumpcast.llm.rows import free_name, valid_text
 
 # The word pattern's classes of characters, each with one member that stands for it.
 _CLASSES = {r"[^\s\p{L}\p{N}]": "!", r"\p{L}": "a", r"\p{N}": "0", r"\s": " "}
@@ -228,6 +229,11 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return as_lists(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
 
+def _packed(lists: pa.ListArray) -> pa.BinaryArray:
+    ids, offsets = list_parts(lists)
+    return as_binary(ids.to_numpy().astype("<u4"), 4 * offsets)
+
+
 def decode_ids(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.Array:
     """The text of each list of token ids."""
     ids, offsets = list_parts(lists)
@@ -239,15 +245,32 @@ def decode_ids(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.Array:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    packed: bool = False,
+    decoded_col: str | None = None,
 ) -> DataFrame:
-    """Add each whole text's token ids, replacing any column named ``ids_col``.
+    """Add each whole text's token ids: a list or, if ``packed``, little-endian 32-bit integers in a row.
+
+    With ``decoded_col`` the ids are also decoded again, in the same pass and so in the same Python
+    worker. Columns of those names are replaced.
 
     Null and empty texts have no tokens. A special token in a text gets its own id, and none is
     added. Of two equally good merges the left one is made. Every row stays, repeated ones too.
     """
-    token_ids = text_function(lambda texts: encode_texts(texts, vocabulary), "array<int>")
-    return docs.withColumn(ids_col, token_ids(valid_text(text_col)))
+    types = {"ids": "binary" if packed else "array<int>"} | ({"decoded": "string"} if decoded_col else {})
+
+    def encode_slice(texts: pa.Array) -> pa.StructArray:
+        lists = encode_texts(texts, vocabulary)
+        decoded_texts = [decode_ids(lists, vocabulary.tokens)] if decoded_col else []
+        return pa.StructArray.from_arrays([_packed(lists) if packed else lists, *decoded_texts], list(types))
+
+    result = free_name(docs, "encoded")
+    encoder = text_function(encode_slice, ", ".join(map(" ".join, types.items())))
+    added = {name: F.col(result)[field] for name, field in zip([ids_col, decoded_col], types)}
+    return docs.withColumn(result, encoder(valid_text(text_col))).withColumns(added).drop(result)
 
 
 def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:

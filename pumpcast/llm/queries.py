@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import posixpath
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,6 @@ from pumpcast.llm import (
     top_k,
     toxicity,
 )
-from pumpcast.llm.arrays import as_binary, list_parts, text_function
 from pumpcast.llm.rows import broadcast_if_few
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -52,20 +50,15 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
-def _little_endian(lists: pa.ListArray) -> pa.BinaryArray:
-    ids, offsets = list_parts(lists)
-    return as_binary(ids.to_numpy().astype("<u4"), 4 * offsets)
-
-
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token count, and digests of its token ids and of the text they decode to."""
     vocabulary = bpe.Vocabulary.load(TOKENIZER_FILE)
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
-    return encoded.select(
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return bpe.encode(docs, vocabulary, packed=True, decoded_col="decoded").selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(text_function(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -55,13 +55,13 @@ def look_up(
     return joined.select(*numbered.values()).toDF(*numbered)
 
 
-def kept_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` (``doc_id``, ``text_sha256``, ``kept``) lets stay.
+def kept_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` that ``labels`` (``doc_id``, ``text_sha256``, ``kept``) lets stay.
 
     Rows that share an id are told apart by their text. Of rows alike in both, one stays at most.
     """
     key = free_name(docs, "row_key")
-    by_row = verdicts.groupBy(F.struct("doc_id", "text_sha256").alias(key))
+    by_row = labels.groupBy(F.struct("doc_id", "text_sha256").alias(key))
     tallies = by_row.agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
     affected = broadcast_if_few(materialize(tallies.where("NOT all_stay")))
     own_key = F.struct(F.col(id_col).alias("doc_id"), text_digest(text_col).alias("text_sha256"))
