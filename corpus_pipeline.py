@@ -42,13 +42,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text. A null text has no tokens."""
     vocabulary = bpe.Vocabulary.load(queries.TOKENIZER_FILE)
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.encode(docs, vocabulary, decoded_col="decoded").select(
         "doc_id",
         "lang",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (bpe.decoded(F.col("token_ids"), vocabulary) == whole_text("text")).alias("decodes_back"),
+        (F.col("decoded") == whole_text("text")).alias("decodes_back"),
     )
 
 
