@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from pumpcast.config import DAY, MEASURES, SERIES, Run, Settings
@@ -12,7 +14,6 @@ from pumpcast.plans.features import sets_to_save
 from pumpcast.plans.served import weekly_performance, with_actuals
 from pumpcast.session import shared, side_by_side
 from pumpcast.sources.splits import write_splits
-from pumpcast.sources.table import spelled
 from pumpcast.sources.workspace import Workspace
 from pumpcast.tracking.audits import forecast_lineage
 from pumpcast.tracking.registry import ModelRegistry
@@ -40,10 +41,11 @@ def weekly_cycle(
     """Run one week on the rows that landed before its date, and return the forecasts that it served.
 
     Each week's sets are kept under a path of their own, so a forecast's lineage leads to the very
-    data that its model learned from. A week that is run again writes nothing twice.
+    data that its model learned from. The date is the run's key, so a week that is run again writes
+    nothing twice.
     """
-    run, known = run.of_job(f"weekly-cycle {settings.as_of}"), market.known_before(settings.as_of)
-    data_path = f"prepared/weekly/{spelled(run.token)}"
+    run = replace(run, key=settings.as_of.isoformat()).of_job("weekly-cycle")
+    known, data_path = market.known_before(settings.as_of), f"prepared/weekly/{run.token}"
     with shared(observed_days(known).select(*SERIES, DAY, *MEASURES)) as observed:
         sets = write_splits(workspace.table(data_path), sets_to_save(observed, settings), run.token)
         train_on(workspace, sets, settings, run, data_path, known.series)

@@ -6,8 +6,6 @@ appended to. Each batch is added to a history, from which the series it touches
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from pumpcast.config import ALL_FEATURES, SERIES, TARGET, Run, Settings
@@ -104,4 +102,5 @@ class Retraining(StreamJob):
         market = Market(series, days.table.read(touched), KeySet(series, GRADE).pick(quotes), rates)
         models = fit_models(prepare_sets(market, self.settings), self.settings)
         # The key is the batch's alone, so that a restart under another run registers nothing twice.
-        self.registry.register(replace(self.run, key=f"{self.name}-{token}"), models, self.settings)
+        batch = Run(f"{self.name}-{token}", self.run.started_at, model_name=self.run.model_name)
+        self.registry.register(batch, models, self.settings)
