@@ -8,7 +8,7 @@ on the full sets, so no link is false.
 Only the components are wanted, which keeps large groups linear. Equal texts enter once. A crowded
 first node is compared in random parts, each with the node's most central text, which already joins
 the many variants of one original. From there on, only texts outside a node's main component matter.
-Those too like the rest for branching to part them are compared with the whole node, a tile at a
+Those so like the rest that branching would cost more are compared with the whole node, a tile at a
 time, and the others branch further.
 """
 
@@ -32,9 +32,10 @@ from pumpcast.llm.shingles import SKETCH_TOKENS
 # A node up to this load is small. A text's load is 1, plus 1 for every ``_BYTES_PER_LOAD`` bytes.
 LEAF_LOAD = 256
 _BYTES_PER_LOAD = 16_384
-# A text is central if its mean similarity to its node is this part of the threshold or more.
-_CENTRAL = 0.75
-# That mean is estimated from a sketch pieced together from this many random members.
+# A node doesn't branch, and so copy all its members, for the sake of fewer outsiders than fill this
+# many leaves.
+FEW_LEAVES = 4
+# A text's mean similarity to its node is estimated from the sketches of this many random members.
 _SAMPLED_MEMBERS = 16
 
 
@@ -56,7 +57,7 @@ def _random_part(parts: Column) -> Column:
 
 
 def _parts(load: Column) -> Column:
-    return F.coalesce(F.ceil(F.sum(load) / LEAF_LOAD), F.lit(0))
+    return F.ceil(load / LEAF_LOAD)
 
 
 def _typical_sketches(members: DataFrame) -> DataFrame:
@@ -84,33 +85,49 @@ def _hubs(crowded: DataFrame) -> DataFrame:
     return everywhere.where(F.col("part") != _random_part(F.col("parts")))
 
 
-def _mark_probes(members: DataFrame, percent: int) -> DataFrame:
+def _copies_if_branching(similarity: Column, leaves: Column, branches: int) -> Column:
+    """About how many rows a text of that mean similarity becomes before all its nodes are small."""
+    similarity = F.least(F.greatest(similarity, F.lit(0.01)), F.lit(0.99))
+    depth = -F.log(leaves) / F.log(similarity)
+    return branches * (depth + 1) * F.pow(F.greatest(branches * similarity, F.lit(1.0)), depth)
+
+
+def _mark_outsiders(members: DataFrame, branches: int) -> DataFrame:
     """The members of nodes that hold several components, marked as ``outsider`` to the main one.
 
-    An outsider is a ``probe``, to be compared with its whole node, if it is central or one of few.
+    An outsider ``should_branch`` if that copies it less often than meeting every leaf of its node does.
     """
     loads = members.groupBy("node", "component").agg(F.sum("load").alias("load"))
     mixed = loads.groupBy("node").agg(
-        F.expr("max(struct(load, component)).component AS main"), F.expr("sum(load) - max(load) AS outside")
+        F.expr("max(struct(load, component)).component AS main"),
+        F.expr("sum(load) - max(load) AS outside"),
+        (F.sum("load") / LEAF_LOAD).alias("leaves"),
     )
-    few, outsider = F.col("outside") <= LEAF_LOAD, F.col("component") != F.col("main")
+    many, outsider = F.col("outside") > FEW_LEAVES * LEAF_LOAD, F.col("component") != F.col("main")
     nodes = mixed.where("outside > 0").join(_typical_sketches(members), "node")
-    nodes = nodes.withColumn("typical", F.when(~few, F.col("typical")))
-    probe = outsider & (few | (_centrality() >= _CENTRAL * percent / 100))
-    described = look_up(members, materialize(nodes), ["node"], ["vertex"])
-    return materialize(described.select(*members.columns, outsider.alias("outsider"), probe.alias("probe")))
+    nodes = materialize(nodes.withColumn("typical", F.when(many, F.col("typical"))))
+    pays_off = _copies_if_branching(_centrality(), F.col("leaves"), branches) < F.col("leaves")
+    marks = outsider.alias("outsider"), (outsider & many & pays_off).alias("should_branch")
+    return materialize(look_up(members, nodes, ["node"], ["vertex"]).select(*members.columns, *marks))
 
 
-def _descend(members: DataFrame, percent: int, branches: int) -> Iterator[DataFrame]:
-    """Grow the trees below crowded nodes, and give the tiles to compare from each level."""
+def _descend(members: DataFrame, branches: int) -> Iterator[DataFrame]:
+    """Grow the trees below crowded nodes, and give the tiles to compare from each level.
+
+    An outsider that doesn't branch is a ``probe``: it meets all members of its node, and then leaves.
+    """
     while not (members := materialize(members)).isEmpty():
-        marked = _mark_probes(members, percent)
+        marked = _mark_outsiders(members, branches)
+        willing = F.expr("sum(if(should_branch, load, 0))")
+        branches_on = willing > FEW_LEAVES * LEAF_LOAD
+        probes = F.expr("sum(if(outsider, load, 0))") - F.when(branches_on, willing).otherwise(0)
         nodes = marked.groupBy("node").agg(
-            _parts(F.expr("if(probe, load, 0)")).alias("probe_parts"),
-            _parts(F.expr("if(probe, 0, load)")).alias("other_parts"),
-            F.expr("any(outsider AND NOT probe) AS branches"),
+            _parts(probes).alias("probe_parts"),
+            _parts(F.sum("load") - probes).alias("other_parts"),
+            branches_on.alias("branches"),
         )
         planned = look_up(marked, materialize(nodes), ["node"], ["vertex"])
+        planned = planned.withColumn("probe", F.expr("outsider AND NOT (should_branch AND branches)"))
 
         # A tile is a part of the probes with any other part. The main component is in the later parts.
         probe_parts, other_parts = F.col("probe_parts"), F.col("other_parts")
@@ -160,7 +177,7 @@ class _Join:
 
     def components(self, branches: int) -> DataFrame:
         members = self.texts.select("vertex", "load", F.explode("roots").alias("node"))
-        nodes = members.groupBy("node").agg(_parts(F.col("load")).alias("parts"), F.count("*").alias("size"))
+        nodes = members.groupBy("node").agg(_parts(F.sum("load")).alias("parts"), F.count("*").alias("size"))
         placed = materialize(look_up(members, materialize(nodes.where("size > 1")), ["node"], ["vertex"]))
         sketches = self.texts.select("vertex", "n_shingles", "sketch")
         crowded = materialize(placed.where("parts > 1").join(sketches, "vertex"))
@@ -173,7 +190,7 @@ class _Join:
         component = "coalesce(component, vertex) AS component"
         labelled = crowded.join(found, "vertex", "left")
         crowded = labelled.selectExpr("node", "load", component, *sketches.columns)
-        if deeper_tiles := list(_descend(crowded, self.percent, branches)):
+        if deeper_tiles := list(_descend(crowded, branches)):
             found = connected_components(found.union(self.links(reduce(DataFrame.union, deeper_tiles))))
         return found
 

@@ -60,6 +60,7 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
 
 def test_crowded_nodes_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "LEAF_LOAD", 12)
+    monkeypatch.setattr(near_dedup, "FEW_LEAVES", 1)
     rng = random.Random(3)
     close, loose, passage, chain = (random_words(rng, 100) for _ in range(4))
     texts = [edited(rng, close, 1) for _ in range(250)]
