@@ -102,12 +102,12 @@ def text_function(
 ) -> Callable[..., Column]:
     """A column function that gives ``kernel`` a slice of its arguments at a time, measured by the first."""
 
-    def by_slices(rows: pa.Array, *others: pa.Array) -> pa.Array:
-        results, done = [], 0
-        for part in slices(rows, size):
-            results.append(kernel(part, *[other.slice(done, len(part)) for other in others]))
-            done += len(part)
-        return pa.concat_arrays(results or [kernel(rows, *others)])
+    def by_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            (rows, *others), done = batch if isinstance(batch, tuple) else [batch], 0
+            for part in slices(rows, size):
+                yield kernel(part, *[other.slice(done, len(part)) for other in others])
+                done += len(part)
 
     # The mark keeps the optimiser from evaluating the function once for every use of its result.
     return F.arrow_udf(by_slices, return_type).asNondeterministic()

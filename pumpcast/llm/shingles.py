@@ -33,6 +33,7 @@ SKETCHED = "n_shingles long, roots array<long>, sketch binary"
 # pairs that are exactly at the threshold does.
 _SKETCH_MARGIN = 4.5
 _SHINGLES_AT_ONCE = 8192
+_PAIRS_AT_ONCE = 2048
 _ROWS_IN_A_BATCH = 50_000
 
 
@@ -100,6 +101,14 @@ def _in_batches(parts: Iterable[tuple[np.ndarray, np.ndarray]], names: list[str]
         yield pa.record_batch([*map(np.concatenate, zip(*held))], names)
 
 
+def _agreeing_tokens(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    counts = np.empty(len(left), np.uint8)
+    for start in range(0, len(left), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        counts[some] = (sketches[left[some]] == sketches[right[some]]).sum(axis=1, dtype=np.uint8)
+    return counts
+
+
 def suspect_groups(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The groups within each ``tile`` that sizes and sketches can't rule out and that aren't linked yet.
 
@@ -114,7 +123,7 @@ def suspect_groups(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[
             sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), "<u2").reshape(len(tile), -1)
             fitting = 100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size)
             left, right = np.nonzero(fitting & np.less.outer(component, component))
-            alike = (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8) >= enough
+            alike = _agreeing_tokens(sketches, left, right) >= enough
             lowest = lowest_connected(len(tile), left[alike], right[alike])
             for first in np.flatnonzero(np.bincount(lowest) > 1):
                 members = np.sort(vertex[lowest == first])
