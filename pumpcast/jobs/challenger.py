@@ -10,14 +10,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.config import ALL_FEATURES, DAY, SERIES, Run
+from pumpcast.config import ALL_FEATURES, DAY, SERIES, Run, Settings
 from pumpcast.functions import metrics
 from pumpcast.operators.columns import drop_incomplete
 from pumpcast.plans.rivals import ForestSettings, train_forest
-from pumpcast.sources.splits import SPLITS_TABLE, read_splits_patiently
+from pumpcast.sources.splits import SPLITS_TABLE, read_splits_patiently, settings_of
 from pumpcast.sources.workspace import Workspace
 from pumpcast.tracking.metric_log import MetricLog
 from pumpcast.tracking.results import save_result
+from pumpcast.tracking.runs import RunLog, failed_unless_in
 
 logger = logging.getLogger(__name__)
 
@@ -46,13 +47,15 @@ def _learn_and_save(
 def nonlinear_challenger(
     workspace: Workspace, run: Run, data_path: str = SPLITS_TABLE, settings: ForestSettings | None = None
 ) -> DataFrame:
-    """Learn and save the forest, and log its settings and test scores.
+    """Learn and save the forest, and log the run, its settings and its test scores.
 
     Returns its prediction for every complete row of the saved sets, beside the short lag as a
     ``baseline``.
     """
     run, settings = run.of_job("challenger"), settings or ForestSettings()
-    rows = drop_incomplete(read_splits_patiently(workspace.table(data_path)), ALL_FEATURES)
+    sets, runs = read_splits_patiently(workspace.table(data_path)), RunLog(workspace)
+    rows = drop_incomplete(sets, ALL_FEATURES)
+    outcomes = failed_unless_in(rows.where("split = 'test'"), sets, "no complete test row")
     train = rows.where("split = 'train'")
     forest = load_forest(workspace, run) or _learn_and_save(workspace, run, train, settings)
     rows = rows.withColumns({"actual": F.col("eu95"), "baseline": F.col("eu95_short_lag")})
@@ -62,4 +65,5 @@ def nonlinear_challenger(
     scores = predictions.where("split = 'test'").groupBy(*SERIES).agg(*metrics.scores())
     variant = ",".join(f"{name}={value}" for name, value in asdict(settings).items())
     MetricLog(workspace).record(run, scores, variant=variant)
+    runs.record(run, settings_of(sets, Settings(run.started_at.date())), data_path, outcomes)
     return predictions

@@ -21,7 +21,7 @@ from pumpcast.tracking.metric_log import MetricLog
 from pumpcast.tracking.registry import ModelRegistry
 from pumpcast.tracking.reports import publish_reports
 from pumpcast.tracking.results import save_result
-from pumpcast.tracking.runs import RunLog
+from pumpcast.tracking.runs import RunLog, failed_unless_in
 
 
 def train_and_score(
@@ -142,8 +142,11 @@ def week_ahead_study(
 
 def tune_windows(workspace: Workspace, market: Market, settings: Settings, run: Run) -> DataFrame:
     """Search smoothing windows and lag spacings, logging the score of each under the run."""
-    run, scores = run.of_job("tune"), studies.tune_windows(observed_days(market), settings)
+    run, runs = run.of_job("tune"), RunLog(workspace)
+    scores = studies.tune_windows(observed_days(market), settings)
     scores = save_result(workspace, run, "window_search", scores)
     variant = F.format_string("rolling_days=%d,short_lag_days=%d", "rolling_days", "short_lag_days")
     MetricLog(workspace).record(run, scores, {"cv_rmse": "cv-rmse"}, variant)
+    outcomes = failed_unless_in(scores, market.series, "too few rows to cross-validate")
+    runs.record(run, settings, None, outcomes)
     return scores

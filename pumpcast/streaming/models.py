@@ -31,6 +31,7 @@ from pumpcast.streaming.prices import (
     target_days,
 )
 from pumpcast.tracking.registry import ModelRegistry, newest_versions
+from pumpcast.tracking.runs import RunLog, failed_unless_in
 
 
 class FeatureUpdates(StreamJob):
@@ -68,7 +69,7 @@ class FeatureUpdates(StreamJob):
 
 
 class Retraining(StreamJob):
-    """A new model version for every series that a batch of feed records touches."""
+    """A recorded run and a new model version for every series that a batch of feed records touches."""
 
     name = "retraining"
     sources = {"fuel_feed": (*TARGET_RECORD, "id", "landed_at")}
@@ -79,6 +80,7 @@ class Retraining(StreamJob):
         self.settings = settings
         self.run = run
         self.registry = ModelRegistry(workspace)
+        self._tracked_in = workspace
 
     def process(self, token: str, records: DataFrame) -> None:
         stored = self.workspace.table("records").append(reject_undated(dated_records(records)), token)
@@ -95,6 +97,7 @@ class Retraining(StreamJob):
 
     def _refit(self, records: DataFrame, token: str) -> None:
         """The raw records are only kept. Fits read the daily maxima, and only those of touched series."""
+        runs = RunLog(self._tracked_in)
         (days,) = self.remember(token, days=(target_days(records), self.buckets_of(*SERIES)))
         series, quotes, rates = map(self.landing.read, self.at_rest)
         touched = KeySet(days.new, SERIES)
@@ -103,4 +106,6 @@ class Retraining(StreamJob):
         models = fit_models(prepare_sets(market, self.settings), self.settings)
         # The key is the batch's alone, so that a restart under another run registers nothing twice.
         batch = Run(f"{self.name}-{token}", self.run.started_at, model_name=self.run.model_name)
-        self.registry.register(batch, models, self.settings)
+        registered = self.registry.register(batch, models, self.settings)
+        outcomes = failed_unless_in(registered, series, "too few complete train rows")
+        runs.record(batch, self.settings, days.table.path, outcomes)

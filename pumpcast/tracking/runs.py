@@ -22,6 +22,13 @@ def run_id(run: Run) -> Column:
     return F.xxhash64(F.lit(run.token), *SERIES).bitwiseOR(-(1 << 63))
 
 
+def failed_unless_in(done: DataFrame, attempted: DataFrame, error_text: str) -> DataFrame:
+    """The outcome of each series in ``attempted``: that error, unless ``done`` has a row of it."""
+    finished = done.select(*SERIES, F.lit(True).alias("finished")).distinct()
+    marked = attempted.select(*SERIES).distinct().join(finished, list(SERIES), "left")
+    return marked.select(*SERIES, F.when(F.isnull("finished"), error_text).alias("error_text"))
+
+
 class RunLog:
     """An append-only table with the columns of the landed ``training_runs``, so the audits read both."""
 
@@ -34,10 +41,11 @@ class RunLog:
         runs = training_runs.withColumn("run_key", F.col("run_id").cast("string"))
         self.table.append(conform(runs, _SCHEMA), "adopted")
 
-    def record(self, run: Run, settings: Settings, data_path: str, outcomes: DataFrame) -> None:
+    def record(self, run: Run, settings: Settings, data_path: str | None, outcomes: DataFrame) -> None:
         """Record each series in ``outcomes``, as failed if it has an ``error_text``. A retry adds nothing.
 
-        The run has lasted from when this log was opened until now.
+        The run has lasted from when this log was opened until now. One that read no saved table has no
+        ``data_path``.
         """
         seconds = time.monotonic() - self._opened
         days = ("predict_days", "rolling_days", "long_lag_days")

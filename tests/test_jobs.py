@@ -146,9 +146,12 @@ def test_different_jobs_under_one_key_each_write_once(workspace, landing, saved_
         training.train_and_score(workspace, SETTINGS, run, saved_sets, market.series)
         training.experiment_run(workspace, SETTINGS, run, saved_sets)
         training.tune_windows(workspace, market, SETTINGS, run)
-    assert [commits(workspace, f"tracking/{name}") for name in ("metrics", "models", "runs")] == [3, 2, 2]
+    assert [commits(workspace, f"tracking/{name}") for name in ("metrics", "models", "runs")] == [3, 2, 3]
     runs, logged = RunLog(workspace).runs(), MetricLog(workspace).entries()
     assert set(tally(logged, "metric")) == {"it's MAE", "`mse`", "r.2", "rmse", "cv-rmse"}
+    assert logged.join(runs, "run_id", "anti").isEmpty()
+    tuned = dict(rows_of(runs.where("job = 'tune'").select("series_id", "error_text")))
+    assert (tuned[1], tuned[7]) == (None, "too few rows to cross-validate")
 
     trained = runs.where("job = 'train' AND ended_at > started_at")
     errors = dict(rows_of(trained.select("series_id", "error_text")))
@@ -227,6 +230,8 @@ def test_a_saved_forest_reloads_with_the_same_predictions(workspace, saved_sets)
     assert_same_rows(reloaded, learned, tolerance=0)
     logged = MetricLog(workspace).current().first().variant.split(",")
     assert {"max_depth=6", "max_learned_move=0.25", "damping=0.5"} <= set(logged)
+    finished = RunLog(workspace).runs().where("run_status = 'FINISHED'").select("run_id")
+    assert_same_rows(finished, MetricLog(workspace).entries().select("run_id").distinct())
 
 
 def test_the_forest_depends_on_the_train_rows_alone(workspace, saved_sets):

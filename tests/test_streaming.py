@@ -111,6 +111,9 @@ def test_retraining_ends_at_the_batch_models_and_refits_only_touched_series(work
     after = rows_of(job.registry.versions().select("series_id", "model_version"))
     assert after == sorted([*before, (2, 4)])
     assert job.workspace.read("quarantine/fuel_feed").where("series_id = 3").count() == 1
+    finished = workspace.read("tracking/runs").where("run_status = 'FINISHED'")
+    assert_same_rows(finished.select("run_id"), job.registry.versions().select("run_id"))
+    assert workspace.table(finished.first().data_path).exists()
 
 
 def test_a_late_price_withdraws_a_jump_alert(workspace, landing, tmp_path):
