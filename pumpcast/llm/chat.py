@@ -28,6 +28,8 @@ CONTROL_STRINGS = (BEGIN, *_OPENINGS, *_CLOSINGS, ROLE, SAYS, END_ROLE)
 # Prefix sums are taken within sections of this many turn numbers, then across the sections'
 # totals, so that no task needs all of a very long conversation.
 SECTION_TURNS = 4096
+# Grouping by all of these, not by the id alone, lets Spark leave a section's rows where they are.
+_CONVERSATION = ("section", "in_one_section", "conv_id")
 
 
 def _any_of(strings: Iterable[str]) -> str:
@@ -94,21 +96,15 @@ def _spans(placed: DataFrame, budget: int, history: int) -> DataFrame:
     # A turn near the end of its slot also goes to the next one, as history.
     last_slot = f"greatest(start, 0) div {stride}"
     slotted = placed.selectExpr("*", f"explode(sequence({own_slot}, {last_slot})) AS slot")
-
-    def gathered(turns: DataFrame, *keys: str) -> DataFrame:
-        return turns.groupBy(*keys, "conv_id", "slot", "system", "system_tokens").agg(
-            F.sort_array(F.collect_list(F.struct("start", "role", "text", "tokens"))).alias("turns"),
-            F.expr("greatest(min(start), 0) AS first_start"),
-            F.expr(f"min(if(slot = {own_slot}, start, NULL)) AS own_start"),
-            F.expr("max(start) AS last_start"),
-            F.expr("max(start + tokens) AS last_end"),
-        )
-
-    # A conversation within one section is in one task already. Only longer ones are shuffled again.
-    in_place = gathered(slotted.where("in_one_section"), "section").drop("section")
-    slots = in_place.union(gathered(slotted.where("NOT in_one_section"))).where("own_start IS NOT NULL")
+    slots = slotted.groupBy(*_CONVERSATION, "slot", "system", "system_tokens").agg(
+        F.sort_array(F.collect_list(F.struct("start", "role", "text", "tokens"))).alias("turns"),
+        F.expr("greatest(min(start), 0) AS first_start"),
+        F.expr(f"min(if(slot = {own_slot}, start, NULL)) AS own_start"),
+        F.expr("max(start) AS last_start"),
+        F.expr("max(start + tokens) AS last_end"),
+    )
     # Only a slot's last turn can reach beyond the room. It then gets a window of its own.
-    spans = slots.selectExpr(
+    spans = slots.where("own_start IS NOT NULL").selectExpr(
         "*",
         f"""inline(if(
             last_end - first_start > {room} AND last_start > greatest(own_start, 0),
@@ -118,7 +114,7 @@ def _spans(placed: DataFrame, budget: int, history: int) -> DataFrame:
     )
     earliest = f"least(low, greatest(low - {history}, high - {room}, 0))"
     return spans.selectExpr(
-        "conv_id",
+        *_CONVERSATION,
         "low + system_tokens AS token_offset",
         f"""concat(
             filter(
@@ -159,6 +155,29 @@ def _loss_spans(turns: Column) -> Column:
     return F.aggregate(turns, nothing.cast(state), add).spans
 
 
+def _formatted(spans: DataFrame) -> DataFrame:
+    marked = spans.withColumn("turns", F.transform("turns", lambda t: t.withField("text", _marked(t))))
+    return marked.select(
+        *_CONVERSATION,
+        "token_offset",
+        F.concat(F.lit(BEGIN), F.array_join("turns.text", "")).alias("text"),
+        F.expr("aggregate(turns.tokens, 1L, (total, tokens) -> total + tokens) AS n_tokens"),
+        F.expr("size(filter(turns, t -> t.repeated)) AS n_repeated"),
+        _loss_spans(F.col("turns")).alias("loss_spans"),
+    )
+
+
+def _short_and_long(
+    conversations: DataFrame, budget: int, history: int, count_tokens: Callable[[Column], Column]
+) -> list[DataFrame]:
+    """The windows of conversations within one section, which are in one task already, and of the rest."""
+    if budget < 8 or not 0 <= history <= budget // 4:
+        raise ValueError("the budget must be 8 tokens or more, and the history at most a quarter of it")
+    placed = _placed_turns(conversations, count_tokens)
+    long = placed.where("NOT in_one_section").withColumn("section", F.lit(None))
+    return [_formatted(_spans(turns, budget, history)) for turns in (placed.where("in_one_section"), long)]
+
+
 def format_windows(
     conversations: DataFrame,
     budget: int = 1024,
@@ -179,18 +198,29 @@ def format_windows(
     numbers come last, ties go by role and then text, and a repeated row is a turn of its own. Other
     columns are ignored, and an empty table gives no windows.
     """
-    if budget < 8 or not 0 <= history <= budget // 4:
-        raise ValueError("the budget must be 8 tokens or more, and the history at most a quarter of it")
-    spans = _spans(_placed_turns(conversations, count_tokens), budget, history)
-    marked = spans.withColumn("turns", F.transform("turns", lambda t: t.withField("text", _marked(t))))
-    return marked.select(
-        "conv_id",
-        "token_offset",
-        F.concat(F.lit(BEGIN), F.array_join("turns.text", "")).alias("text"),
-        F.expr("aggregate(turns.tokens, 1L, (total, tokens) -> total + tokens) AS n_tokens"),
-        F.expr("size(filter(turns, t -> t.repeated)) AS n_repeated"),
-        _loss_spans(F.col("turns")).alias("loss_spans"),
+    parts = _short_and_long(conversations, budget, history, count_tokens)
+    short, long = (windows.drop("section", "in_one_section") for windows in parts)
+    return short.union(long)
+
+
+def format_conversations(
+    conversations: DataFrame,
+    view: Column,
+    budget: int = 1024,
+    history: int = 256,
+    count_tokens: Callable[[Column], Column] = estimate_tokens,
+) -> DataFrame:
+    """One row per ``conv_id``, whose ``windows`` hold a ``view`` of each of its ``format_windows``, in order.
+
+    This saves the second shuffle of all texts that grouping those windows would cost. A conversation's
+    views must fit in one row. Odd rows are treated as in ``format_windows``.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("token_offset", view.alias("view"))))["view"]
+    short, long = (
+        windows.groupBy(*_CONVERSATION).agg(in_order.alias("windows")).select("conv_id", "windows")
+        for windows in _short_and_long(conversations, budget, history, count_tokens)
     )
+    return short.union(long)
 
 
 def parse_turns(formatted: Column) -> Column:

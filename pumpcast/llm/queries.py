@@ -97,26 +97,19 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format the conversations, and digest the turns and the loss targets as read back from the windows."""
     text = F.col("text")
     new_turns = F.filter(chat.parse_turns(text), lambda _, position: position >= F.col("n_repeated"))
-    read_back = chat.format_windows(conversations).select(
-        "conv_id",
+    read_back = F.struct(
         F.length(text).alias("chars"),
-        F.struct(
-            "token_offset",
-            F.transform(new_turns, lambda t: F.concat_ws("\n", t.role, t.text, F.lit(""))).alias("turns"),
-            chat.loss_texts(text, F.col("loss_spans")).alias("targets"),
-        ).alias("window"),
-    )
-    whole = read_back.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("window")).alias("windows"), F.sum("chars").alias("formatted_chars")
+        F.transform(new_turns, lambda t: F.concat_ws("\n", t.role, t.text, F.lit(""))).alias("turns"),
+        chat.loss_texts(text, F.col("loss_spans")).alias("targets"),
     )
     turns, targets = F.flatten("windows.turns"), F.array_join(F.flatten("windows.targets"), "")
-    return whole.select(
+    return chat.format_conversations(conversations, read_back).select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         F.length(targets).cast("long").alias("loss_chars"),
         F.sha2(targets, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.expr("aggregate(windows.chars, 0L, (total, chars) -> total + chars) AS formatted_chars"),
     )
 
 

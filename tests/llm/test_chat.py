@@ -101,6 +101,25 @@ def test_odd_rows(spark):
     assert read_back(corpus(spark, [], SCHEMA)) == {}
 
 
+def test_whole_conversations_hold_their_windows_in_order(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SECTION_TURNS", 16)
+    rows = [
+        (conv_id, at, ("user", "assistant")[at % 2], f"t{at} " * 5)
+        for conv_id, n_turns in [(1, 1), (2, 16), (3, 50), (None, 20)]
+        for at in range(n_turns)
+    ]
+    rows += [(4, None, None, None)] * 2
+    turns = with_clashes(corpus(spark, rows, SCHEMA), "section", "view")
+    options = {"budget": 32, "history": 8}
+    windows = read_back(turns, **options)
+    whole = chat.format_conversations(turns, F.col("text"), **options)
+    assert not runs_python(whole)
+    assert sorted(whole.collect(), key=str) == sorted(
+        ((conv_id, [window.text for window in own]) for conv_id, own in windows.items()), key=str
+    )
+    assert chat.format_conversations(corpus(spark, [], SCHEMA), F.col("text")).collect() == []
+
+
 def test_history_must_leave_room_for_new_turns(spark):
     with pytest.raises(ValueError, match="quarter"):
         chat.format_windows(corpus(spark, [], SCHEMA), budget=100, history=50)
