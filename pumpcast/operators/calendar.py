@@ -30,6 +30,39 @@ def resample_daily(
     return days.agg(*[F.max(finite(name)).alias(name) for name in measures])
 
 
+def condense_daily(
+    df: DataFrame, measures: Sequence[str], tasks: int, keys: Sequence[str] = SERIES, date_col: str = DAY
+) -> DataFrame:
+    """``resample_daily`` within each partition, for rows that will be resampled again.
+
+    A file split can hold tens of millions of different days, so it is dealt over ``tasks`` tasks before
+    they are looked up. A crowded series goes to another task from each split.
+    """
+    rows = df.select(*keys, date_col, *measures).withColumn("_split", F.spark_partition_id())
+    pieces = [*keys, "_split"]
+    return resample_daily(rows.repartition(tasks, *pieces), measures, pieces, date_col).drop("_split")
+
+
+def unfold_variants(
+    daily: DataFrame, variants: Sequence[Column], keys: Sequence[str] = SERIES, date_col: str = DAY
+) -> DataFrame:
+    """Each series once for every variant, which is a struct of a day's values, or null to omit the day.
+
+    The days are put in order before they are multiplied, so later windows find them sorted.
+    """
+    day = F.struct(date_col, F.array(*variants).alias("_variants"))
+    return (
+        daily.select(*keys, day.alias("_day"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_day")).alias("_days"))
+        .selectExpr("*", f"explode(sequence(0, {len(variants) - 1})) AS _no")
+        .select(*keys, "_no", F.inline("_days"))
+        .select(*keys, date_col, F.expr("_variants[_no] AS _variant"))
+        .where("_variant IS NOT NULL")
+        .select(*keys, date_col, "_variant.*")
+    )
+
+
 def _day_before_next_row(window: WindowSpec, date_col: str) -> Column:
     return F.date_sub(F.lead(date_col).over(window), 1)
 

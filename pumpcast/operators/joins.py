@@ -129,7 +129,11 @@ def salted_join(
 
 
 def fan_out(
-    members: DataFrame, shared: DataFrame, on: Sequence[str], members_per_slice: int = 100
+    members: DataFrame,
+    shared: DataFrame,
+    on: Sequence[str],
+    members_per_slice: int = 100,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner join that copies each group's many ``shared`` rows to every one of its members.
 
@@ -138,5 +142,5 @@ def fan_out(
     """
     slice_key = [*on, "_slice"]
     sides = _slice_crowded_keys(members, shared, on, members.columns, members_per_slice)
-    sliced, copied = (side.repartition(shuffle_partitions(side), *slice_key) for side in sides)
+    sliced, copied = (side.repartition(tasks or shuffle_partitions(side), *slice_key) for side in sides)
     return sliced.hint("shuffle_hash").join(copied, slice_key).drop("_slice", "_slices")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, TARGET
 from pumpcast.files import materialize
-from pumpcast.operators.calendar import resample_daily
+from pumpcast.operators.calendar import condense_daily, resample_daily
 from pumpcast.operators.joins import KeySet, bundled, fan_out, salted_join
 from pumpcast.operators.totals import balanced_ranges
 from pumpcast.plans import feed
@@ -23,7 +23,7 @@ from pumpcast.plans.quotes import (
     convert_quotes,
     daily_maxima,
 )
-from pumpcast.session import side_by_side
+from pumpcast.session import side_by_side, task_count
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
 
@@ -32,6 +32,9 @@ DAILY_MEASURES = (*QUOTE_MEASURES, TARGET)
 # A day's prices and quotes are paired in lists of this many rows.
 BUNDLE_ROWS = 256
 
+# A task merges and sorts the days of this many series, which takes about 200 MB for each year of history.
+SERIES_PER_TASK = 1000
+
 
 @dataclass(frozen=True)
 class Market:
@@ -62,6 +65,17 @@ class Market:
         prices = feed.target_prices(feed.with_dates(inputs.read_feed(spark), layout), layout)
         return cls(inputs.read_series(spark), prices, inputs.read_quotes(spark), inputs.read_rates(spark))
 
+    @cached_property
+    def _n_series(self) -> int:
+        return self.series.count()
+
+    def tasks(self, variants: int = 1) -> int:
+        """How many tasks share the series, if each is worked on in so many variants.
+
+        Adaptive execution goes by shuffled bytes, which are a small part of what the days take in memory.
+        """
+        return task_count(self.series.sparkSession, self._n_series * variants, SERIES_PER_TASK)
+
     def known_before(self, day: date) -> Market:
         """Only the rows that had landed when ``day`` began."""
         return self._where(F.to_date("landed_at") < day)
@@ -80,10 +94,10 @@ class Market:
         return Market(series, series_ids.pick(self.prices), quotes, self.rates)
 
 
-def copy_to_followers(series: DataFrame, grade_rows: DataFrame) -> DataFrame:
+def copy_to_followers(series: DataFrame, grade_rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each grade's rows once for every series that follows it; popular grades are split up."""
     followers = series.select(*SERIES, *GRADE).where("grade_id IS NOT NULL")
-    return fan_out(followers, grade_rows, GRADE).drop(*GRADE)
+    return fan_out(followers, grade_rows, GRADE, tasks=tasks).drop(*GRADE)
 
 
 def align_series(market: Market) -> DataFrame:
@@ -117,27 +131,30 @@ def align_series(market: Market) -> DataFrame:
     )
 
 
-def gather_by_series(series: DataFrame, pump_days: DataFrame, crude_days: DataFrame) -> DataFrame:
+def gather_by_series(
+    market: Market, pump_days: DataFrame, crude_days: DataFrame, variants: int = 1
+) -> DataFrame:
     """Both kinds of daily row for every series, partitioned by series.
 
     This is the last shuffle of most plans: merging the days, interpolating, smoothing, lagging
-    and fitting all reuse its partitioning.
+    and fitting all reuse its partitioning. More series or ``variants`` make more tasks, not larger ones.
     """
-    rows = pump_days.unionByName(copy_to_followers(series, crude_days), allowMissingColumns=True)
+    followed = copy_to_followers(market.series, crude_days, market.tasks())
+    rows = pump_days.unionByName(followed, allowMissingColumns=True)
     # A later join would add this filter to its own branch only, and the branches would share no shuffle.
-    return rows.where("series_id IS NOT NULL").repartition(*SERIES)
+    return rows.where("series_id IS NOT NULL").repartition(market.tasks(variants), *SERIES)
 
 
-def observed_days(market: Market, fuels: Sequence[str] = (TARGET,)) -> DataFrame:
+def observed_days(market: Market, fuels: Sequence[str] = (TARGET,), variants: int = 1) -> DataFrame:
     """The maxima of pump and crude prices for each series and day that has a row of either.
 
     Each side is reduced to days before they meet. The pairs are never formed, and a series
     with a third of all records reaches the per-series stage no larger than any other. A series
     that is not listed gets no crude price, so none of its days will ever be complete.
     """
-    pump_days = resample_daily(market.prices, fuels)
+    pump_days = condense_daily(market.prices, fuels, market.tasks())
     crude_days = daily_maxima(best_conversions(market.quotes, market.rates))
-    rows = gather_by_series(market.series, pump_days, crude_days)
+    rows = gather_by_series(market, pump_days, crude_days, variants)
     return resample_daily(rows, [*QUOTE_MEASURES, *fuels])
 
 

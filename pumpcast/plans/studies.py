@@ -28,7 +28,7 @@ from pumpcast.config import (
     Settings,
 )
 from pumpcast.functions import metrics
-from pumpcast.operators.calendar import by_date, resample_daily
+from pumpcast.operators.calendar import by_date, condense_daily, unfold_variants
 from pumpcast.operators.columns import drop_incomplete, melt
 from pumpcast.operators.joins import salted_join
 from pumpcast.operators.lags import lag_delta, rolling_mean
@@ -75,7 +75,7 @@ def _observed_as_of(market: Market, dates: Sequence[date]) -> DataFrame:
         return rows.withColumn(name, F.expr(missed)).drop("landed_at")
 
     market = market.known_before(dates[-1])
-    pump_days = resample_daily(tagged(market.prices, "since"), [TARGET], (*SERIES, "since"))
+    pump_days = condense_daily(tagged(market.prices, "since"), [TARGET], market.tasks(), (*SERIES, "since"))
     conversions = best_conversions(
         tagged(market.quotes, "quote_since"), tagged(market.rates, "rate_since"), ["rate_since"]
     ).withColumn("since", F.greatest("quote_since", "rate_since"))
@@ -84,13 +84,10 @@ def _observed_as_of(market: Market, dates: Sequence[date]) -> DataFrame:
     views = []
     for number, day in enumerate(dates):
         maxima = [f"max({name}) FILTER (WHERE since <= {number}) AS {name}" for name in MEASURES]
-        views.append(F.expr(f"struct(DATE '{day}' AS as_of_date, {', '.join(maxima)})"))
-    return (
-        gather_by_series(market.series, pump_days, crude_days)
-        .groupBy(*SERIES, DAY)
-        .agg(F.slice(F.array(*views), F.min("since") + 1, len(dates)).alias("views"))
-        .select(*SERIES, DAY, F.inline("views"))
-    )
+        view = f"struct(DATE '{day}' AS as_of_date, {', '.join(maxima)})"
+        views.append(F.expr(f"if(min(since) <= {number}, {view}, NULL) AS view_{number}"))
+    days = gather_by_series(market, pump_days, crude_days, len(dates)).groupBy(*SERIES, DAY).agg(*views)
+    return unfold_variants(days, [F.col(f"view_{number}") for number in range(len(dates))])
 
 
 def walk_forward_scores(market: Market, settings: Settings, weeks: int) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, work: int, per_task: int) -> int:
+    """Enough tasks to give each ``per_task`` of the work at most.
+
+    The count is rounded up to keep all cores busy, as long as a task keeps a twentieth of that share.
+    """
+    cores, needed = spark.sparkContext.defaultParallelism, max(work, 1) / per_task
+    return min(ceil(needed / cores) * cores, ceil(needed * 20))
+
+
 @contextmanager
 def shared(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` once for all actions in the block. Unlike a written table it keeps its partitioning."""
