@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpcast.files import materialize
-from pumpcast.session import shuffle_partitions
+from pumpcast.session import shuffle_partitions, task_count
 
 
 def running_totals(
@@ -41,13 +41,21 @@ def running_totals(
     return ranged.join(offsets, ["_group", "_range"]).withColumns(so_far).drop("_group", "_range")
 
 
-def balanced_ranges(df: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
-    """The rows sorted, in partitions of equal ``weight`` rather than of equally many rows."""
+def balanced_ranges(
+    df: DataFrame, order: Sequence[str], weight: Column, max_weight: int
+) -> tuple[DataFrame, int]:
+    """The rows with the number of their ``_task``, and how many tasks there are.
+
+    The tasks follow the ``order``. They get about equal ``weight``, up to ``max_weight``, rather than
+    equally many rows.
+    """
     weighed = df.withColumns({"_all": F.lit(0), "_order": F.struct(*order), "_weight": weight})
-    tasks = shuffle_partitions(df)
+    weighed = materialize(weighed)
+    total = weighed.agg(F.sum("_weight")).first()[0] or 0
+    tasks = max(shuffle_partitions(df), task_count(df.sparkSession, total, max_weight))
     task = F.expr(f"int((_weight_so_far - _weight / 2) / _weight_total * {tasks})")
     placed = running_totals(weighed, ["_all"], "_order", ["_weight"]).select(*df.columns, task.alias("_task"))
-    return placed.repartitionById(tasks, "_task").sortWithinPartitions(*order).drop("_task")
+    return materialize(placed), tasks
 
 
 def _between_ranks(lower: str, upper: str, position: str) -> Column:

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, TARGET
 from pumpcast.files import materialize
 from pumpcast.operators.calendar import condense_daily, resample_daily
+from pumpcast.operators.columns import stack_labelled
 from pumpcast.operators.joins import KeySet, bundled, fan_out, salted_join
 from pumpcast.operators.totals import balanced_ranges
 from pumpcast.plans import feed
@@ -32,9 +33,15 @@ DAILY_MEASURES = (*QUOTE_MEASURES, TARGET)
 # A day's prices and quotes are paired in lists of this many rows.
 BUNDLE_ROWS = 256
 
+# A series that may have more aligned rows than this is spread over tasks, which write up to so many each.
+CROWDED_SERIES_ROWS = 500_000
+ALIGNED_ROWS_PER_TASK = 2_000_000
+
 # A task merges and sorts the days of this many series, which takes about 200 MB for each year of history.
 SERIES_PER_TASK = 1000
 
+_PRICE, _QUOTE, _PAIR = range(3)
+
 
 @dataclass(frozen=True)
 class Market:
@@ -100,18 +107,34 @@ def copy_to_followers(series: DataFrame, grade_rows: DataFrame, tasks: int | Non
     return fan_out(followers, grade_rows, GRADE, tasks=tasks).drop(*GRADE)
 
 
-def align_series(market: Market) -> DataFrame:
-    """The full outer join by day of each listed series' prices and its grade's quotes.
+def _aligned_sizes(series: DataFrame, prices: DataFrame, converted: DataFrame) -> DataFrame:
+    """Each listed series with about how many aligned rows it has, and whether it is ``crowded``."""
+    per_day = converted.groupBy(*GRADE, DAY).agg(F.count("*").alias("n"))
+    per_grade = per_day.groupBy(*GRADE).agg(
+        F.sum("n").alias("n_quotes"), F.avg("n").alias("usual"), F.max("n").alias("most")
+    )
+    listings = F.count("*").over(Window.partitionBy(*SERIES))
+    return (
+        series.select(*SERIES, *GRADE, listings.alias("listings"))
+        .join(prices.groupBy(*SERIES).agg(F.count("*").alias("n_prices")), list(SERIES), "left")
+        .join(per_grade, list(GRADE), "left")
+        .fillna({"n_prices": 0, "n_quotes": 0, "usual": 1, "most": 1})
+        .selectExpr(
+            *SERIES,
+            *GRADE,
+            "ceil(n_prices * usual) + n_quotes AS n_rows",
+            f"n_prices * most + n_quotes > {CROWDED_SERIES_ROWS} OR listings > 1 AS crowded",
+        )
+        .where("n_rows > 0")
+    )
 
-    The rows come in order of series and date. Repeats on both sides multiply, so the join pairs
-    short lists of them. These pairs are sorted, and cut into ranges by the number of rows that
-    they stand for, before they are unfolded. A crowded day thus spreads over many tasks, and the
-    multiplied rows are never shuffled.
-    """
-    prices = bundled(market.prices, [*SERIES, DAY], [TARGET], "prices", BUNDLE_ROWS)
-    converted = convert_quotes(market.quotes, market.rates)
+
+def _paired_lists(series: DataFrame, prices: DataFrame, converted: DataFrame) -> DataFrame:
+    """The full outer join by day of short lists of the series' ``prices`` and of their ``quotes``."""
+    prices = bundled(KeySet(series, SERIES).pick(prices), [*SERIES, DAY], [TARGET], "prices", BUNDLE_ROWS)
+    converted = KeySet(series, GRADE).pick(converted)
     quotes = bundled(converted, [*GRADE, DAY], QUOTE_MEASURES, "quotes", BUNDLE_ROWS)
-    listed = prices.join(market.series.select(*SERIES, *GRADE), list(SERIES))
+    listed = prices.join(series.select(*SERIES, *GRADE), list(SERIES))
     listed, quotes = side_by_side(listed.sparkSession, *[partial(materialize, s) for s in (listed, quotes)])
 
     on = [*GRADE, DAY]
@@ -121,13 +144,50 @@ def align_series(market: Market) -> DataFrame:
         listed, quotes, on, [*SERIES, "prices_no"], "left", rows_per_slice=10_000, key_counts=pair_counts
     )
     priced_days = listed.select(*SERIES, DAY).distinct()
-    unpriced = copy_to_followers(market.series, quotes).join(priced_days, [*SERIES, DAY], "anti")
-    pairs = priced.unionByName(unpriced, allowMissingColumns=True)
-    n_rows = F.expr("coalesce(array_size(prices), 1) * coalesce(array_size(quotes), 1)")
+    unpriced = copy_to_followers(series, quotes).join(priced_days, [*SERIES, DAY], "anti")
+    return priced.unionByName(unpriced, allowMissingColumns=True)
+
+
+def align_series(market: Market) -> DataFrame:
+    """The full outer join by day of each listed series' prices and its grade's quotes.
+
+    The rows come in order of series and date. The ranges are cut by counts, so an ordinary series'
+    prices and quotes go straight to the task that pairs them. Repeats on both sides multiply, so a
+    crowded series is first joined as short lists, and those pairs are dealt over the ranges. A crowded
+    day thus spreads over many tasks, and the multiplied rows are never shuffled.
+    """
+    sides = market.prices.select(*SERIES, DAY, TARGET), convert_quotes(market.quotes, market.rates)
+    prices, quotes = side_by_side(market.series.sparkSession, *[partial(materialize, s) for s in sides])
+    sizes = materialize(_aligned_sizes(market.series, prices, quotes))
+    pairs = _paired_lists(sizes.where("crowded"), prices, quotes)
+    placed, tasks = balanced_ranges(
+        pairs.unionByName(sizes.where("NOT crowded"), allowMissingColumns=True),
+        [*SERIES, DAY, "prices_no", "quotes_no"],
+        F.expr("coalesce(n_rows, coalesce(array_size(prices), 1) * coalesce(array_size(quotes), 1))"),
+        ALIGNED_ROWS_PER_TASK,
+    )
+    ordinary = materialize(placed.where("NOT crowded").select(*SERIES, *GRADE, "_task"))
+    kinds = {
+        _PRICE: prices.join(ordinary.drop(*GRADE), list(SERIES)),
+        _QUOTE: fan_out(ordinary, quotes, GRADE, tasks=tasks).drop(*GRADE),
+        _PAIR: placed.where("crowded IS NULL").select(*SERIES, DAY, "prices", "quotes", "_task"),
+    }
+    order = ["_task", *SERIES, DAY]
+    is_price, is_quote, day = F.col("kind") == _PRICE, F.col("kind") == _QUOTE, Window.partitionBy(*order)
+    quote = F.struct(*QUOTE_MEASURES)
+    same_day = {
+        "days_quotes": F.collect_list(F.when(is_quote, quote)).over(day),
+        "is_priced": F.max(is_price).over(day),
+    }
+    partners = F.when(is_price, F.col("days_quotes")).when(is_quote, F.array(quote))
     return (
-        balanced_ranges(pairs, [*SERIES, DAY, "prices_no", "quotes_no"], n_rows)
-        .select(*SERIES, DAY, "prices", F.inline_outer("quotes"))
-        .select(*SERIES, DAY, *QUOTE_MEASURES, F.inline_outer("prices"))
+        stack_labelled(kinds, "kind")
+        .repartitionById(tasks, "_task")
+        .withColumns(same_day)
+        .where(~(is_quote & F.col("is_priced")))
+        .sortWithinPartitions(*order)
+        .select(*SERIES, DAY, "prices", TARGET, F.inline_outer(F.coalesce(partners, "quotes")))
+        .select(*SERIES, DAY, *QUOTE_MEASURES, F.inline(F.coalesce("prices", F.array(F.struct(TARGET)))))
     )
 
 

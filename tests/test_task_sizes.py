@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from pumpcast.plans import daily, studies
 from pumpcast.plans.daily import Market
 from pumpcast.queries.common import SETTINGS
-from tests.support import session_options
+from tests.support import assert_same_rows, session_options
 
 
 @pytest.fixture
@@ -41,3 +42,11 @@ def series_tasks(text: str) -> int:
 def test_every_replayed_week_adds_tasks(plan, market, small_tasks):
     scores = studies.walk_forward_scores(market, SETTINGS, weeks=8)
     assert series_tasks(plan(scores)) >= 8 * market.series.count() / 2
+
+
+def test_ordinary_series_are_placed_by_one_row_each_and_aligned_like_crowded_ones(market, monkeypatch):
+    with mock.patch.object(daily, "balanced_ranges", wraps=daily.balanced_ranges) as ranges:
+        aligned = daily.align_series(market)
+    assert ranges.call_args.args[0].count() <= market.series.count()
+    monkeypatch.setattr(daily, "CROWDED_SERIES_ROWS", 0)
+    assert_same_rows(aligned, daily.align_series(market), tolerance=0.0)
