@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pumpcast.config import DAY, SERIES
 from pumpcast.operators.calendar import by_date
 
+# Up to this many days, adding up lags is faster than a sliding frame, and gives the same sum.
+MAX_LAGGED_DAYS = 31
+
 
 def rolling_mean(
     daily: DataFrame,
@@ -20,12 +23,16 @@ def rolling_mean(
     suffix: str = "_smoothed",
 ) -> DataFrame:
     """Add each measure's mean over the ``days`` ending that day; null unless all have a value."""
-    frame = by_date(keys, date_col).rowsBetween(1 - days, 0)
-    means = {
-        name + suffix: F.when(F.count(name).over(frame) == days, F.avg(name).over(frame))
-        for name in measures
-    }
-    return daily.withColumns(means)
+    window, types = by_date(keys, date_col), dict(daily.dtypes)
+    frame = window.rowsBetween(1 - days, 0)
+
+    def mean(name: str) -> Column:
+        if 1 <= days <= MAX_LAGGED_DAYS and types.get(name) == "double":
+            earlier = [F.lag(name, back).over(window) for back in range(days - 1, 0, -1)]
+            return sum([*earlier, F.col(name)]) / days
+        return F.when(F.count(name).over(frame) == days, F.avg(name).over(frame))
+
+    return daily.withColumns({name + suffix: mean(name) for name in measures})
 
 
 def lag_delta(long_lag: Column, short_lag: Column) -> Column:

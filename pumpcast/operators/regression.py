@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -262,7 +263,8 @@ def predict_out_of_sample(
 
     def predict(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(date_col)
-        matrix, target = as_matrix(rows, features), rows[label].to_numpy()
+        matrix = pc.list_flatten(rows["_features"]).to_numpy().reshape(-1, len(features))
+        target = rows[label].to_numpy()
         n_fit = rows["n_fit"].fill_null(0).to_numpy()
         wanted = n_fit >= min_rows
         blocks = {n: n_fit == n for n in np.unique(n_fit[wanted])}
@@ -277,5 +279,6 @@ def predict_out_of_sample(
 
     require_columns(marked, features)
     schema = result_schema(marked, passed, ", ".join(f"`{name}` double" for name in feature_sets))
-    series = marked.select(*dict.fromkeys(passed + features)).groupBy(*keys)
+    # One list reaches Python much faster than as many columns.
+    series = marked.select(*passed, F.array(*features).alias("_features")).groupBy(*keys)
     return series.applyInArrow(predict, schema).withColumnRenamed(label, "actual")

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pytest
 
+from pumpcast.operators import lags
 from pumpcast.plans import daily, studies
 from pumpcast.plans.daily import Market
 from pumpcast.queries.common import SETTINGS
@@ -50,3 +51,19 @@ def test_ordinary_series_are_placed_by_one_row_each_and_aligned_like_crowded_one
     assert ranges.call_args.args[0].count() <= market.series.count()
     monkeypatch.setattr(daily, "CROWDED_SERIES_ROWS", 0)
     assert_same_rows(aligned, daily.align_series(market), tolerance=0.0)
+
+
+def test_tuning_slides_no_frames_and_sends_its_features_as_one_column(plan, market):
+    text = plan(studies.tune_windows(daily.observed_days(market), SETTINGS))
+    assert not re.search(r"RowFrame, -\d+, currentrow", text)
+    assert re.search(r"FlatMapGroupsInArrow .*predict\(([^)]*)\)", text)[1].count("#") == 7
+
+
+@pytest.mark.parametrize("days", [1, 7])
+def test_means_of_lags_equal_those_of_a_frame_exactly(spark, monkeypatch, days):
+    rows = spark.range(200).selectExpr(
+        "id % 2 AS series_id", "DATE '2023-01-01' + int(id div 2) AS price_date", "sin(nullif(id, 50)) AS x"
+    )
+    lagged = lags.rolling_mean(rows, ["x"], days)
+    monkeypatch.setattr(lags, "MAX_LAGGED_DAYS", 0)
+    assert_same_rows(lagged, lags.rolling_mean(rows, ["x"], days), tolerance=0.0)
