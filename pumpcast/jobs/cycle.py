@@ -51,5 +51,5 @@ def weekly_cycle(
         train_on(workspace, sets, settings, run, data_path, known.series)
         deploy_if_better(workspace, sets, settings, run)
         served = serve_forecasts(workspace, observed, settings, run)
-    review_served(workspace, known.prices, max_weekly_mae)
+        review_served(workspace, observed, max_weekly_mae)
     return served

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, TARGET, MetricNames
+from pumpcast.files import materialize
 from pumpcast.jobs import cycle, serving, training
 from pumpcast.plans import models
 from pumpcast.plans.features import build_features, prepare_sets
+from pumpcast.plans.feed import published_prices
 from pumpcast.queries import common
 from pumpcast.queries.common import RUN, SETTINGS, table
 from pumpcast.session import side_by_side
@@ -140,17 +142,18 @@ def record_runs(spark: SparkSession, folder: str) -> DataFrame:
 def continuous_training(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasts that four weekly cycles served, each with its live model and its eventual error."""
     workspace, market = Workspace.scratch(spark), common.market(spark, folder)
+    market = replace(market, prices=materialize(market.prices.select(*SERIES, DAY, TARGET, "landed_at")))
     for earlier in (timedelta(weeks=back) for back in (3, 2, 1, 0)):
         settings = replace(SETTINGS, as_of=SETTINGS.as_of - earlier)
         cycle.weekly_cycle(workspace, market, settings, replace(RUN, started_at=RUN.started_at - earlier))
     model = ("model_version", "trained_as_of")
     versions = ModelRegistry(workspace).versions().select(*SERIES, "model_id", *model)
-    published = common.published_prices(spark, folder)
+    served = serving.served_log(workspace).read()
+    days = F.broadcast(served.selectExpr(f"target_date AS {DAY}").distinct())
+    published = published_prices(market.prices.join(days, DAY, "semi"))
     actuals = published.withColumnsRenamed({DAY: "target_date", TARGET: "actual"})
     return (
-        serving.served_log(workspace)
-        .read()
-        .join(versions, [*SERIES, "model_id"])
+        served.join(versions, [*SERIES, "model_id"])
         .join(actuals, [*SERIES, "target_date"], "left")
         .select(*SERIES, "as_of_date", "target_date", *model, "prediction", "actual")
         .withColumn("forecast_error", F.col("prediction") - F.col("actual"))

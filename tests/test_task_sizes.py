@@ -7,11 +7,13 @@ from unittest import mock
 
 import pytest
 
+from pumpcast.jobs import cycle
 from pumpcast.operators import lags
 from pumpcast.plans import daily, studies
 from pumpcast.plans.daily import Market
+from pumpcast.queries import tracking
 from pumpcast.queries.common import SETTINGS
-from tests.support import assert_same_rows, session_options
+from tests.support import Stopped, assert_same_rows, session_options
 
 
 @pytest.fixture
@@ -67,3 +69,11 @@ def test_means_of_lags_equal_those_of_a_frame_exactly(spark, monkeypatch, days):
     lagged = lags.rolling_mean(rows, ["x"], days)
     monkeypatch.setattr(lags, "MAX_LAGGED_DAYS", 0)
     assert_same_rows(lagged, lags.rolling_mean(rows, ["x"], days), tolerance=0.0)
+
+
+def test_weekly_cycles_do_not_each_parse_the_feed(spark, plan, landing):
+    with mock.patch.object(cycle, "weekly_cycle", side_effect=Stopped) as week, pytest.raises(Stopped):
+        tracking.continuous_training(spark, landing.folder)
+    prices = week.call_args.args[1].prices
+    assert "regexp_extract" not in plan(prices)
+    assert_same_rows(prices, Market.landed(landing).prices.select(prices.columns))
