@@ -58,7 +58,8 @@ FEATURE_SETS = {
 def score_all_fuels(market: Market, settings: Settings, fuels: Sequence[str] = FUELS) -> DataFrame:
     """Holdout scores with each fuel in turn as the target; ``market.prices`` must hold them all."""
     keys = (*SERIES, "fuel")
-    observed = melt(observed_days(market, fuels), [*SERIES, DAY, COVARIATE], fuels, "fuel", TARGET)
+    days = observed_days(market, fuels, variants=len(fuels))
+    observed = melt(days, [*SERIES, DAY, COVARIATE], fuels, "fuel", TARGET)
     sets = split_sets(observed, settings, keys)
     return holdout_scores(holdout_predictions(sets, settings, keys), keys)
 

@@ -41,12 +41,12 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def task_count(spark: SparkSession, work: int, per_task: int) -> int:
-    """Enough tasks to give each ``per_task`` of the work at most.
+    """Enough tasks to give each ``per_task`` of the work at most, and never just one.
 
     The count is rounded up to keep all cores busy, as long as a task keeps a twentieth of that share.
     """
     cores, needed = spark.sparkContext.defaultParallelism, max(work, 1) / per_task
-    return min(ceil(needed / cores) * cores, ceil(needed * 20))
+    return max(2, min(ceil(needed / cores) * cores, ceil(needed * 20)))
 
 
 @contextmanager

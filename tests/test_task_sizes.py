@@ -77,3 +77,7 @@ def test_weekly_cycles_do_not_each_parse_the_feed(spark, plan, landing):
     prices = week.call_args.args[1].prices
     assert "regexp_extract" not in plan(prices)
     assert_same_rows(prices, Market.landed(landing).prices.select(prices.columns))
+
+
+def test_every_fuel_adds_tasks(plan, market, small_tasks):
+    assert series_tasks(plan(studies.score_all_fuels(market, SETTINGS))) >= 3 * market.series.count() / 2
