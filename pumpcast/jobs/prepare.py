@@ -16,7 +16,7 @@ from pumpcast.operators.columns import stack_labelled, trim_strings
 from pumpcast.plans import daily, feed, quality, quotes
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features, prepare_sets
-from pumpcast.plans.updates import affected_series, changed_rows
+from pumpcast.plans.updates import affected_series, changed_days
 from pumpcast.session import side_by_side
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
@@ -160,7 +160,8 @@ def refresh_features(
     """
     table = feature_table(workspace)
     affected = affected_series(market.landed_since(since), market.quotes)
-    fresh = build_features(market.only(affected), settings)
-    changes = materialize(changed_rows(table.read(matching=affected), fresh, table.keys))
+    touched = market.only(affected)
+    fresh = build_features(touched, settings)
+    changes = materialize(changed_days(table.read(matching=affected), fresh, touched.tasks()))
     table.upsert(changes.drop("outcome"))
     return changes

@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.config import NOISE, SERIES
+from pumpcast.config import DAY, NOISE, SERIES
+from pumpcast.files import materialize
 from pumpcast.operators.columns import suffix_columns
 from pumpcast.operators.joins import KeySet
 from pumpcast.plans.daily import Market
 from pumpcast.plans.quotes import GRADE
 
+# The spans of up to this many series are broadcast, at sixteen bytes of values each.
+MAX_BROADCAST_SPANS = 1_000_000
+
 
 def latest_price(rows: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
     """Per key, the greatest price of the latest fetch. Rows never fetched lose to any fetch."""
@@ -62,6 +66,30 @@ def changed_rows(
     )
 
 
+def changed_days(old: DataFrame, new: DataFrame, tasks: int) -> DataFrame:
+    """The ``changed_rows`` of daily series that are mostly unchanged, without shuffling all their values.
+
+    Only a 64-bit fingerprint of each old row goes to the ``tasks`` in which ``new`` is partitioned by
+    series. The rows that don't find their own at their day's position are then compared value by value.
+    """
+    on = list(SERIES)
+    fingerprint = F.xxhash64(*new.columns, *map(F.isnull, new.columns))
+    in_order = F.sort_array(F.collect_list(F.struct(DAY, "mark")))
+    stored = (
+        old.select(*on, DAY, fingerprint.alias("mark"))
+        .repartition(tasks, *on)
+        .groupBy(*on)
+        .agg(in_order["mark"].alias("_marks"), F.min(DAY).alias("_from"))
+    )
+    known = fingerprint.eqNullSafe(F.get("_marks", F.datediff(DAY, "_from")))
+    suspects = materialize(new.join(stored.hint("merge"), on, "left").where(~known).select(new.columns))
+    spans = materialize(suspects.groupBy(*on).agg(F.min(DAY).alias("_from"), F.max(DAY).alias("_until")))
+    if spans.count() <= MAX_BROADCAST_SPANS:
+        spans = F.broadcast(spans)
+    nearby = old.join(spans, on).where(f"{DAY} BETWEEN _from AND _until").select(old.columns)
+    return changed_rows(nearby, suspects, [*on, DAY])
+
+
 def affected_series(arrivals: Market, all_quotes: DataFrame) -> KeySet:
     """The series whose features can be changed by newly arrived prices, quotes or rates."""
     newly_rated = all_quotes.join(arrivals.rates.select("date_text").distinct(), "date_text", "semi")

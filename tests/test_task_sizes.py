@@ -9,7 +9,7 @@ import pytest
 
 from pumpcast.jobs import cycle
 from pumpcast.operators import lags
-from pumpcast.plans import daily, studies
+from pumpcast.plans import daily, studies, updates
 from pumpcast.plans.daily import Market
 from pumpcast.queries import tracking
 from pumpcast.queries.common import SETTINGS
@@ -81,3 +81,18 @@ def test_weekly_cycles_do_not_each_parse_the_feed(spark, plan, landing):
 
 def test_every_fuel_adds_tasks(plan, market, small_tasks):
     assert series_tasks(plan(studies.score_all_fuels(market, SETTINGS))) >= 3 * market.series.count() / 2
+
+
+def test_only_days_with_another_fingerprint_are_compared_by_value(spark):
+    def days(x: str, y: str):
+        day = "DATE '2023-01-01' + int(id % 100) AS price_date"
+        return spark.range(400).selectExpr("id div 100 AS series_id", day, f"{x} AS x", f"{y} AS y")
+
+    old = days("if(id = 7, NULL, 1D)", "1D")
+    old = old.where("series_id < 2 OR series_id = 2 AND price_date != '2023-04-08'")
+    new = days("CASE id WHEN 150 THEN 2D WHEN 151 THEN 1 + 1e-12 ELSE 1D END", "if(id = 7, NULL, 1D)")
+    expected = updates.changed_rows(old, new, ["series_id", "price_date"])
+    with mock.patch.object(updates, "changed_rows", wraps=updates.changed_rows) as compared:
+        assert_same_rows(updates.changed_days(old, new, tasks=2), expected, tolerance=0.0)
+    assert expected.count() == 103
+    assert [side.count() for side in compared.call_args.args[:2]] == [5, 106]
