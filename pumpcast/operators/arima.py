@@ -33,6 +33,7 @@ _ROWS_PER_PARAMETER = 4
 _LONG_AR_ORDER = 10
 _KPSS_LIMIT = 0.463
 _TOO_LARGE_TO_SQUARE = 1e140
+_WELL_CONDITIONED = 1e10
 
 
 class _Model(NamedTuple):
@@ -62,6 +63,23 @@ def _dies_out(weights: np.ndarray) -> bool:
     return bool(np.all(np.abs(np.roots(np.append(1.0, -weights))) < 1))
 
 
+def _fit_subsets(design: np.ndarray, target: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Least-squares weights for each row of ``used``, which are zero for the columns that it leaves out.
+
+    No subset is worse conditioned than all columns together, so usually one call solves them all.
+    """
+    gram = design.T @ design
+    spectrum = np.linalg.eigvalsh(gram)
+    if len(spectrum) and spectrum[0] > spectrum[-1] / _WELL_CONDITIONED > 0:
+        systems = np.where(used[:, :, None] & used[:, None, :], gram, np.eye(len(gram)))
+        return np.linalg.solve(systems, (used * (target @ design))[:, :, None])[:, :, 0]
+    weights = np.zeros(used.shape)
+    for row, columns in zip(weights, used):
+        part = np.ascontiguousarray(design[:, columns])
+        row[columns] = np.linalg.lstsq(part.T @ part, target @ part, rcond=1e-12)[0]
+    return weights
+
+
 def _candidates(values: np.ndarray, outside: np.ndarray) -> Iterator[_Model]:
     """All models that the rows can identify, fitted on the same rows so that their scores compare."""
     memory = len(values) // (2 * _ROWS_PER_PARAMETER)
@@ -72,16 +90,20 @@ def _candidates(values: np.ndarray, outside: np.ndarray) -> Iterator[_Model]:
         long_design = np.hstack([past, outside])
         long_fit = least_norm_solution(long_design[skip:], values[skip:])
         shocks = _lagged(values - long_design @ long_fit.coefficients, MAX_MA_ORDER)
-    for p, q, days in product(range(MAX_AR_ORDER + 1), range(MAX_MA_ORDER + 1), COVARIATE_DAYS):
-        n, k = len(values) - skip, p + q + days + 1
-        design = np.hstack([past[skip:, :p], shocks[skip:, :q], outside[skip:, :days]])
-        if design.shape[1] < k - 1 or n < _ROWS_PER_PARAMETER * k:
-            continue
-        weights = np.linalg.lstsq(design.T @ design, values[skip:] @ design, rcond=1e-12)[0]
-        ar, ma, effects = np.split(weights, [p, p + q])
-        residuals = values[skip:] - design @ weights
-        misfit = n * np.log(max(residuals @ residuals / n, 1e-20))
-        yield _Model(misfit + 2 * k * n / (n - k - 1), ar, ma, effects, residuals)
+    blocks, n = (past[skip:, :MAX_AR_ORDER], shocks[skip:], outside[skip:]), len(values) - skip
+    widths = [block.shape[1] for block in blocks]
+    orders = np.array(list(product(range(MAX_AR_ORDER + 1), range(MAX_MA_ORDER + 1), COVARIATE_DAYS)))
+    orders = orders[(orders <= widths).all(axis=1) & (n >= _ROWS_PER_PARAMETER * (orders.sum(axis=1) + 1))]
+    if not len(orders):
+        return
+    design, k = np.hstack(blocks), orders.sum(axis=1) + 1
+    used = np.hstack([np.arange(width) < orders[:, [i]] for i, width in enumerate(widths)])
+    weights = _fit_subsets(design, values[skip:], used)
+    residuals = values[skip:] - weights @ design.T
+    aicc = n * np.log(np.maximum((residuals**2).mean(axis=1), 1e-20)) + 2 * k * n / (n - k - 1)
+    ar, ma, effects = np.split(weights, np.cumsum(widths[:2]), axis=1)
+    for i, (p, q, days) in enumerate(orders.tolist()):
+        yield _Model(aicc[i], ar[i, :p], ma[i, :q], effects[i, :days], residuals[i])
 
 
 def _random_walk(history: np.ndarray, steps: int) -> dict:

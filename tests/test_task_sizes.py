@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 from unittest import mock
 
+import numpy as np
 import pytest
 
 from pumpcast.jobs import cycle
-from pumpcast.operators import lags
+from pumpcast.operators import arima, lags
 from pumpcast.plans import daily, studies, updates
 from pumpcast.plans.daily import Market
 from pumpcast.queries import tracking
@@ -96,3 +97,15 @@ def test_only_days_with_another_fingerprint_are_compared_by_value(spark):
         assert_same_rows(updates.changed_days(old, new, tasks=2), expected, tolerance=0.0)
     assert expected.count() == 103
     assert [side.count() for side in compared.call_args.args[:2]] == [5, 106]
+
+
+@pytest.mark.parametrize("n_days", [12, 40, 600])
+def test_arima_orders_are_solved_together_with_the_same_forecast(monkeypatch, n_days):
+    dice = np.random.default_rng(0)
+    crude = 80 + dice.normal(size=n_days + 21).cumsum()
+    pump = crude[:n_days] / 50 + dice.normal(scale=0.01, size=n_days).cumsum()
+    with mock.patch.object(np.linalg, "lstsq", side_effect=AssertionError):
+        together = arima.forecast_series(pump, crude)
+    monkeypatch.setattr(arima, "_WELL_CONDITIONED", 1.0)
+    for name, value in arima.forecast_series(pump, crude).items():
+        assert together[name] == pytest.approx(value, rel=1e-10)
