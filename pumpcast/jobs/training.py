@@ -85,12 +85,15 @@ def experiment_run(
     """Cross-validate and score the holdout, keeping every fitted model. Returns the stage scores."""
     sets = read_splits_patiently(workspace.table(data_path))
     run, settings, runs = run.of_job("experiment"), settings_of(sets, settings), RunLog(workspace)
-    fits = fit_summary(models.fit_fold_models(sets, settings), "fold", "features", "coefficients")
+    gathered = models.by_series(sets)
+    fits = fit_summary(models.fit_fold_models(gathered, settings), "fold", "features", "coefficients")
     fits = save_result(workspace, run, "fits", fits)
 
     def score() -> DataFrame:
-        rows, on = models.with_folds(sets, settings), [*SERIES, "n_fit"]
-        predicted = ols_predict(rows, fits.withColumnRenamed("n_obs", "n_fit"), settings.features, on)
+        rows = models.with_folds(gathered, settings)
+        # An equality would become a second join key, and the rows would be shuffled again.
+        predicted = ols_predict(rows, fits, settings.features, model_columns=["n_obs"])
+        predicted = predicted.where("n_fit - n_obs = 0")
         predictions = models.round_validation(predicted).selectExpr(
             *SERIES, DAY, "fold", "n_fit", "prediction", f"{TARGET} AS actual"
         )

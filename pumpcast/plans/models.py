@@ -13,10 +13,20 @@ from pumpcast.functions.numbers import round_exact
 from pumpcast.operators.columns import drop_incomplete
 from pumpcast.operators.regression import ols_fit, ols_fit_condensed, ols_predict, predict_out_of_sample
 from pumpcast.operators.splits import mark_folds, mark_holdout
+from pumpcast.session import task_count
 
 # Pump prices are published in tenths of a cent, and validation predictions are scored as such.
 PRICE_DIGITS = 3
 
+# A task sorts up to this many rows of the saved sets.
+SET_ROWS_PER_TASK = 1_000_000
+
+
+def by_series(saved_sets: DataFrame) -> DataFrame:
+    """Sets read back from files, partitioned by series over as many tasks as their rows call for."""
+    tasks = task_count(saved_sets.sparkSession, saved_sets.count(), SET_ROWS_PER_TASK)
+    return saved_sets.repartition(tasks, *SERIES)
+
 
 def complete_rows(sets: DataFrame, settings: Settings, split: str | None = None) -> DataFrame:
     """The rows that have every feature, of both sets or of one."""

@@ -8,12 +8,12 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from pumpcast.jobs import cycle
+from pumpcast.jobs import cycle, training
 from pumpcast.operators import arima, lags
-from pumpcast.plans import daily, studies, updates
+from pumpcast.plans import daily, models, studies, updates
 from pumpcast.plans.daily import Market
-from pumpcast.queries import tracking
-from pumpcast.queries.common import SETTINGS
+from pumpcast.queries import common, tracking
+from pumpcast.queries.common import RUN, SETTINGS
 from tests.support import Stopped, assert_same_rows, session_options
 
 
@@ -109,3 +109,11 @@ def test_arima_orders_are_solved_together_with_the_same_forecast(monkeypatch, n_
     monkeypatch.setattr(arima, "_WELL_CONDITIONED", 1.0)
     for name, value in arima.forecast_series(pump, crude).items():
         assert together[name] == pytest.approx(value, rel=1e-10)
+
+
+def test_an_experiment_folds_its_saved_sets_in_tasks_sized_by_their_rows(spark, plan, landing, monkeypatch):
+    monkeypatch.setattr(models, "SET_ROWS_PER_TASK", 500)
+    with mock.patch.object(models, "with_folds", side_effect=Stopped) as folds, pytest.raises(Stopped):
+        training.experiment_run(common.workspace_with_sets(spark, landing.folder), SETTINGS, RUN)
+    rows = folds.call_args.args[0]
+    assert series_tasks(plan(rows)) >= rows.count() / 500
