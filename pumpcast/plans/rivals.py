@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -15,7 +16,7 @@ from pumpcast.operators.arima import auto_arima
 from pumpcast.operators.calendar import by_date
 from pumpcast.operators.columns import slice_dates
 from pumpcast.plans.features import filled_days, holdout_of, split_sets
-from pumpcast.plans.models import holdout_predictions
+from pumpcast.plans.models import SET_ROWS_PER_TASK, holdout_predictions
 from pumpcast.session import shuffle_partitions
 
 
@@ -62,7 +63,8 @@ def train_forest(train: DataFrame, settings: ForestSettings) -> PipelineModel:
     move = F.least(F.greatest(F.col(TARGET) - F.col("eu95_short_lag"), -limit), limit)
     stages = [derive, VectorAssembler(inputCols=inputs, outputCol="inputs"), forest, restore]
     # Bagging draws by a row's position, so only a fixed layout makes the forest reproducible.
-    rows = train.repartition(shuffle_partitions(train), *SERIES).sortWithinPartitions(*SERIES, DAY)
+    tasks = max(shuffle_partitions(train), ceil(train.count() / SET_ROWS_PER_TASK))
+    rows = train.repartition(tasks, *SERIES).sortWithinPartitions(*SERIES, DAY)
     return Pipeline(stages=stages).fit(rows.withColumn("move", move))
 
 

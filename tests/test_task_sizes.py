@@ -10,7 +10,7 @@ import pytest
 
 from pumpcast.jobs import cycle, training
 from pumpcast.operators import arima, lags
-from pumpcast.plans import daily, models, studies, updates
+from pumpcast.plans import daily, models, rivals, studies, updates
 from pumpcast.plans.daily import Market
 from pumpcast.queries import common, tracking
 from pumpcast.queries.common import RUN, SETTINGS
@@ -117,3 +117,13 @@ def test_an_experiment_folds_its_saved_sets_in_tasks_sized_by_their_rows(spark,
         training.experiment_run(common.workspace_with_sets(spark, landing.folder), SETTINGS, RUN)
     rows = folds.call_args.args[0]
     assert series_tasks(plan(rows)) >= rows.count() / 500
+
+
+def test_the_forest_sorts_its_rows_in_tasks_sized_by_their_number(spark, plan, monkeypatch):
+    monkeypatch.setattr(rivals, "SET_ROWS_PER_TASK", 10)
+    train = spark.range(300).selectExpr(
+        "id AS series_id", "DATE '2023-01-01' AS price_date", "2D AS eu95", "1.9D AS eu95_short_lag"
+    )
+    with mock.patch.object(rivals.Pipeline, "fit") as fit:
+        rivals.train_forest(train, rivals.ForestSettings())
+    assert series_tasks(plan(fit.call_args.args[0])) == 30
