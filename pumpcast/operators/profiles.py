@@ -12,6 +12,7 @@ from pumpcast.files import materialize
 from pumpcast.operators.columns import melt
 from pumpcast.operators.joins import salted_join
 from pumpcast.operators.totals import exact_quantiles, quantile_of_sorted
+from pumpcast.session import task_count
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -31,14 +32,16 @@ def _statistics(name: str) -> list[Column]:
 
 
 def _profile_small(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], name_col: str
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], name_col: str, n_rows: int
 ) -> DataFrame:
     profiles = [
         F.struct(*_statistics(name), F.sort_array(F.collect_list(name)).alias("sorted")).alias(name)
         for name in columns
     ]
     # Lists don't shrink by being combined early, so the rows are shuffled as they are.
-    groups = df.repartition(*keys).groupBy(*keys).agg(*profiles)
+    tasks = task_count(df.sparkSession, n_rows, MAX_SORTED_ROWS)
+    rows = df.repartition(tasks, *keys) if n_rows > MAX_SORTED_ROWS else df.repartition(*keys)
+    groups = rows.groupBy(*keys).agg(*profiles)
     return (
         melt(groups, keys, columns, name_col, "profile")
         .select(*keys, name_col, "profile.*")
@@ -72,12 +75,12 @@ def profile_columns(
     cheaper upper bounds on the group sizes. Keys must not be null.
     """
     counts = df.groupBy(*keys).count() if key_counts is None else key_counts
-    crowded = counts.where(F.col("count") > max_sorted_rows).drop("count")
+    total, largest = counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     df = df.select(*keys, *columns)
-    if crowded.isEmpty():
-        return _profile_small(df, keys, columns, name_col)
-    crowded = materialize(crowded)
-    small = _profile_small(df.join(crowded, crowded.columns, "anti"), keys, columns, name_col)
+    if largest <= max_sorted_rows:
+        return _profile_small(df, keys, columns, name_col, total)
+    crowded = materialize(counts.where(F.col("count") > max_sorted_rows).drop("count"))
+    small = _profile_small(df.join(crowded, crowded.columns, "anti"), keys, columns, name_col, total)
     large = _profile_large(df.join(crowded, crowded.columns, "semi"), keys, columns, name_col)
     return small.unionByName(large)
 

@@ -13,10 +13,16 @@ from pumpcast.operators.columns import stack_labelled
 from pumpcast.operators.joins import rough_counts, salted_join
 from pumpcast.plans import feed as feed_plans
 from pumpcast.plans import quotes as quote_plans
+from pumpcast.session import task_count
 from pumpcast.sources.json_pages import DATE_MEMBER, PRICE_MEMBERS
 
 REQUIRED_KEYS = (DATE_MEMBER, *PRICE_MEMBERS)
 
+# A task looks for repeats among this many records.
+RECORDS_PER_TASK = 1_000_000
+# The records of one crowded day are counted in up to this many tasks.
+_SLICES_PER_DAY = 256
+
 
 def faulty_rows(
     series: DataFrame, feed: DataFrame, quotes: DataFrame, rates: DataFrame
@@ -75,17 +81,27 @@ def feed_quality(series: DataFrame, dated: DataFrame, monitor: MonitorSettings)
     the last published week.
     """
     is_late = f"datediff(landed_at, {DAY}) > {monitor.late_after_days}"
+    tasks, sliced = task_count(dated.sparkSession, dated.count(), RECORDS_PER_TASK), [*SERIES, DAY, "_slice"]
     days = (
-        dated.groupBy(*dated.columns)
+        dated.withColumn("_slice", F.pmod(F.xxhash64(*dated.columns), F.lit(_SLICES_PER_DAY)))
+        .repartition(tasks, *sliced)
+        .groupBy(*dated.columns, "_slice")
         .agg(F.count("*").alias("copies"))
         .withColumn("price", finite(FUEL_COLUMNS[TARGET]))
-        .groupBy(*SERIES, DAY)
+        .groupBy(*sliced)
         .agg(
             F.expr("sum(copies) AS n_rows"),
             F.expr("sum(copies - 1) AS n_repeats"),
             F.expr(f"sum(copies) FILTER (WHERE {is_late}) AS n_late"),
-            F.expr("count(price) > 0 AS is_priced"),
-            F.expr("min(price) < max(price) AS conflicts"),
+            F.min("price").alias("lowest"),
+            F.max("price").alias("highest"),
+        )
+        .repartition(tasks, *SERIES)
+        .groupBy(*SERIES, DAY)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("n_rows", "n_repeats", "n_late")],
+            F.expr("count(lowest) > 0 AS is_priced"),
+            F.expr("min(lowest) < max(highest) AS conflicts"),
         )
     )
     counts = {

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from pumpcast.jobs import cycle, training
-from pumpcast.operators import arima, lags
-from pumpcast.plans import daily, models, rivals, studies, updates
+from pumpcast.operators import arima, lags, profiles
+from pumpcast.plans import daily, models, quality, rivals, studies, updates
 from pumpcast.plans.daily import Market
 from pumpcast.queries import common, tracking
 from pumpcast.queries.common import RUN, SETTINGS
@@ -127,3 +127,11 @@ def test_the_forest_sorts_its_rows_in_tasks_sized_by_their_number(spark, plan, m
     with mock.patch.object(rivals.Pipeline, "fit") as fit:
         rivals.train_forest(train, rivals.ForestSettings())
     assert series_tasks(plan(fit.call_args.args[0])) == 30
+
+
+def test_feed_quality_and_profiles_get_tasks_by_their_records(spark, plan, landing, market, monkeypatch):
+    dated = common.dated_feed(spark, landing.folder)
+    monkeypatch.setattr(quality, "RECORDS_PER_TASK", dated.count() // 50)
+    monkeypatch.setattr(profiles, "MAX_SORTED_ROWS", dated.count() // 50)
+    assert series_tasks(plan(quality.feed_quality(market.series, dated, common.MONITOR))) >= 50
+    assert series_tasks(plan(profiles.profile_columns(dated, ["series_id"], ["lpg_3"]))) >= 50
