@@ -66,6 +66,11 @@ def as_matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarr
     return np.column_stack([rows[name].to_numpy() for name in names])
 
 
+def _unpacked(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Equally long lists as a matrix. One list reaches Python much faster than as many columns."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def result_schema(df: DataFrame, kept: Sequence[str], added: str) -> StructType:
     """The ``kept`` columns of ``df`` followed by the ``added`` ones, given as DDL."""
     fields = [df.schema[name] for name in kept] + StructType.fromDDL(added).fields
@@ -156,7 +161,7 @@ def ols_fit_condensed(
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, factors = Counter(), {}
         for batch in batches:
-            matrix = as_matrix(batch, columns)
+            matrix = _unpacked(batch["_values"], len(columns))
             for key, positions in _positions_by_key(batch, keys):
                 stacked = np.vstack([factors.get(key, matrix[:0]), matrix[positions]])
                 factors[key] = np.linalg.qr(stacked, mode="r")
@@ -183,7 +188,7 @@ def ols_fit_condensed(
             yield batch.select([*keys, "n_obs"]).append_column("factor", merged)
 
     gathered = F.sum("n_obs").alias("n_obs"), F.flatten(F.collect_list("factor")).alias("factors")
-    complete = drop_incomplete(rows, [*keys, *columns]).select(*keys, *columns)
+    complete = drop_incomplete(rows, [*keys, *columns]).select(*keys, F.array(*columns).alias("_values"))
     factors = complete.mapInArrow(condense, factor_schema)
     if merge_ways:
         salted = factors.withColumn("_way", F.spark_partition_id() % merge_ways)
@@ -263,8 +268,7 @@ def predict_out_of_sample(
 
     def predict(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(date_col)
-        matrix = pc.list_flatten(rows["_features"]).to_numpy().reshape(-1, len(features))
-        target = rows[label].to_numpy()
+        matrix, target = _unpacked(rows["_features"], len(features)), rows[label].to_numpy()
         n_fit = rows["n_fit"].fill_null(0).to_numpy()
         wanted = n_fit >= min_rows
         blocks = {n: n_fit == n for n in np.unique(n_fit[wanted])}
@@ -279,6 +283,5 @@ def predict_out_of_sample(
 
     require_columns(marked, features)
     schema = result_schema(marked, passed, ", ".join(f"`{name}` double" for name in feature_sets))
-    # One list reaches Python much faster than as many columns.
     series = marked.select(*passed, F.array(*features).alias("_features")).groupBy(*keys)
     return series.applyInArrow(predict, schema).withColumnRenamed(label, "actual")

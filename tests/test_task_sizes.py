@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from pumpcast.jobs import cycle, training
-from pumpcast.operators import arima, lags, profiles
+from pumpcast.operators import arima, lags, profiles, regression
 from pumpcast.plans import daily, models, quality, rivals, studies, updates
 from pumpcast.plans.daily import Market
 from pumpcast.queries import common, tracking
@@ -135,3 +135,10 @@ def test_feed_quality_and_profiles_get_tasks_by_their_records(spark, plan, landi
     monkeypatch.setattr(profiles, "MAX_SORTED_ROWS", dated.count() // 50)
     assert series_tasks(plan(quality.feed_quality(market.series, dated, common.MONITOR))) >= 50
     assert series_tasks(plan(profiles.profile_columns(dated, ["series_id"], ["lpg_3"]))) >= 50
+
+
+def test_saved_rows_reach_their_fit_as_one_list_each(spark, plan):
+    rows = spark.range(20).selectExpr("1L AS series_id", "sin(id) AS a", "1D AS b", "2 * sin(id) + 3 AS y")
+    fitted = regression.ols_fit_condensed(rows, ["a", "b"], "y", ["series_id"])
+    assert re.search(r"condense\(([^)]*)\)", plan(fitted))[1].count("#") == 2
+    assert fitted.first()["coefficients"] == pytest.approx([2, 3])
