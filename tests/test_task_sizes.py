@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pumpcast.jobs import cycle, training
 from pumpcast.operators import arima, lags, profiles, regression
@@ -14,7 +15,7 @@ from pumpcast.plans import daily, models, quality, rivals, studies, updates
 from pumpcast.plans.daily import Market
 from pumpcast.queries import common, tracking
 from pumpcast.queries.common import RUN, SETTINGS
-from tests.support import Stopped, assert_same_rows, session_options
+from tests.support import Stopped, assert_same_rows, ready_made_queries, session_options
 
 
 @pytest.fixture
@@ -142,3 +143,23 @@ def test_saved_rows_reach_their_fit_as_one_list_each(spark, plan):
     fitted = regression.ols_fit_condensed(rows, ["a", "b"], "y", ["series_id"])
     assert re.search(r"condense\(([^)]*)\)", plan(fitted))[1].count("#") == 2
     assert fitted.first()["coefficients"] == pytest.approx([2, 3])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_features",
+    ],
+)
+def test_a_job_builds_its_features_in_tasks_sized_by_its_series(spark, landing, market, small_tasks, name):
+    query = next(query for query in ready_made_queries() if query.__name__ == name)
+    gather, counts = daily.gather_by_series, []
+
+    def count_and_stop(*arguments):
+        counts.append(gather(*arguments).rdd.getNumPartitions())
+        raise Stopped
+
+    with mock.patch.object(daily, "gather_by_series", count_and_stop):
+        with pytest.raises((Stopped, StreamingQueryException)):
+            query(spark, landing.folder)
+    assert min(counts) >= market.series.join(market.prices, "series_id", "semi").count() / 2
