@@ -152,6 +152,7 @@ def test_saved_rows_reach_their_fit_as_one_list_each(spark, plan):
         "prepare_dataset",
         "promote_models",
         "read_splits",
+        "record_runs",
     ],
 )
 def test_a_job_builds_its_features_in_tasks_sized_by_its_series(spark, landing, market, small_tasks, name):
