@@ -155,6 +155,7 @@ def test_saved_rows_reach_their_fit_as_one_list_each(spark, plan):
         "record_runs",
         "retrain_on_arrival",
         "train_and_score",
+        "write_splits",
     ],
 )
 def test_a_job_builds_its_features_in_tasks_sized_by_its_series(spark, landing, market, small_tasks, name):
