@@ -156,6 +156,7 @@ def test_saved_rows_reach_their_fit_as_one_list_each(spark, plan):
         "retrain_on_arrival",
         "train_and_score",
         "write_splits",
+        "score_with_registry",
     ],
 )
 def test_a_job_builds_its_features_in_tasks_sized_by_its_series(spark, landing, market, small_tasks, name):
