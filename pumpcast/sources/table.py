@@ -116,9 +116,12 @@ class Table:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, "full", token, partition_by)
 
-    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
-        return self._write(rows, "part", token)
+    def append(self, rows: DataFrame, token: str | None = None, tasks: int | None = None) -> DataFrame:
+        """Add ``rows``, and return them as stored.
+
+        A partitioned table sorts them in so many ``tasks``, or else in tasks sized by shuffled bytes.
+        """
+        return self._write(rows, "part", token, tasks=tasks)
 
     def compact(self) -> None:
         """If the current rows lie in more than ``MAX_PARTS`` commits, merge the latest into one.
@@ -174,7 +177,12 @@ class Table:
         return rows
 
     def _write(
-        self, rows: DataFrame, kind: str, token: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        token: str | None = None,
+        partition_by: Sequence[str] = (),
+        tasks: int | None = None,
     ) -> DataFrame:
         commits = self._commits()
         if token and (done := _with_token(commits, token)):
@@ -192,7 +200,12 @@ class Table:
         if partitioning:
             column, sql = partitioning
             part = F.expr(sql).alias("_part", metadata={"partitioning": [column, sql]})
-            rows = rows.select("*", part).hint("rebalance", "_part").sortWithinPartitions("_part", column)
+            rows = rows.select("*", part)
+            if tasks:
+                rows = rows.repartitionByRange(tasks, "_part", column)
+            else:
+                rows = rows.hint("rebalance", "_part")
+            rows = rows.sortWithinPartitions("_part", column)
             partition_by = [*partition_by, "_part"]
 
         name = f"{number:09d}-{kind}-{uuid.uuid4().hex[:8]}"

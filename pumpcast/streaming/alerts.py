@@ -14,8 +14,8 @@ from pumpcast.plans.served import WEEK, weekly_performance, with_actuals
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.table import by_quarter
 from pumpcast.sources.workspace import Workspace
-from pumpcast.streaming.base import StreamJob
-from pumpcast.streaming.prices import SERIES_DAY, TARGET_RECORD, dated_records, target_days
+from pumpcast.streaming.base import Batch, StreamJob
+from pumpcast.streaming.prices import SERIES_DAY, TARGET_RECORD, batch_tasks, dated_records, target_days
 
 
 class PriceJumpAlerts(StreamJob):
@@ -30,8 +30,9 @@ class PriceJumpAlerts(StreamJob):
         self.alerts = self.workspace.keyed_table("alerts", [*SERIES, DAY], self.buckets_of(*SERIES))
 
     def process(self, token: str, records: DataFrame) -> None:
-        days = target_days(dated_records(records))
-        (prices,) = self.remember(token, prices=(days, self.buckets_of(*SERIES)))
+        tasks = batch_tasks(records)
+        days = target_days(dated_records(records), tasks)
+        (prices,) = self.remember(token, prices=Batch(days, self.buckets_of(*SERIES), tasks))
         if not self.alerts.exists():
             self.alerts.upsert(self._jumps(prices.table.read()), token)
             return
@@ -64,7 +65,7 @@ class PerformanceAlerts(StreamJob):
         self.weeks = self.workspace.keyed_table("weeks", WEEK, by_quarter("week_start"))
 
     def process(self, token: str, deliveries: DataFrame, records: DataFrame) -> None:
-        days, by_week = target_days(dated_records(records)), self.weeks.partitioning
+        days, by_week = target_days(dated_records(records), batch_tasks(records)), self.weeks.partitioning
         forecasts, prices = self.remember(
             token,
             forecasts=(deliveries.withColumn("week_start", week_start("target_date")), by_week),

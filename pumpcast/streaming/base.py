@@ -19,6 +19,14 @@ from pumpcast.sources.table import Partitioning, Table, by_bucket
 from pumpcast.sources.workspace import Workspace
 
 
+class Batch(NamedTuple):
+    """Rows for a history table, how that is partitioned and, if known, how many tasks they call for."""
+
+    rows: DataFrame
+    partitioning: Partitioning | None
+    tasks: int | None = None
+
+
 class History(NamedTuple):
     """The rows of one batch as stored, and the table of all rows so far, including those."""
 
@@ -86,15 +94,16 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def remember(self, token: str, **batches: tuple[DataFrame, Partitioning | None]) -> list[History]:
+    def remember(self, token: str, **batches: Batch | tuple[DataFrame, Partitioning | None]) -> list[History]:
         """Append each batch to the history table of its name, which is partitioned as given."""
 
-        def append(name: str, rows: DataFrame, partitioning: Partitioning | None) -> History:
-            table = self.workspace.table(name, partitioning)
+        def append(name: str, batch: Batch) -> History:
+            table = self.workspace.table(name, batch.partitioning)
             table.compact()
-            return History(table.append(rows, token), table)
+            return History(table.append(batch.rows, token, batch.tasks), table)
 
-        return side_by_side(self.spark, *[partial(append, name, *batch) for name, batch in batches.items()])
+        appends = [partial(append, name, Batch(*batch)) for name, batch in batches.items()]
+        return side_by_side(self.spark, *appends)
 
     def _dispatch(self, rows: DataFrame, batch_id: int) -> None:
         batches = [

@@ -21,11 +21,12 @@ from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.quarantine import reject_undated, rejected
 from pumpcast.sources.workspace import Workspace
-from pumpcast.streaming.base import StreamJob
+from pumpcast.streaming.base import Batch, StreamJob
 from pumpcast.streaming.prices import (
     QUOTE_LINE,
     SERIES_DAY,
     TARGET_RECORD,
+    batch_tasks,
     dated_records,
     doubles,
     target_days,
@@ -47,9 +48,10 @@ class FeatureUpdates(StreamJob):
         self.features = feature_table(self.workspace, self.buckets_of(*SERIES))
 
     def process(self, token: str, records: DataFrame, quote_lines: DataFrame) -> None:
+        tasks = batch_tasks(records)
         prices, quotes = self.remember(
             token,
-            prices=(target_days(dated_records(records)), self.buckets_of(*SERIES)),
+            prices=Batch(target_days(dated_records(records), tasks), self.buckets_of(*SERIES), tasks),
             quotes=(quote_lines, self.buckets_of(*GRADE)),
         )
         series, rates = map(self.landing.read, self.at_rest)
@@ -98,7 +100,9 @@ class Retraining(StreamJob):
     def _refit(self, records: DataFrame, token: str) -> None:
         """The raw records are only kept. Fits read the daily maxima, and only those of touched series."""
         runs = RunLog(self._tracked_in)
-        (days,) = self.remember(token, days=(target_days(records), self.buckets_of(*SERIES)))
+        tasks = batch_tasks(records)
+        maxima = Batch(target_days(records, tasks), self.buckets_of(*SERIES), tasks)
+        (days,) = self.remember(token, days=maxima)
         series, quotes, rates = map(self.landing.read, self.at_rest)
         touched = KeySet(days.new, SERIES)
         series = touched.pick(series)

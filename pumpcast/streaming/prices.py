@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, FUEL_COLUMNS, FUELS, SERIES, TARGET
 from pumpcast.jobs.downloads import DailyPrices, read_pages
-from pumpcast.operators.calendar import resample_daily
+from pumpcast.operators.calendar import condense_daily
 from pumpcast.operators.joins import KeySet
 from pumpcast.plans import feed
 from pumpcast.plans.quotes import QUOTE_MEASURES, convert_quotes, with_dates
+from pumpcast.session import task_count
 from pumpcast.sources.landing import use_idle_cores
 from pumpcast.sources.table import KeyedTable, by_quarter
 from pumpcast.streaming.base import StreamJob
@@ -21,6 +22,9 @@ TARGET_RECORD = (*SERIES, "perioden", FUEL_COLUMNS[TARGET])
 QUOTE_LINE = ("grade_id", "date_text", "price")
 SERIES_DAY = "series_id bigint, price_date date"
 
+# A task reduces about this many records of a batch to days, which takes about 200 MB.
+RECORDS_PER_TASK = 1_000_000
+
 
 def doubles(names: Iterable[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
@@ -31,10 +35,18 @@ def dated_records(batch: DataFrame) -> DataFrame:
     return feed.with_dates(use_idle_cores(batch, *SERIES, "perioden"))
 
 
-def target_days(dated: DataFrame) -> DataFrame:
-    """A batch's daily maxima of the target. Those of several batches combine in the same way."""
+def batch_tasks(records: DataFrame) -> int:
+    """How many tasks share a batch's records. A first batch holds the whole backlog."""
+    return task_count(records.sparkSession, records.count(), RECORDS_PER_TASK)
+
+
+def target_days(dated: DataFrame, tasks: int) -> DataFrame:
+    """The target's daily maxima in each file split of a batch, found in so many ``tasks``.
+
+    Readers of a history take the maximum over its batches anyway, and with it that over their splits.
+    """
     prices = dated.where(F.col(DAY).isNotNull()).withColumnRenamed(FUEL_COLUMNS[TARGET], TARGET)
-    return resample_daily(prices, [TARGET])
+    return condense_daily(prices, [TARGET], tasks)
 
 
 class PageIngest(StreamJob):
