@@ -17,7 +17,7 @@ from pumpcast.plans import daily, feed, quality, quotes
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features, prepare_sets
 from pumpcast.plans.updates import affected_series, changed_days
-from pumpcast.session import side_by_side
+from pumpcast.session import side_by_side, with_unsorted_writes
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.quarantine import reject_undated, rejected
@@ -53,12 +53,13 @@ def feed_snapshot(workspace: Workspace, inputs: Inputs, use_cache: bool = True)
     """The feed through its snapshot, which keeps the records stripped and dated.
 
     Every feed path and layout has its own snapshot. The few records that are not ``is_dated`` lie
-    in files of their own.
+    in files of their own. A file split can hold tens of millions of records, so they are written as they
+    are read, without being sorted.
     """
     layout = inputs.feed_layout
 
     def load() -> DataFrame:
-        records = inputs.read_feed(workspace.spark)
+        records = inputs.read_feed(with_unsorted_writes(workspace.spark))
         feed.check_layout(records, layout)
         return feed.with_dates(trim_strings(records), layout).withColumn("is_dated", F.col(DAY).isNotNull())
 

@@ -12,13 +12,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets the train and test files be written side by side instead of sorting the rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    _OPEN_FILES: "4",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature plan generates about a hundred classes, which is all that Spark keeps by default.
@@ -35,6 +37,21 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("pumpcast").config(map=config).getOrCreate()
 
 
+def with_unsorted_writes(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose tasks write to a few partition folders side by side.
+
+    By default a task first sorts all its rows by folder. ``spark`` itself keeps its settings, since
+    other threads may be writing with it.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        # Settings without the prefix are passed on to the file system.
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set(_OPEN_FILES, SESSION_OPTIONS[_OPEN_FILES])
+    return session
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, for a shuffle that must not be coalesced."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
