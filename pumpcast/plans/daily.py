@@ -213,7 +213,7 @@ def observed_days(market: Market, fuels: Sequence[str] = (TARGET,), variants: in
     that is not listed gets no crude price, so none of its days will ever be complete.
     """
     pump_days = condense_daily(market.prices, fuels, market.tasks())
-    crude_days = daily_maxima(best_conversions(market.quotes, market.rates))
+    crude_days = daily_maxima(best_conversions(market.quotes, market.rates), tasks=market.tasks())
     rows = gather_by_series(market, pump_days, crude_days, variants)
     return resample_daily(rows, [*QUOTE_MEASURES, *fuels])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pumpcast.config import DAY
 from pumpcast.functions.dates import quote_date
 from pumpcast.functions.numbers import convert_currency, finite, round_exact
-from pumpcast.operators.calendar import resample_daily
+from pumpcast.operators.calendar import condense_daily, resample_daily
 from pumpcast.operators.columns import with_costly_column
 
 GRADE = ("grade_id",)
@@ -75,8 +75,13 @@ def best_conversions(
     return converted.withColumnRenamed("price", "oil_usd").drop(*extremes)
 
 
-def daily_maxima(conversions: DataFrame, keys: Sequence[str] = GRADE) -> DataFrame:
-    """The daily maxima of ``convert_quotes``, computed from ``best_conversions``."""
+def daily_maxima(conversions: DataFrame, keys: Sequence[str] = GRADE, tasks: int | None = None) -> DataFrame:
+    """The daily maxima of ``convert_quotes``, computed from ``best_conversions``.
+
+    With ``tasks``, the grades are dealt over that many, whatever the file splits and shuffle partitions.
+    """
+    if tasks:
+        conversions = condense_daily(conversions, QUOTE_MEASURES, tasks, keys).repartition(tasks, *keys)
     return _to_cents(resample_daily(conversions, QUOTE_MEASURES, keys))
 
 

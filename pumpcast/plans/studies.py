@@ -80,7 +80,7 @@ def _observed_as_of(market: Market, dates: Sequence[date]) -> DataFrame:
     conversions = best_conversions(
         tagged(market.quotes, "quote_since"), tagged(market.rates, "rate_since"), ["rate_since"]
     ).withColumn("since", F.greatest("quote_since", "rate_since"))
-    crude_days = daily_maxima(conversions, (*GRADE, "since"))
+    crude_days = daily_maxima(conversions, (*GRADE, "since"), market.tasks())
 
     views = []
     for number, day in enumerate(dates):
