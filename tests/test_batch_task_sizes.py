@@ -19,6 +19,7 @@ from tests.support import Stopped, assert_same_rows
     ("query", "history"),
     [
         (streams.stream_features, "prices"),
+        (streams.retrain_on_arrival, "days"),
     ],
 )
 def test_a_batch_is_reduced_and_stored_in_tasks_sized_by_its_records(spark, landing, query, history):
