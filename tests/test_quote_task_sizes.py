@@ -24,6 +24,7 @@ def test_quotes_are_dealt_out_before_any_day_is_looked_up(landing, capsys):
 @pytest.mark.parametrize(
     "name",
     [
+        "write_splits",
         "record_runs",
     ],
 )
