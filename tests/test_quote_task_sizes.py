@@ -25,6 +25,7 @@ def test_quotes_are_dealt_out_before_any_day_is_looked_up(landing, capsys):
     "name",
     [
         "write_splits",
+        "promote_models",
         "record_runs",
     ],
 )
