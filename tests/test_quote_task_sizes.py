@@ -26,6 +26,7 @@ def test_quotes_are_dealt_out_before_any_day_is_looked_up(landing, capsys):
     [
         "write_splits",
         "promote_models",
+        "read_splits",
         "record_runs",
     ],
 )
