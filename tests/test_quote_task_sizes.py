@@ -28,6 +28,7 @@ def test_quotes_are_dealt_out_before_any_day_is_looked_up(landing, capsys):
         "promote_models",
         "read_splits",
         "record_runs",
+        "train_and_score",
     ],
 )
 def test_a_job_reduces_its_quotes_in_tasks_sized_by_its_series(spark, landing, monkeypatch, name):
