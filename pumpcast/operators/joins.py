@@ -17,16 +17,33 @@ MAX_SALTED_KEYS = 10_000
 # Up to this many wanted values of a column are spelled out in a filter.
 MAX_LISTED_VALUES = 200
 
+# Wanted keys with up to this many values, over all their columns, fit a task's hash table.
+MAX_HASHED_VALUES = 1_000_000
+
+
+def _for_look_up(keys: DataFrame) -> DataFrame:
+    """The keys, marked so that a join streams the other side past them instead of sorting it.
+
+    A hash table cannot spill, so keys that overfill every shuffle partition are left to a sorting join.
+    """
+    n_values = keys.count() * len(keys.columns)
+    if n_values <= MAX_HASHED_VALUES:
+        return F.broadcast(keys)
+    if n_values <= MAX_HASHED_VALUES * shuffle_partitions(keys):
+        return keys.hint("shuffle_hash")
+    return keys
+
 
 class KeySet:
     """The distinct values of some columns, for picking the matching rows out of large tables.
 
-    The keys are written out first. Spark then knows their true size, so it broadcasts a few
-    keys without shuffling the table, and can still split a crowded key when there are many.
+    The keys are written out and counted first. A few are broadcast without shuffling the table.
+    Of many, each task holds its share, and Spark can still split a crowded key.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._keys = materialize(rows.select(*columns).dropna().distinct())
+        self._look_up = _for_look_up(self._keys)
         samples = {name: self._keys.select(name).distinct().take(MAX_LISTED_VALUES + 1) for name in columns}
         self._listed = {
             name: [value for (value,) in sample]
@@ -52,7 +69,7 @@ class KeySet:
         """
         for name, values in self._listed.items():
             table = table.where(F.col(name).isin(values))
-        return table.join(self._keys, self._keys.columns, "semi").select(table.columns)
+        return table.join(self._look_up, self._keys.columns, "semi").select(table.columns)
 
 
 def rough_counts(rows: DataFrame, on: Sequence[str], one_in: int = 1000) -> DataFrame:
