@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -91,3 +92,10 @@ def materialize(df: DataFrame) -> DataFrame:
     path = posixpath.join(scratch_folder(df.sparkSession), "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """What ``materialize`` gives, and its number of rows, which are counted while they are written."""
+    written = Observation()
+    rows = materialize(df.observe(written, F.count("*").alias("n_rows")))
+    return rows, written.get["n_rows"]

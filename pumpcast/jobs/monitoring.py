@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.config import SERIES, MonitorSettings, Settings
-from pumpcast.files import materialize
+from pumpcast.files import materialize, materialize_counted
 from pumpcast.jobs.serving import served_log
 from pumpcast.plans import feed, monitoring, quality, served
 from pumpcast.plans.daily import Market
@@ -49,9 +49,13 @@ def monitoring_report(
     that were served from this workspace count along with the landed ones.
     """
     landing.verify("fuel_series", "fuel_feed", "oil_quotes", "fx_rates", "served_forecasts")
-    series, dated = landing.read("fuel_series"), materialize(feed.with_dates(landing.feed()))
+    series = landing.read("fuel_series")
+    dated, n_records = materialize_counted(feed.with_dates(landing.feed()))
     prices = feed.fuel_prices(dated)
     market = Market(series, prices, landing.read("oil_quotes"), landing.read("fx_rates"))
+    # The quality check counts every record anyway, so it also tells the profiles how large their groups are.
+    months = materialize(quality.monthly_counts(dated, n_records, monitor))
+    sizes = months.where("month_start IS NOT NULL").selectExpr(*SERIES, "month_start", "n_rows AS `count`")
 
     def performance() -> DataFrame:
         deliveries, own = landing.read("served_forecasts"), served_log(workspace)
@@ -65,8 +69,8 @@ def monitoring_report(
 
     plans = {
         "drift": lambda: monitoring.feature_drift(build_features(market, settings), monitor),
-        "quality": lambda: quality.feed_quality(series, dated, monitor),
-        "profiles": lambda: monitoring.price_profiles(prices),
+        "quality": lambda: quality.feed_quality(series, dated, monitor, months),
+        "profiles": lambda: monitoring.price_profiles(prices, sizes),
         "anomalies": lambda: monitoring.price_anomalies(prices, monitor),
         "performance": performance,
     }

@@ -43,7 +43,8 @@ def approx_quantiles(value: Column | str, levels: Mapping[str, float]) -> list[C
 def price_profiles(prices: DataFrame, series_counts: DataFrame | None = None) -> DataFrame:
     """Exact statistics of the raw ``fuel_prices`` per series, month and fuel.
 
-    ``series_counts`` may give the records per series, if they can be counted without parsing.
+    ``series_counts`` may give the records per series, or per series and ``month_start``, if they are
+    known already or can be counted without parsing.
     """
     months = prices.select(*SERIES, _month(), *FUELS)
     profile = profiles.profile_columns(

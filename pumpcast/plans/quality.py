@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, FUEL_COLUMNS, NOISE, SERIES, TARGET, MonitorSettings
@@ -23,6 +25,15 @@ RECORDS_PER_TASK = 1_000_000
 # The records of one crowded day are counted in up to this many tasks.
 _SLICES_PER_DAY = 256
 
+# How each count of a feed's quality follows from the figures of its days.
+_COUNTS = {
+    "n_rows": "sum(n_rows)",
+    "n_repeats": "sum(n_repeats)",
+    "n_unreadable": f"sum(n_rows) FILTER (WHERE {DAY} IS NULL)",
+    "n_late": "sum(n_late)",
+    "n_conflict_days": f"count({DAY}) FILTER (WHERE conflicts)",
+}
+
 
 def faulty_rows(
     series: DataFrame, feed: DataFrame, quotes: DataFrame, rates: DataFrame
@@ -74,14 +85,12 @@ def check_feed_schema(series: DataFrame, descriptions: DataFrame) -> DataFrame:
     )
 
 
-def feed_quality(series: DataFrame, dated: DataFrame, monitor: MonitorSettings) -> DataFrame:
-    """Counts of repeated, unreadable, late and conflicting records for every series seen or listed.
-
-    ``dated`` is the whole feed ``with_dates``. A series is stale if it has no price in or after
-    the last published week.
-    """
+def _record_counts(
+    dated: DataFrame, n_records: int, monitor: MonitorSettings, periods: Sequence[Column] = ()
+) -> DataFrame:
+    """The quality counts and the ``last_price_date`` per series, or per series and period of days."""
     is_late = f"datediff(landed_at, {DAY}) > {monitor.late_after_days}"
-    tasks, sliced = task_count(dated.sparkSession, dated.count(), RECORDS_PER_TASK), [*SERIES, DAY, "_slice"]
+    tasks, sliced = task_count(dated.sparkSession, n_records, RECORDS_PER_TASK), [*SERIES, DAY, "_slice"]
     days = (
         dated.withColumn("_slice", F.pmod(F.xxhash64(*dated.columns), F.lit(_SLICES_PER_DAY)))
         .repartition(tasks, *sliced)
@@ -104,24 +113,41 @@ def feed_quality(series: DataFrame, dated: DataFrame, monitor: MonitorSettings)
             F.expr("min(lowest) < max(highest) AS conflicts"),
         )
     )
-    counts = {
-        "n_rows": "sum(n_rows)",
-        "n_repeats": "sum(n_repeats)",
-        "n_unreadable": f"sum(n_rows) FILTER (WHERE {DAY} IS NULL)",
-        "n_late": "sum(n_late)",
-        "n_conflict_days": f"count({DAY}) FILTER (WHERE conflicts)",
-    }
     last_priced = f"max({DAY}) FILTER (WHERE is_priced AND {DAY} <= DATE '{monitor.as_of}')"
-    summary = days.groupBy(*SERIES).agg(
-        *[F.expr(value).alias(name) for name, value in counts.items()],
+    return days.groupBy(*SERIES, *periods).agg(
+        *[F.expr(value).alias(name) for name, value in _COUNTS.items()],
         F.expr(last_priced).alias("last_price_date"),
     )
+
+
+def monthly_counts(dated: DataFrame, n_records: int, monitor: MonitorSettings) -> DataFrame:
+    """The counts of ``feed_quality`` per series and ``month_start``, which is null for unreadable dates.
+
+    ``n_records`` is the number of rows in ``dated``, by which the tasks are sized.
+    """
+    return _record_counts(dated, n_records, monitor, [F.trunc(DAY, "month").alias("month_start")])
+
+
+def feed_quality(
+    series: DataFrame, dated: DataFrame, monitor: MonitorSettings, months: DataFrame | None = None
+) -> DataFrame:
+    """Counts of repeated, unreadable, late and conflicting records for every series seen or listed.
+
+    ``dated`` is the whole feed ``with_dates``. If ``months`` holds its ``monthly_counts``, those are added
+    up and it is not read again. A series is stale if it has no price in or after the last published week.
+    """
+    if months is None:
+        summary = _record_counts(dated, dated.count(), monitor)
+    else:
+        summary = months.groupBy(*SERIES).agg(
+            *[F.sum(name).alias(name) for name in _COUNTS], F.max("last_price_date").alias("last_price_date")
+        )
     expected_from = week_start(last_published_day(F.lit(monitor.as_of)))
     return (
         series.select(*SERIES, F.lit(True).alias("is_listed"))
         .join(summary, list(SERIES), "full")
         .withColumn("is_stale", F.col("last_price_date") < expected_from)
-        .fillna({"is_listed": False, "is_stale": True, **dict.fromkeys(counts, 0)})
+        .fillna({"is_listed": False, "is_stale": True, **dict.fromkeys(_COUNTS, 0)})
     )
 
 
