Build the daily prices once for both experiments in record_runs

Symptom: record_runs parsed the feed, converted the quotes and gathered the days by series once per experiment, though none of that depends on an experiment's settings.
Evidence: The 7,488,773-row feed scan, the 1,234,006-row quote scan and the five large shuffles after them each ran twice; 39,551,323 rows read and 545 MB shuffled in all.
Fix: Compute the observed days once, keep them sorted and partitioned by series on the executors' disks, and write each experiment's sets from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2520 -> 1908 s, shuffle 5.32 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 6.46 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 11366 -> 8380 s, shuffle 33.96 -> 18.56 GB, spill 0.00 -> 0.00 GB, read 31.51 -> 36.54 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2468 -> 2176 s, shuffle 4.78 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 6.77 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 419 -> 252 MB.

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Mapping
 from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpcast.config import DAY, SERIES, Settings
+from pumpcast.config import DAY, MEASURES, SERIES, Settings
 from pumpcast.files import materialize
 from pumpcast.operators.columns import stack_labelled, trim_strings
 from pumpcast.plans import daily, feed, quality, quotes
 from pumpcast.plans.daily import Market
 from pumpcast.plans.features import build_features, prepare_sets
 from pumpcast.plans.updates import affected_series, changed_days
-from pumpcast.session import side_by_side, with_unsorted_writes
+from pumpcast.session import shared_on_disk, side_by_side, with_unsorted_writes
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
 from pumpcast.sources.quarantine import reject_undated, rejected
@@ -124,6 +125,17 @@ def prepare_dataset(
     return save_sets()
 
 
+def prepare_experiments(workspace: Workspace, market: Market, experiments: Mapping[str, Settings]) -> None:
+    """Save train and test sets under each data path, with its settings, from one pass over the market.
+
+    The sets are written in turn: side by side, each write could compute the days before they are stored.
+    """
+    days = daily.observed_days(market).select(*SERIES, DAY, *MEASURES).sortWithinPartitions(*SERIES, DAY)
+    with shared_on_disk(days) as observed:
+        for data_path, settings in experiments.items():
+            write_splits(workspace.table(data_path), prepare_sets(market, settings, observed))
+
+
 def validate_inputs(workspace: Workspace, landing: Landing) -> DataFrame:
     """Check the raw tables' columns, then quarantine and count their faulty rows and return them."""
     landing.verify("fuel_series", "fuel_feed", "oil_quotes", "fx_rates")

@@ -80,6 +80,9 @@ def sets_to_save(observed: DataFrame, settings: Settings) -> DataFrame:
     return noting_settings(select_columns(split_sets(observed, settings), SET_COLUMNS), settings)
 
 
-def prepare_sets(market: Market, settings: Settings) -> DataFrame:
-    """The train and test sets of every series, ready to be saved."""
-    return sets_to_save(observed_days(market), settings)
+def prepare_sets(market: Market, settings: Settings, observed: DataFrame | None = None) -> DataFrame:
+    """The train and test sets of every series, ready to be saved.
+
+    ``observed`` may hold the market's ``observed_days``, which are the same under all settings.
+    """
+    return sets_to_save(observed_days(market) if observed is None else observed, settings)

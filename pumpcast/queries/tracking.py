@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from pumpcast.config import DAY, SERIES, TARGET, MetricNames
 from pumpcast.files import materialize
-from pumpcast.jobs import cycle, serving, training
+from pumpcast.jobs import cycle, prepare, serving, training
 from pumpcast.plans import models
-from pumpcast.plans.features import build_features, prepare_sets
+from pumpcast.plans.features import build_features
 from pumpcast.plans.feed import published_prices
 from pumpcast.queries import common
 from pumpcast.queries.common import RUN, SETTINGS, table
 from pumpcast.session import side_by_side
 from pumpcast.sources.landing import Landing
-from pumpcast.sources.splits import SPLITS_TABLE, write_splits
+from pumpcast.sources.splits import SPLITS_TABLE
 from pumpcast.sources.workspace import Workspace
 from pumpcast.tracking import audits
 from pumpcast.tracking.metric_log import MetricLog
@@ -119,13 +119,13 @@ def record_runs(spark: SparkSession, folder: str) -> DataFrame:
     runs, log, registry = RunLog(workspace), MetricLog(workspace), ModelRegistry(workspace)
     earlier, metrics, versions = _tables(spark, folder, "training_runs", "run_metrics", "model_versions")
     week_ahead, trial_path = SETTINGS.week_ahead(), "prepared/week_ahead"
+    experiments = {SPLITS_TABLE: SETTINGS, trial_path: week_ahead}
     side_by_side(
         spark,
         lambda: runs.adopt(earlier),
         lambda: log.adopt(earlier, metrics),
         lambda: registry.adopt(versions, earlier),
-        lambda: write_splits(workspace.table(SPLITS_TABLE), prepare_sets(market, SETTINGS)),
-        lambda: write_splits(workspace.table(trial_path), prepare_sets(market, week_ahead)),
+        lambda: prepare.prepare_experiments(workspace, market, experiments),
     )
     short_names = MetricNames("mae", "mse", "r2")
     trial = replace(RUN, experiment="pump-trials", model_name="week-ahead", metric_names=short_names)

@@ -9,7 +9,7 @@ from contextvars import copy_context
 from math import ceil
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -75,6 +75,15 @@ def shared(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def shared_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``shared``, but on the executors' disks, so that rows of any number take no memory from tasks."""
+    try:
+        yield df.persist(StorageLevel.DISK_ONLY)
+    finally:
+        df.unpersist()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 
