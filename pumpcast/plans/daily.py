@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 
@@ -24,7 +25,7 @@ from pumpcast.plans.quotes import (
     convert_quotes,
     daily_maxima,
 )
-from pumpcast.session import side_by_side, task_count
+from pumpcast.session import shared_on_disk, side_by_side, task_count
 from pumpcast.sources.inputs import Inputs
 from pumpcast.sources.landing import Landing
 
@@ -101,6 +102,16 @@ class Market:
         return Market(series, series_ids.pick(self.prices), quotes, self.rates)
 
 
+@contextmanager
+def parsed_once(market: Market) -> Iterator[Market]:
+    """The market for a block that replays it at several moments, with its feed read and parsed only once.
+
+    Of the prices, only the target and the time of landing are kept.
+    """
+    with shared_on_disk(market.prices.select(*SERIES, DAY, TARGET, "landed_at")) as prices:
+        yield replace(market, prices=prices)
+
+
 def copy_to_followers(series: DataFrame, grade_rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each grade's rows once for every series that follows it; popular grades are split up."""
     followers = series.select(*SERIES, *GRADE).where("grade_id IS NOT NULL")

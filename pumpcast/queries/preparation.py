@@ -14,7 +14,7 @@ from pumpcast.operators.calendar import fill_calendar
 from pumpcast.operators.columns import stack_labelled
 from pumpcast.operators.lags import rolling_mean
 from pumpcast.plans import features, provenance
-from pumpcast.plans.daily import DAILY_MEASURES, listed_only, observed_days
+from pumpcast.plans.daily import DAILY_MEASURES, listed_only, observed_days, parsed_once
 from pumpcast.plans.models import complete_rows
 from pumpcast.queries import common
 from pumpcast.queries.common import SETTINGS
@@ -58,8 +58,9 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature rows that what landed since the last refresh adds or changes."""
     workspace, market = Workspace.scratch(spark), common.market(spark, folder)
-    prepare.store_features(workspace, market.known_before(LAST_REFRESH), SETTINGS)
-    changes = prepare.refresh_features(workspace, market, SETTINGS, since=LAST_REFRESH)
+    with parsed_once(market) as market:
+        prepare.store_features(workspace, market.known_before(LAST_REFRESH), SETTINGS)
+        changes = prepare.refresh_features(workspace, market, SETTINGS, since=LAST_REFRESH)
     return changes.select(*SERIES, DAY, "outcome", *ALL_FEATURES, TARGET)
 
 
