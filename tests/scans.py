@@ -6,8 +6,10 @@ import re
 import shutil
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +38,17 @@ def with_odd_feed(landing: Landing, kind: str, folder: Path) -> Landing:
 
 @contextmanager
 def file_scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
-    """After the block, the list holds the columns and the row count of each Parquet scan that ran in it."""
+    """After the block, the list holds the columns and the row count of each Parquet scan that ran in it.
+
+    Actions run in turn here, because side by side their metrics get booked on each other's plans.
+    """
     store, scans = spark._jsparkSession.sharedState().statusStore(), []
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     label = uuid.uuid4().hex
     spark.sparkContext.setJobDescription(label)
     try:
-        yield scans
+        with mock.patch("pumpcast.session.ThreadPoolExecutor", lambda _: ThreadPoolExecutor(1)):
+            yield scans
     finally:
         spark.sparkContext.setJobDescription(None)
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
